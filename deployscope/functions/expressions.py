@@ -18,6 +18,13 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A ``timestamp_ntz`` literal, independent of the session time zone."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 # --- populations and failure predicates -------------------------------------------------
 
 

@@ -18,7 +18,7 @@ _EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _micros(ts):
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", X.ntz(_EPOCH), ts)
 
 
 def branch_issue_key(branch) -> F.Column:

@@ -482,7 +482,7 @@ def compute_availability_sla(facts: DataFrame, horizon_end: dt.date = dt.date(20
     prod = production_deploys(facts)
     end = F.least(
         F.col("timestamp_deploy") + F.make_dt_interval(mins=F.col("recovery_time_minutes")),
-        F.lit(dt.datetime.combine(horizon_end, dt.time())).cast("timestamp_ntz"),
+        X.ntz(horizon_end),
     )
     outages = prod.filter(X.is_failure() & F.col("recovery_time_minutes").isNotNull()).select(
         "scenario", "repository_id", F.col("timestamp_deploy").alias("start"), end.alias("end")
