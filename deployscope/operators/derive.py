@@ -124,28 +124,31 @@ def derive_recovery_time(staged: DataFrame) -> DataFrame:
     events of one repository: a window per (repository, environment, day)
     finds a later success on the same day; a window over one row per
     (repository, environment, day) finds the first success on a later day.
+    The staged input is read once; rows without a repository, environment or
+    time never match.
     """
     ev = staged.select(
         "deploy_id", "repository_id", "environment", "created_at",
         F.coalesce(F.col("status").isin("failure", "rolled_back"), F.lit(False)).alias("is_failure_event"),
         (F.col("status") == "success").alias("_ok"),
+        F.to_date("created_at").alias("_day"),
+        _micros(F.col("created_at")).alias("_us"),
     )
-    keyed = ev.filter(F.col("repository_id").isNotNull() & F.col("environment").isNotNull() & F.col("created_at").isNotNull())
-    keyed = keyed.withColumns({"_day": F.to_date("created_at"), "_us": _micros(F.col("created_at"))})
-    same_day = Window.partitionBy("repository_id", "environment", "_day").orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
-    keyed = keyed.withColumn("_same", F.min(F.when(F.col("_ok"), F.col("created_at"))).over(same_day))
-    days = keyed.groupBy("repository_id", "environment", "_day").agg(
-        F.min(F.when(F.col("_ok"), F.col("created_at"))).alias("_first_ok")
-    )
+    keys = ["repository_id", "environment", "_day"]
+    same_day = Window.partitionBy(*keys).orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
+    ev = ev.withColumn("_same", F.min(F.when(F.col("_ok"), F.col("created_at"))).over(same_day))
+    days = ev.groupBy(*keys).agg(F.min(F.when(F.col("_ok"), F.col("created_at"))).alias("_first_ok"))
     later = Window.partitionBy("repository_id", "environment").orderBy(F.unix_date("_day")).rangeBetween(1, Window.unboundedFollowing)
     days = days.withColumn("_later", F.min("_first_ok").over(later)).drop("_first_ok")
-    fails = keyed.filter("is_failure_event").join(days, ["repository_id", "environment", "_day"], "left").select(
-        "deploy_id", F.coalesce("_same", "_later").alias("restored_at")
+    j = ev.join(days, keys, "left")
+    matchable = (
+        F.col("is_failure_event") & F.col("repository_id").isNotNull()
+        & F.col("environment").isNotNull() & F.col("created_at").isNotNull()
     )
-    out = ev.select("deploy_id", "is_failure_event", "created_at").join(fails, "deploy_id", "left")
-    return out.select(
-        "deploy_id", "is_failure_event", "restored_at",
-        X.floor_minutes_between("created_at", "restored_at").alias("recovery_time_minutes"),
+    restored = F.when(matchable, F.coalesce("_same", "_later"))
+    return j.select(
+        "deploy_id", "is_failure_event", restored.alias("restored_at"),
+        X.floor_minutes_between(F.col("created_at"), restored).alias("recovery_time_minutes"),
     )
 
 

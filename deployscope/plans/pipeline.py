@@ -283,14 +283,21 @@ def write_deploy_fact(fact: DataFrame, path: str) -> None:
 
 
 def build_deploy_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Assemble the deploy fact from staged raw feeds and store it by month."""
+    """Assemble the deploy fact from staged raw feeds and store it by month.
+
+    The staged deploys and current pulls feed several derivations; they are
+    written once to the run's staging folder and read back, so the JSON is
+    parsed and deduplicated once and the fact's lineage starts at storage.
+    """
+    root = run_folder(spark, "build_deploy_fact")
+    S.staged_deploys(_t(spark, base_dir, "deploy_feed")).write.mode("overwrite").parquet(f"{root}/staging/deploys")
+    S.current_pulls(_t(spark, base_dir, "pulls")).write.mode("overwrite").parquet(f"{root}/staging/pulls")
     fact = assemble_deploy_fact(
-        S.staged_deploys(_t(spark, base_dir, "deploy_feed")), S.current_pulls(_t(spark, base_dir, "pulls")),
+        spark.read.parquet(f"{root}/staging/deploys"), spark.read.parquet(f"{root}/staging/pulls"),
         _t(spark, base_dir, "commits"), _t(spark, base_dir, "reviews"), _t(spark, base_dir, "assistant_usage"),
     )
-    path = f"{run_folder(spark, 'build_deploy_fact')}/fact_deploys"
-    write_deploy_fact(fact, path)
-    return spark.read.parquet(path).drop("month")
+    write_deploy_fact(fact, f"{root}/fact_deploys")
+    return spark.read.parquet(f"{root}/fact_deploys").drop("month")
 
 
 def daily_elt(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
