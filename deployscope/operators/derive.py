@@ -80,7 +80,7 @@ def derive_review_metrics(pulls_now: DataFrame, reviews: DataFrame) -> DataFrame
 
 def derive_change_volume(commits: DataFrame) -> DataFrame:
     """Per pull request: distinct commits and total lines added and removed."""
-    c = distinct_commits(commits.filter(F.col("pr_id").isNotNull()))
+    c = distinct_commits(commits).filter(F.col("pr_id").isNotNull())
     return c.groupBy("pr_id").agg(
         F.count(F.lit(1)).alias("n_commits"),
         F.sum("lines_added").cast("bigint").alias("lines_added"),

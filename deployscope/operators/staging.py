@@ -125,13 +125,13 @@ def current_issues(issues: DataFrame) -> DataFrame:
 
 
 def distinct_commits(commits: DataFrame) -> DataFrame:
-    """Each sha once; re-deliveries repeat the same commit."""
-    return commits.dropDuplicates(["sha"])
+    """Each sha once: its latest delivery (re-deliveries normally repeat the same commit)."""
+    return latest_per_key(commits, ["sha"], [F.col("_ingested_at")])
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """Each review once, with its state trimmed and upper-cased."""
-    return reviews.dropDuplicates(["review_id"]).withColumn("state", F.upper(F.trim("state")))
+    """Each review once (its latest delivery), with its state trimmed and upper-cased."""
+    return latest_per_key(reviews, ["review_id"], [F.col("_ingested_at")]).withColumn("state", F.upper(F.trim("state")))
 
 
 def latest_usage(usage: DataFrame) -> DataFrame:

@@ -379,7 +379,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY pr_id ORDER BY _ingested_at DESC
 DERIVE_CHANGE_VOLUME_SQL = """
 SELECT pr_id, count(*) AS n_commits, CAST(sum(lines_added) AS BIGINT) AS lines_added,
   CAST(sum(lines_removed) AS BIGINT) AS lines_removed
-FROM (SELECT DISTINCT ON (sha) * FROM commits WHERE pr_id IS NOT NULL) GROUP BY pr_id
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sha ORDER BY _ingested_at DESC, pr_id DESC,
+        repository_id DESC, author_id DESC, committed_at DESC, lines_added DESC) AS rk FROM commits) WHERE rk = 1)
+WHERE pr_id IS NOT NULL GROUP BY pr_id
 """
 
 ACTIVE_CONTRIBUTORS_SQL = """
