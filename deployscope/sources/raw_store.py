@@ -29,8 +29,14 @@ def landed_on(feed: DataFrame, day: dt.date) -> DataFrame:
 
 
 def load_day(feed: DataFrame, path: str, day: dt.date) -> None:
-    """Store one feed's rows landed on ``day`` in that day's partition."""
-    overwrite_partitions(landed_on(feed, day), path, "ingest_date")
+    """Store one feed's rows landed on ``day`` in that day's partition folder.
+
+    The folder ``ingest_date=<day>`` is overwritten as a whole, so a rerun
+    replaces the day exactly, even when the day now has no rows, and no other
+    day is touched. Readers of ``path`` discover ``ingest_date`` as a partition.
+    """
+    rows = feed.filter(F.to_date("_ingested_at") == F.lit(day))
+    rows.write.mode("overwrite").parquet(f"{path}/ingest_date={day.isoformat()}")
 
 
 def retention_report(feed: DataFrame, as_of: dt.date, months: int = 24) -> DataFrame:
