@@ -29,8 +29,12 @@ def ntz(value: dt.datetime | dt.date) -> Column:
 
 
 def is_production(env: Column | str = "environment") -> Column:
-    """Production means the stored text is exactly ``production``."""
-    return F.coalesce(col(env) == F.lit("production"), F.lit(False))
+    """Production means the stored text is exactly ``production``.
+
+    A plain equality, so a filter on it reaches the Parquet scan as a pushed
+    predicate; a null environment is not production (the row is filtered out).
+    """
+    return col(env) == F.lit("production")
 
 
 def rollback_flag(rollback: Column | str = "is_rollback") -> Column:
