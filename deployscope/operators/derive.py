@@ -42,8 +42,9 @@ def link_pulls_to_issues(pulls_now: DataFrame, issues_now: DataFrame) -> DataFra
 
 
 def first_commit_per_pr(commits: DataFrame) -> DataFrame:
-    """Earliest commit time per pull request; re-deliveries cannot change a minimum."""
-    return commits.filter(F.col("pr_id").isNotNull()).groupBy("pr_id").agg(F.min("committed_at").alias("first_commit_at"))
+    """Earliest commit time per pull request, each sha counted once (its latest delivery)."""
+    c = distinct_commits(commits).filter(F.col("pr_id").isNotNull())
+    return c.groupBy("pr_id").agg(F.min("committed_at").alias("first_commit_at"))
 
 
 def derive_lead_time(staged: DataFrame, commits: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def derive_recovery_time(staged: DataFrame) -> DataFrame:
 
 def active_contributors(repos: DataFrame, commits: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Distinct commit authors per repository with commits dated in ``[start, end]``."""
-    in_window = commits.filter(F.to_date("committed_at").between(F.lit(start), F.lit(end)))
+    in_window = distinct_commits(commits).filter(F.to_date("committed_at").between(F.lit(start), F.lit(end)))
     counts = in_window.groupBy("repository_id").agg(F.count_distinct("author_id").alias("_n"))
     return repos.select("repository_id").join(counts, "repository_id", "left").select(
         "repository_id", F.coalesce("_n", F.lit(0)).cast("bigint").alias("active_contributors")
@@ -210,7 +211,7 @@ def lead_time_breakdown(pulls_now: DataFrame, commits: DataFrame, reviews: DataF
     averages over the pulls that have both of its milestones.
     """
     merged = pulls_now.filter(F.col("state") == "merged").select("pr_id", "opened_at")
-    cm = commits.filter(F.col("pr_id").isNotNull()).join(merged, "pr_id").groupBy("pr_id").agg(
+    cm = distinct_commits(commits).filter(F.col("pr_id").isNotNull()).join(merged, "pr_id").groupBy("pr_id").agg(
         F.min("committed_at").alias("m1"),
         F.max(F.when(F.col("committed_at") <= F.col("opened_at"), F.col("committed_at"))).alias("m2"),
     )

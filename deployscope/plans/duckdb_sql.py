@@ -386,7 +386,9 @@ WHERE pr_id IS NOT NULL GROUP BY pr_id
 
 ACTIVE_CONTRIBUTORS_SQL = """
 SELECT r.repository_id, count(DISTINCT c.author_id) AS active_contributors
-FROM repositories r LEFT JOIN commits c ON c.repository_id = r.repository_id
+FROM repositories r LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sha ORDER BY _ingested_at DESC,
+    pr_id DESC, repository_id DESC, author_id DESC, committed_at DESC, lines_added DESC) AS rk FROM commits) WHERE rk = 1) c
+  ON c.repository_id = r.repository_id
   AND CAST(c.committed_at AS DATE) BETWEEN DATE '2025-10-03' AND DATE '2025-12-31'
 GROUP BY r.repository_id
 """

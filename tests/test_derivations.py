@@ -102,8 +102,8 @@ def test_current_pulls(spark, odd):
 
 def test_lead_time_and_change_volume(spark, odd):
     raw = pdf(spark, odd, "commits")
-    first = raw.dropna(subset=["pr_id"]).groupby("pr_id").committed_at.min()
     commits = raw.sort_values("_ingested_at").groupby("sha").tail(1)
+    first = commits.dropna(subset=["pr_id"]).groupby("pr_id").committed_at.min()
     vol = commits.dropna(subset=["pr_id"]).groupby("pr_id").agg(n=("sha", "count"), added=("lines_added", "sum"))
     vol.index = vol.index.astype("int64")
     got = D.derive_change_volume(read_table(spark, odd, "commits")).toPandas().set_index("pr_id")
