@@ -1,9 +1,9 @@
 """The DORA metric queries, per scenario, over the exported deploy fact.
 
 Each query filters one population, groups by its keys and applies named
-measures in a single aggregate, so Spark plans one partial/final aggregation per
-query. Exact interpolated quantiles are taken over whole minutes (a small
-value-to-count map per group) before converting to hours.
+measures in one partial/final aggregate. Medians and 95th percentiles are exact
+interpolated quantiles over minutes, converted to hours afterwards; they come
+from ``exact_percentiles``, which never gathers a whole group in one task.
 
 Conflicting definitions are kept as the source defines them:
 ``is_failure`` (rollback or status ``failure``), ``is_incident`` (adds status
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from deployscope import config as C
 from deployscope.functions import expressions as X
+from deployscope.operators.quantiles import exact_percentiles, null_safe_join
 from deployscope.plans.star import distinct_deploys, production_deploys
 from deployscope.sources.tables import read_table
 
@@ -106,16 +107,10 @@ def deployment_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compute_lead_time(facts: DataFrame, cutoff: dt.date = C.AI_CUTOFF) -> DataFrame:
-    g = (
-        production_deploys(facts)
-        .withColumn("period", X.period(_date(), cutoff))
-        .groupBy("scenario", "period")
-        .agg(
-            F.count(F.lit(1)).alias("n_deploys"),
-            F.avg("lead_time_minutes").alias("_avg"),
-            F.percentile("lead_time_minutes", [0.5, 0.95]).alias("_q"),
-        )
-    )
+    rows = production_deploys(facts).withColumn("period", X.period(_date(), cutoff))
+    keys = ["scenario", "period"]
+    g = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_deploys"), F.avg("lead_time_minutes").alias("_avg"))
+    g = null_safe_join(g, exact_percentiles(rows, keys, "lead_time_minutes", [0.5, 0.95]), keys, "left")
     avg_h = X.hours("_avg")
     return g.select(
         "scenario", "period", "n_deploys",
@@ -157,17 +152,17 @@ def incidents(facts: DataFrame) -> DataFrame:
 
 
 def compute_time_to_recovery(facts: DataFrame, repos: DataFrame) -> DataFrame:
-    g = (
-        incidents(facts.filter(F.col("recovery_time_minutes").isNotNull()))
-        .join(repos.select("repository_id", "criticality_level"), "repository_id")
-        .groupBy("scenario", "criticality_level")
-        .agg(
-            F.count(F.lit(1)).alias("total_incidents"),
-            F.avg("recovery_time_minutes").alias("_avg"),
-            F.percentile("recovery_time_minutes", 0.5).alias("_med"),
-            F.max("recovery_time_minutes").alias("_max"),
-        )
+    rows = incidents(facts.filter(F.col("recovery_time_minutes").isNotNull())).join(
+        repos.select("repository_id", "criticality_level"), "repository_id"
     )
+    keys = ["scenario", "criticality_level"]
+    g = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_incidents"),
+        F.avg("recovery_time_minutes").alias("_avg"),
+        F.max("recovery_time_minutes").alias("_max"),
+    )
+    med = exact_percentiles(rows, keys, "recovery_time_minutes", [0.5]).select(*keys, F.col("_q")[0].alias("_med"))
+    g = null_safe_join(g, med, keys, "left")
     avg_h = X.hours("_avg")
     return g.select(
         "scenario", "criticality_level", "total_incidents",
@@ -336,15 +331,10 @@ def weekly_deployment_frequency(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def compute_lead_time_by_squad_adoption(facts: DataFrame, repos: DataFrame) -> DataFrame:
-    g = (
-        production_deploys(facts)
-        .join(repos.select("repository_id", "squad", "ai_adoption_level"), "repository_id")
-        .groupBy("scenario", "squad", "ai_adoption_level")
-        .agg(
-            F.avg("lead_time_minutes").alias("_avg"),
-            F.percentile("lead_time_minutes", [0.5, 0.95]).alias("_q"),
-        )
-    )
+    rows = production_deploys(facts).join(repos.select("repository_id", "squad", "ai_adoption_level"), "repository_id")
+    keys = ["scenario", "squad", "ai_adoption_level"]
+    g = rows.groupBy(*keys).agg(F.avg("lead_time_minutes").alias("_avg"))
+    g = null_safe_join(g, exact_percentiles(rows, keys, "lead_time_minutes", [0.5, 0.95]), keys, "left")
     return g.select(
         "scenario", "squad", "ai_adoption_level",
         X.round_half_up("_avg", 2).alias("avg_lead_time_min"),

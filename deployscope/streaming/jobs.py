@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deployscope.functions import expressions as X
+from deployscope.operators.quantiles import exact_percentiles, null_safe_join
 from deployscope.operators import staging as S
 from deployscope.operators.latest import latest_per_key
 from deployscope.plans.star import distinct_deploys
@@ -78,13 +79,16 @@ def monthly_production_metrics(facts: DataFrame) -> DataFrame:
     """Production delivery metrics per scenario and month, each deploy counted once."""
     prod = distinct_deploys(facts.filter(X.is_production()))
     fail = X.is_failure()
-    g = prod.groupBy("scenario", X.month_start(F.to_date("timestamp_deploy")).alias("month")).agg(
+    prod = prod.withColumn("month", X.month_start(F.to_date("timestamp_deploy")))
+    keys = ["scenario", "month"]
+    g = prod.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_deploys"),
         F.count_if(fail).alias("n_failures"),
         F.avg("lead_time_minutes").alias("_lead"),
-        F.percentile("lead_time_minutes", 0.5).alias("_med"),
         F.avg(F.when(fail, F.col("recovery_time_minutes"))).alias("_rec"),
     )
+    med = exact_percentiles(prod, keys, "lead_time_minutes", [0.5]).select(*keys, F.col("_q")[0].alias("_med"))
+    g = null_safe_join(g, med, keys, "left")
     return g.select(
         "scenario", "month", "n_deploys", "n_failures", X.pct("n_failures", "n_deploys").alias("cfr_pct"),
         X.hours("_lead").alias("avg_lead_time_h"), X.hours("_med").alias("median_lead_time_h"),
