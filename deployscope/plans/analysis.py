@@ -456,28 +456,33 @@ def audience_views(spark: SparkSession, base_dir: str) -> DataFrame:
 def merged_downtime_by_month(outages: DataFrame, keys: list[str]) -> DataFrame:
     """Minutes per month covered by the union of ``[start, end)`` outage intervals.
 
-    Intervals are first split at month ends, so merging runs per (keys, month)
-    and no window ever spans more than one month of one key. Within a month,
-    a running maximum of earlier ends starts a new island whenever an interval
-    begins after everything before it has ended.
+    The covered length of a union adds up over disjoint time slices, so
+    intervals are first cut at hour boundaries and merged per (keys, hour): no
+    window ever holds more than one hour of outages of one key, however many
+    deploys that key has. Within an hour, a running maximum of earlier ends
+    starts a new island whenever an interval begins after everything before it
+    has ended. Hours are then summed per month.
     """
+    hour = F.expr("INTERVAL 1 HOUR")
     pieces = outages.select(
         *keys, "start", "end",
-        F.explode(F.sequence(F.trunc("start", "month"),
-                             F.trunc(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"), "month"),
-                             F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        F.explode(F.sequence(F.date_trunc("hour", "start"),
+                             F.date_trunc("hour", F.col("end") - F.expr("INTERVAL 1 MICROSECOND")),
+                             hour)).alias("hour"),
     ).select(
-        *keys, "month",
-        F.greatest(F.col("start"), F.col("month").cast("timestamp_ntz")).alias("s"),
-        F.least(F.col("end"), F.add_months("month", 1).cast("timestamp_ntz")).alias("e"),
+        *keys, "hour",
+        F.greatest(F.col("start"), F.col("hour")).alias("s"),
+        F.least(F.col("end"), F.col("hour") + hour).alias("e"),
     )
-    w = Window.partitionBy(*keys, "month").orderBy("s", "e")
+    w = Window.partitionBy(*keys, "hour").orderBy("s", "e")
     prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     islands = pieces.withColumn("_new", F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0))
     islands = islands.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = islands.groupBy(*keys, "month", "_island").agg(F.min("s").alias("s"), F.max("e").alias("e"))
-    minutes = F.timestamp_diff("MICROSECOND", F.col("s"), F.col("e")) / F.lit(60_000_000.0)
-    return merged.groupBy(*keys, "month").agg(F.sum(minutes).alias("downtime_minutes"))
+    merged = islands.groupBy(*keys, "hour", "_island").agg(F.min("s").alias("s"), F.max("e").alias("e"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("s"), F.col("e"))
+    month = F.trunc(F.col("hour").cast("date"), "month").alias("month")
+    per_month = merged.groupBy(*keys, month).agg(F.sum(micros).alias("_us"))
+    return per_month.select(*keys, "month", (F.col("_us") / F.lit(60_000_000.0)).alias("downtime_minutes"))
 
 
 def compute_availability_sla(facts: DataFrame, horizon_end: dt.date = dt.date(2026, 1, 1)) -> DataFrame:

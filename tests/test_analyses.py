@@ -77,6 +77,38 @@ def test_availability_merges_overlaps_and_splits_months(spark):
     assert np.isclose(got[dt.date(2024, 2, 1)].availability, 1 - 60 / (29 * 1440))
 
 
+def test_downtime_union_matches_brute_force(spark):
+    # Made-up outages of two repositories: random starts and lengths, many overlapping,
+    # some spanning several hours, a day or a month end.
+    rng = np.random.default_rng(11)
+    base = dt.datetime(2024, 1, 30, 20, 0)
+    rows = []
+    for key in ("r1", "r2"):
+        for _ in range(300):
+            start = base + dt.timedelta(seconds=int(rng.integers(0, 5 * 86400)), microseconds=int(rng.integers(0, 10**6)))
+            end = start + dt.timedelta(seconds=int(rng.choice([30, 600, 3600, 20000, 100000])))
+            rows.append((key, start, end))
+    outages = spark.createDataFrame(rows, "k string, start timestamp_ntz, end timestamp_ntz")
+    got = {(r.k, r.month): r.downtime_minutes for r in analysis.merged_downtime_by_month(outages, ["k"]).collect()}
+
+    want: dict = {}
+    for key in ("r1", "r2"):
+        merged: list = []
+        for s0, e0 in sorted((s, e) for k, s, e in rows if k == key):
+            if merged and s0 <= merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], e0)
+            else:
+                merged.append([s0, e0])
+        for s0, e0 in merged:
+            cut = dt.datetime(2024, 2, 1)
+            for a, b in ((s0, min(e0, cut)), (max(s0, cut), e0)):
+                if b > a:
+                    m = dt.date(a.year, a.month, 1)
+                    want[(key, m)] = want.get((key, m), 0) + (b - a) // dt.timedelta(microseconds=1)
+    want = {k: us / 60_000_000.0 for k, us in want.items()}
+    assert got == want
+
+
 def test_period_over_period_is_gap_free(spark, sf_mid):
     got = analysis.kpi_period_over_period(spark, sf_mid).toPandas()
     scenarios = read_table(spark, sf_mid, "deploy_facts").select("scenario").distinct().count()
