@@ -122,9 +122,9 @@ def derive_recovery_time(staged: DataFrame) -> DataFrame:
     """Failure to the next strictly later success in the same repository and environment.
 
     A forward as-of join done in two bounded steps so no window holds all
-    events of one repository: a window per (repository, environment, day)
-    finds a later success on the same day; a window over one row per
-    (repository, environment, day) finds the first success on a later day.
+    events of one repository: a window per (repository, environment, hour)
+    finds a later success in the same hour; a window over one row per
+    (repository, environment, hour) finds the first success in a later hour.
     The staged input is read once; rows without a repository, environment or
     time never match.
     """
@@ -132,16 +132,15 @@ def derive_recovery_time(staged: DataFrame) -> DataFrame:
         "deploy_id", "repository_id", "environment", "created_at",
         F.coalesce(F.col("status").isin("failure", "rolled_back"), F.lit(False)).alias("is_failure_event"),
         (F.col("status") == "success").alias("_ok"),
-        F.to_date("created_at").alias("_day"),
         _micros(F.col("created_at")).alias("_us"),
-    )
-    keys = ["repository_id", "environment", "_day"]
-    same_day = Window.partitionBy(*keys).orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
-    ev = ev.withColumn("_same", F.min(F.when(F.col("_ok"), F.col("created_at"))).over(same_day))
-    days = ev.groupBy(*keys).agg(F.min(F.when(F.col("_ok"), F.col("created_at"))).alias("_first_ok"))
-    later = Window.partitionBy("repository_id", "environment").orderBy(F.unix_date("_day")).rangeBetween(1, Window.unboundedFollowing)
-    days = days.withColumn("_later", F.min("_first_ok").over(later)).drop("_first_ok")
-    j = ev.join(days, keys, "left")
+    ).withColumn("_hour", F.floor(F.col("_us") / F.lit(3_600_000_000)))
+    keys = ["repository_id", "environment", "_hour"]
+    same_hour = Window.partitionBy(*keys).orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
+    ev = ev.withColumn("_same", F.min(F.when(F.col("_ok"), F.col("created_at"))).over(same_hour))
+    hours = ev.groupBy(*keys).agg(F.min(F.when(F.col("_ok"), F.col("created_at"))).alias("_first_ok"))
+    later = Window.partitionBy("repository_id", "environment").orderBy("_hour").rangeBetween(1, Window.unboundedFollowing)
+    hours = hours.withColumn("_later", F.min("_first_ok").over(later)).drop("_first_ok")
+    j = ev.join(hours, keys, "left")
     matchable = (
         F.col("is_failure_event") & F.col("repository_id").isNotNull()
         & F.col("environment").isNotNull() & F.col("created_at").isNotNull()
