@@ -12,13 +12,12 @@ from deployscope.functions import expressions as X
 from deployscope.operators.latest import latest_per_key
 
 
-def calendar_dimension(spark: SparkSession, start: dt.date = C.DATA_START, end: dt.date = C.DATA_END) -> DataFrame:
-    """One row per day in ``[start, end]`` keyed by the integer ``yyyymmdd``.
+def calendar_attributes(days: DataFrame) -> DataFrame:
+    """Calendar columns for a frame of dates in ``date_full``, keyed by the integer ``yyyymmdd``.
 
     ``year`` is the calendar year while ``week_number`` is the ISO week, and the
     sprint is the two-week calendar sprint restarting each January.
     """
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date_full"))
     d = F.col("date_full")
     sprint = X.calendar_sprint(d)
     return days.select(
@@ -31,6 +30,24 @@ def calendar_dimension(spark: SparkSession, start: dt.date = C.DATA_START, end:
     )
 
 
+def calendar_dimension(spark: SparkSession, start: dt.date = C.DATA_START, end: dt.date = C.DATA_END) -> DataFrame:
+    """One row per day in ``[start, end]`` with the calendar columns."""
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date_full"))
+    return calendar_attributes(days)
+
+
+def calendar_spanning(dates: DataFrame, column: str) -> DataFrame:
+    """The calendar from the first to the last date in ``column`` of ``dates``, gaps included.
+
+    The span is found by a global min/max aggregate and expanded with
+    ``sequence`` on the executors; nothing goes through the driver, and the
+    calendar grows with the days covered, not with the rows.
+    """
+    day = F.to_date(F.col(column))
+    span = dates.agg(F.min(day).alias("_lo"), F.max(day).alias("_hi")).filter(F.col("_lo").isNotNull())
+    return calendar_attributes(span.select(F.explode(F.sequence("_lo", "_hi")).alias("date_full")))
+
+
 def assign_sprints(sprints: DataFrame, start: dt.date = C.DATA_START, end: dt.date = C.DATA_END) -> DataFrame:
     """Each board's sprint on every date in ``[start, end]``; the latest start wins overlaps.
 

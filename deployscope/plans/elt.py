@@ -180,6 +180,11 @@ def classify_criticality(spark: SparkSession, base_dir: str) -> DataFrame:
     return dims.classify_criticality(_t(spark, base_dir, "repositories"))
 
 
+def calendar_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The calendar dimension over every day from the first to the last deploy."""
+    return cal.calendar_spanning(_t(spark, base_dir, "deploy_facts"), "timestamp_deploy")
+
+
 def assign_sprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each board's sprint on every date of 2024-2025."""
     return cal.assign_sprints(_t(spark, base_dir, "sprints"))

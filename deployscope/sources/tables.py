@@ -26,3 +26,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, n) for n in names]
+
+
+def register_views(spark: SparkSession, base_dir: str, names: tuple[str, ...] = INPUT_TABLES) -> list[str]:
+    """Register each input table as a temporary view of the same name, for ``spark.sql``.
+
+    The views are plain scans, so SQL over them gets the same pruning and
+    pushdown as the DataFrame jobs. Returns the registered names.
+    """
+    for name in names:
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)
+    return list(names)

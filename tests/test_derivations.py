@@ -241,3 +241,36 @@ def test_top_k_is_exact_under_a_hot_group(spark):
     want = want.groupby("g").head(100)
     assert sorted(zip(got.g, got.id)) == sorted(zip(want.g, want.id))
     assert sorted(got[got.g == "hot"]["rank"]) == list(range(1, 101))
+
+
+def test_calendar_spans_the_deploys(spark, odd):
+    from deployscope.plans import elt
+
+    facts = pdf(spark, odd, "deploy_facts")
+    days = pd.to_datetime(facts.timestamp_deploy.dropna()).dt.date
+    got = elt.calendar_dimension(spark, odd).toPandas().set_index("date_full")
+    want = pd.date_range(days.min(), days.max(), freq="D").date
+    assert list(got.index) == list(want)
+    for d in want:
+        row = got.loc[d]
+        iso = d.isocalendar()
+        assert row.time_id == d.year * 10_000 + d.month * 100 + d.day
+        assert (row.day_of_week, row.week_number, row.year) == (iso.weekday, iso.week, d.year)
+        assert row.is_business_day == (iso.weekday <= 5)
+        assert row.sprint_number == (d.timetuple().tm_yday - 1) // 14 + 1
+
+
+def test_sql_over_registered_views(spark, odd):
+    from deployscope.plans import metrics
+    from deployscope.sources.tables import register_views
+
+    register_views(spark, odd, ("deploy_facts", "repositories"))
+    sql = spark.sql(
+        "SELECT scenario, count(DISTINCT deploy_id) AS n FROM deploy_facts "
+        "WHERE environment = 'production' GROUP BY scenario"
+    )
+    got = {r.scenario: r.n for r in sql.collect()}
+    want = {}
+    for r in metrics.lead_time(spark, odd).collect():
+        want[r.scenario] = want.get(r.scenario, 0) + r.n_deploys
+    assert got == want
