@@ -1,0 +1,136 @@
+"""Merge-on-read current-state stores: a change log per batch plus compacted snapshots.
+
+A store folder holds
+
+- ``changelog/_batch=N/`` — the newest row per key of stream batch ``N``,
+  written with dynamic partition overwrite, so a replayed batch replaces
+  exactly its own partition;
+- ``snapshots/v=N/<attempt>/`` — the newest row per key over every batch up to
+  ``N``, optionally partitioned by a slice column (for example the day), each
+  compaction in a folder of its own;
+- ``manifest/`` — one row per finished snapshot, appended only after the
+  snapshot's write committed, so a compaction that died half-way is never read.
+
+The current table is the newest row per key over the latest finished snapshot
+and the log batches after its version. Reads therefore cost one row per key
+plus the recent batches, however long the log grows, and a reader interested
+in some slices reads only those slices of the snapshot. Nothing is deleted:
+superseded batches and snapshots are never read again (partition pruning on
+``_batch``) and are left for the store's owner to expire.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deployscope.operators.latest import latest_per_key
+from deployscope.sources.raw_store import overwrite_partitions
+
+SLICE = "_slice"
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def log_batch(rows: DataFrame, store: str, epoch_id: int) -> None:
+    """Append one batch (already reduced to its newest row per key) to the change log."""
+    overwrite_partitions(rows.withColumn("_batch", F.lit(int(epoch_id)).cast("bigint")), f"{store}/changelog", "_batch")
+
+
+def latest_snapshot(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    """(version, path) of the newest finished snapshot, if any (a one-row read of the manifest)."""
+    manifest = _read_or_none(spark, f"{store}/manifest")
+    if manifest is None:
+        return None
+    row = manifest.orderBy(F.col("version").desc(), F.col("written_at").desc()).select("version", "path").first()
+    return None if row is None else (int(row["version"]), row["path"])
+
+
+def _tail(spark: SparkSession, store: str, after: int | None, upto: int | None = None) -> DataFrame | None:
+    log = _read_or_none(spark, f"{store}/changelog")
+    if log is None:
+        return None
+    if after is not None:
+        log = log.filter(F.col("_batch") > F.lit(after))
+    if upto is not None:
+        log = log.filter(F.col("_batch") <= F.lit(upto))
+    return log.drop("_batch")
+
+
+def current_state(
+    spark: SparkSession,
+    store: str,
+    keys: Sequence[str],
+    order: Callable[[], list[Column]],
+    slice_of: Callable[[], Column] | None = None,
+    slices: Sequence | None = None,
+    upto: int | None = None,
+) -> DataFrame | None:
+    """The newest row per key; with ``slices``, only the keys whose newest row is in them.
+
+    A key whose newest row lies in one of ``slices`` has that row either in the
+    tail of the log or in those slices of the snapshot, so the snapshot is read
+    for ``slices`` only; rows of other slices that the tail supersedes drop out
+    in the final filter.
+    """
+    snap = latest_snapshot(spark, store)
+    tail = _tail(spark, store, snap[0] if snap else None, upto)
+    parts = [] if tail is None else [tail]
+    if snap is not None:
+        base = spark.read.parquet(snap[1])
+        if slices is not None and slice_of is not None:
+            base = base.filter(F.col(SLICE).isin(list(slices)))
+        parts.append(base.drop(SLICE) if SLICE in base.columns else base)
+    if not parts:
+        return None
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    state = latest_per_key(rows, keys, order())
+    if slices is not None and slice_of is not None:
+        state = state.filter(slice_of().isin(list(slices)))
+    return state
+
+
+def compact(
+    spark: SparkSession,
+    store: str,
+    keys: Sequence[str],
+    order: Callable[[], list[Column]],
+    slice_of: Callable[[], Column] | None = None,
+) -> int | None:
+    """Write a snapshot of the current state up to the newest logged batch; return its version.
+
+    The snapshot goes to a folder of its own and is published by appending one
+    manifest row afterwards, so readers see either the old or the new snapshot.
+    """
+    log = _read_or_none(spark, f"{store}/changelog")
+    if log is None:
+        return None
+    version = log.agg(F.max("_batch")).first()[0]
+    snap = latest_snapshot(spark, store)
+    if version is None or (snap is not None and snap[0] >= version):
+        return None if snap is None else snap[0]
+    state = current_state(spark, store, keys, order, upto=int(version))
+    path = f"{store}/snapshots/v={int(version)}/{uuid.uuid4().hex}"
+    writer = state.withColumn(SLICE, slice_of()) if slice_of is not None else state
+    writer = writer.write.mode("errorifexists")
+    (writer.partitionBy(SLICE) if slice_of is not None else writer).parquet(path)
+    entry = spark.createDataFrame(
+        [(int(version), path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+        "version bigint, path string, written_at timestamp_ntz",
+    )
+    entry.write.mode("append").parquet(f"{store}/manifest")
+    return int(version)

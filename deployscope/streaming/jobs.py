@@ -6,17 +6,20 @@ the last committed batch, and a batch that is replayed after a failure writes
 exactly the same partitions again (each batch's output is keyed by its batch
 id and written with dynamic partition overwrite), so nothing is applied twice.
 
-Current-state tables are merge-on-read: each batch appends its newest row per
-key to a change log, and the current table is the newest row per key over the
-log, chosen with the aggregate-based latest-row operator. Older or replayed
-events can therefore never overwrite newer state, whatever order files land in.
+Current-state tables are merge-on-read stores (``sources.state_store``): each
+batch appends its newest row per key to a change log, every few batches a
+compaction publishes a snapshot with one row per key, and the current table is
+the newest row per key over the snapshot and the later batches, chosen with the
+aggregate-based latest-row operator. Older or replayed events can therefore
+never overwrite newer state, whatever order files land in, and reads do not
+grow with the length of the log.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +29,7 @@ from deployscope.operators import staging as S
 from deployscope.operators.latest import latest_per_key
 from deployscope.plans.star import distinct_deploys
 from deployscope.session import run_folder
-from deployscope.sources import raw_store
+from deployscope.sources import raw_store, state_store
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -143,7 +146,15 @@ def deploy_order() -> list:
     return [F.col("_ingested_at"), F.col("event_id")]
 
 
-def deploy_upsert_handler(changelog: str, quarantine: str) -> Callable[[DataFrame, int], None]:
+COMPACT_EVERY = 8
+
+
+def deploy_day() -> Column:
+    """The slice a deploy's state is filed under in snapshots: the day it was created."""
+    return F.to_date("created_at")
+
+
+def deploy_upsert_handler(store: str, quarantine: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     """Per batch: quarantine invalid documents and log each deploy's newest valid event."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -152,26 +163,28 @@ def deploy_upsert_handler(changelog: str, quarantine: str) -> Callable[[DataFram
         bad = S.reject_reasons(parsed.filter(~ok)).select(*S.STAGED_COLUMNS, "reasons")
         raw_store.overwrite_partitions(bad.withColumn("_batch", F.lit(epoch_id)), quarantine, "_batch")
         newest = latest_per_key(parsed.filter(ok).select(*S.STAGED_COLUMNS), ["deploy_id"], deploy_order())
-        raw_store.overwrite_partitions(newest.withColumn("_batch", F.lit(epoch_id)), changelog, "_batch")
+        state_store.log_batch(newest, store, epoch_id)
+        if (epoch_id + 1) % compact_every == 0:
+            state_store.compact(batch.sparkSession, store, ["deploy_id"], deploy_order, deploy_day)
 
     return handle
 
 
-def current_deploy_state(spark: SparkSession, changelog: str) -> DataFrame:
-    """The current-state table: the newest event of each deploy over the change log."""
-    log = spark.read.parquet(changelog).drop("_batch")
-    return latest_per_key(log, ["deploy_id"], deploy_order())
+def current_deploy_state(spark: SparkSession, store: str, days: list | None = None) -> DataFrame | None:
+    """The current-state table: the newest event of each deploy; with ``days``, those created on them."""
+    return state_store.current_state(spark, store, ["deploy_id"], deploy_order, deploy_day, days)
 
 
-def start_deploy_upsert(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    return _batch_job(stream, f"{root}/_checkpoint", deploy_upsert_handler(f"{root}/changelog", f"{root}/quarantine"), available_now)
+def start_deploy_upsert(stream: DataFrame, root: str, available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    handler = deploy_upsert_handler(f"{root}/state", f"{root}/quarantine", compact_every)
+    return _batch_job(stream, f"{root}/_checkpoint", handler, available_now)
 
 
 def deploy_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream deployment events into a current-state table per deploy."""
     root = run_folder(spark, "deploy_status_upsert")
     run_until_caught_up(start_deploy_upsert(table_stream(spark, base_dir, "deploy_feed"), root))
-    return current_deploy_state(spark, f"{root}/changelog").select(
+    return current_deploy_state(spark, f"{root}/state").select(
         "deploy_id", "repository_id", "environment", "status", "created_at",
         F.col("event_id").alias("last_event_id"), F.col("_ingested_at").alias("last_ingested_at"),
     )
@@ -182,27 +195,28 @@ def pull_order() -> list:
     return [F.col("_ingested_at"), F.col("merged_at").isNotNull(), F.col("closed_at").isNotNull()]
 
 
-def pulls_merge_handler(changelog: str) -> Callable[[DataFrame, int], None]:
+def pulls_merge_handler(store: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        newest = latest_per_key(batch, ["pr_id"], pull_order())
-        raw_store.overwrite_partitions(newest.withColumn("_batch", F.lit(epoch_id)), changelog, "_batch")
+        state_store.log_batch(latest_per_key(batch, ["pr_id"], pull_order()), store, epoch_id)
+        if (epoch_id + 1) % compact_every == 0:
+            state_store.compact(batch.sparkSession, store, ["pr_id"], pull_order)
 
     return handle
 
 
-def current_pulls_state(spark: SparkSession, changelog: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(changelog).drop("_batch"), ["pr_id"], pull_order())
+def current_pulls_state(spark: SparkSession, store: str) -> DataFrame | None:
+    return state_store.current_state(spark, store, ["pr_id"], pull_order)
 
 
-def start_pulls_merge(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    return _batch_job(stream, f"{root}/_checkpoint", pulls_merge_handler(f"{root}/changelog"), available_now)
+def start_pulls_merge(stream: DataFrame, root: str, available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    return _batch_job(stream, f"{root}/_checkpoint", pulls_merge_handler(f"{root}/state", compact_every), available_now)
 
 
 def pulls_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge streamed pull-request snapshots into a current table keyed by pr_id."""
     root = run_folder(spark, "pulls_current_merge")
     run_until_caught_up(start_pulls_merge(table_stream(spark, base_dir, "pulls"), root))
-    return current_pulls_state(spark, f"{root}/changelog").select(
+    return current_pulls_state(spark, f"{root}/state").select(
         "pr_id", "state", "title", "branch", "opened_at", "merged_at", "closed_at", "_ingested_at"
     )
 
@@ -220,32 +234,34 @@ def daily_failure_rates(state: DataFrame) -> DataFrame:
     return g.withColumn("cfr", X.ratio("failures", "deploys"))
 
 
-def alert_handler(changelog: str, quarantine: str, daily: str) -> Callable[[DataFrame, int], None]:
+def alert_handler(store: str, quarantine: str, daily: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     """Per batch: merge events into the deploy state, then recompute every touched day.
 
     A day is touched when a deploy in the batch is dated on it now or was
-    before the batch. Each touched day's partition is rewritten whole; a day
-    left without production deploys gets a marker row so its old figures go.
+    before the batch. Each touched day's partition is rewritten whole from the
+    state of those days only (the snapshot's slices for them plus the recent
+    log); a day left without production deploys gets a marker row so its old
+    figures go.
     """
-    merge = deploy_upsert_handler(changelog, quarantine)
+    merge = deploy_upsert_handler(store, quarantine, compact_every)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         parsed = S.parse_deploy_feed(batch)
         ids = parsed.filter(S.is_stageable(parsed)).select("deploy_id", F.to_date("created_at").alias("day"))
-        try:
-            before = current_deploy_state(spark, changelog).join(ids.select("deploy_id").distinct(), "deploy_id", "left_semi")
-            before_days = before.select(F.to_date("created_at").alias("day"))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
+        before = current_deploy_state(spark, store)
+        if before is None:
             before_days = ids.select("day").limit(0)
+        else:
+            before_days = before.join(ids.select("deploy_id").distinct(), "deploy_id", "left_semi").select(
+                F.to_date("created_at").alias("day")
+            )
+        touched = ids.select("day").union(before_days).distinct().collect()
         merge(batch, epoch_id)
-        days = [r["day"] for r in ids.select("day").union(before_days).distinct().collect() if r["day"] is not None]
+        days = [r["day"] for r in touched if r["day"] is not None]
         if not days:
             return
-        state = current_deploy_state(spark, changelog).filter(F.to_date("created_at").isin(*days))
-        rates = daily_failure_rates(state)
+        rates = daily_failure_rates(current_deploy_state(spark, store, days))
         markers = spark.createDataFrame([(d,) for d in days], "day date").select(
             F.lit(None).cast("bigint").alias("repository_id"), "day", F.lit(0).cast("bigint").alias("deploys"),
             F.lit(0).cast("bigint").alias("failures"), F.lit(None).cast("double").alias("cfr"),
@@ -255,10 +271,10 @@ def alert_handler(changelog: str, quarantine: str, daily: str) -> Callable[[Data
     return handle
 
 
-def start_failure_alerts(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+def start_failure_alerts(stream: DataFrame, root: str, available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     return _batch_job(
         stream, f"{root}/_checkpoint",
-        alert_handler(f"{root}/changelog", f"{root}/quarantine", f"{root}/daily_rates"), available_now,
+        alert_handler(f"{root}/state", f"{root}/quarantine", f"{root}/daily_rates", compact_every), available_now,
     )
 
 

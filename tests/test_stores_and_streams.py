@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deployscope.operators import staging as S
 from deployscope.plans import pipeline
-from deployscope.sources import csv_io, raw_store
+from deployscope.sources import csv_io, raw_store, state_store
 from deployscope.sources.tables import read_table
 from deployscope.streaming import jobs
 from tests.conftest import data_root
@@ -188,8 +188,9 @@ def test_deploy_upsert_is_order_free_and_restartable(spark, base, scratch_dir):
     root = f"{scratch_dir}/upsert"
     for w in reversed(writers):
         w()
-        jobs.run_until_caught_up(jobs.start_deploy_upsert(jobs.table_stream(spark, landing, "deploy_feed"), root))
-    got = jobs.current_deploy_state(spark, f"{root}/changelog")
+        jobs.run_until_caught_up(jobs.start_deploy_upsert(jobs.table_stream(spark, landing, "deploy_feed"), root, compact_every=2))
+    assert state_store.latest_snapshot(spark, f"{root}/state") is not None
+    got = jobs.current_deploy_state(spark, f"{root}/state")
     want = S.staged_deploys(read_table(spark, base, "deploy_feed"))
     assert sorted_rows(got, want.columns) == sorted_rows(want)
 
@@ -201,8 +202,9 @@ def test_pulls_merge_equals_batch(spark, base, scratch_dir):
     root = f"{scratch_dir}/pulls"
     for w in writers:
         w()
-        jobs.run_until_caught_up(jobs.start_pulls_merge(jobs.table_stream(spark, landing, "pulls"), root))
-    got = jobs.current_pulls_state(spark, f"{root}/changelog")
+        jobs.run_until_caught_up(jobs.start_pulls_merge(jobs.table_stream(spark, landing, "pulls"), root, compact_every=1))
+    assert state_store.latest_snapshot(spark, f"{root}/state") is not None
+    got = jobs.current_pulls_state(spark, f"{root}/state")
     want = S.current_pulls(read_table(spark, base, "pulls"))
     assert sorted_rows(got, want.columns) == sorted_rows(want)
 
@@ -214,12 +216,48 @@ def test_streamed_alerts_equal_batch(spark, base, scratch_dir):
     root = f"{scratch_dir}/alerts"
     for w in writers:
         w()
-        jobs.run_until_caught_up(jobs.start_failure_alerts(jobs.table_stream(spark, landing, "deploy_feed"), root))
+        jobs.run_until_caught_up(jobs.start_failure_alerts(jobs.table_stream(spark, landing, "deploy_feed"), root, compact_every=2))
     got = jobs.read_alerts(spark, root)
     want = jobs.batch_failure_alerts(read_table(spark, base, "deploy_feed"))
     assert sorted_rows(got) == sorted_rows(want)
 
 
+def test_state_store_compaction_and_slices(spark, scratch_dir):
+    # Made-up events of three keys over four batches; key 2 moves to another day.
+    store = f"{scratch_dir}/store"
+
+    def order():
+        return [F.col("ts")]
+
+    def day():
+        return F.to_date("ts")
+
+    batches = [
+        [(1, dt.datetime(2024, 1, 1, 9), "a"), (2, dt.datetime(2024, 1, 1, 10), "a")],
+        [(2, dt.datetime(2024, 1, 2, 8), "b"), (3, dt.datetime(2024, 1, 2, 9), "a")],
+        [(1, dt.datetime(2024, 1, 1, 12), "c")],
+        [(3, dt.datetime(2024, 1, 3, 7), "d")],
+    ]
+    for i, rows in enumerate(batches):
+        state_store.log_batch(spark.createDataFrame(rows, "k long, ts timestamp_ntz, v string"), store, i)
+        if i == 1:
+            assert state_store.compact(spark, store, ["k"], order, day) == 1
+            assert state_store.compact(spark, store, ["k"], order, day) == 1
+    # A snapshot folder that never reached the manifest is ignored.
+    spark.createDataFrame([(9, dt.datetime(2030, 1, 1), "z")], "k long, ts timestamp_ntz, v string").write.parquet(
+        f"{store}/snapshots/v=99/unfinished"
+    )
+    full = {r.k: r.v for r in state_store.current_state(spark, store, ["k"], order, day).collect()}
+    assert full == {1: "c", 2: "b", 3: "d"}
+    jan1 = {r.k: r.v for r in state_store.current_state(spark, store, ["k"], order, day, [dt.date(2024, 1, 1)]).collect()}
+    assert jan1 == {1: "c"}
+    jan2 = {r.k for r in state_store.current_state(spark, store, ["k"], order, day, [dt.date(2024, 1, 2)]).collect()}
+    assert jan2 == {2}
+    assert state_store.compact(spark, store, ["k"], order, day) == 3
+    again = {r.k: r.v for r in state_store.current_state(spark, store, ["k"], order, day).collect()}
+    assert again == full
+
+
 def test_raw_retention_reports_and_deletes_nothing(spark, base):
     out = raw_store.retention_report(read_table(spark, base, "deploy_feed"), dt.date(2026, 3, 15), 24)
     assert out.agg(F.sum("rows")).first()[0] == read_table(spark, base, "deploy_feed").count()
