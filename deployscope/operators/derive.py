@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deployscope.functions import expressions as X
+from deployscope.operators.joins import left_join_skip_nulls
 from deployscope.operators.staging import distinct_commits, distinct_reviews, latest_usage
 
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -34,7 +35,7 @@ def link_pulls_to_issues(pulls_now: DataFrame, issues_now: DataFrame) -> DataFra
         F.col("status").alias("issue_status"), F.col("priority").alias("issue_priority"),
         F.lit(True).alias("_found"),
     )
-    j = p.join(i, "branch_key", "left")
+    j = left_join_skip_nulls(p, i, "branch_key")
     return j.select(
         "pr_id", "branch_key", F.coalesce("_found", F.lit(False)).alias("issue_found"),
         "issue_type", "issue_status", "issue_priority",
@@ -49,7 +50,7 @@ def first_commit_per_pr(commits: DataFrame) -> DataFrame:
 
 def derive_lead_time(staged: DataFrame, commits: DataFrame) -> DataFrame:
     """Minutes from the first commit of a deploy's pull request to the deploy."""
-    j = staged.select("deploy_id", "pr_id", "created_at").join(first_commit_per_pr(commits), "pr_id", "left")
+    j = left_join_skip_nulls(staged.select("deploy_id", "pr_id", "created_at"), first_commit_per_pr(commits), "pr_id")
     return j.select(
         "deploy_id", "pr_id", "first_commit_at",
         X.floor_minutes_between("first_commit_at", "created_at").alias("lead_time_minutes"),

@@ -28,17 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating null keys as equal; the result has one copy of each key."""
-    keys = list(keys)
-    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond: Column | None = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_rk_{k}"])
-        cond = c if cond is None else cond & c
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"_rk_{k}" for k in keys])
+from deployscope.operators.joins import null_safe_join
 
 
 def exact_percentiles(

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from deployscope import config as C
 from deployscope.functions import expressions as X
-from deployscope.operators.quantiles import exact_percentiles, null_safe_join
+from deployscope.operators.joins import null_safe_join
+from deployscope.operators.quantiles import exact_percentiles
 from deployscope.plans.star import distinct_deploys, load_wide, production_deploys, with_date
 from deployscope.sources.tables import read_table
 

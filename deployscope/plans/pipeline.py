@@ -19,6 +19,7 @@ from deployscope.functions import expressions as X
 from deployscope.operators import calendar as cal
 from deployscope.operators import derive as D
 from deployscope.operators import dimensions as dims
+from deployscope.operators.joins import left_join_skip_nulls
 from deployscope.operators import quality as Q
 from deployscope.operators import staging as S
 from deployscope.plans import metrics as M
@@ -245,7 +246,8 @@ def assemble_deploy_fact(staged: DataFrame, pulls_now: DataFrame, commits: DataF
     """One fact row per staged deploy from the per-deploy and per-pull-request derivations.
 
     Every side is unique on its join key before joining (``pr_id`` or
-    ``deploy_id``), so nothing fans out.
+    ``deploy_id``), so nothing fans out; deploys without a pull request skip
+    the ``pr_id`` joins instead of meeting in one task under the null key.
     """
     lead = D.derive_lead_time(staged, commits).select("deploy_id", "lead_time_minutes")
     rec = D.derive_recovery_time(staged).select("deploy_id", "recovery_time_minutes")
@@ -263,8 +265,8 @@ def assemble_deploy_fact(staged: DataFrame, pulls_now: DataFrame, commits: DataF
         F.col("status").alias("deploy_status"), (F.col("status") == "rolled_back").alias("is_rollback"),
         F.col("trigger").alias("deploy_trigger"), "environment",
     )
-    j = (base.join(lead, "deploy_id", "left").join(rec, "deploy_id", "left")
-         .join(vol, "pr_id", "left").join(ai, "pr_id", "left").join(rev, "pr_id", "left").join(pr, "pr_id", "left"))
+    per_deploy = base.join(lead, "deploy_id", "left").join(rec, "deploy_id", "left")
+    j = left_join_skip_nulls(per_deploy, [vol, ai, rev, pr], "pr_id")
     return j.select(
         "deploy_id", "time_id", "repository_id", "engineer_id", "timestamp_deploy", "deploy_status", "is_rollback",
         "deploy_trigger", "environment", "lead_time_minutes", "recovery_time_minutes", "lines_added", "lines_removed",

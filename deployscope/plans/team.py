@@ -17,7 +17,8 @@ from deployscope.functions import expressions as X
 from deployscope.operators import calendar as cal
 from deployscope.operators import derive as D
 from deployscope.operators import staging as S
-from deployscope.operators.quantiles import exact_percentiles, null_safe_join
+from deployscope.operators.joins import null_safe_join
+from deployscope.operators.quantiles import exact_percentiles
 from deployscope.plans.star import load_wide
 from deployscope.sources.tables import read_table
 

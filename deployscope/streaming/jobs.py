@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deployscope.functions import expressions as X
-from deployscope.operators.quantiles import exact_percentiles, null_safe_join
+from deployscope.operators.joins import null_safe_join
+from deployscope.operators.quantiles import exact_percentiles
 from deployscope.operators import staging as S
 from deployscope.operators.latest import latest_per_key
 from deployscope.plans.star import distinct_deploys

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deployscope.operators.quantiles import exact_percentiles, null_safe_join
+from deployscope.operators.joins import null_safe_join
+from deployscope.operators.quantiles import exact_percentiles
 
 PROBS = [0.0, 0.25, 0.5, 0.95, 1.0]
 
@@ -89,3 +90,16 @@ def test_several_keys_with_nulls_join_back(spark):
     out = null_safe_join(agg, exact_percentiles(df, ["a", "b"], "v", [0.5]), ["a", "b"], "left")
     got = {(r["a"], r["b"]): (r["n"], r["_q"][0] if r["_q"] else None) for r in out.collect()}
     assert got == {("s1", None): (2, 2.0), ("s1", "x"): (1, 2.0), ("s2", "x"): (0, None)}
+
+
+def test_left_join_skip_nulls_equals_left_join(spark):
+    from deployscope.operators.joins import left_join_skip_nulls
+
+    left = spark.createDataFrame([(1, 10), (2, None), (3, 30), (4, None), (5, 10)], "id long, k long")
+    r1 = spark.createDataFrame([(10, "a"), (30, "b")], "k long, x string")
+    r2 = spark.createDataFrame([(10, 1.5)], "k long, y double")
+    plain = left.join(r1, "k", "left").join(r2, "k", "left")
+    got = left_join_skip_nulls(left, [r1, r2], "k")
+    want = sorted(plain.collect(), key=lambda r: r["id"])
+    assert sorted(got.select(*plain.columns).collect(), key=lambda r: r["id"]) == want
+    assert {f.name: f.dataType for f in got.schema} == {f.name: f.dataType for f in plain.schema}
