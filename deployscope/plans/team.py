@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deployscope import config as C
 from deployscope.functions import expressions as X
 from deployscope.operators import calendar as cal
 from deployscope.operators import derive as D
@@ -159,6 +160,38 @@ def issue_cycle_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return compute_issue_cycle_time(_t(spark, base_dir, "issues"), _t(spark, base_dir, "sprints"), _t(spark, base_dir, "pulls"))
 
 
+def compute_sprint_carryover(issues: DataFrame, sprints: DataFrame, cutoff=None) -> DataFrame:
+    """Per board sprint: issues planned, finished by the sprint's last day, and carried over.
+
+    Each issue is taken in its current state and counted in the sprint it
+    names. It is finished in the sprint when its resolution falls on or before
+    the sprint's end date; anything else — resolved later or still open — is
+    carried over. ``period`` places the sprint before or after the AI cutoff by
+    its start date, so completion can be compared across adoption.
+    """
+    cutoff = cutoff or C.AI_CUTOFF
+    cur = S.current_issues(issues).select("issue_key", "issue_type", "sprint_id", "resolved_at")
+    sp = sprints.select("sprint_id", "board", "sprint_number", "sprint_name", "start_date", "end_date")
+    j = cur.join(sp, "sprint_id")
+    done = F.col("resolved_at").isNotNull() & (F.to_date("resolved_at") <= F.col("end_date"))
+    g = j.groupBy("board", "sprint_id", "sprint_number", "sprint_name", "start_date", "end_date").agg(
+        F.count(F.lit(1)).alias("n_issues"),
+        F.count_if(done).alias("n_done_in_sprint"),
+        F.count_if(F.col("issue_type") == "Bug").alias("n_bugs"),
+    )
+    return g.select(
+        "board", "sprint_id", "sprint_number", "sprint_name", "start_date", "end_date",
+        X.period("start_date", cutoff).alias("period"),
+        "n_issues", "n_done_in_sprint", (F.col("n_issues") - F.col("n_done_in_sprint")).alias("n_carried_over"),
+        "n_bugs", X.round_half_up(X.pct("n_done_in_sprint", "n_issues"), 2).alias("completion_pct"),
+    )
+
+
+def sprint_carryover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Issues finished within each board sprint and those carried past its end."""
+    return compute_sprint_carryover(_t(spark, base_dir, "issues"), _t(spark, base_dir, "sprints"))
+
+
 # --- assistant use against speed ----------------------------------------------------------------
 
 

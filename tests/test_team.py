@@ -165,3 +165,19 @@ def test_engineer_ai_usage_vs_speed(spark, odd):
         assert g.merged_prs == (0 if pd.isna(w.n) else w.n)
         assert close(g.avg_commit_to_merge_h, w["merge"] / 60.0)
         assert close(g.avg_review_time_h, w.review / 60.0)
+
+
+def test_sprint_carryover(spark, odd):
+    issues = pdf(spark, odd, "issues")
+    cur = latest(issues.assign(_r=issues.resolved_at.notna()), "issue_key", ["_ingested_at", "_r"])
+    sprints = pdf(spark, odd, "sprints")
+    j = cur.merge(sprints, on="sprint_id")
+    j["done"] = j.resolved_at.notna() & (j.resolved_at.dt.date <= j.end_date)
+    got = team.sprint_carryover(spark, odd).toPandas().set_index("sprint_id")
+    assert sorted(got.index) == sorted(j.sprint_id.unique())
+    for sid, g in j.groupby("sprint_id"):
+        row = got.loc[sid]
+        assert (row.n_issues, row.n_done_in_sprint, row.n_carried_over) == (len(g), g.done.sum(), len(g) - g.done.sum())
+        assert row.n_bugs == (g.issue_type == "Bug").sum()
+        assert row.period == ("pre" if g.start_date.iloc[0] < dt.date(2025, 3, 1) else "post")
+        assert close(row.completion_pct, 100.0 * g.done.sum() / len(g))
