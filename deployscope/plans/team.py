@@ -115,6 +115,38 @@ def review_load_per_reviewer(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def compute_reviewer_turnaround(reviews: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Hours from a pull request's opening to each reviewer's first review of it.
+
+    Per (pull request, reviewer) the earliest submitted review counts once,
+    in the month it was submitted; first reviews stamped before the opening
+    are left out of the times but counted in ``n_prs``. Per reviewer and month:
+    pull requests first reviewed, mean, median and 90th percentile hours.
+    """
+    r = S.distinct_reviews(reviews).filter(F.col("reviewer_id").isNotNull() & F.col("submitted_at").isNotNull())
+    first = r.groupBy("pr_id", "reviewer_id").agg(F.min("submitted_at").alias("first_review_at"))
+    opened = S.current_pulls(pulls).select("pr_id", "opened_at")
+    minutes = X.floor_minutes_between("opened_at", "first_review_at")
+    rows = first.join(opened, "pr_id", "left").select(
+        "reviewer_id", X.month_start(F.to_date("first_review_at")).alias("month"),
+        F.when(minutes >= 0, minutes / F.lit(60.0)).alias("wait_h"),
+    )
+    keys = ["reviewer_id", "month"]
+    g = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_prs"), F.avg("wait_h").alias("_avg"))
+    q = exact_percentiles(rows, keys, "wait_h", [0.5, 0.9])
+    return null_safe_join(g, q, keys, "left").select(
+        *keys, "n_prs",
+        X.round_half_up("_avg", 2).alias("avg_wait_h"),
+        X.round_half_up(F.col("_q")[0], 2).alias("median_wait_h"),
+        X.round_half_up(F.col("_q")[1], 2).alias("p90_wait_h"),
+    )
+
+
+def reviewer_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reviewer and month, how long pull requests waited for that reviewer's first review."""
+    return compute_reviewer_turnaround(_t(spark, base_dir, "reviews"), _t(spark, base_dir, "pulls"))
+
+
 # --- tracker issues -----------------------------------------------------------------------------
 
 

@@ -181,3 +181,27 @@ def test_sprint_carryover(spark, odd):
         assert row.n_bugs == (g.issue_type == "Bug").sum()
         assert row.period == ("pre" if g.start_date.iloc[0] < dt.date(2025, 3, 1) else "post")
         assert close(row.completion_pct, 100.0 * g.done.sum() / len(g))
+
+
+def test_reviewer_turnaround(spark, odd):
+    reviews = latest(pdf(spark, odd, "reviews"), "review_id", ["_ingested_at"])
+    reviews = reviews[reviews.reviewer_id.notna() & reviews.submitted_at.notna()]
+    first = reviews.groupby(["pr_id", "reviewer_id"]).submitted_at.min().rename("first").reset_index()
+    opened = current_pulls(pdf(spark, odd, "pulls"))[["pr_id", "opened_at"]]
+    m = first.merge(opened, on="pr_id", how="left")
+    minutes = floor_minutes(m.opened_at, m["first"])
+    m["wait_h"] = np.where(minutes >= 0, minutes / 60.0, np.nan)
+    m["month"] = month(m["first"])
+    got = team.reviewer_turnaround(spark, odd).toPandas().set_index(["reviewer_id", "month"])
+    want = m.groupby(["reviewer_id", "month"])
+    assert len(got) == want.ngroups
+    for (rev, mo), g in want:
+        row = got.loc[(int(rev), mo)]
+        assert row.n_prs == len(g)
+        h = g.wait_h.dropna()
+        if len(h):
+            assert close(row.avg_wait_h, h.mean())
+            assert close(row.median_wait_h, float(np.quantile(h, 0.5)))
+            assert close(row.p90_wait_h, float(np.quantile(h, 0.9)))
+        else:
+            assert pd.isna(row.median_wait_h)
