@@ -9,11 +9,11 @@ and SQL's ``quantile_cont`` define them — in three bounded steps:
 1. A ``percentile_approx`` sketch per group (a partial aggregate whose size is
    set by the accuracy, not by the row count) brackets each percentile between
    the sketch values at ``p - margin`` and ``p + margin``.
-2. The rows below each bracket are counted exactly (a partial aggregate) and
-   enter the next step as a single weighted row.
-3. Only that row and the rows inside the bracket — about ``2 * margin * n`` —
-   are ranked by a running sum, one task per group and percentile, to pick the
-   two order statistics.
+2. One partial aggregate counts, exactly, the rows below each bracket (as one
+   weighted row) and the rows inside it per distinct value.
+3. Only those counts — at most the ``2 * margin * n`` rows inside, fewer with
+   ties — are ranked by a running sum, one task per group and percentile, to
+   pick the two order statistics.
 
 Groups of at most ``small_group`` rows use their whole range as the bracket. A
 bracket that misses its ranks, which the sketch's documented rank error rules
@@ -37,17 +37,19 @@ def exact_percentiles(
     value: str,
     probs: Sequence[float],
     name: str = "_q",
+    aggs: Sequence[Column] = (),
     accuracy: int = 50_000,
     margin_ranks: float = 3.0,
     small_group: int = 50_000,
 ) -> DataFrame:
-    """``keys`` plus an array column ``name`` holding the exact percentiles of ``value``.
+    """One row per group of ``rows``: ``keys``, the aggregates ``aggs`` and the array ``name``.
 
-    Equal to ``groupBy(keys).agg(percentile(value, probs))`` for every group
-    with at least one non-null value (null values are ignored, null keys form a
-    group); groups without one are left out, so join the result back with
-    :func:`null_safe_join` and ``how="left"``. ``margin_ranks`` is the bracket
-    half-width in multiples of the sketch's rank error ``1 / accuracy``.
+    Equal to ``groupBy(keys).agg(*aggs, percentile(value, probs).alias(name))``:
+    null values are ignored, null keys form a group, and a group without a
+    non-null value gets a null array. ``aggs`` are evaluated in the sketch
+    pass, so a caller's counts and means cost no extra scan. ``margin_ranks``
+    is the bracket half-width in multiples of the sketch's rank error
+    ``1 / accuracy``.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
@@ -56,47 +58,57 @@ def exact_percentiles(
     for p in probs:
         sketch_at += [max(0.0, p - margin), min(1.0, p + margin)]
 
-    vals = rows.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", sketch_at, accuracy).alias("_s"),
+    value_col = F.col(value).cast("double")
+    stats = rows.groupBy(*keys).agg(
+        *aggs,
+        F.count(value_col).alias("_pq_n"),
+        F.min(value_col).alias("_pq_min"),
+        F.max(value_col).alias("_pq_max"),
+        F.percentile_approx(value_col, sketch_at, accuracy).alias("_pq_s"),
     )
-    small = F.col("_n") <= small_group
+    caller_cols = [c for c in stats.columns if c not in keys and not c.startswith("_pq_")]
+    n = F.col("_pq_n")
+    small = n <= small_group
     targets = []
     for i, p in enumerate(probs):
-        pos = (F.col("_n") - 1).cast("double") * F.lit(p)
+        pos = (n - 1).cast("double") * F.lit(p)
         targets.append(
             F.struct(
                 F.lit(i).alias("_i"),
                 pos.alias("_pos"),
                 F.floor(pos).alias("_klo"),
                 F.ceil(pos).alias("_khi"),
-                F.when(small, F.col("_min")).otherwise(F.col("_s")[2 * i]).alias("_lo"),
-                F.when(small, F.col("_max")).otherwise(F.col("_s")[2 * i + 1]).alias("_hi"),
+                F.when(small, F.col("_pq_min")).otherwise(F.col("_pq_s")[2 * i]).alias("_lo"),
+                F.when(small, F.col("_pq_max")).otherwise(F.col("_pq_s")[2 * i + 1]).alias("_hi"),
             )
         )
-    brackets = stats.select(*keys, F.explode(F.array(*targets)).alias("_t")).select(*keys, "_t.*")
+    valued = stats.filter(n > 0)
+    brackets = valued.select(*keys, F.explode(F.array(*targets)).alias("_t")).select(*keys, "_t.*")
 
+    vals = rows.select(*keys, value_col.alias("_v")).filter(F.col("_v").isNotNull())
     v = F.col("_v")
-    tagged = null_safe_join(vals, brackets, keys)
     tiers = [*keys, "_i", "_pos", "_klo", "_khi"]
-    # Rows below a bracket only matter through their number: one weighted row per
-    # (group, percentile) stands in for them, ahead of the bracket's own rows.
-    below = tagged.filter(v < F.col("_lo")).groupBy(*tiers).agg(F.count(F.lit(1)).alias("_w"))
-    below = below.select(*tiers, F.lit(None).cast("double").alias("_v"), "_w")
-    inside = tagged.filter((v >= F.col("_lo")) & (v <= F.col("_hi"))).select(*tiers, "_v", F.lit(1).cast("bigint").alias("_w"))
-    order = Window.partitionBy(*keys, "_i").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
+    # One partial aggregate per (group, percentile): every row below the bracket
+    # collapses into the count under a null value, rows inside into a count per
+    # distinct value, rows above are dropped.
+    counted = (
+        null_safe_join(vals, brackets, keys)
+        .filter(v <= F.col("_hi"))
+        .groupBy(*tiers, F.when(v >= F.col("_lo"), v).alias("_x"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    order = Window.partitionBy(*keys, "_i").orderBy(F.col("_x").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = below.unionByName(inside).withColumn("_rank", F.sum("_w").over(order) - 1)
+    ranked = counted.withColumn("_cum", F.sum("_c").over(order))
 
-    def at(k: str) -> Column:
-        return F.col("_v").isNotNull() & (F.col("_rank") == F.col(k))
+    def holds(k: str) -> Column:
+        """The distinct value ``_x`` covers ranks ``_cum - _c`` to ``_cum - 1``; is rank ``k`` one of them?"""
+        return F.col("_x").isNotNull() & (F.col("_cum") - F.col("_c") <= F.col(k)) & (F.col(k) < F.col("_cum"))
 
-    picked = ranked.filter(at("_klo") | at("_khi")).groupBy(*tiers).agg(
-        F.max(F.when(at("_klo"), v)).alias("_vlo"), F.max(F.when(at("_khi"), v)).alias("_vhi")
+    x = F.col("_x")
+    picked = ranked.filter(holds("_klo") | holds("_khi")).groupBy(*tiers).agg(
+        F.max(F.when(holds("_klo"), x)).alias("_vlo"), F.max(F.when(holds("_khi"), x)).alias("_vhi")
     )
     # Same arithmetic as Spark's percentile, so results agree to the last bit.
     lo, hi, pos = F.col("_vlo"), F.col("_vhi"), F.col("_pos")
@@ -113,9 +125,9 @@ def exact_percentiles(
 
     # A group whose bracket missed a rank (never, within the sketch's error bound)
     # is answered by Spark's own percentile.
-    answered = exact.select(*keys)
-    retry = null_safe_join(stats.select(*keys), answered, keys, "left_anti")
+    retry = null_safe_join(valued.select(*keys), exact.select(*keys), keys, "left_anti")
     fallback = null_safe_join(vals, retry, keys, "left_semi").groupBy(*keys).agg(
         F.percentile("_v", probs).alias(name)
     )
-    return exact.unionByName(fallback)
+    answers = exact.unionByName(fallback)
+    return null_safe_join(stats.select(*keys, *caller_cols), answers, keys, "left")

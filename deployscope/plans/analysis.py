@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from deployscope import config as C
 from deployscope.functions import expressions as X
-from deployscope.operators.joins import null_safe_join
 from deployscope.operators.quantiles import exact_percentiles
 from deployscope.plans.star import distinct_deploys, load_wide, production_deploys, with_date
 from deployscope.sources.tables import read_table
@@ -192,8 +191,7 @@ def compute_review_time_distribution(wide: DataFrame) -> DataFrame:
     rows = wide.filter(F.col("pr_review_time_minutes").isNotNull()).select(
         *keys, F.col("pr_review_time_minutes").cast("double").alias("v")
     )
-    n = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    q = null_safe_join(n, exact_percentiles(rows, keys, "v", [0.25, 0.5, 0.75]), keys).select(
+    q = exact_percentiles(rows, keys, "v", [0.25, 0.5, 0.75], aggs=[F.count(F.lit(1)).alias("n")]).select(
         *keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
     )
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(

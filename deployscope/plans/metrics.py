@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from deployscope import config as C
 from deployscope.functions import expressions as X
-from deployscope.operators.joins import null_safe_join
 from deployscope.operators.quantiles import exact_percentiles
 from deployscope.plans.star import distinct_deploys, production_deploys
 from deployscope.sources.tables import read_table
@@ -110,8 +109,10 @@ def deployment_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 def compute_lead_time(facts: DataFrame, cutoff: dt.date = C.AI_CUTOFF) -> DataFrame:
     rows = production_deploys(facts).withColumn("period", X.period(_date(), cutoff))
     keys = ["scenario", "period"]
-    g = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_deploys"), F.avg("lead_time_minutes").alias("_avg"))
-    g = null_safe_join(g, exact_percentiles(rows, keys, "lead_time_minutes", [0.5, 0.95]), keys, "left")
+    g = exact_percentiles(
+        rows, keys, "lead_time_minutes", [0.5, 0.95],
+        aggs=[F.count(F.lit(1)).alias("n_deploys"), F.avg("lead_time_minutes").alias("_avg")],
+    )
     avg_h = X.hours("_avg")
     return g.select(
         "scenario", "period", "n_deploys",
@@ -157,13 +158,14 @@ def compute_time_to_recovery(facts: DataFrame, repos: DataFrame) -> DataFrame:
         repos.select("repository_id", "criticality_level"), "repository_id"
     )
     keys = ["scenario", "criticality_level"]
-    g = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_incidents"),
-        F.avg("recovery_time_minutes").alias("_avg"),
-        F.max("recovery_time_minutes").alias("_max"),
-    )
-    med = exact_percentiles(rows, keys, "recovery_time_minutes", [0.5]).select(*keys, F.col("_q")[0].alias("_med"))
-    g = null_safe_join(g, med, keys, "left")
+    g = exact_percentiles(
+        rows, keys, "recovery_time_minutes", [0.5],
+        aggs=[
+            F.count(F.lit(1)).alias("total_incidents"),
+            F.avg("recovery_time_minutes").alias("_avg"),
+            F.max("recovery_time_minutes").alias("_max"),
+        ],
+    ).withColumn("_med", F.col("_q")[0])
     avg_h = X.hours("_avg")
     return g.select(
         "scenario", "criticality_level", "total_incidents",
@@ -334,8 +336,7 @@ def weekly_deployment_frequency(spark: SparkSession, base_dir: str) -> DataFrame
 def compute_lead_time_by_squad_adoption(facts: DataFrame, repos: DataFrame) -> DataFrame:
     rows = production_deploys(facts).join(repos.select("repository_id", "squad", "ai_adoption_level"), "repository_id")
     keys = ["scenario", "squad", "ai_adoption_level"]
-    g = rows.groupBy(*keys).agg(F.avg("lead_time_minutes").alias("_avg"))
-    g = null_safe_join(g, exact_percentiles(rows, keys, "lead_time_minutes", [0.5, 0.95]), keys, "left")
+    g = exact_percentiles(rows, keys, "lead_time_minutes", [0.5, 0.95], aggs=[F.avg("lead_time_minutes").alias("_avg")])
     return g.select(
         "scenario", "squad", "ai_adoption_level",
         X.round_half_up("_avg", 2).alias("avg_lead_time_min"),

@@ -18,7 +18,6 @@ from deployscope.functions import expressions as X
 from deployscope.operators import calendar as cal
 from deployscope.operators import derive as D
 from deployscope.operators import staging as S
-from deployscope.operators.joins import null_safe_join
 from deployscope.operators.quantiles import exact_percentiles
 from deployscope.plans.star import load_wide
 from deployscope.sources.tables import read_table
@@ -132,9 +131,8 @@ def compute_reviewer_turnaround(reviews: DataFrame, pulls: DataFrame) -> DataFra
         F.when(minutes >= 0, minutes / F.lit(60.0)).alias("wait_h"),
     )
     keys = ["reviewer_id", "month"]
-    g = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_prs"), F.avg("wait_h").alias("_avg"))
-    q = exact_percentiles(rows, keys, "wait_h", [0.5, 0.9])
-    return null_safe_join(g, q, keys, "left").select(
+    aggs = [F.count(F.lit(1)).alias("n_prs"), F.avg("wait_h").alias("_avg")]
+    return exact_percentiles(rows, keys, "wait_h", [0.5, 0.9], aggs=aggs).select(
         *keys, "n_prs",
         X.round_half_up("_avg", 2).alias("avg_wait_h"),
         X.round_half_up(F.col("_q")[0], 2).alias("median_wait_h"),
@@ -172,14 +170,13 @@ def compute_issue_cycle_time(issues: DataFrame, sprints: DataFrame, pulls: DataF
         F.when(minutes >= 0, minutes / F.lit(60.0)).alias("cycle_h"),
     )
     keys = ["issue_type", "priority", "board"]
-    g = rows.groupBy(*keys).agg(
+    aggs = [
         F.count(F.lit(1)).alias("n_issues"),
         F.count_if("_resolved").alias("n_resolved"),
         F.count_if("_has_pr").alias("n_with_pull_request"),
         F.avg("cycle_h").alias("_avg"),
-    )
-    q = exact_percentiles(rows, keys, "cycle_h", [0.5, 0.9])
-    return null_safe_join(g, q, keys, "left").select(
+    ]
+    return exact_percentiles(rows, keys, "cycle_h", [0.5, 0.9], aggs=aggs).select(
         *keys, "n_issues", "n_resolved", "n_with_pull_request",
         X.round_half_up("_avg", 2).alias("avg_cycle_h"),
         X.round_half_up(F.col("_q")[0], 2).alias("median_cycle_h"),

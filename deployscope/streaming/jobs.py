@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deployscope.functions import expressions as X
-from deployscope.operators.joins import null_safe_join
 from deployscope.operators.quantiles import exact_percentiles
 from deployscope.operators import staging as S
 from deployscope.operators.latest import latest_per_key
@@ -85,14 +84,15 @@ def monthly_production_metrics(facts: DataFrame) -> DataFrame:
     fail = X.is_failure()
     prod = prod.withColumn("month", X.month_start(F.to_date("timestamp_deploy")))
     keys = ["scenario", "month"]
-    g = prod.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_deploys"),
-        F.count_if(fail).alias("n_failures"),
-        F.avg("lead_time_minutes").alias("_lead"),
-        F.avg(F.when(fail, F.col("recovery_time_minutes"))).alias("_rec"),
-    )
-    med = exact_percentiles(prod, keys, "lead_time_minutes", [0.5]).select(*keys, F.col("_q")[0].alias("_med"))
-    g = null_safe_join(g, med, keys, "left")
+    g = exact_percentiles(
+        prod, keys, "lead_time_minutes", [0.5],
+        aggs=[
+            F.count(F.lit(1)).alias("n_deploys"),
+            F.count_if(fail).alias("n_failures"),
+            F.avg("lead_time_minutes").alias("_lead"),
+            F.avg(F.when(fail, F.col("recovery_time_minutes"))).alias("_rec"),
+        ],
+    ).withColumn("_med", F.col("_q")[0])
     return g.select(
         "scenario", "month", "n_deploys", "n_failures", X.pct("n_failures", "n_deploys").alias("cfr_pct"),
         X.hours("_lead").alias("avg_lead_time_h"), X.hours("_med").alias("median_lead_time_h"),

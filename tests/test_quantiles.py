@@ -16,8 +16,7 @@ def brute(groups: dict, probs):
     out = {}
     for key, values in groups.items():
         vs = np.array([v for v in values if v is not None], dtype=float)
-        if len(vs):
-            out[key] = [float(np.quantile(vs, p, method="linear")) for p in probs]
+        out[key] = [float(np.quantile(vs, p, method="linear")) for p in probs] if len(vs) else None
     return out
 
 
@@ -36,13 +35,16 @@ def odd_rows(spark):
 
 
 def collect(df, keys=("g",)):
-    return {tuple(r[k] for k in keys)[0]: list(r["_q"]) for r in df.collect()}
+    return {tuple(r[k] for k in keys)[0]: (None if r["_q"] is None else list(r["_q"])) for r in df.collect()}
 
 
 def check(got, want):
     assert set(got) == set(want)
     for k in want:
-        assert got[k] == pytest.approx(want[k], rel=1e-12, abs=1e-12), k
+        if want[k] is None:
+            assert got[k] is None, k
+        else:
+            assert got[k] == pytest.approx(want[k], rel=1e-12, abs=1e-12), k
 
 
 def test_small_groups_match_numpy(spark, odd_rows):
@@ -55,7 +57,7 @@ def test_small_groups_match_numpy(spark, odd_rows):
 
 def test_matches_spark_percentile_bit_for_bit(spark, odd_rows):
     df = spark.createDataFrame(odd_rows, "g string, v double")
-    want = {r["g"]: list(r["_q"]) for r in df.groupBy("g").agg(F.percentile("v", PROBS).alias("_q")).collect() if r["_q"]}
+    want = collect(df.groupBy("g").agg(F.percentile("v", PROBS).alias("_q")))
     got = collect(exact_percentiles(df, ["g"], "v", PROBS))
     assert got == want
 
@@ -83,13 +85,13 @@ def test_missed_brackets_fall_back_to_exact(spark):
     check(got, want)
 
 
-def test_several_keys_with_nulls_join_back(spark):
+def test_several_keys_with_nulls_and_caller_aggregates(spark):
     rows = [("s1", None, 1.0), ("s1", None, 3.0), ("s1", "x", 2.0), ("s2", "x", None)]
     df = spark.createDataFrame(rows, "a string, b string, v double")
-    agg = df.groupBy("a", "b").agg(F.count("v").alias("n"))
-    out = null_safe_join(agg, exact_percentiles(df, ["a", "b"], "v", [0.5]), ["a", "b"], "left")
-    got = {(r["a"], r["b"]): (r["n"], r["_q"][0] if r["_q"] else None) for r in out.collect()}
-    assert got == {("s1", None): (2, 2.0), ("s1", "x"): (1, 2.0), ("s2", "x"): (0, None)}
+    out = exact_percentiles(df, ["a", "b"], "v", [0.5], aggs=[F.count("v").alias("n"), F.count(F.lit(1)).alias("rows")])
+    assert out.columns == ["a", "b", "n", "rows", "_q"]
+    got = {(r["a"], r["b"]): (r["n"], r["rows"], r["_q"][0] if r["_q"] else None) for r in out.collect()}
+    assert got == {("s1", None): (2, 2, 2.0), ("s1", "x"): (1, 1, 2.0), ("s2", "x"): (0, 1, None)}
 
 
 def test_left_join_skip_nulls_equals_left_join(spark):
