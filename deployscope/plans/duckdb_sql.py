@@ -449,6 +449,75 @@ SELECT table_name, column_name, rule, CAST(violations AS BIGINT) AS violations,
 """
 
 # Query name -> statement.
+# Current state of the raw feeds: newest delivery per key; ties on the ordering
+# fall to the other columns in table order, larger first, nulls lowest.
+_CURRENT_ISSUES = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY issue_key ORDER BY _ingested_at DESC,
+    resolved_at IS NOT NULL DESC, issue_type DESC NULLS LAST, priority DESC NULLS LAST, status DESC NULLS LAST,
+    assignee_id DESC NULLS LAST, sprint_id DESC NULLS LAST, summary DESC NULLS LAST, created_at DESC NULLS LAST,
+    resolved_at DESC NULLS LAST) AS rk FROM issues) WHERE rk = 1)"""
+_CURRENT_PULLS = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pr_id ORDER BY _ingested_at DESC,
+    merged_at IS NOT NULL DESC, closed_at IS NOT NULL DESC, repository_id DESC NULLS LAST, pr_number DESC NULLS LAST,
+    author_id DESC NULLS LAST, title DESC NULLS LAST, branch DESC NULLS LAST, state DESC NULLS LAST,
+    opened_at DESC NULLS LAST, merged_at DESC NULLS LAST, closed_at DESC NULLS LAST) AS rk FROM pulls) WHERE rk = 1)"""
+_CURRENT_REVIEWS = """(SELECT review_id, pr_id, reviewer_id, upper(trim(state)) AS state, comment_count, body, submitted_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY _ingested_at DESC, pr_id DESC NULLS LAST,
+    reviewer_id DESC NULLS LAST, state DESC NULLS LAST, comment_count DESC NULLS LAST, body DESC NULLS LAST,
+    submitted_at DESC NULLS LAST) AS rk FROM reviews) WHERE rk = 1)"""
+
+
+def _minutes(start: str, end: str) -> str:
+    return f"CAST(floor(date_diff('microsecond', {start}, {end}) / 60000000.0) AS BIGINT)"
+
+
+SPRINT_CARRYOVER_SQL = f"""
+WITH j AS (
+  SELECT c.issue_type, c.resolved_at, s.* FROM {_CURRENT_ISSUES} c JOIN sprints s ON c.sprint_id = s.sprint_id),
+g AS (
+  SELECT board, sprint_id, sprint_number, sprint_name, start_date, end_date, count(*) AS n_issues,
+    count(*) FILTER (WHERE resolved_at IS NOT NULL AND CAST(resolved_at AS DATE) <= end_date) AS n_done_in_sprint,
+    count(*) FILTER (WHERE issue_type = 'Bug') AS n_bugs
+  FROM j GROUP BY board, sprint_id, sprint_number, sprint_name, start_date, end_date)
+SELECT board, sprint_id, sprint_number, sprint_name, start_date, end_date,
+  CASE WHEN start_date < DATE '2025-03-01' THEN 'pre' ELSE 'post' END AS period,
+  n_issues, n_done_in_sprint, n_issues - n_done_in_sprint AS n_carried_over, n_bugs,
+  {_r("100.0 * n_done_in_sprint / n_issues", 2)} AS completion_pct
+FROM g
+"""
+
+REVIEWER_TURNAROUND_SQL = f"""
+WITH f AS (
+  SELECT pr_id, reviewer_id, min(submitted_at) AS first_review_at FROM {_CURRENT_REVIEWS}
+  WHERE reviewer_id IS NOT NULL AND submitted_at IS NOT NULL GROUP BY pr_id, reviewer_id),
+w AS (
+  SELECT f.reviewer_id, CAST(date_trunc('month', f.first_review_at) AS DATE) AS month,
+    {_minutes("p.opened_at", "f.first_review_at")} AS m
+  FROM f LEFT JOIN {_CURRENT_PULLS} p ON f.pr_id = p.pr_id),
+h AS (SELECT reviewer_id, month, CASE WHEN m >= 0 THEN m END AS wait_min FROM w)
+SELECT reviewer_id, month, count(*) AS n_prs, {_r("round(avg(wait_min) / 60.0, 9)", 2)} AS avg_wait_h,
+  {_r("round(quantile_cont(wait_min, 0.5) / 60.0, 9)", 2)} AS median_wait_h,
+  {_r("round(quantile_cont(wait_min, 0.9) / 60.0, 9)", 2)} AS p90_wait_h
+FROM h GROUP BY reviewer_id, month
+"""
+
+REVIEW_LOAD_PER_REVIEWER_SQL = f"""
+WITH r AS (
+  SELECT r.*, p.author_id, e.uses_ai_tools AS ai_author FROM {_CURRENT_REVIEWS} r
+  LEFT JOIN {_CURRENT_PULLS} p ON r.pr_id = p.pr_id
+  LEFT JOIN engineers e ON p.author_id = e.engineer_id
+  WHERE r.reviewer_id IS NOT NULL AND r.submitted_at IS NOT NULL),
+g AS (
+  SELECT reviewer_id, CAST(date_trunc('month', submitted_at) AS DATE) AS month, count(*) AS reviews,
+    count(DISTINCT pr_id) AS prs_reviewed, CAST(sum(coalesce(comment_count, 0)) AS BIGINT) AS comments,
+    count(*) FILTER (WHERE state = 'APPROVED') AS approvals,
+    count(*) FILTER (WHERE state = 'CHANGES_REQUESTED') AS changes_requested,
+    count(*) FILTER (WHERE coalesce(ai_author, false)) AS ai_author_reviews
+  FROM r GROUP BY reviewer_id, month),
+s AS (SELECT g.*, e.squad FROM g LEFT JOIN engineers e ON g.reviewer_id = e.engineer_id)
+SELECT reviewer_id, squad, month, reviews, prs_reviewed, comments, approvals, changes_requested, ai_author_reviews,
+  {_r("reviews * 1.0 / sum(reviews) OVER (PARTITION BY squad, month) * 100.0", 2)} AS share_of_squad_pct
+FROM s
+"""
+
 ORACLE_SQL = {
     "deployment_frequency": DEPLOYMENT_FREQUENCY_SQL,
     "lead_time": LEAD_TIME_SQL,
@@ -495,4 +564,7 @@ ORACLE_SQL = {
     "raw_retention": RAW_RETENTION_SQL,
     "quality_relationships": QUALITY_RELATIONSHIPS_SQL,
     "key_constraint_check": KEY_CONSTRAINT_CHECK_SQL,
+    "sprint_carryover": SPRINT_CARRYOVER_SQL,
+    "reviewer_turnaround": REVIEWER_TURNAROUND_SQL,
+    "review_load_per_reviewer": REVIEW_LOAD_PER_REVIEWER_SQL,
 }

@@ -10,7 +10,7 @@ joins move one row per key rather than raw events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deployscope import config as C
@@ -27,6 +27,12 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+def _hours2(minutes: Column) -> Column:
+    """Minutes as hours to two decimals; the value is first cut to nine decimals so
+    that a figure lying exactly on a half is not tipped either way by the last bit."""
+    return X.round_half_up(F.round(X.hours(minutes), 9), 2)
+
+
 # --- board sprints ------------------------------------------------------------------------------
 
 
@@ -128,15 +134,16 @@ def compute_reviewer_turnaround(reviews: DataFrame, pulls: DataFrame) -> DataFra
     minutes = X.floor_minutes_between("opened_at", "first_review_at")
     rows = first.join(opened, "pr_id", "left").select(
         "reviewer_id", X.month_start(F.to_date("first_review_at")).alias("month"),
-        F.when(minutes >= 0, minutes / F.lit(60.0)).alias("wait_h"),
+        F.when(minutes >= 0, minutes).alias("wait_min"),
     )
     keys = ["reviewer_id", "month"]
-    aggs = [F.count(F.lit(1)).alias("n_prs"), F.avg("wait_h").alias("_avg")]
-    return exact_percentiles(rows, keys, "wait_h", [0.5, 0.9], aggs=aggs).select(
+    aggs = [F.count(F.lit(1)).alias("n_prs"), F.avg("wait_min").alias("_avg")]
+    # Quantiles over whole minutes, converted to hours afterwards.
+    return exact_percentiles(rows, keys, "wait_min", [0.5, 0.9], aggs=aggs).select(
         *keys, "n_prs",
-        X.round_half_up("_avg", 2).alias("avg_wait_h"),
-        X.round_half_up(F.col("_q")[0], 2).alias("median_wait_h"),
-        X.round_half_up(F.col("_q")[1], 2).alias("p90_wait_h"),
+        _hours2(F.col("_avg")).alias("avg_wait_h"),
+        _hours2(F.col("_q")[0]).alias("median_wait_h"),
+        _hours2(F.col("_q")[1]).alias("p90_wait_h"),
     )
 
 
@@ -167,20 +174,21 @@ def compute_issue_cycle_time(issues: DataFrame, sprints: DataFrame, pulls: DataF
         "issue_type", "priority", "board",
         F.coalesce("_has_pr", F.lit(False)).alias("_has_pr"),
         F.col("resolved_at").isNotNull().alias("_resolved"),
-        F.when(minutes >= 0, minutes / F.lit(60.0)).alias("cycle_h"),
+        F.when(minutes >= 0, minutes).alias("cycle_min"),
     )
     keys = ["issue_type", "priority", "board"]
     aggs = [
         F.count(F.lit(1)).alias("n_issues"),
         F.count_if("_resolved").alias("n_resolved"),
         F.count_if("_has_pr").alias("n_with_pull_request"),
-        F.avg("cycle_h").alias("_avg"),
+        F.avg("cycle_min").alias("_avg"),
     ]
-    return exact_percentiles(rows, keys, "cycle_h", [0.5, 0.9], aggs=aggs).select(
+    # Quantiles over whole minutes, converted to hours afterwards.
+    return exact_percentiles(rows, keys, "cycle_min", [0.5, 0.9], aggs=aggs).select(
         *keys, "n_issues", "n_resolved", "n_with_pull_request",
-        X.round_half_up("_avg", 2).alias("avg_cycle_h"),
-        X.round_half_up(F.col("_q")[0], 2).alias("median_cycle_h"),
-        X.round_half_up(F.col("_q")[1], 2).alias("p90_cycle_h"),
+        _hours2(F.col("_avg")).alias("avg_cycle_h"),
+        _hours2(F.col("_q")[0]).alias("median_cycle_h"),
+        _hours2(F.col("_q")[1]).alias("p90_cycle_h"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from deployscope.plans import analysis, duckdb_sql, elt, metrics, pipeline, reports, star
+from deployscope.plans import analysis, duckdb_sql, elt, metrics, pipeline, reports, star, team
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -53,6 +53,9 @@ QUERIES = {
     "raw_retention": pipeline.raw_retention,
     "quality_relationships": pipeline.quality_relationships,
     "key_constraint_check": pipeline.key_constraint_check,
+    "sprint_carryover": team.sprint_carryover,
+    "reviewer_turnaround": team.reviewer_turnaround,
+    "review_load_per_reviewer": team.review_load_per_reviewer,
 }
 
 
@@ -66,7 +69,8 @@ def test_query_matches_sql(spark, sf_mid, name):
 
 
 @pytest.mark.parametrize("name", ["deployment_frequency", "lead_time", "time_to_recovery", "balance_score",
-                                  "deploys_wide", "kpi_summary", "quality_relationships", "stage_deduplicate"])
+                                  "deploys_wide", "kpi_summary", "quality_relationships", "stage_deduplicate",
+                                  "sprint_carryover", "reviewer_turnaround", "review_load_per_reviewer"])
 def test_query_matches_sql_on_odd_rows(spark, name):
     import os
 
