@@ -152,6 +152,64 @@ def reviewer_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
     return compute_reviewer_turnaround(_t(spark, base_dir, "reviews"), _t(spark, base_dir, "pulls"))
 
 
+def last_commit_before_review(reviews: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each review with the time of its pull request's latest commit at or before it.
+
+    A backward as-of join in two bounded steps, so no window holds every event
+    of a busy pull request: a running maximum over commits and reviews per
+    (pull request, hour) — commits ordered ahead of reviews at the same
+    instant — finds an earlier commit in the same hour; a window over one row
+    per (pull request, hour) carries the latest commit of earlier hours.
+    """
+    r = S.distinct_reviews(reviews).filter(F.col("pr_id").isNotNull() & F.col("submitted_at").isNotNull()).select(
+        "review_id", "pr_id", "reviewer_id", F.col("submitted_at").alias("ts"), F.lit(1).alias("_kind")
+    )
+    c = S.distinct_commits(commits).filter(F.col("pr_id").isNotNull() & F.col("committed_at").isNotNull()).select(
+        F.lit(None).cast("bigint").alias("review_id"), "pr_id", F.lit(None).cast("bigint").alias("reviewer_id"),
+        F.col("committed_at").alias("ts"), F.lit(0).alias("_kind"),
+    )
+    ev = r.unionByName(c).withColumn(
+        "_hour", F.floor(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "ts") / F.lit(3_600_000_000))
+    )
+    commit_ts = F.when(F.col("_kind") == 0, F.col("ts"))
+    same_hour = Window.partitionBy("pr_id", "_hour").orderBy("ts", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    ev = ev.withColumn("_same", F.max(commit_ts).over(same_hour))
+    hours = ev.groupBy("pr_id", "_hour").agg(F.max(commit_ts).alias("_last_in_hour"))
+    earlier = Window.partitionBy("pr_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("_before", F.max("_last_in_hour").over(earlier)).drop("_last_in_hour")
+    reviewed = ev.filter(F.col("_kind") == 1).join(hours, ["pr_id", "_hour"], "left")
+    return reviewed.select(
+        "review_id", "pr_id", "reviewer_id", F.col("ts").alias("submitted_at"),
+        F.coalesce("_same", "_before").alias("last_commit_at"),
+    )
+
+
+def compute_review_wait_after_push(reviews: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per reviewer and month: hours from the last commit before each review to the review.
+
+    Reviews with no earlier commit on their pull request count in
+    ``n_reviews`` but not in the times. Small waits mean reviewers answer
+    pushes quickly; large ones separate reviewer delay from author rework.
+    """
+    rows = last_commit_before_review(reviews, commits).filter(F.col("reviewer_id").isNotNull()).select(
+        "reviewer_id", X.month_start(F.to_date("submitted_at")).alias("month"),
+        X.floor_minutes_between("last_commit_at", "submitted_at").alias("wait_min"),
+    )
+    keys = ["reviewer_id", "month"]
+    aggs = [F.count(F.lit(1)).alias("n_reviews"), F.count("wait_min").alias("n_after_commit"), F.avg("wait_min").alias("_avg")]
+    return exact_percentiles(rows, keys, "wait_min", [0.5, 0.9], aggs=aggs).select(
+        *keys, "n_reviews", "n_after_commit",
+        _hours2(F.col("_avg")).alias("avg_wait_h"),
+        _hours2(F.col("_q")[0]).alias("median_wait_h"),
+        _hours2(F.col("_q")[1]).alias("p90_wait_h"),
+    )
+
+
+def review_wait_after_push(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours from a pull request's latest commit to each review of it, per reviewer and month."""
+    return compute_review_wait_after_push(_t(spark, base_dir, "reviews"), _t(spark, base_dir, "commits"))
+
+
 # --- tracker issues -----------------------------------------------------------------------------
 
 

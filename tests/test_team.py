@@ -205,3 +205,36 @@ def test_reviewer_turnaround(spark, odd):
             assert close(row.p90_wait_h, float(np.quantile(h, 0.9)))
         else:
             assert pd.isna(row.median_wait_h)
+
+
+def test_review_wait_after_push(spark, odd):
+    reviews = latest(pdf(spark, odd, "reviews"), "review_id", ["_ingested_at"])
+    reviews = reviews[reviews.pr_id.notna() & reviews.submitted_at.notna()]
+    commits = latest(pdf(spark, odd, "commits"), "sha", ["_ingested_at"])
+    commits = commits[commits.pr_id.notna() & commits.committed_at.notna()]
+    by_pr = {pr: sorted(g.committed_at) for pr, g in commits.groupby("pr_id")}
+    last = []
+    for r in reviews.itertuples():
+        earlier = [t for t in by_pr.get(r.pr_id, []) if t <= r.submitted_at]
+        last.append(max(earlier) if earlier else pd.NaT)
+    reviews = reviews.assign(last=last)
+    got_pairs = {r.review_id: r.last_commit_at for r in team.last_commit_before_review(
+        read_table(spark, odd, "reviews"), read_table(spark, odd, "commits")).collect()}
+    for r in reviews.itertuples():
+        want = None if pd.isna(r.last) else r.last.to_pydatetime()
+        assert got_pairs[r.review_id] == want, r.review_id
+
+    rows = reviews[reviews.reviewer_id.notna()].copy()
+    rows["wait"] = floor_minutes(rows["last"], rows.submitted_at)
+    rows["month"] = month(rows.submitted_at)
+    got = team.review_wait_after_push(spark, odd).toPandas().set_index(["reviewer_id", "month"])
+    want = rows.groupby(["reviewer_id", "month"])
+    assert len(got) == want.ngroups
+    for (rev, mo), g in want:
+        row = got.loc[(int(rev), mo)]
+        assert (row.n_reviews, row.n_after_commit) == (len(g), g.wait.notna().sum())
+        w = g.wait.dropna()
+        if len(w):
+            assert close(row.avg_wait_h, w.mean() / 60.0)
+            assert close(row.median_wait_h, float(np.quantile(w, 0.5)) / 60.0)
+            assert close(row.p90_wait_h, float(np.quantile(w, 0.9)) / 60.0)
