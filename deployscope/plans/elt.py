@@ -39,8 +39,8 @@ def split_valid_and_rejected(feed: DataFrame, staging_path: str, quarantine_path
     """Write valid documents to the staging store and rejects, with reasons, to quarantine."""
     checked = S.reject_reasons(S.parse_deploy_feed(feed))
     cols = [*S.STAGED_COLUMNS]
-    checked.filter("is_valid").select(*cols).write.mode("overwrite").parquet(staging_path)
-    checked.filter(~F.col("is_valid")).select(*cols, "reasons").write.mode("overwrite").parquet(quarantine_path)
+    checked.filter("is_valid").select(*cols).write.mode("errorifexists").parquet(staging_path)
+    checked.filter(~F.col("is_valid")).select(*cols, "reasons").write.mode("errorifexists").parquet(quarantine_path)
 
 
 def stage_reject_invalid(spark: SparkSession, base_dir: str) -> DataFrame:

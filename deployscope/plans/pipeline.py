@@ -81,7 +81,7 @@ def load_raw_day(spark: SparkSession, base_dir: str, store: str, day: dt.date) -
     counts = []
     for feed in RAW_FEEDS:
         try:
-            stored = spark.read.parquet(f"{store}/{feed}").filter(F.col("ingest_date") == F.lit(day))
+            stored = raw_store.read_partitions(spark, f"{store}/{feed}", "ingest_date").filter(F.col("ingest_date") == F.lit(day))
             n = stored.agg(F.count(F.lit(1)).alias("rows_loaded"))
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
@@ -97,20 +97,21 @@ def raw_feeds_daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_monthly_snapshots(pulls: DataFrame, path: str) -> None:
-    raw_store.overwrite_partitions(raw_store.monthly_snapshots(pulls), path, "snapshot_month")
+    raw_store.write_partitions(raw_store.monthly_snapshots(pulls), path, "snapshot_month")
 
 
 def monthly_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly pull-request snapshots stored per month; returns pulls per month and state."""
     path = f"{run_folder(spark, 'monthly_snapshot')}/pulls_snapshot"
     store_monthly_snapshots(_t(spark, base_dir, "pulls"), path)
-    return spark.read.parquet(path).groupBy("snapshot_month", "state").agg(F.count(F.lit(1)).alias("n_pulls"))
+    snapshots = raw_store.read_partitions(spark, path, "snapshot_month")
+    return snapshots.groupBy("snapshot_month", "state").agg(F.count(F.lit(1)).alias("n_pulls"))
 
 
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the repository list as one headed CSV and return the file read back as text."""
     repos = _t(spark, base_dir, "repositories")
-    path = csv_io.write_csv(repos, f"{run_folder(spark, 'csv_export')}/repositories_csv")
+    path = csv_io.write_csv(repos, f"{run_folder(spark, 'csv_export')}/repositories_csv", single_file=True)
     return csv_io.read_csv_as_text(spark, path, repos.columns)
 
 
@@ -172,9 +173,9 @@ def load_star(spark: SparkSession, facts: DataFrame, repos: DataFrame, engineers
             "dim_engineer": dims.engineer_dimension(engineers).select("*", scen),
         }
         for name, df in tables.items():
-            raw_store.overwrite_partitions(df, f"{store}/{name}", "scenario")
+            raw_store.write_partitions(df, f"{store}/{name}", "scenario")
     counts = [
-        spark.read.parquet(f"{store}/{name}").groupBy("scenario").agg(F.count(F.lit(1)).alias("n_rows"))
+        raw_store.read_partitions(spark, f"{store}/{name}", "scenario").groupBy("scenario").agg(F.count(F.lit(1)).alias("n_rows"))
         .select("scenario", F.lit(name).alias("table_name"), "n_rows")
         for name in STAR_TABLES
     ] if valid else []
@@ -205,9 +206,9 @@ def run_metric_reports(spark: SparkSession, base_dir: str, store: str) -> DataFr
     """Run the six metric queries over all scenarios, store each, and count rows per scenario."""
     counts = []
     for name, query in METRIC_QUERIES:
-        raw_store.overwrite_partitions(query(spark, base_dir), f"{store}/{name}", "scenario")
+        raw_store.write_partitions(query(spark, base_dir), f"{store}/{name}", "scenario")
         counts.append(
-            spark.read.parquet(f"{store}/{name}").groupBy("scenario").agg(F.count(F.lit(1)).alias("_n"))
+            raw_store.read_partitions(spark, f"{store}/{name}", "scenario").groupBy("scenario").agg(F.count(F.lit(1)).alias("_n"))
             .withColumn("query_name", F.lit(name))
         )
     frame = _t(spark, base_dir, "deploy_facts").select("scenario").distinct().select(
@@ -281,7 +282,7 @@ def write_deploy_fact(fact: DataFrame, path: str) -> None:
     if dup:
         raise ValueError(f"deploy_id {dup[0]['deploy_id']} appears {dup[0]['_n']} times in the fact")
     out = fact.withColumn("month", F.trunc(F.to_date("timestamp_deploy"), "month"))
-    raw_store.overwrite_partitions(out, path, "month")
+    raw_store.write_partitions(out, path, "month")
 
 
 def build_deploy_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,14 +293,14 @@ def build_deploy_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed and deduplicated once and the fact's lineage starts at storage.
     """
     root = run_folder(spark, "build_deploy_fact")
-    S.staged_deploys(_t(spark, base_dir, "deploy_feed")).write.mode("overwrite").parquet(f"{root}/staging/deploys")
-    S.current_pulls(_t(spark, base_dir, "pulls")).write.mode("overwrite").parquet(f"{root}/staging/pulls")
+    S.staged_deploys(_t(spark, base_dir, "deploy_feed")).write.mode("errorifexists").parquet(f"{root}/staging/deploys")
+    S.current_pulls(_t(spark, base_dir, "pulls")).write.mode("errorifexists").parquet(f"{root}/staging/pulls")
     fact = assemble_deploy_fact(
         spark.read.parquet(f"{root}/staging/deploys"), spark.read.parquet(f"{root}/staging/pulls"),
         _t(spark, base_dir, "commits"), _t(spark, base_dir, "reviews"), _t(spark, base_dir, "assistant_usage"),
     )
     write_deploy_fact(fact, f"{root}/fact_deploys")
-    return spark.read.parquet(f"{root}/fact_deploys").drop("month")
+    return raw_store.read_partitions(spark, f"{root}/fact_deploys", "month").drop("month")
 
 
 def daily_elt(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
@@ -319,9 +320,9 @@ def daily_elt(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
         "assistant_usage": S.latest_usage(_t(spark, base_dir, "assistant_usage")),
     }
     for name, df in staging.items():
-        df.write.mode("overwrite").parquet(f"{store}/staging/{name}")
+        df.write.mode("errorifexists").parquet(f"{store}/staging/{name}")
     checked = S.reject_reasons(S.parse_deploy_feed(feed))
-    checked.filter(~F.col("is_valid")).select(*S.STAGED_COLUMNS, "reasons").write.mode("overwrite").parquet(f"{store}/quarantine/deploys")
+    checked.filter(~F.col("is_valid")).select(*S.STAGED_COLUMNS, "reasons").write.mode("errorifexists").parquet(f"{store}/quarantine/deploys")
     st = {n: spark.read.parquet(f"{store}/staging/{n}") for n in staging}
 
     tests = quality_column_rules(spark, base_dir).filter(F.col("rule") == "unique").filter("violations > 0").collect()
@@ -329,16 +330,19 @@ def daily_elt(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
         raise ValueError(f"roster keys are not unique: {[(r['table_name'], r['violations']) for r in tests]}")
     fact = assemble_deploy_fact(st["deploys"], st["pulls"], st["commits"], st["reviews"], st["assistant_usage"])
     write_deploy_fact(fact, f"{store}/star/fact_deploys")
-    dims.repository_dimension(_t(spark, base_dir, "repositories")).write.mode("overwrite").parquet(f"{store}/star/dim_repository")
-    dims.engineer_dimension(_t(spark, base_dir, "engineers")).write.mode("overwrite").parquet(f"{store}/star/dim_engineer")
-    cal.calendar_dimension(spark).write.mode("overwrite").parquet(f"{store}/star/dim_time")
-    cal.assign_sprints(_t(spark, base_dir, "sprints")).write.mode("overwrite").parquet(f"{store}/star/board_sprints")
+    dims.repository_dimension(_t(spark, base_dir, "repositories")).write.mode("errorifexists").parquet(f"{store}/star/dim_repository")
+    dims.engineer_dimension(_t(spark, base_dir, "engineers")).write.mode("errorifexists").parquet(f"{store}/star/dim_engineer")
+    cal.calendar_dimension(spark).write.mode("errorifexists").parquet(f"{store}/star/dim_time")
+    cal.assign_sprints(_t(spark, base_dir, "sprints")).write.mode("errorifexists").parquet(f"{store}/star/board_sprints")
 
     stored = [("staging", n, f"{store}/staging/{n}") for n in staging]
     stored += [("quarantine", "deploys", f"{store}/quarantine/deploys")]
     stored += [("star", n, f"{store}/star/{n}") for n in ("fact_deploys", "dim_repository", "dim_engineer", "dim_time", "board_sprints")]
+    def rows_of(name: str, p: str) -> DataFrame:
+        return raw_store.read_partitions(spark, p, "month") if name == "fact_deploys" else spark.read.parquet(p)
+
     audits = [
-        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        rows_of(name, p).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "n_rows")
         for layer, name, p in stored
     ]

@@ -52,14 +52,16 @@ DEPLOY_FACT_SCHEMA = T.StructType([
 ])
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
-    """Write ``df`` as headed UTF-8 CSV into the folder ``path`` and return it.
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+    """Write ``df`` as headed UTF-8 CSV into the new folder ``path`` and return it.
 
-    ``single_file`` writes one part file (for rosters and exports a person
-    opens); large tables should pass ``False`` and keep one file per partition.
+    By default each partition writes its own part file, so the export scales
+    with the table. ``single_file`` funnels the rows through one task into one
+    part file; use it only for small tables a person opens, such as rosters.
+    An existing ``path`` is an error, never overwritten.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    out.write.mode("errorifexists").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
     return path
 
 

@@ -1,26 +1,65 @@
-"""The raw store: landed feed rows kept unchanged, partitioned by ingestion date.
-
-Writes use dynamic partition overwrite, so re-running a day replaces exactly
-that day's partition and leaves every other partition as it was.
+"""Partitioned stores that are replaced by loads, and the raw store built on them.
+
+Nothing is overwritten or deleted. Each write adds a new *load*: its rows go
+under ``<partition folders>/_load=<id>/`` and, once they are committed, one row
+per partition the load covers is appended to the manifest ``<path>/_loads``
+(a folder Spark's reader skips). Readers take, per partition, the rows of the
+newest load that covers it — so re-running a day, a scenario or a month
+replaces exactly those partitions, a load that covers a partition without
+rows empties it, and every other partition stays as it was. Superseded loads
+are left for the store's owner to expire.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deployscope import config as C
+from deployscope.operators.joins import null_safe_join
 from deployscope.operators.latest import latest_per_key
 
+LOAD = "_load"
 
-def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Replace only the partitions present in ``df`` under ``path``."""
-    (
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols).parquet(path)
-    )
+
+def new_load_id() -> str:
+    """A load id that sorts after every earlier one: UTC microseconds and a random suffix."""
+    return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:12]}"
+
+
+def write_partitions(df: DataFrame, path: str, *partition_cols: str, covers: DataFrame | None = None) -> str:
+    """Add ``df`` under ``path`` as a new load replacing the partitions it covers; return its id.
+
+    The load covers the partitions that ``df`` has rows for, plus those listed
+    in ``covers`` (rows of the partition columns), which it replaces even
+    without rows. The manifest is appended only after the rows are committed,
+    so a load that failed half-way is never read.
+    """
+    spark = df.sparkSession
+    load = new_load_id()
+    df.withColumn(LOAD, F.lit(load)).write.mode("append").partitionBy(*partition_cols, LOAD).parquet(path)
+    try:
+        written = spark.read.parquet(path).filter(F.col(LOAD) == F.lit(load)).select(*partition_cols).distinct()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        written = None
+    parts = [p for p in (written, covers.select(*partition_cols) if covers is not None else None) if p is not None]
+    if parts:
+        listed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]).distinct()
+        listed.withColumn(LOAD, F.lit(load)).write.mode("append").parquet(f"{path}/_loads")
+    return load
+
+
+def read_partitions(spark: SparkSession, path: str, *partition_cols: str) -> DataFrame:
+    """The rows of ``path`` as of the newest load of each partition."""
+    data = spark.read.parquet(path)
+    newest = spark.read.parquet(f"{path}/_loads").groupBy(*partition_cols).agg(F.max(LOAD).alias(LOAD))
+    return null_safe_join(data, newest, [*partition_cols, LOAD], "left_semi").drop(LOAD)
 
 
 def landed_on(feed: DataFrame, day: dt.date) -> DataFrame:
@@ -28,15 +67,15 @@ def landed_on(feed: DataFrame, day: dt.date) -> DataFrame:
     return feed.filter(F.to_date("_ingested_at") == F.lit(day)).withColumn("ingest_date", F.lit(day))
 
 
-def load_day(feed: DataFrame, path: str, day: dt.date) -> None:
-    """Store one feed's rows landed on ``day`` in that day's partition folder.
+def load_day(feed: DataFrame, path: str, day: dt.date) -> str:
+    """Store one feed's rows landed on ``day`` as a new load of that day's partition.
 
-    The folder ``ingest_date=<day>`` is overwritten as a whole, so a rerun
-    replaces the day exactly, even when the day now has no rows, and no other
-    day is touched. Readers of ``path`` discover ``ingest_date`` as a partition.
+    The load covers the day even when it has no rows, so a rerun replaces the
+    day exactly and no other day is touched. Read the store with
+    ``read_partitions(spark, path, "ingest_date")``.
     """
-    rows = feed.filter(F.to_date("_ingested_at") == F.lit(day))
-    rows.write.mode("overwrite").parquet(f"{path}/ingest_date={day.isoformat()}")
+    day_row = feed.sparkSession.createDataFrame([(day,)], "ingest_date date")
+    return write_partitions(landed_on(feed, day), path, "ingest_date", covers=day_row)
 
 
 def retention_report(feed: DataFrame, as_of: dt.date, months: int = 24) -> DataFrame:

@@ -3,8 +3,8 @@
 A store folder holds
 
 - ``changelog/_batch=N/`` — the newest row per key of stream batch ``N``,
-  written with dynamic partition overwrite, so a replayed batch replaces
-  exactly its own partition;
+  appended; a replayed batch appends the same rows again, which the
+  newest-row-per-key read absorbs;
 - ``snapshots/v=N/<attempt>/`` — the newest row per key over every batch up to
   ``N``, optionally partitioned by a slice column (for example the day), each
   compaction in a folder of its own;
@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deployscope.operators.latest import latest_per_key
-from deployscope.sources.raw_store import overwrite_partitions
 
 SLICE = "_slice"
 
@@ -46,7 +45,9 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def log_batch(rows: DataFrame, store: str, epoch_id: int) -> None:
     """Append one batch (already reduced to its newest row per key) to the change log."""
-    overwrite_partitions(rows.withColumn("_batch", F.lit(int(epoch_id)).cast("bigint")), f"{store}/changelog", "_batch")
+    rows.withColumn("_batch", F.lit(int(epoch_id)).cast("bigint")).write.mode("append").partitionBy("_batch").parquet(
+        f"{store}/changelog"
+    )
 
 
 def latest_snapshot(spark: SparkSession, store: str) -> tuple[int, str] | None:

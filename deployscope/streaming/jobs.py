@@ -2,9 +2,10 @@
 
 Every job reads a feed as a file stream, keeps its progress in a checkpoint
 folder and can be stopped and restarted at any point: a restart resumes from
-the last committed batch, and a batch that is replayed after a failure writes
-exactly the same partitions again (each batch's output is keyed by its batch
-id and written with dynamic partition overwrite), so nothing is applied twice.
+the last committed batch. A batch replayed after a failure either appends rows
+its readers absorb (the newest row per key, one row per deploy) or writes a
+newer load of the same partitions (``raw_store.write_partitions``), so nothing
+counts twice and nothing is deleted.
 
 Current-state tables are merge-on-read stores (``sources.state_store``): each
 batch appends its newest row per key to a change log, every few batches a
@@ -112,8 +113,7 @@ def metric_refresh_handler(history: str, table: str) -> Callable[[DataFrame, int
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.withColumn("month", X.month_start(F.to_date("timestamp_deploy")))
         rows = rows.filter(F.col("scenario").isNotNull() & F.col("month").isNotNull())
-        rows.withColumn("_batch", F.lit(epoch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("scenario", "month", "_batch").parquet(history)
+        rows.withColumn("_batch", F.lit(epoch_id)).write.mode("append").partitionBy("scenario", "month", "_batch").parquet(history)
         touched = rows.select("scenario", "month").distinct().collect()
         if not touched:
             return
@@ -122,7 +122,7 @@ def metric_refresh_handler(history: str, table: str) -> Callable[[DataFrame, int
             k = (F.col("scenario") == r["scenario"]) & (F.col("month") == F.lit(r["month"]))
             keys = k if keys is None else keys | k
         kept = batch.sparkSession.read.parquet(history).filter(keys).drop("month", "_batch")
-        raw_store.overwrite_partitions(monthly_production_metrics(kept), table, "scenario", "month")
+        raw_store.write_partitions(monthly_production_metrics(kept), table, "scenario", "month")
 
     return handle
 
@@ -135,7 +135,7 @@ def incremental_metric_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep monthly production metrics current as deploy fact rows stream in."""
     root = run_folder(spark, "incremental_metric_refresh")
     run_until_caught_up(start_metric_refresh(table_stream(spark, base_dir, "deploy_facts"), root))
-    return spark.read.parquet(f"{root}/monthly_metrics").select(
+    return raw_store.read_partitions(spark, f"{root}/monthly_metrics", "scenario", "month").select(
         "scenario", "month", "n_deploys", "n_failures", "cfr_pct", "avg_lead_time_h", "median_lead_time_h", "avg_recovery_h"
     )
 
@@ -162,7 +162,7 @@ def deploy_upsert_handler(store: str, quarantine: str, compact_every: int = COMP
         parsed = S.parse_deploy_feed(batch)
         ok = S.is_stageable(parsed)
         bad = S.reject_reasons(parsed.filter(~ok)).select(*S.STAGED_COLUMNS, "reasons")
-        raw_store.overwrite_partitions(bad.withColumn("_batch", F.lit(epoch_id)), quarantine, "_batch")
+        bad.withColumn("_batch", F.lit(epoch_id)).write.mode("append").partitionBy("_batch").parquet(quarantine)
         newest = latest_per_key(parsed.filter(ok).select(*S.STAGED_COLUMNS), ["deploy_id"], deploy_order())
         state_store.log_batch(newest, store, epoch_id)
         if (epoch_id + 1) % compact_every == 0:
@@ -267,7 +267,7 @@ def alert_handler(store: str, quarantine: str, daily: str, compact_every: int =
             F.lit(None).cast("bigint").alias("repository_id"), "day", F.lit(0).cast("bigint").alias("deploys"),
             F.lit(0).cast("bigint").alias("failures"), F.lit(None).cast("double").alias("cfr"),
         )
-        raw_store.overwrite_partitions(rates.unionByName(markers), daily, "day")
+        raw_store.write_partitions(rates.unionByName(markers), daily, "day")
 
     return handle
 
@@ -280,7 +280,8 @@ def start_failure_alerts(stream: DataFrame, root: str, available_now: bool = Tru
 
 
 def read_alerts(spark: SparkSession, root: str, threshold: float = 0.10) -> DataFrame:
-    daily = spark.read.parquet(f"{root}/daily_rates").filter((F.col("deploys") > 0) & (F.col("cfr") > threshold))
+    daily = raw_store.read_partitions(spark, f"{root}/daily_rates", "day")
+    daily = daily.filter((F.col("deploys") > 0) & (F.col("cfr") > threshold))
     return daily.select("repository_id", "day", "deploys", "failures", "cfr")
 
 

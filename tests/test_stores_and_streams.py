@@ -112,7 +112,8 @@ def test_star_load_is_idempotent_and_per_scenario(spark, base, scratch_dir):
     clash = facts.filter("scenario = 'a'").limit(1).withColumn("lead_time_minutes", F.lit(-1))
     bad = facts.filter("scenario = 'a'").unionByName(clash)
     pipeline.load_star(spark, bad, repos, engs, store)
-    assert sorted_rows(spark.read.parquet(f"{store}/fact_deploys").groupBy("scenario").count()) == sorted(
+    stored = raw_store.read_partitions(spark, f"{store}/fact_deploys", "scenario")
+    assert sorted_rows(stored.groupBy("scenario").count()) == sorted(
         n_distinct.items())
 
 
@@ -122,10 +123,14 @@ def test_raw_day_load_replaces_only_its_day(spark, sf_mid, scratch_dir):
     d1, d2 = dt.date(2025, 6, 15), dt.date(2025, 6, 16)
     one = sorted_rows(pipeline.load_raw_day(spark, base, store, d1))
     pipeline.load_raw_day(spark, base, store, d2)
+    files_before = {os.path.join(d, f) for d, _, fs in os.walk(store) for f in fs}
     again = sorted_rows(pipeline.load_raw_day(spark, base, store, d1))
     assert one == again
+    files_after = {os.path.join(d, f) for d, _, fs in os.walk(store) for f in fs}
+    # The rerun added a load and deleted nothing.
+    assert files_before < files_after
     pulls = read_table(spark, base, "pulls")
-    stored = spark.read.parquet(f"{store}/pulls")
+    stored = raw_store.read_partitions(spark, f"{store}/pulls", "ingest_date")
     for d in (d1, d2):
         assert stored.filter(F.col("ingest_date") == d).count() == pulls.filter(F.to_date("_ingested_at") == d).count()
 
@@ -134,7 +139,7 @@ def test_monthly_snapshots_match_a_rescan(spark, base, scratch_dir):
     pulls = read_table(spark, base, "pulls")
     path = f"{scratch_dir}/snap"
     pipeline.store_monthly_snapshots(pulls, path)
-    stored = spark.read.parquet(path)
+    stored = raw_store.read_partitions(spark, path, "snapshot_month")
     p = pulls.toPandas()
     p["_m"], p["_c"] = p.merged_at.notna(), p.closed_at.notna()
     for month in (dt.date(2024, 1, 1), dt.date(2024, 9, 1), dt.date(2025, 12, 1)):
@@ -174,7 +179,7 @@ def test_metric_refresh_equals_batch_with_late_rows(spark, base, scratch_dir):
         w()
         stream = jobs.table_stream(spark, landing, "deploy_facts", max_files_per_trigger=1)
         jobs.run_until_caught_up(jobs.start_metric_refresh(stream, root))
-    got = spark.read.parquet(f"{root}/monthly_metrics")
+    got = raw_store.read_partitions(spark, f"{root}/monthly_metrics", "scenario", "month")
     want = jobs.monthly_production_metrics(read_table(spark, base, "deploy_facts"))
     cols = want.columns
     assert [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in sorted_rows(got, cols)] == \
@@ -267,3 +272,14 @@ def test_raw_retention_reports_and_deletes_nothing(spark, base):
 def test_odd_tables_load(spark):
     odd = os.path.join(data_root(), "odd")
     assert pipeline.star_schema_load(spark, odd).count() >= 0
+
+
+def test_a_load_covering_an_empty_partition_empties_it(spark, scratch_dir):
+    path = f"{scratch_dir}/loads"
+    first = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, v int")
+    raw_store.write_partitions(first, path, "k")
+    empty = spark.createDataFrame([], "k string, v int")
+    raw_store.write_partitions(empty, path, "k", covers=spark.createDataFrame([("a",)], "k string"))
+    raw_store.write_partitions(spark.createDataFrame([("b", 4)], "k string, v int"), path, "k")
+    got = sorted((r.k, r.v) for r in raw_store.read_partitions(spark, path, "k").collect())
+    assert got == [("b", 4)]
