@@ -166,6 +166,7 @@ def load_star(spark: SparkSession, facts: DataFrame, repos: DataFrame, engineers
     valid = sorted(r["scenario"] for r in report if dims_ok and r["violations"] == 0 and r["scenario"] is not None)
     if valid:
         scen = F.explode(F.array(*[F.lit(s) for s in valid])).alias("scenario")
+        valid_rows = spark.createDataFrame([(s,) for s in valid], "scenario string")
         tables = {
             "fact_deploys": collapsed.filter(F.col("scenario").isin(*valid)),
             "dim_time": cal.calendar_dimension(spark).select("*", scen),
@@ -173,7 +174,7 @@ def load_star(spark: SparkSession, facts: DataFrame, repos: DataFrame, engineers
             "dim_engineer": dims.engineer_dimension(engineers).select("*", scen),
         }
         for name, df in tables.items():
-            raw_store.write_partitions(df, f"{store}/{name}", "scenario")
+            raw_store.write_partitions(df, f"{store}/{name}", "scenario", covers=valid_rows, covers_all=True)
     counts = [
         raw_store.read_partitions(spark, f"{store}/{name}", "scenario").groupBy("scenario").agg(F.count(F.lit(1)).alias("n_rows"))
         .select("scenario", F.lit(name).alias("table_name"), "n_rows")

@@ -31,17 +31,24 @@ def new_load_id() -> str:
     return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:12]}"
 
 
-def write_partitions(df: DataFrame, path: str, *partition_cols: str, covers: DataFrame | None = None) -> str:
+def write_partitions(
+    df: DataFrame, path: str, *partition_cols: str, covers: DataFrame | None = None, covers_all: bool = False
+) -> str:
     """Add ``df`` under ``path`` as a new load replacing the partitions it covers; return its id.
 
     The load covers the partitions that ``df`` has rows for, plus those listed
     in ``covers`` (rows of the partition columns), which it replaces even
-    without rows. The manifest is appended only after the rows are committed,
-    so a load that failed half-way is never read.
+    without rows. With ``covers_all`` the caller vouches that ``covers`` lists
+    every partition ``df`` can write, which spares reading the written
+    partitions back. The manifest is appended only after the rows are
+    committed, so a load that failed half-way is never read.
     """
     spark = df.sparkSession
     load = new_load_id()
     df.withColumn(LOAD, F.lit(load)).write.mode("append").partitionBy(*partition_cols, LOAD).parquet(path)
+    if covers_all and covers is not None:
+        covers.select(*partition_cols).distinct().withColumn(LOAD, F.lit(load)).write.mode("append").parquet(f"{path}/_loads")
+        return load
     try:
         written = spark.read.parquet(path).filter(F.col(LOAD) == F.lit(load)).select(*partition_cols).distinct()
     except Exception as exc:
@@ -75,7 +82,7 @@ def load_day(feed: DataFrame, path: str, day: dt.date) -> str:
     ``read_partitions(spark, path, "ingest_date")``.
     """
     day_row = feed.sparkSession.createDataFrame([(day,)], "ingest_date date")
-    return write_partitions(landed_on(feed, day), path, "ingest_date", covers=day_row)
+    return write_partitions(landed_on(feed, day), path, "ingest_date", covers=day_row, covers_all=True)
 
 
 def retention_report(feed: DataFrame, as_of: dt.date, months: int = 24) -> DataFrame:

@@ -122,7 +122,10 @@ def metric_refresh_handler(history: str, table: str) -> Callable[[DataFrame, int
             k = (F.col("scenario") == r["scenario"]) & (F.col("month") == F.lit(r["month"]))
             keys = k if keys is None else keys | k
         kept = batch.sparkSession.read.parquet(history).filter(keys).drop("month", "_batch")
-        raw_store.write_partitions(monthly_production_metrics(kept), table, "scenario", "month")
+        touched_rows = batch.sparkSession.createDataFrame(
+            [(r["scenario"], r["month"]) for r in touched], "scenario string, month date"
+        )
+        raw_store.write_partitions(monthly_production_metrics(kept), table, "scenario", "month", covers=touched_rows, covers_all=True)
 
     return handle
 
@@ -267,7 +270,8 @@ def alert_handler(store: str, quarantine: str, daily: str, compact_every: int =
             F.lit(None).cast("bigint").alias("repository_id"), "day", F.lit(0).cast("bigint").alias("deploys"),
             F.lit(0).cast("bigint").alias("failures"), F.lit(None).cast("double").alias("cfr"),
         )
-        raw_store.write_partitions(rates.unionByName(markers), daily, "day")
+        day_rows = spark.createDataFrame([(d,) for d in days], "day date")
+        raw_store.write_partitions(rates.unionByName(markers), daily, "day", covers=day_rows, covers_all=True)
 
     return handle
 
