@@ -8,6 +8,9 @@ A store folder holds
 - ``snapshots/v=N/<attempt>/`` — the newest row per key over every batch up to
   ``N``, optionally partitioned by a slice column (for example the day), each
   compaction in a folder of its own;
+- ``snapshots/v=N/<attempt>_index/`` — optionally, a narrow copy of the same
+  snapshot (keys and a few columns) partitioned by a hash bucket of the key,
+  so the current rows of a few keys are found by reading only their buckets;
 - ``manifest/`` — one row per finished snapshot, appended only after the
   snapshot's write committed, so a compaction that died half-way is never read.
 
@@ -32,6 +35,7 @@ from pyspark.sql import functions as F
 from deployscope.operators.latest import latest_per_key
 
 SLICE = "_slice"
+BUCKET = "_bucket"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -111,11 +115,15 @@ def compact(
     keys: Sequence[str],
     order: Callable[[], list[Column]],
     slice_of: Callable[[], Column] | None = None,
+    bucket_of: Callable[[], Column] | None = None,
+    index_cols: Sequence[str] = (),
 ) -> int | None:
     """Write a snapshot of the current state up to the newest logged batch; return its version.
 
     The snapshot goes to a folder of its own and is published by appending one
     manifest row afterwards, so readers see either the old or the new snapshot.
+    With ``bucket_of``, a narrow index of ``keys`` and ``index_cols`` is written
+    beside it, partitioned by that bucket, for :func:`state_of_keys`.
     """
     log = _read_or_none(spark, f"{store}/changelog")
     if log is None:
@@ -124,14 +132,55 @@ def compact(
     snap = latest_snapshot(spark, store)
     if version is None or (snap is not None and snap[0] >= version):
         return None if snap is None else snap[0]
-    state = current_state(spark, store, keys, order, upto=int(version))
     path = f"{store}/snapshots/v={int(version)}/{uuid.uuid4().hex}"
+    state = current_state(spark, store, keys, order, upto=int(version))
     writer = state.withColumn(SLICE, slice_of()) if slice_of is not None else state
     writer = writer.write.mode("errorifexists")
     (writer.partitionBy(SLICE) if slice_of is not None else writer).parquet(path)
+    if bucket_of is not None:
+        snapshot = spark.read.parquet(path)
+        snapshot.select(*keys, *index_cols).withColumn(BUCKET, bucket_of()).write.mode("errorifexists").partitionBy(
+            BUCKET
+        ).parquet(f"{path}_index")
     entry = spark.createDataFrame(
         [(int(version), path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "version bigint, path string, written_at timestamp_ntz",
     )
     entry.write.mode("append").parquet(f"{store}/manifest")
     return int(version)
+
+
+def state_of_keys(
+    spark: SparkSession,
+    store: str,
+    keys: Sequence[str],
+    order: Callable[[], list[Column]],
+    wanted: DataFrame,
+    bucket_of: Callable[[], Column],
+    index_cols: Sequence[str],
+) -> DataFrame | None:
+    """The current ``keys`` and ``index_cols`` of the keys listed in ``wanted``.
+
+    Reads the snapshot index only in the buckets of the wanted keys (a short
+    list collected from ``wanted``), plus the log batches after the snapshot,
+    so the cost follows the batch of keys, not the size of the state. The
+    ordering columns must be among ``index_cols``.
+    """
+    snap = latest_snapshot(spark, store)
+    tail = _tail(spark, store, snap[0] if snap else None)
+    cols = [*keys, *index_cols]
+    parts = [] if tail is None else [tail.select(*cols)]
+    if snap is not None:
+        index = _read_or_none(spark, f"{snap[1]}_index")
+        if index is None:
+            parts.append(spark.read.parquet(snap[1]).select(*cols))
+        else:
+            buckets = [r[0] for r in wanted.select(bucket_of().alias(BUCKET)).distinct().collect()]
+            parts.append(index.filter(F.col(BUCKET).isin(buckets)).select(*cols))
+    if not parts:
+        return None
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    rows = rows.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+    return latest_per_key(rows, keys, order())

@@ -158,6 +158,15 @@ def deploy_day() -> Column:
     return F.to_date("created_at")
 
 
+def deploy_bucket() -> Column:
+    """The bucket a deploy's row is filed under in the snapshot's key index."""
+    return F.pmod(F.xxhash64("deploy_id"), F.lit(1024))
+
+
+# Columns kept in the key index: the ordering and the day the deploy is filed under.
+DEPLOY_INDEX_COLUMNS = ("_ingested_at", "event_id", "created_at")
+
+
 def deploy_upsert_handler(store: str, quarantine: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     """Per batch: quarantine invalid documents and log each deploy's newest valid event."""
 
@@ -169,7 +178,9 @@ def deploy_upsert_handler(store: str, quarantine: str, compact_every: int = COMP
         newest = latest_per_key(parsed.filter(ok).select(*S.STAGED_COLUMNS), ["deploy_id"], deploy_order())
         state_store.log_batch(newest, store, epoch_id)
         if (epoch_id + 1) % compact_every == 0:
-            state_store.compact(batch.sparkSession, store, ["deploy_id"], deploy_order, deploy_day)
+            state_store.compact(
+                batch.sparkSession, store, ["deploy_id"], deploy_order, deploy_day, deploy_bucket, DEPLOY_INDEX_COLUMNS
+            )
 
     return handle
 
@@ -253,13 +264,13 @@ def alert_handler(store: str, quarantine: str, daily: str, compact_every: int =
         spark = batch.sparkSession
         parsed = S.parse_deploy_feed(batch)
         ids = parsed.filter(S.is_stageable(parsed)).select("deploy_id", F.to_date("created_at").alias("day"))
-        before = current_deploy_state(spark, store)
+        before = state_store.state_of_keys(
+            spark, store, ["deploy_id"], deploy_order, ids.select("deploy_id"), deploy_bucket, DEPLOY_INDEX_COLUMNS
+        )
         if before is None:
             before_days = ids.select("day").limit(0)
         else:
-            before_days = before.join(ids.select("deploy_id").distinct(), "deploy_id", "left_semi").select(
-                F.to_date("created_at").alias("day")
-            )
+            before_days = before.select(F.to_date("created_at").alias("day"))
         touched = ids.select("day").union(before_days).distinct().collect()
         merge(batch, epoch_id)
         days = [r["day"] for r in touched if r["day"] is not None]

@@ -283,3 +283,28 @@ def test_a_load_covering_an_empty_partition_empties_it(spark, scratch_dir):
     raw_store.write_partitions(spark.createDataFrame([("b", 4)], "k string, v int"), path, "k")
     got = sorted((r.k, r.v) for r in raw_store.read_partitions(spark, path, "k").collect())
     assert got == [("b", 4)]
+
+
+def test_state_of_keys_reads_the_index_and_the_tail(spark, scratch_dir):
+    # Made-up events of four keys; a snapshot with a key index after batch 1, then one more batch.
+    store = f"{scratch_dir}/keyed"
+
+    def order():
+        return [F.col("ts")]
+
+    def bucket():
+        return F.pmod(F.xxhash64("k"), F.lit(4))
+
+    schema = "k long, ts timestamp_ntz, v string"
+    batches = [
+        [(1, dt.datetime(2024, 1, 1, 9), "a"), (2, dt.datetime(2024, 1, 1, 10), "a"), (3, dt.datetime(2024, 1, 1, 11), "a")],
+        [(2, dt.datetime(2024, 1, 2, 8), "b"), (4, dt.datetime(2024, 1, 2, 9), "a")],
+        [(3, dt.datetime(2024, 1, 3, 7), "c")],
+    ]
+    for i, rows in enumerate(batches):
+        state_store.log_batch(spark.createDataFrame(rows, schema), store, i)
+        if i == 1:
+            state_store.compact(spark, store, ["k"], order, bucket_of=bucket, index_cols=["ts", "v"])
+    wanted = spark.createDataFrame([(2,), (3,), (9,)], "k long")
+    got = {r.k: r.v for r in state_store.state_of_keys(spark, store, ["k"], order, wanted, bucket, ["ts", "v"]).collect()}
+    assert got == {2: "b", 3: "c"}
