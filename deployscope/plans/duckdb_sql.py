@@ -499,6 +499,22 @@ SELECT reviewer_id, month, count(*) AS n_prs, {_r("round(avg(wait_min) / 60.0, 9
 FROM h GROUP BY reviewer_id, month
 """
 
+ISSUE_CYCLE_TIME_SQL = f"""
+WITH cur AS (SELECT *, {_minutes("created_at", "resolved_at")} AS m FROM {_CURRENT_ISSUES}),
+named AS (
+  SELECT DISTINCT nullif(regexp_extract(branch, '[A-Z][A-Z0-9]+-[0-9]+', 0), '') AS issue_key FROM {_CURRENT_PULLS}),
+r AS (
+  SELECT c.issue_type, c.priority, s.board, n.issue_key IS NOT NULL AS has_pr, c.resolved_at IS NOT NULL AS resolved,
+    CASE WHEN c.m >= 0 THEN c.m END AS cycle_min
+  FROM cur c LEFT JOIN sprints s ON c.sprint_id = s.sprint_id LEFT JOIN named n ON c.issue_key = n.issue_key)
+SELECT issue_type, priority, board, count(*) AS n_issues, count(*) FILTER (WHERE resolved) AS n_resolved,
+  count(*) FILTER (WHERE has_pr) AS n_with_pull_request,
+  {_r("round(avg(cycle_min) / 60.0, 9)", 2)} AS avg_cycle_h,
+  {_r("round(quantile_cont(cycle_min, 0.5) / 60.0, 9)", 2)} AS median_cycle_h,
+  {_r("round(quantile_cont(cycle_min, 0.9) / 60.0, 9)", 2)} AS p90_cycle_h
+FROM r GROUP BY issue_type, priority, board
+"""
+
 REVIEW_LOAD_PER_REVIEWER_SQL = f"""
 WITH r AS (
   SELECT r.*, p.author_id, e.uses_ai_tools AS ai_author FROM {_CURRENT_REVIEWS} r
@@ -567,4 +583,5 @@ ORACLE_SQL = {
     "sprint_carryover": SPRINT_CARRYOVER_SQL,
     "reviewer_turnaround": REVIEWER_TURNAROUND_SQL,
     "review_load_per_reviewer": REVIEW_LOAD_PER_REVIEWER_SQL,
+    "issue_cycle_time": ISSUE_CYCLE_TIME_SQL,
 }

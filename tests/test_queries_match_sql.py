@@ -56,6 +56,7 @@ QUERIES = {
     "sprint_carryover": team.sprint_carryover,
     "reviewer_turnaround": team.reviewer_turnaround,
     "review_load_per_reviewer": team.review_load_per_reviewer,
+    "issue_cycle_time": team.issue_cycle_time,
 }
 
 
@@ -70,7 +71,8 @@ def test_query_matches_sql(spark, sf_mid, name):
 
 @pytest.mark.parametrize("name", ["deployment_frequency", "lead_time", "time_to_recovery", "balance_score",
                                   "deploys_wide", "kpi_summary", "quality_relationships", "stage_deduplicate",
-                                  "sprint_carryover", "reviewer_turnaround", "review_load_per_reviewer"])
+                                  "sprint_carryover", "reviewer_turnaround", "review_load_per_reviewer",
+                                  "issue_cycle_time"])
 def test_query_matches_sql_on_odd_rows(spark, name):
     import os
 
