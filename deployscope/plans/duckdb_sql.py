@@ -499,6 +499,59 @@ SELECT reviewer_id, month, count(*) AS n_prs, {_r("round(avg(wait_min) / 60.0, 9
 FROM h GROUP BY reviewer_id, month
 """
 
+_CURRENT_COMMITS = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sha ORDER BY _ingested_at DESC,
+    pr_id DESC NULLS LAST, repository_id DESC NULLS LAST, author_id DESC NULLS LAST, committed_at DESC NULLS LAST,
+    lines_added DESC NULLS LAST, lines_removed DESC NULLS LAST, message DESC NULLS LAST) AS rk FROM commits) WHERE rk = 1)"""
+_CURRENT_USAGE = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY engineer_id, usage_date, tool ORDER BY
+    _ingested_at DESC, suggestions_shown DESC NULLS LAST, suggestions_accepted DESC NULLS LAST,
+    lines_suggested DESC NULLS LAST, lines_accepted DESC NULLS LAST) AS rk FROM assistant_usage) WHERE rk = 1)"""
+
+
+def _hours2(minutes: str) -> str:
+    return _r(f"round(({minutes}) / 60.0, 9)", 2)
+
+
+REVIEW_WAIT_AFTER_PUSH_SQL = f"""
+WITH r AS (SELECT * FROM {_CURRENT_REVIEWS} WHERE pr_id IS NOT NULL AND submitted_at IS NOT NULL),
+l AS (
+  SELECT r.review_id, r.reviewer_id, r.submitted_at, max(c.committed_at) AS last_commit_at
+  FROM r LEFT JOIN {_CURRENT_COMMITS} c ON c.pr_id = r.pr_id AND c.committed_at <= r.submitted_at
+  GROUP BY r.review_id, r.reviewer_id, r.submitted_at),
+w AS (
+  SELECT reviewer_id, CAST(date_trunc('month', submitted_at) AS DATE) AS month,
+    {_minutes("last_commit_at", "submitted_at")} AS wait_min
+  FROM l WHERE reviewer_id IS NOT NULL)
+SELECT reviewer_id, month, count(*) AS n_reviews, count(wait_min) AS n_after_commit,
+  {_hours2("avg(wait_min)")} AS avg_wait_h, {_hours2("quantile_cont(wait_min, 0.5)")} AS median_wait_h,
+  {_hours2("quantile_cont(wait_min, 0.9)")} AS p90_wait_h
+FROM w GROUP BY reviewer_id, month
+"""
+
+ENGINEER_AI_USAGE_VS_SPEED_SQL = f"""
+WITH u AS (
+  SELECT engineer_id, CAST(date_trunc('month', usage_date) AS DATE) AS month,
+    CAST(sum(suggestions_shown) AS BIGINT) AS shown, CAST(sum(suggestions_accepted) AS BIGINT) AS accepted,
+    CAST(sum(lines_accepted) AS BIGINT) AS lines_accepted
+  FROM {_CURRENT_USAGE} GROUP BY 1, 2),
+p AS (SELECT * FROM {_CURRENT_PULLS} WHERE merged_at IS NOT NULL AND author_id IS NOT NULL),
+fc AS (SELECT pr_id, min(committed_at) AS first_commit_at FROM {_CURRENT_COMMITS} WHERE pr_id IS NOT NULL GROUP BY pr_id),
+rv AS (SELECT pr_id, max(submitted_at) FILTER (WHERE state = 'APPROVED') AS final_at FROM {_CURRENT_REVIEWS} GROUP BY pr_id),
+m AS (
+  SELECT p.author_id AS engineer_id, CAST(date_trunc('month', p.merged_at) AS DATE) AS month,
+    {_minutes("fc.first_commit_at", "p.merged_at")} AS to_merge, {_minutes("p.opened_at", "rv.final_at")} AS review_min
+  FROM p LEFT JOIN fc ON p.pr_id = fc.pr_id LEFT JOIN rv ON p.pr_id = rv.pr_id),
+pm AS (
+  SELECT engineer_id, month, count(*) AS merged_prs, avg(CASE WHEN to_merge >= 0 THEN to_merge END) AS merge_min,
+    avg(review_min) AS review_avg
+  FROM m GROUP BY 1, 2)
+SELECT coalesce(u.engineer_id, pm.engineer_id) AS engineer_id, coalesce(u.month, pm.month) AS month,
+  u.shown AS suggestions_shown, u.accepted AS suggestions_accepted,
+  {_r("100.0 * (CAST(u.accepted AS DOUBLE) / nullif(CAST(u.shown AS DOUBLE), 0))", 2)} AS acceptance_pct,
+  u.lines_accepted, coalesce(pm.merged_prs, 0) AS merged_prs,
+  {_hours2("pm.merge_min")} AS avg_commit_to_merge_h, {_hours2("pm.review_avg")} AS avg_review_time_h
+FROM u FULL OUTER JOIN pm ON u.engineer_id = pm.engineer_id AND u.month = pm.month
+"""
+
 ISSUE_CYCLE_TIME_SQL = f"""
 WITH cur AS (SELECT *, {_minutes("created_at", "resolved_at")} AS m FROM {_CURRENT_ISSUES}),
 named AS (
@@ -584,4 +637,6 @@ ORACLE_SQL = {
     "reviewer_turnaround": REVIEWER_TURNAROUND_SQL,
     "review_load_per_reviewer": REVIEW_LOAD_PER_REVIEWER_SQL,
     "issue_cycle_time": ISSUE_CYCLE_TIME_SQL,
+    "review_wait_after_push": REVIEW_WAIT_AFTER_PUSH_SQL,
+    "engineer_ai_usage_vs_speed": ENGINEER_AI_USAGE_VS_SPEED_SQL,
 }

@@ -319,8 +319,8 @@ def compute_engineer_ai_usage_vs_speed(usage: DataFrame, pulls: DataFrame, commi
         "engineer_id", "month", "suggestions_shown", "suggestions_accepted",
         X.round_half_up(X.pct("suggestions_accepted", "suggestions_shown"), 2).alias("acceptance_pct"),
         "lines_accepted", F.coalesce("merged_prs", F.lit(0)).alias("merged_prs"),
-        X.round_half_up(X.hours("_merge"), 2).alias("avg_commit_to_merge_h"),
-        X.round_half_up(X.hours("_review"), 2).alias("avg_review_time_h"),
+        _hours2(F.col("_merge")).alias("avg_commit_to_merge_h"),
+        _hours2(F.col("_review")).alias("avg_review_time_h"),
     )
 
 
