@@ -552,6 +552,34 @@ SELECT coalesce(u.engineer_id, pm.engineer_id) AS engineer_id, coalesce(u.month,
 FROM u FULL OUTER JOIN pm ON u.engineer_id = pm.engineer_id AND u.month = pm.month
 """
 
+BOARD_SPRINT_DELIVERY_SQL = f"""
+WITH expanded AS (
+  SELECT board, sprint_id, sprint_number, sprint_name, start_date,
+    CAST(unnest(generate_series(CAST(greatest(start_date, DATE '2024-01-01') AS TIMESTAMP),
+                                CAST(least(end_date, DATE '2025-12-31') AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date_full
+  FROM sprints WHERE greatest(start_date, DATE '2024-01-01') <= least(end_date, DATE '2025-12-31')),
+days AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY board, date_full ORDER BY start_date DESC, sprint_id DESC) AS rk
+                 FROM expanded) WHERE rk = 1),
+sprint_days AS (
+  SELECT board, sprint_id, sprint_number, sprint_name, min(date_full) AS first_date, max(date_full) AS last_date,
+    CAST(greatest(1, count(*) FILTER (WHERE isodow(date_full) <= 5)) AS INTEGER) AS business_days
+  FROM days GROUP BY board, sprint_id, sprint_number, sprint_name),
+g AS (
+  SELECT w.scenario, d.board, d.sprint_id, count(*) AS n_deploys,
+    count(*) FILTER (WHERE w.deploy_status = 'success') AS n_success, count(*) FILTER (WHERE w.is_failure) AS n_failures,
+    avg(w.lead_time_minutes) AS lead, avg(CASE WHEN w.is_failure THEN w.recovery_time_minutes END) AS rec
+  FROM {_WIDE} w JOIN days d ON w.squad = d.board AND w.date_full = d.date_full
+  GROUP BY w.scenario, d.board, d.sprint_id)
+SELECT g.scenario, g.board, g.sprint_id, s.sprint_number, s.sprint_name, s.first_date, s.last_date, s.business_days,
+  g.n_deploys, g.n_success, g.n_failures,
+  {_r("CAST(g.n_success AS DOUBLE) / s.business_days", 3)} AS deploys_per_business_day,
+  {_tier_freq("CAST(g.n_success AS DOUBLE) / s.business_days")} AS frequency_class,
+  {_r("100.0 * (CAST(g.n_failures AS DOUBLE) / g.n_deploys)", 2)} AS cfr_pct,
+  {_r("g.lead / 60.0", 2)} AS avg_lead_time_h, {_r("g.rec / 60.0", 2)} AS avg_recovery_h
+FROM g JOIN sprint_days s ON g.board = s.board AND g.sprint_id = s.sprint_id
+"""
+
 ISSUE_CYCLE_TIME_SQL = f"""
 WITH cur AS (SELECT *, {_minutes("created_at", "resolved_at")} AS m FROM {_CURRENT_ISSUES}),
 named AS (
@@ -639,4 +667,5 @@ ORACLE_SQL = {
     "issue_cycle_time": ISSUE_CYCLE_TIME_SQL,
     "review_wait_after_push": REVIEW_WAIT_AFTER_PUSH_SQL,
     "engineer_ai_usage_vs_speed": ENGINEER_AI_USAGE_VS_SPEED_SQL,
+    "board_sprint_delivery": BOARD_SPRINT_DELIVERY_SQL,
 }
