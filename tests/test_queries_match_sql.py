@@ -75,7 +75,8 @@ def test_query_matches_sql(spark, sf_mid, name):
 @pytest.mark.parametrize("name", ["deployment_frequency", "lead_time", "time_to_recovery", "balance_score",
                                   "deploys_wide", "kpi_summary", "quality_relationships", "stage_deduplicate",
                                   "sprint_carryover", "reviewer_turnaround", "review_load_per_reviewer",
-                                  "issue_cycle_time", "review_wait_after_push", "engineer_ai_usage_vs_speed"])
+                                  "issue_cycle_time", "review_wait_after_push", "engineer_ai_usage_vs_speed",
+                                  "board_sprint_delivery"])
 def test_query_matches_sql_on_odd_rows(spark, name):
     import os
 
