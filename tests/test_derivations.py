@@ -274,3 +274,30 @@ def test_sql_over_registered_views(spark, odd):
     for r in metrics.lead_time(spark, odd).collect():
         want[r.scenario] = want.get(r.scenario, 0) + r.n_deploys
     assert got == want
+
+
+def test_deploy_fact_has_one_row_per_staged_deploy(spark, odd):
+    from deployscope.plans import pipeline
+
+    feed, commits = read_table(spark, odd, "deploy_feed"), read_table(spark, odd, "commits")
+    staged = S.staged_deploys(feed)
+    fact = pipeline.build_deploy_fact(spark, odd).toPandas().set_index("deploy_id")
+    assert fact.index.is_unique
+    st = staged.toPandas().set_index("deploy_id")
+    assert sorted(fact.index) == sorted(st.index)
+    # Deploys without a pull request take the null-key path around the pr_id joins.
+    assert st.pr_id.isna().any() and st.pr_id.notna().any()
+
+    def same(a, b) -> bool:
+        return (pd.isna(a) and pd.isna(b)) or a == b
+
+    lead = D.derive_lead_time(staged, commits).toPandas().set_index("deploy_id")
+    rec = D.derive_recovery_time(staged).toPandas().set_index("deploy_id")
+    vol = D.derive_change_volume(commits).toPandas().set_index("pr_id")
+    for d, row in fact.iterrows():
+        assert same(row.lead_time_minutes, lead.loc[d, "lead_time_minutes"]), d
+        assert same(row.recovery_time_minutes, rec.loc[d, "recovery_time_minutes"]), d
+        pr = st.loc[d, "pr_id"]
+        want_added = vol.loc[pr, "lines_added"] if not pd.isna(pr) and pr in vol.index else None
+        assert same(row.lines_added, want_added), d
+        assert row.deploy_status == st.loc[d, "status"] and row.is_rollback == (st.loc[d, "status"] == "rolled_back")
