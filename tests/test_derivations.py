@@ -14,6 +14,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from deployscope.operators import calendar as cal
 from deployscope.operators import derive as D
@@ -301,3 +302,15 @@ def test_deploy_fact_has_one_row_per_staged_deploy(spark, odd):
         want_added = vol.loc[pr, "lines_added"] if not pd.isna(pr) and pr in vol.index else None
         assert same(row.lines_added, want_added), d
         assert row.deploy_status == st.loc[d, "status"] and row.is_rollback == (st.loc[d, "status"] == "rolled_back")
+
+
+def test_daily_run_audit_counts(spark, odd):
+    from deployscope.plans import pipeline
+
+    feed = read_table(spark, odd, "deploy_feed")
+    audit = {(r.layer, r.table_name): r.n_rows for r in pipeline.daily_elt_run(spark, odd).collect()}
+    checked = S.reject_reasons(S.parse_deploy_feed(feed))
+    assert audit[("star", "fact_deploys")] == S.staged_deploys(feed).count()
+    assert audit[("quarantine", "deploys")] == checked.filter(~F.col("is_valid")).count()
+    assert audit[("staging", "pulls")] == read_table(spark, odd, "pulls").select("pr_id").distinct().count()
+    assert audit[("star", "dim_time")] == 731
