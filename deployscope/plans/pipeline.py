@@ -277,13 +277,22 @@ def assemble_deploy_fact(staged: DataFrame, pulls_now: DataFrame, commits: DataF
     )
 
 
-def write_deploy_fact(fact: DataFrame, path: str) -> None:
-    """Fail on a repeated deploy_id, else store the fact partitioned by month."""
+def fact_months(staged: DataFrame) -> DataFrame:
+    """The months a fact built from ``staged`` deploys falls in (one fact row per staged deploy)."""
+    return staged.select(F.trunc(F.to_date("created_at"), "month").alias("month")).distinct()
+
+
+def write_deploy_fact(fact: DataFrame, path: str, months: DataFrame | None = None) -> None:
+    """Fail on a repeated deploy_id, else store the fact partitioned by month.
+
+    ``months``, when given, must list every month the fact has rows in; the
+    load is then published without reading the written partitions back.
+    """
     dup = fact.groupBy("deploy_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").limit(1).collect()
     if dup:
         raise ValueError(f"deploy_id {dup[0]['deploy_id']} appears {dup[0]['_n']} times in the fact")
     out = fact.withColumn("month", F.trunc(F.to_date("timestamp_deploy"), "month"))
-    raw_store.write_partitions(out, path, "month")
+    raw_store.write_partitions(out, path, "month", covers=months, covers_all=months is not None)
 
 
 def build_deploy_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -296,11 +305,12 @@ def build_deploy_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "build_deploy_fact")
     S.staged_deploys(_t(spark, base_dir, "deploy_feed")).write.mode("errorifexists").parquet(f"{root}/staging/deploys")
     S.current_pulls(_t(spark, base_dir, "pulls")).write.mode("errorifexists").parquet(f"{root}/staging/pulls")
+    deploys = spark.read.parquet(f"{root}/staging/deploys")
     fact = assemble_deploy_fact(
-        spark.read.parquet(f"{root}/staging/deploys"), spark.read.parquet(f"{root}/staging/pulls"),
+        deploys, spark.read.parquet(f"{root}/staging/pulls"),
         _t(spark, base_dir, "commits"), _t(spark, base_dir, "reviews"), _t(spark, base_dir, "assistant_usage"),
     )
-    write_deploy_fact(fact, f"{root}/fact_deploys")
+    write_deploy_fact(fact, f"{root}/fact_deploys", fact_months(deploys))
     return raw_store.read_partitions(spark, f"{root}/fact_deploys", "month").drop("month")
 
 
@@ -330,7 +340,7 @@ def daily_elt(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
     if tests:
         raise ValueError(f"roster keys are not unique: {[(r['table_name'], r['violations']) for r in tests]}")
     fact = assemble_deploy_fact(st["deploys"], st["pulls"], st["commits"], st["reviews"], st["assistant_usage"])
-    write_deploy_fact(fact, f"{store}/star/fact_deploys")
+    write_deploy_fact(fact, f"{store}/star/fact_deploys", fact_months(st["deploys"]))
     dims.repository_dimension(_t(spark, base_dir, "repositories")).write.mode("errorifexists").parquet(f"{store}/star/dim_repository")
     dims.engineer_dimension(_t(spark, base_dir, "engineers")).write.mode("errorifexists").parquet(f"{store}/star/dim_engineer")
     cal.calendar_dimension(spark).write.mode("errorifexists").parquet(f"{store}/star/dim_time")
