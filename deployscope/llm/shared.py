@@ -62,3 +62,12 @@ def slices(texts: list[str], limit: int, overlap: int = 0) -> Iterator[tuple[np.
 def broadcast_if_small(table: DataFrame, most_rows: int = 20_000) -> DataFrame:
     """Mark a stored table of short rows for broadcast if it has at most ``most_rows``, else leave it to Catalyst."""
     return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
+
+
+def numbered(df: DataFrame, job: str) -> DataFrame:
+    """Store ``df`` as ``doc``, a struct of its columns, beside ``row``, a number that no other row has.
+
+    Stored once, the numbers stay the same in every later step, so they tell
+    rows apart even where ids are null or repeat.
+    """
+    return stored(df.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), job)
