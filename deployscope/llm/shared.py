@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,3 +73,19 @@ def numbered(df: DataFrame, job: str) -> DataFrame:
     rows apart even where ids are null or repeat.
     """
     return stored(df.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), job)
+
+
+def row_slices(batch: pa.RecordBatch, text: str, limit: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of whole rows with about ``limit`` characters of text each, a longer text alone."""
+    ends = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        done = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
+def lists_of(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Arrow lists of the given sizes that share out ``values`` in order."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
