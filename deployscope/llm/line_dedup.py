@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deployscope.llm.shared import numbered, stored
+from deployscope.llm.shared import stored
 from deployscope.sources.tables import read_table
 
 WINDOW_LINES = 3
@@ -42,19 +42,19 @@ def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_lines(rows: DataFrame) -> DataFrame:
-    """For each row of a numbered table with lines to remove: row, spans (first and last line of each).
+    """For each document (doc_id, row, text) with lines to remove: doc_id, row, spans (first and last line of each).
 
     Of all equal windows the one with the smallest doc_id, row and line stays.
     """
-    texts = rows.select(F.col("doc.doc_id").alias("doc_id"), "row", F.col("doc.text").alias("text"))
+    texts = rows.select("doc_id", "row", "text")
     schema = T.StructType([T.StructField("window", T.LongType()), texts.schema["doc_id"], texts.schema["row"],
                            T.StructField("first_line", T.IntegerType()), T.StructField("last_line", T.IntegerType())])
     found = stored(texts.mapInArrow(_all_windows, schema), "line-windows")
     place = F.struct("doc_id", "row", "first_line")
     known = (found.groupBy("window").agg(F.min(place).alias("original"), F.count("*").alias("times"))
-             .where("times > 1").select("window", "original.row", "original.first_line").toDF("window", "kept_row", "kept_line"))
-    later = found.join(known, "window").where("row <> kept_row OR first_line <> kept_line")
-    return later.groupBy("row").agg(F.collect_list(F.struct("first_line", "last_line")).alias("spans"))
+             .where("times > 1").select("window", "original.doc_id", "original.row", "original.first_line").toDF("window", "kept_id", "kept_row", "kept_line"))
+    later = found.join(known, "window").where("NOT (doc_id <=> kept_id) OR row <> kept_row OR first_line <> kept_line")
+    return later.groupBy("doc_id", "row").agg(F.collect_list(F.struct("first_line", "last_line")).alias("spans"))
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
@@ -83,11 +83,13 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
     A text of fewer than three lines with words has no window and stays, as
     does a null text. A full copy of an earlier document becomes empty, and a
     line repeated four times or more in a row shrinks to its first occurrence.
+    Rows with the same doc_id and text are one document and lose the same lines.
     """
-    rows = numbered(docs, "line-dedup-rows")
-    spans = repeated_lines(rows).hint("shuffle_hash")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("row"))
+    spans = repeated_lines(rows.select("doc.doc_id", "row", "doc.text")).toDF("of", "of_row", "spans").hint("shuffle_hash")
     schema = T.StructType([rows.schema["doc"], T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())])
-    return rows.join(spans, "row", "left").select("doc", "spans").mapInArrow(_pruned, schema)
+    same = F.col("doc.doc_id").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row"))
+    return rows.join(spans, same, "left").select("doc", "spans").mapInArrow(_pruned, schema)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

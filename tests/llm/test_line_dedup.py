@@ -47,5 +47,5 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, SCHEMA).withColumns({"row": F.lit(1), "window": F.lit("w"), "spans": F.lit(2)})
     got = line_dedup.drop_repeated_lines(docs)
     assert got.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == [(0, text), (1, ""), (2, ""), (4, ""), (4, "")]
+    assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == [(0, text), (1, ""), (2, ""), (4, ""), (4, "")]  # the null id comes first
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
