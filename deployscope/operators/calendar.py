@@ -48,24 +48,26 @@ def calendar_spanning(dates: DataFrame, column: str) -> DataFrame:
     return calendar_attributes(span.select(F.explode(F.sequence("_lo", "_hi")).alias("date_full")))
 
 
-def assign_sprints(sprints: DataFrame, start: dt.date = C.DATA_START, end: dt.date = C.DATA_END) -> DataFrame:
-    """Each board's sprint on every date in ``[start, end]``; the latest start wins overlaps.
+def sprint_days(sprints: DataFrame) -> DataFrame:
+    """Every date that a board's sprints cover, with its sprint; the latest start wins overlaps.
 
-    A range join written as ``explode(sequence(start, end))`` plus an equi-join
-    on (board, date): each sprint expands to its own days only (clipped to the
-    calendar), so the work grows with the sprints, not with sprints x dates.
+    A range join written as ``explode(sequence(start, end))``: each sprint
+    expands to its own days, so the work grows with the sprints.
     """
-    lo = F.greatest(F.col("start_date"), F.lit(start))
-    hi = F.least(F.col("end_date"), F.lit(end))
-    covered = sprints.filter(lo <= hi).select(
-        "board", F.explode(F.sequence(lo, hi)).alias("date_full"),
+    covered = sprints.filter(F.col("start_date") <= F.col("end_date")).select(
+        "board", F.explode(F.sequence("start_date", "end_date")).alias("date_full"),
         "start_date", "sprint_id", "sprint_number", "sprint_name",
     )
     winner = latest_per_key(covered, ["board", "date_full"], [F.col("start_date"), F.col("sprint_id")])
+    return winner.select("board", "date_full", "sprint_id", "sprint_number", "sprint_name")
+
+
+def assign_sprints(sprints: DataFrame, start: dt.date = C.DATA_START, end: dt.date = C.DATA_END) -> DataFrame:
+    """Each board's sprint on every date in ``[start, end]``, null on dates without one."""
     frame = sprints.select("board").distinct().select(
         "board", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date_full")
     )
-    return frame.join(winner, ["board", "date_full"], "left").select(
+    return frame.join(sprint_days(sprints), ["board", "date_full"], "left").select(
         "board", "date_full", "sprint_id", "sprint_number", "sprint_name"
     )
 

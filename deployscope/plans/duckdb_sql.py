@@ -555,9 +555,8 @@ FROM u FULL OUTER JOIN pm ON u.engineer_id = pm.engineer_id AND u.month = pm.mon
 BOARD_SPRINT_DELIVERY_SQL = f"""
 WITH expanded AS (
   SELECT board, sprint_id, sprint_number, sprint_name, start_date,
-    CAST(unnest(generate_series(CAST(greatest(start_date, DATE '2024-01-01') AS TIMESTAMP),
-                                CAST(least(end_date, DATE '2025-12-31') AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date_full
-  FROM sprints WHERE greatest(start_date, DATE '2024-01-01') <= least(end_date, DATE '2025-12-31')),
+    CAST(unnest(generate_series(CAST(start_date AS TIMESTAMP), CAST(end_date AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date_full
+  FROM sprints WHERE start_date <= end_date),
 days AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY board, date_full ORDER BY start_date DESC, sprint_id DESC) AS rk
                  FROM expanded) WHERE rk = 1),

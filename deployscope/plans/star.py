@@ -75,7 +75,8 @@ def wide_frame(
         {
             "is_failure": X.is_failure(),
             "is_after_ai": F.col("date_full") >= F.lit(cutoff),
-            "ai_band": X.ai_band_right_closed("ai_generated_pct"),
+            # The lowest band of this frame includes its lower edge.
+            "ai_band": F.when(F.col("ai_generated_pct") == -0.01, "low").otherwise(X.ai_band_right_closed("ai_generated_pct")),
         }
     )
 

@@ -40,12 +40,12 @@ def compute_board_sprint_delivery(wide: DataFrame, sprints: DataFrame) -> DataFr
     """DORA measures of each board's real sprints, from its squad's production deploys.
 
     A board is the squad of the same name. Each calendar date belongs to the
-    board sprint that ``assign_sprints`` puts on it (the latest start wins an
+    board sprint that ``sprint_days`` puts on it (the latest start wins an
     overlap), so a deploy lands in exactly one sprint of its squad's board, or
     in none between sprints. Deploy frequency divides successes by the
     weekdays actually assigned to the sprint.
     """
-    days = cal.assign_sprints(sprints).filter(F.col("sprint_id").isNotNull())
+    days = cal.sprint_days(sprints)
     sprint_days = days.groupBy("board", "sprint_id", "sprint_number", "sprint_name").agg(
         F.min("date_full").alias("first_date"),
         F.max("date_full").alias("last_date"),

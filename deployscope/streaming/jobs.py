@@ -34,8 +34,16 @@ from deployscope.sources import raw_store, state_store
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files named ``<name>.parquet`` or ``<name>-*.parquet`` landing in ``folder``."""
-    schema = spark.read.parquet(f"{folder}/{name}*.parquet").schema
+    """Stream a table's files as they land in ``folder``.
+
+    They are the part files of the folder ``<name>.parquet`` if there is one,
+    else the files named ``<name>.parquet`` or ``<name>-*.parquet``.
+    """
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+    store = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(table) and store.getFileStatus(table).isDirectory():
+        folder, name = f"{folder}/{name}.parquet", ""
+    schema = spark.read.parquet(f"{folder}/{name}*.parquet" if name else folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -308,3 +308,13 @@ def test_state_of_keys_reads_the_index_and_the_tail(spark, scratch_dir):
     wanted = spark.createDataFrame([(2,), (3,), (9,)], "k long")
     got = {r.k: r.v for r in state_store.state_of_keys(spark, store, ["k"], order, wanted, bucket, ["ts", "v"]).collect()}
     assert got == {2: "b", 3: "c"}
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf_small, scratch_dir):
+    table = spark.read.parquet(f"{sf_small}/deploy_feed.parquet")
+    table.repartition(3).write.parquet(f"{scratch_dir}/deploy_feed.parquet")
+    stream = jobs.table_stream(spark, scratch_dir, "deploy_feed")
+    query = (stream.writeStream.format("memory").queryName("folder_table").trigger(availableNow=True)
+             .option("checkpointLocation", f"{scratch_dir}/checkpoint").start())
+    jobs.run_until_caught_up(query)
+    assert spark.table("folder_table").count() == table.count()

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from deployscope.operators import calendar as cal
 from deployscope.plans import team
 from deployscope.sources.tables import read_table
 from tests.conftest import data_root
@@ -238,3 +239,9 @@ def test_review_wait_after_push(spark, odd):
             assert close(row.avg_wait_h, w.mean() / 60.0)
             assert close(row.median_wait_h, float(np.quantile(w, 0.5)) / 60.0)
             assert close(row.p90_wait_h, float(np.quantile(w, 0.9)) / 60.0)
+
+
+def test_sprint_days_keep_sprints_that_end_after_the_data(spark):
+    rows = [("Growth", 1, 1, "s", dt.date(2025, 12, 29), dt.date(2026, 1, 11))]
+    sprints = spark.createDataFrame(rows, "board string, sprint_id long, sprint_number int, sprint_name string, start_date date, end_date date")
+    assert cal.sprint_days(sprints).count() == 14
