@@ -36,15 +36,17 @@ BLOCK_IDS = 2048
 #: A file is closed once it holds this many ids; a document is never split.
 FILE_IDS = 4_000_000
 #: Words whose ids a worker keeps.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
 NULL_ID = -(1 << 63)
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never span white space, each different word once."""
+    """Encodes texts with a tokenizer whose tokens never span white space or case, each different word once."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.closes = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that end a run of letters
+        self.closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -52,21 +54,49 @@ class WordEncoder:
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
+    def _add(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
+
+    def _look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of known words in a row, and how many each has."""
+        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        starts = self.starts[places]
+        sizes = self.starts[places + 1] - starts
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words: many runs of letters in one call, a run with a comma or full stop from its parts."""
+        closed = [w for w in words if w[-1] in b".," and w[-2:-1].isalpha()]
+        plain = set(words).difference(closed).union(*((w[:-1], w[-1:]) for w in closed)).difference(self.places)
+        runs, others = [], []
+        for word in sorted(plain):
+            (runs if word.decode().isalpha() else others).append(word)
+        lines = [b" ".join(runs[k:k + 200]).decode() for k in range(0, len(runs), 200)]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+        ids = np.concatenate([np.empty(0, np.uint32), *found])
+        ends = np.flatnonzero(self.closes[ids])
+        if len(ends) == len(runs):
+            self._add(runs, ids, np.diff(ends, prepend=-1))
+        else:  # some letters fall apart when lower-cased, or this vocabulary marks no ends
+            others = runs + others
+        single = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)]
+        self._add(others, np.array([i for ids in single for i in ids], np.uint32), np.array([len(ids) for ids in single], np.int64))
+        ids, sizes = self._look_up([part for w in closed for part in (w[:-1], w[-1:])])
+        self._add(closed, ids, sizes.reshape(-1, 2).sum(axis=1))
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
         if len(self.places) > KNOWN_WORDS:
             self._forget()
-        split = [t.encode().split() for t in texts]
+        raw = [t.encode() for t in texts]
+        split = [(t if b"<|" in t else t.lower()).split() for t in raw]  # special tokens are told by their case
         words = [w for part in split for w in part]
-        new = list(dict.fromkeys(w for w in words if w not in self.places))
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        self.ids = np.concatenate([self.ids, *(np.array(f, np.uint32) for f in found)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
-        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        starts, sizes = self.starts[places], np.diff(self.starts)[places]
+        self._learn(list(set(words).difference(self.places)))
+        ids, sizes = self._look_up(words)
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
         return ids, np.diff(ends[np.concatenate([[0], np.cumsum([len(part) for part in split], dtype=np.int64)])])
 
 
