@@ -179,6 +179,12 @@ def time_key(day: Column | str) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def month_of_key(key: Column | str) -> Column:
+    """First day of the month of a ``yyyymmdd`` date key."""
+    k = col(key)
+    return F.make_date(F.floor(k / 10000).cast("int"), F.pmod(F.floor(k / 100), F.lit(100)).cast("int"), F.lit(1))
+
+
 def _weekday_index(day: Column) -> Column:
     # Weekdays strictly before ``day`` counted from Monday 1970-01-05.
     n = F.datediff(day, F.lit(dt.date(1970, 1, 5)))

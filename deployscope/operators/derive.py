@@ -2,6 +2,7 @@
 
 Commits and reviews are both many per pull request, so each is aggregated to
 one row per ``pr_id`` before it meets the deploys; no join here fans out.
+Commit messages and review texts are left out first, so they are never read.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def link_pulls_to_issues(pulls_now: DataFrame, issues_now: DataFrame) -> DataFra
 
 def first_commit_per_pr(commits: DataFrame) -> DataFrame:
     """Earliest commit time per pull request, each sha counted once (its latest delivery)."""
-    c = distinct_commits(commits).filter(F.col("pr_id").isNotNull())
+    c = distinct_commits(commits.drop("message")).filter(F.col("pr_id").isNotNull())
     return c.groupBy("pr_id").agg(F.min("committed_at").alias("first_commit_at"))
 
 
@@ -59,7 +60,7 @@ def derive_lead_time(staged: DataFrame, commits: DataFrame) -> DataFrame:
 
 def review_summary(reviews: DataFrame) -> DataFrame:
     """Per pull request: final approval time, comments, approvals and change requests."""
-    r = distinct_reviews(reviews)
+    r = distinct_reviews(reviews.drop("body"))
     approved = F.col("state") == "APPROVED"
     return r.groupBy("pr_id").agg(
         F.max(F.when(approved, F.col("submitted_at"))).alias("final_approval_at"),
@@ -82,7 +83,7 @@ def derive_review_metrics(pulls_now: DataFrame, reviews: DataFrame) -> DataFrame
 
 def derive_change_volume(commits: DataFrame) -> DataFrame:
     """Per pull request: distinct commits and total lines added and removed."""
-    c = distinct_commits(commits).filter(F.col("pr_id").isNotNull())
+    c = distinct_commits(commits.drop("message")).filter(F.col("pr_id").isNotNull())
     return c.groupBy("pr_id").agg(
         F.count(F.lit(1)).alias("n_commits"),
         F.sum("lines_added").cast("bigint").alias("lines_added"),
@@ -98,7 +99,7 @@ def derive_ai_share(commits: DataFrame, usage: DataFrame) -> DataFrame:
     by their author-day share. Both sides are aggregated to one row per
     engineer-day before they are joined.
     """
-    c = distinct_commits(commits).select(
+    c = distinct_commits(commits.drop("message")).select(
         "pr_id", "author_id", F.to_date("committed_at").alias("d"),
         F.coalesce(F.col("lines_added"), F.lit(0)).cast("bigint").alias("added"),
     )
@@ -155,7 +156,7 @@ def derive_recovery_time(staged: DataFrame) -> DataFrame:
 
 def active_contributors(repos: DataFrame, commits: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Distinct commit authors per repository with commits dated in ``[start, end]``."""
-    in_window = distinct_commits(commits).filter(F.to_date("committed_at").between(F.lit(start), F.lit(end)))
+    in_window = distinct_commits(commits.drop("message")).filter(F.to_date("committed_at").between(F.lit(start), F.lit(end)))
     counts = in_window.groupBy("repository_id").agg(F.count_distinct("author_id").alias("_n"))
     return repos.select("repository_id").join(counts, "repository_id", "left").select(
         "repository_id", F.coalesce("_n", F.lit(0)).cast("bigint").alias("active_contributors")
@@ -211,7 +212,7 @@ def lead_time_breakdown(pulls_now: DataFrame, commits: DataFrame, reviews: DataF
     averages over the pulls that have both of its milestones.
     """
     merged = pulls_now.filter(F.col("state") == "merged").select("pr_id", "opened_at")
-    cm = distinct_commits(commits).filter(F.col("pr_id").isNotNull()).join(merged, "pr_id").groupBy("pr_id").agg(
+    cm = distinct_commits(commits.drop("message")).filter(F.col("pr_id").isNotNull()).join(merged, "pr_id").groupBy("pr_id").agg(
         F.min("committed_at").alias("m1"),
         F.max(F.when(F.col("committed_at") <= F.col("opened_at"), F.col("committed_at"))).alias("m2"),
     )

@@ -1,7 +1,7 @@
 """Data tests: keys, required columns, accepted values, ranges, relationships, freshness.
 
-Each rule is one aggregate over its table, and all rules of a table share one
-scan; results are small (one row per rule) and safe to collect for a
+All row rules of a table are counted in one aggregate; a uniqueness rule needs
+one of its own. Results are small (one row per rule) and safe to collect for a
 pass/fail decision.
 """
 
@@ -41,18 +41,27 @@ def unique_violations(df: DataFrame, table: str, column: str, *group: str) -> Da
                       F.lit("unique").alias("rule"))
 
 
-def accepted_values(df: DataFrame, table: str, column: str, values: Sequence[str]) -> DataFrame:
-    bad = F.col(column).isNotNull() & ~F.col(column).isin(*values)
-    return df.agg(F.count_if(bad).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit("accepted").alias("rule"), "violations"
-    )
+def accepted(column: str, values: Sequence[str]) -> tuple[str, str, Column]:
+    """Rule: a value that is not null is one of ``values``."""
+    return column, "accepted", F.col(column).isNotNull() & ~F.col(column).isin(*values)
 
 
-def range_rule(df: DataFrame, table: str, column: str, ok: Column) -> DataFrame:
-    """Rows where ``ok`` is false; a null comparison passes."""
-    return df.agg(F.count_if(~F.coalesce(ok, F.lit(True))).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit("range").alias("rule"), "violations"
-    )
+def in_range(column: str, ok: Column) -> tuple[str, str, Column]:
+    """Rule: ``ok`` holds; a null comparison passes."""
+    return column, "range", ~F.coalesce(ok, F.lit(True))
+
+
+def not_null(column: str) -> tuple[str, str, Column]:
+    """Rule: the column has a value."""
+    return column, "not_null", F.col(column).isNull()
+
+
+def row_rules(df: DataFrame, table: str, *rules: tuple[str, str, Column]) -> DataFrame:
+    """Rows that break each rule, all counted in one aggregate over the table."""
+    counts = df.agg(*[F.count_if(broken).alias(f"r{i}") for i, (_, _, broken) in enumerate(rules)])
+    stacked = [F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
+                        F.col(f"r{i}").alias("violations")) for i, (column, rule, _) in enumerate(rules)]
+    return counts.select(F.inline(F.array(*stacked)))
 
 
 RULE_COLUMNS = ("table_name", "column_name", "rule", "violations")
@@ -62,11 +71,11 @@ def key_constraint_check(facts: DataFrame, repos: DataFrame, engineers: DataFram
     """Primary-key and required-column violations of the star, one row per rule."""
     rules = [
         unique_violations(facts, "deploy_facts", "deploy_id"),
-        not_null_counts(facts, "deploy_facts", ["deploy_id", "time_id", "repository_id", "engineer_id"]),
+        row_rules(facts, "deploy_facts", *map(not_null, ("deploy_id", "time_id", "repository_id", "engineer_id"))),
         unique_violations(repos, "repositories", "repository_id"),
-        not_null_counts(repos, "repositories", ["repository_id", "repo_name"]),
+        row_rules(repos, "repositories", *map(not_null, ("repository_id", "repo_name"))),
         unique_violations(engineers, "engineers", "engineer_id"),
-        not_null_counts(engineers, "engineers", ["engineer_id"]),
+        row_rules(engineers, "engineers", not_null("engineer_id")),
     ]
     out = _union([r.select(*RULE_COLUMNS) for r in rules])
     return out.withColumn("passed", F.col("violations") == 0)
@@ -76,18 +85,14 @@ def column_rules(tables: dict[str, DataFrame]) -> DataFrame:
     """Not-null, unique, accepted-value and range tests over the raw tables."""
     t = tables
     rules = [
-        not_null_counts(t["pulls"], "pulls", ["author_id"]),
-        not_null_counts(t["commits"], "commits", ["author_id"]),
-        not_null_counts(t["reviews"], "reviews", ["submitted_at"]),
-        not_null_counts(t["issues"], "issues", ["assignee_id"]),
+        row_rules(t["pulls"], "pulls", not_null("author_id"), accepted("state", ["open", "closed", "merged"])),
+        row_rules(t["commits"], "commits", not_null("author_id"), in_range("lines_added", F.col("lines_added") >= 0)),
+        row_rules(t["reviews"], "reviews", not_null("submitted_at"),
+                  accepted("state", ["APPROVED", "CHANGES_REQUESTED", "COMMENTED", "DISMISSED"])),
+        row_rules(t["issues"], "issues", not_null("assignee_id"), accepted("priority", ["Highest", "High", "Medium", "Low", "Lowest"])),
+        row_rules(t["assistant_usage"], "assistant_usage", in_range("lines_accepted", F.col("lines_accepted") <= F.col("lines_suggested"))),
         unique_violations(t["repositories"], "repositories", "repository_id"),
         unique_violations(t["engineers"], "engineers", "engineer_id"),
-        accepted_values(t["pulls"], "pulls", "state", ["open", "closed", "merged"]),
-        accepted_values(t["reviews"], "reviews", "state", ["APPROVED", "CHANGES_REQUESTED", "COMMENTED", "DISMISSED"]),
-        accepted_values(t["issues"], "issues", "priority", ["Highest", "High", "Medium", "Low", "Lowest"]),
-        range_rule(t["commits"], "commits", "lines_added", F.col("lines_added") >= 0),
-        range_rule(t["assistant_usage"], "assistant_usage", "lines_accepted",
-                   F.col("lines_accepted") <= F.col("lines_suggested")),
     ]
     return _union([r.select(*RULE_COLUMNS) for r in rules])
 

@@ -1,133 +1,33 @@
-"""Exact percentiles that never hold a whole group in one task.
+"""Exact percentiles and means from counts per distinct value.
 
-Spark's ``percentile`` aggregate merges a map of every distinct value of a
-group in a single task, so a group holding billions of rows would exhaust that
-task. ``exact_percentiles`` returns the same numbers — linear interpolation
-between the order statistics at position ``p * (n - 1)``, as ``percentile``
-and SQL's ``quantile_cont`` define them — in three bounded steps:
+Durations are whole minutes, so a group has far fewer distinct values than
+rows. Counting rows per group and value first (with a map-side partial step)
+keeps what one task holds in proportion to the distinct minutes, however many
+rows the group has; Spark's ``percentile`` then weighs each value by its count.
 
-1. A ``percentile_approx`` sketch per group (a partial aggregate whose size is
-   set by the accuracy, not by the row count) brackets each percentile between
-   the sketch values at ``p - margin`` and ``p + margin``.
-2. One partial aggregate counts, exactly, the rows below each bracket (as one
-   weighted row) and the rows inside it per distinct value.
-3. Only those counts — at most the ``2 * margin * n`` rows inside, fewer with
-   ties — are ranked by a running sum, one task per group and percentile, to
-   pick the two order statistics.
-
-Groups of at most ``small_group`` rows use their whole range as the bracket. A
-bracket that misses its ranks, which the sketch's documented rank error rules
-out, yields no pick; such a group is answered by ``percentile`` instead, so the
-result is exact in every case.
+    counts = count_values(rows, ["squad"], "minutes")
+    counts.groupBy("squad").agg(percentile("minutes", 0.5), mean("minutes"), F.sum("n_rows"))
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deployscope.operators.joins import null_safe_join
-
-
-def exact_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    name: str = "_q",
-    aggs: Sequence[Column] = (),
-    accuracy: int = 50_000,
-    margin_ranks: float = 3.0,
-    small_group: int = 50_000,
-) -> DataFrame:
-    """One row per group of ``rows``: ``keys``, the aggregates ``aggs`` and the array ``name``.
-
-    Equal to ``groupBy(keys).agg(*aggs, percentile(value, probs).alias(name))``:
-    null values are ignored, null keys form a group, and a group without a
-    non-null value gets a null array. ``aggs`` are evaluated in the sketch
-    pass, so a caller's counts and means cost no extra scan. ``margin_ranks``
-    is the bracket half-width in multiples of the sketch's rank error
-    ``1 / accuracy``.
-    """
-    keys = list(keys)
-    probs = [float(p) for p in probs]
-    margin = margin_ranks / accuracy
-    sketch_at: list[float] = []
-    for p in probs:
-        sketch_at += [max(0.0, p - margin), min(1.0, p + margin)]
 
-    value_col = F.col(value).cast("double")
-    stats = rows.groupBy(*keys).agg(
-        *aggs,
-        F.count(value_col).alias("_pq_n"),
-        F.min(value_col).alias("_pq_min"),
-        F.max(value_col).alias("_pq_max"),
-        F.percentile_approx(value_col, sketch_at, accuracy).alias("_pq_s"),
-    )
-    caller_cols = [c for c in stats.columns if c not in keys and not c.startswith("_pq_")]
-    n = F.col("_pq_n")
-    small = n <= small_group
-    targets = []
-    for i, p in enumerate(probs):
-        pos = (n - 1).cast("double") * F.lit(p)
-        targets.append(
-            F.struct(
-                F.lit(i).alias("_i"),
-                pos.alias("_pos"),
-                F.floor(pos).alias("_klo"),
-                F.ceil(pos).alias("_khi"),
-                F.when(small, F.col("_pq_min")).otherwise(F.col("_pq_s")[2 * i]).alias("_lo"),
-                F.when(small, F.col("_pq_max")).otherwise(F.col("_pq_s")[2 * i + 1]).alias("_hi"),
-            )
-        )
-    valued = stats.filter(n > 0)
-    brackets = valued.select(*keys, F.explode(F.array(*targets)).alias("_t")).select(*keys, "_t.*")
+def count_values(rows: DataFrame, keys: Sequence[str], value: str, *aggs: Column) -> DataFrame:
+    """Rows per ``keys`` and ``value`` as ``n_rows``, nulls included, beside further ``aggs`` that can be added up."""
+    return rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
 
-    vals = rows.select(*keys, value_col.alias("_v")).filter(F.col("_v").isNotNull())
-    v = F.col("_v")
-    tiers = [*keys, "_i", "_pos", "_klo", "_khi"]
-    # One partial aggregate per (group, percentile): every row below the bracket
-    # collapses into the count under a null value, rows inside into a count per
-    # distinct value, rows above are dropped.
-    counted = (
-        null_safe_join(vals, brackets, keys)
-        .filter(v <= F.col("_hi"))
-        .groupBy(*tiers, F.when(v >= F.col("_lo"), v).alias("_x"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    order = Window.partitionBy(*keys, "_i").orderBy(F.col("_x").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = counted.withColumn("_cum", F.sum("_c").over(order))
 
-    def holds(k: str) -> Column:
-        """The distinct value ``_x`` covers ranks ``_cum - _c`` to ``_cum - 1``; is rank ``k`` one of them?"""
-        return F.col("_x").isNotNull() & (F.col("_cum") - F.col("_c") <= F.col(k)) & (F.col(k) < F.col("_cum"))
+def percentile(value: str, at: float | Sequence[float]) -> Column:
+    """Interpolated percentile, or an array of them, of counted values; nulls are ignored."""
+    return F.percentile(value, at, F.col("n_rows"))
 
-    x = F.col("_x")
-    picked = ranked.filter(holds("_klo") | holds("_khi")).groupBy(*tiers).agg(
-        F.max(F.when(holds("_klo"), x)).alias("_vlo"), F.max(F.when(holds("_khi"), x)).alias("_vhi")
-    )
-    # Same arithmetic as Spark's percentile, so results agree to the last bit.
-    lo, hi, pos = F.col("_vlo"), F.col("_vhi"), F.col("_pos")
-    interpolated = F.when((F.col("_klo") == F.col("_khi")) | (lo == hi), lo).otherwise(
-        (F.col("_khi") - pos) * lo + (pos - F.col("_klo")) * hi
-    )
-    per_group = picked.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_found"),
-        F.count_if(lo.isNull() | hi.isNull()).alias("_missing"),
-        F.array(*[F.max(F.when(F.col("_i") == i, interpolated)) for i in range(len(probs))]).alias(name),
-    )
-    complete = (F.col("_found") == len(probs)) & (F.col("_missing") == 0)
-    exact = per_group.filter(complete).select(*keys, name)
 
-    # A group whose bracket missed a rank (never, within the sketch's error bound)
-    # is answered by Spark's own percentile.
-    retry = null_safe_join(valued.select(*keys), exact.select(*keys), keys, "left_anti")
-    fallback = null_safe_join(vals, retry, keys, "left_semi").groupBy(*keys).agg(
-        F.percentile("_v", probs).alias(name)
-    )
-    answers = exact.unionByName(fallback)
-    return null_safe_join(stats.select(*keys, *caller_cols), answers, keys, "left")
+def mean(value: str) -> Column:
+    """Mean of counted values; nulls are ignored."""
+    total = F.sum(F.col(value) * F.col("n_rows")).cast("double")
+    return F.try_divide(total, F.sum(F.when(F.col(value).isNotNull(), F.col("n_rows"))))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deployscope import config as C
 from deployscope.functions import expressions as X
-from deployscope.operators.quantiles import exact_percentiles
+from deployscope.operators.quantiles import count_values, percentile
 from deployscope.plans.star import distinct_deploys, load_wide, production_deploys, with_date
 from deployscope.sources.tables import read_table
 
@@ -172,47 +172,28 @@ def before_after_own_adoption(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- distributions and correlation ---------------------------------------------------------------
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def compute_review_time_distribution(wide: DataFrame) -> DataFrame:
     """Box statistics: quartiles, 1.5 x IQR whiskers and the outlier count.
 
-    A first aggregate finds each group's quartiles; the fences then go back to
-    the rows through a join on the group keys (one row per group, so it is
-    small) for a second aggregate.
+    Rows are counted per group and minute; quartiles, whiskers and outliers
+    all come from those counts, of which a group has one for each minute.
     """
     keys = ["scenario", "seniority_level", "uses_ai_tools"]
-    rows = wide.filter(F.col("pr_review_time_minutes").isNotNull()).select(
-        *keys, F.col("pr_review_time_minutes").cast("double").alias("v")
-    )
-    q = exact_percentiles(rows, keys, "v", [0.25, 0.5, 0.75], aggs=[F.count(F.lit(1)).alias("n")]).select(
-        *keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
-    )
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
-        {"_lo": F.col("q1") - F.lit(1.5) * F.col("iqr"), "_hi": F.col("q3") + F.lit(1.5) * F.col("iqr")}
-    )
-    fences = q.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_lo", "_hi")
-    cond = None
-    for k in keys:
-        c = rows[k].eqNullSafe(fences[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    j = rows.join(fences, cond)
-    v = F.col("v")
-    w = j.groupBy(*keys).agg(
-        F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("n_outliers"),
-    )
-    out = q.join(w, _null_safe_on(q, w, keys)).select(
-        *[q[k] for k in keys], "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "n_outliers"
-    )
-    return out
+    v = "pr_review_time_minutes"
+    rows = wide.filter(F.col(v).isNotNull())
+    boxes = count_values(rows, keys, v).groupBy(*keys).agg(
+        F.sum("n_rows").alias("n"), percentile(v, [0.25, 0.5, 0.75]).alias("_q"),
+        F.collect_list(F.struct(F.col(v).cast("double").alias("v"), "n_rows")).alias("_counts"),
+    ).select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "_counts")
+    boxes = boxes.withColumn("iqr", F.col("q3") - F.col("q1"))
+    low, high = F.col("q1") - F.lit(1.5) * F.col("iqr"), F.col("q3") + F.lit(1.5) * F.col("iqr")
+    outside = F.filter("_counts", lambda c: (c["v"] < low) | (c["v"] > high))
+    return boxes.select(
+        *keys, "n", "q1", "median", "q3", "iqr",
+        F.array_min(F.filter(F.col("_counts.v"), lambda x: x >= low)).alias("lower_whisker"),
+        F.array_max(F.filter(F.col("_counts.v"), lambda x: x <= high)).alias("upper_whisker"),
+        F.aggregate(outside, F.lit(0).cast("bigint"), lambda n, c: n + c["n_rows"]).alias("n_outliers"),
+    )
 
 
 def review_time_distribution(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -614,7 +614,158 @@ SELECT reviewer_id, squad, month, reviews, prs_reviewed, comments, approvals, ch
 FROM s
 """
 
+_MONTH = "date_trunc('month', strptime(CAST(time_id AS VARCHAR), '%Y%m%d'))::DATE"
+
+BOARD_REPORT_SQL = f"""
+WITH d AS (SELECT f.*, r.squad, {_MONTH} AS month, {_FAIL} AS fail FROM {_PROD} f JOIN repositories r USING (repository_id)),
+u AS (SELECT scenario, month, 'squad' AS level, squad, * EXCLUDE (scenario, month, squad) FROM d
+  UNION ALL SELECT scenario, month, 'organisation', NULL, * EXCLUDE (scenario, month, squad) FROM d),
+g AS (SELECT scenario, month, level, squad,
+  count(*) FILTER (WHERE deploy_status = 'success') / (SELECT count(*) FROM range(month, month + INTERVAL 1 MONTH, INTERVAL 1 DAY) t(x)
+    WHERE isodow(x) <= 5)::DOUBLE AS deploy_freq,
+  avg(lead_time_minutes) / 60.0 AS lead_time_h, avg(fail::INT) AS cfr, avg(recovery_time_minutes) FILTER (WHERE fail) / 60.0 AS mttr_h
+  FROM u GROUP BY scenario, month, level, squad),
+v AS (SELECT scenario, month, level, squad, unnest(['deploy_freq', 'lead_time_h', 'cfr', 'mttr_h']) AS metric,
+  unnest([deploy_freq, lead_time_h, cfr, mttr_h]) AS value FROM g)
+SELECT v.scenario, v.month, v.level, v.squad, v.metric, v.value,
+  CASE WHEN v.value IS NULL THEN NULL WHEN v.metric = 'deploy_freq' THEN {_tier_freq("v.value")}
+    WHEN v.metric = 'cfr' THEN {_tier_frac("v.value")} ELSE {_tier_hours("v.value")} END AS tier,
+  (v.value - m.value) / nullif(m.value, 0) * 100 AS mom_pct, (v.value - y.value) / nullif(y.value, 0) * 100 AS yoy_pct
+FROM v
+LEFT JOIN v m ON m.scenario = v.scenario AND m.level = v.level AND m.squad IS NOT DISTINCT FROM v.squad AND m.metric = v.metric
+  AND m.month = v.month - INTERVAL 1 MONTH
+LEFT JOIN v y ON y.scenario = v.scenario AND y.level = v.level AND y.squad IS NOT DISTINCT FROM v.squad AND y.metric = v.metric
+  AND y.month = v.month - INTERVAL 1 YEAR
+"""
+
+_TOTALS = """count(*) AS n_deploys, count(*) FILTER (WHERE is_failure) AS n_failures, avg(lead_time_minutes) / 60.0 AS avg_lead_time_h,
+  avg(pr_review_time_minutes) / 60.0 AS avg_review_time_h"""
+AUDIENCE_PUBLISH_SQL = f"""
+SELECT 'executive' AS audience, scenario, squad, NULL AS repository_id, NULL AS repo_name, NULL AS deploy_id, NULL AS pr_number,
+  NULL AS pr_title, NULL AS github_username, NULL AS ai_generated_pct, NULL AS deploy_status, {_TOTALS} FROM {_WIDE} GROUP BY scenario, squad
+UNION ALL SELECT 'manager', scenario, squad, repository_id, repo_name, NULL, NULL, NULL, NULL, NULL, NULL, {_TOTALS}
+FROM {_WIDE} GROUP BY scenario, squad, repository_id, repo_name
+UNION ALL SELECT 'lead', scenario, squad, repository_id, repo_name, deploy_id, pr_number, pr_title, github_username, ai_generated_pct,
+  deploy_status, 1, is_failure::INT, lead_time_minutes / 60.0, pr_review_time_minutes / 60.0 FROM {_WIDE}
+"""
+
+DASHBOARD_REFRESH_SQL = f"""
+SELECT scenario, grouping(month) = 1 AS all_months, grouping(squad) = 1 AS all_squads, grouping(ai_adoption_level) = 1 AS all_levels,
+  month, squad, ai_adoption_level, count(*) AS n_deploys, count(*) FILTER (WHERE deploy_status = 'success') AS n_success,
+  count(*) FILTER (WHERE fail) AS n_failures, count(DISTINCT engineer_id) AS n_engineers, avg(lead_time_minutes) / 60.0 AS avg_lead_time_h,
+  median(lead_time_minutes) / 60.0 AS median_lead_time_h, avg(recovery_time_minutes) FILTER (WHERE fail) / 60.0 AS avg_recovery_h
+FROM (SELECT f.*, r.squad, r.ai_adoption_level, {_MONTH} AS month, {_FAIL} AS fail FROM {_PROD} f JOIN repositories r USING (repository_id))
+GROUP BY scenario, CUBE (month, squad, ai_adoption_level)
+"""
+
+# Documents that can be staged, typed. The feed writes every timestamp in UTC.
+_DOCUMENTS = """(SELECT event_id, _ingested_at, TRY_CAST(d->>'deploy_id' AS BIGINT) AS deploy_id, TRY_CAST(d->>'pr_id' AS BIGINT) AS pr_id,
+    lower(trim(d->>'environment')) AS environment, lower(trim(d->>'status')) AS status,
+    TRY_CAST(left(d->>'created_at', 19) AS TIMESTAMP) AS created_at
+  FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS d FROM deploy_feed)
+  WHERE TRY_CAST(d->>'deploy_id' AS BIGINT) IS NOT NULL AND TRY_CAST(left(d->>'created_at', 19) AS TIMESTAMP) IS NOT NULL
+    AND regexp_matches(d->>'created_at', '^[0-9-]{10}T[0-9:]{8}'))"""
+_STAGED = f"(SELECT * FROM {_DOCUMENTS} QUALIFY row_number() OVER (PARTITION BY deploy_id ORDER BY _ingested_at DESC, event_id DESC) = 1)"
+_PULLS = """(SELECT * FROM pulls QUALIFY row_number() OVER (
+    PARTITION BY pr_id ORDER BY _ingested_at DESC, merged_at IS NOT NULL DESC, closed_at IS NOT NULL DESC) = 1)"""
+_REVIEWS = "(SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY _ingested_at DESC) = 1)"
+_COMMITS = "(SELECT * FROM commits QUALIFY row_number() OVER (PARTITION BY sha ORDER BY _ingested_at DESC) = 1)"
+
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT *, date_trunc('month', created_at)::DATE AS month FROM {_DOCUMENTS}),
+months AS (SELECT DISTINCT month FROM docs),
+closed AS (
+  SELECT m.month AS close_of, d.* FROM months m JOIN docs d ON d._ingested_at < m.month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m.month, deploy_id ORDER BY _ingested_at DESC, event_id DESC) = 1),
+a AS (SELECT month, deploy_id, status FROM closed WHERE close_of = month AND environment = 'production'),
+b AS (SELECT date_trunc('month', created_at)::DATE AS month, deploy_id, status FROM {_STAGED} WHERE environment = 'production'),
+j AS (SELECT coalesce(a.month, b.month) AS month, a.deploy_id AS x, b.deploy_id AS y, a.status AS sx, b.status AS sy
+  FROM a FULL JOIN b ON a.month = b.month AND a.deploy_id = b.deploy_id)
+SELECT month, count(x) AS deploys_at_close, count(y) AS deploys_now,
+  count(*) FILTER (WHERE sx IN ('failure', 'rolled_back')) AS failures_at_close,
+  count(*) FILTER (WHERE sy IN ('failure', 'rolled_back')) AS failures_now,
+  100.0 * failures_at_close / nullif(deploys_at_close, 0) AS cfr_at_close_pct, 100.0 * failures_now / nullif(deploys_now, 0) AS cfr_now_pct,
+  count(*) FILTER (WHERE x IS NULL OR y IS NULL OR sx IS DISTINCT FROM sy) AS n_changed
+FROM j GROUP BY month
+"""
+
+ISSUE_TIME_TO_MARKET_SQL = f"""
+WITH i AS (SELECT * FROM issues QUALIFY row_number() OVER (
+    PARTITION BY issue_key ORDER BY _ingested_at DESC, resolved_at IS NOT NULL DESC) = 1),
+p AS (SELECT pr_id, regexp_extract(branch, '[A-Z][A-Z0-9]+-[0-9]+') AS issue_key FROM {_PULLS}),
+g AS (SELECT i.issue_key, i.issue_type, i.status, i.created_at, count(DISTINCT p.pr_id) AS n_pulls,
+    min(s.created_at) FILTER (WHERE s.created_at >= i.created_at) AS live_at
+  FROM i LEFT JOIN p USING (issue_key) LEFT JOIN (SELECT * FROM {_STAGED} WHERE environment = 'production' AND status = 'success') s USING (pr_id)
+  GROUP BY ALL)
+SELECT issue_key, issue_type, status, n_pulls, live_at, date_diff('microsecond', created_at, live_at) / 3.6e9 AS hours_to_market,
+  CASE WHEN status = 'Done' AND n_pulls > 0 AND live_at IS NULL THEN 'done_not_live'
+    WHEN live_at IS NOT NULL AND status <> 'Done' THEN 'live_not_done' END AS mismatch
+FROM g
+"""
+
+RELEASE_REVIEW_AUDIT_SQL = f"""
+WITH r AS (SELECT p.pr_id, r.reviewer_id <> p.author_id AS other, r.submitted_at FROM {_PULLS} p JOIN {_REVIEWS} r USING (pr_id)
+  WHERE upper(trim(r.state)) = 'APPROVED' AND r.submitted_at <= p.merged_at)
+SELECT s.deploy_id, s.pr_id, s.created_at AS deployed_at, CASE
+  WHEN p.pr_id IS NULL THEN 'no_pull_request'
+  WHEN p.merged_at IS NULL OR p.merged_at > s.created_at THEN 'not_merged'
+  WHEN s.pr_id NOT IN (SELECT pr_id FROM r) THEN 'not_approved'
+  WHEN s.pr_id NOT IN (SELECT pr_id FROM r WHERE other) THEN 'self_approved'
+  WHEN s.pr_id IN (SELECT c.pr_id FROM {_COMMITS} c JOIN {_PULLS} q USING (pr_id)
+    JOIN (SELECT pr_id, max(submitted_at) AS last FROM r WHERE other GROUP BY pr_id) l USING (pr_id)
+    WHERE c.committed_at > l.last AND c.committed_at <= q.merged_at) THEN 'changed_after_approval'
+  ELSE 'ok' END AS finding
+FROM {_STAGED} s LEFT JOIN {_PULLS} p USING (pr_id) WHERE s.environment = 'production'
+"""
+
+REVIEW_BACKLOG_SQL = f"""
+WITH p AS MATERIALIZED (SELECT p.pr_id, r.squad, opened_at, least(merged_at, closed_at) AS ended, first_review
+  FROM {_PULLS} p LEFT JOIN repositories r USING (repository_id)
+  LEFT JOIN (SELECT pr_id, min(submitted_at) AS first_review FROM {_REVIEWS} GROUP BY pr_id) USING (pr_id)),
+days AS (SELECT unnest(range(min(opened_at)::DATE, max(opened_at)::DATE + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS d FROM p),
+frame AS (SELECT squad, d, d + INTERVAL 1 DAY AS midnight FROM (SELECT DISTINCT squad FROM p), days)
+SELECT f.squad, f.d::DATE AS date, count(pr_id) AS open_pulls,
+  count(pr_id) FILTER (WHERE first_review IS NULL OR first_review >= midnight) AS unreviewed_pulls,
+  avg(date_diff('microsecond', opened_at, midnight)) / 8.64e10 AS avg_age_days
+FROM frame f LEFT JOIN p ON p.squad IS NOT DISTINCT FROM f.squad AND opened_at < midnight AND (ended IS NULL OR ended >= midnight)
+GROUP BY f.squad, f.d
+"""
+
+FAILURE_TRIAGE_SQL = f"""
+SELECT scenario, {_MONTH} AS month, squad, CAST(row_number() OVER (PARTITION BY scenario, {_MONTH}, squad ORDER BY
+    CASE criticality_level WHEN 'critical' THEN 1 WHEN 'high' THEN 2 WHEN 'medium' THEN 3 WHEN 'low' THEN 4 ELSE 5 END,
+    ai_generated_pct DESC NULLS LAST, deploy_id) AS INTEGER) AS position,
+  deploy_id, pr_number, pr_title, repo_name, criticality_level, github_username, ai_generated_pct,
+  pr_review_time_minutes / 60.0 AS review_time_h, num_comments_review, num_revisions_requested, deploy_status
+FROM {_WIDE} WHERE is_failure
+"""
+
+ADOPTION_EFFECT_VS_CONTROL_SQL = f"""
+WITH d AS (SELECT f.scenario, f.repository_id, r.ai_adoption_level <> 'none' AS adopts, time_id >= 20250301 AS after,
+    unnest(['lead_time_h', 'review_time_h', 'cfr_pct', 'mttr_h']) AS metric,
+    unnest([lead_time_minutes / 60.0, pr_review_time_minutes / 60.0, 100.0 * {_FAIL}::INT,
+      CASE WHEN {_FAIL} THEN recovery_time_minutes / 60.0 END]) AS value
+  FROM {_PROD} f JOIN repositories r USING (repository_id)),
+c AS (SELECT scenario, metric, adopts, avg(value) FILTER (WHERE after) - avg(value) FILTER (WHERE NOT after) AS change
+  FROM d GROUP BY scenario, metric, adopts, repository_id)
+SELECT scenario, metric, count(change) FILTER (WHERE adopts) AS n_adopters, count(change) FILTER (WHERE NOT adopts) AS n_controls,
+  avg(change) FILTER (WHERE adopts) AS adopter_change, avg(change) FILTER (WHERE NOT adopts) AS control_change,
+  adopter_change - control_change AS effect,
+  sqrt(var_samp(change) FILTER (WHERE adopts) / n_adopters + var_samp(change) FILTER (WHERE NOT adopts) / n_controls) AS standard_error
+FROM c GROUP BY scenario, metric
+"""
+
+
 ORACLE_SQL = {
+    "board_report": BOARD_REPORT_SQL,
+    "audience_publish": AUDIENCE_PUBLISH_SQL,
+    "dashboard_refresh": DASHBOARD_REFRESH_SQL,
+    "month_close_restatement": MONTH_CLOSE_RESTATEMENT_SQL,
+    "issue_time_to_market": ISSUE_TIME_TO_MARKET_SQL,
+    "release_review_audit": RELEASE_REVIEW_AUDIT_SQL,
+    "review_backlog": REVIEW_BACKLOG_SQL,
+    "failure_triage": FAILURE_TRIAGE_SQL,
+    "adoption_effect_vs_control": ADOPTION_EFFECT_VS_CONTROL_SQL,
     "deployment_frequency": DEPLOYMENT_FREQUENCY_SQL,
     "lead_time": LEAD_TIME_SQL,
     "change_failure_rate": CHANGE_FAILURE_RATE_SQL,

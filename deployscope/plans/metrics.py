@@ -2,8 +2,8 @@
 
 Each query filters one population, groups by its keys and applies named
 measures in one partial/final aggregate. Medians and 95th percentiles are exact
-interpolated quantiles over minutes, converted to hours afterwards; they come
-from ``exact_percentiles``, which never gathers a whole group in one task.
+interpolated quantiles over minutes, converted to hours afterwards; they are
+taken from counts per minute, so a task never holds all rows of a group.
 
 Conflicting definitions are kept as the source defines them:
 ``is_failure`` (rollback or status ``failure``), ``is_incident`` (adds status
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from deployscope import config as C
 from deployscope.functions import expressions as X
-from deployscope.operators.quantiles import exact_percentiles
+from deployscope.operators.quantiles import count_values, mean, percentile
 from deployscope.plans.star import distinct_deploys, production_deploys
 from deployscope.sources.tables import read_table
 
@@ -109,9 +109,9 @@ def deployment_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 def compute_lead_time(facts: DataFrame, cutoff: dt.date = C.AI_CUTOFF) -> DataFrame:
     rows = production_deploys(facts).withColumn("period", X.period(_date(), cutoff))
     keys = ["scenario", "period"]
-    g = exact_percentiles(
-        rows, keys, "lead_time_minutes", [0.5, 0.95],
-        aggs=[F.count(F.lit(1)).alias("n_deploys"), F.avg("lead_time_minutes").alias("_avg")],
+    g = count_values(rows, keys, "lead_time_minutes").groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_deploys"), mean("lead_time_minutes").alias("_avg"),
+        percentile("lead_time_minutes", [0.5, 0.95]).alias("_q"),
     )
     avg_h = X.hours("_avg")
     return g.select(
@@ -158,14 +158,12 @@ def compute_time_to_recovery(facts: DataFrame, repos: DataFrame) -> DataFrame:
         repos.select("repository_id", "criticality_level"), "repository_id"
     )
     keys = ["scenario", "criticality_level"]
-    g = exact_percentiles(
-        rows, keys, "recovery_time_minutes", [0.5],
-        aggs=[
-            F.count(F.lit(1)).alias("total_incidents"),
-            F.avg("recovery_time_minutes").alias("_avg"),
-            F.max("recovery_time_minutes").alias("_max"),
-        ],
-    ).withColumn("_med", F.col("_q")[0])
+    g = count_values(rows, keys, "recovery_time_minutes").groupBy(*keys).agg(
+        F.sum("n_rows").alias("total_incidents"),
+        mean("recovery_time_minutes").alias("_avg"),
+        percentile("recovery_time_minutes", 0.5).alias("_med"),
+        F.max("recovery_time_minutes").alias("_max"),
+    )
     avg_h = X.hours("_avg")
     return g.select(
         "scenario", "criticality_level", "total_incidents",
@@ -336,7 +334,9 @@ def weekly_deployment_frequency(spark: SparkSession, base_dir: str) -> DataFrame
 def compute_lead_time_by_squad_adoption(facts: DataFrame, repos: DataFrame) -> DataFrame:
     rows = production_deploys(facts).join(repos.select("repository_id", "squad", "ai_adoption_level"), "repository_id")
     keys = ["scenario", "squad", "ai_adoption_level"]
-    g = exact_percentiles(rows, keys, "lead_time_minutes", [0.5, 0.95], aggs=[F.avg("lead_time_minutes").alias("_avg")])
+    g = count_values(rows, keys, "lead_time_minutes").groupBy(*keys).agg(
+        mean("lead_time_minutes").alias("_avg"), percentile("lead_time_minutes", [0.5, 0.95]).alias("_q"),
+    )
     return g.select(
         "scenario", "squad", "ai_adoption_level",
         X.round_half_up("_avg", 2).alias("avg_lead_time_min"),

@@ -156,8 +156,8 @@ def load_star(spark: SparkSession, facts: DataFrame, repos: DataFrame, engineers
 
     Exact duplicate fact rows are collapsed first. A scenario with any key or
     required-column violation (its own, or a dimension's) stores nothing. Each
-    table is partitioned by scenario and written with dynamic partition
-    overwrite, so reloading a scenario replaces only that scenario's star.
+    table is partitioned by scenario and published as a new load, so reloading
+    a scenario replaces only that scenario's star.
     """
     collapsed = facts.dropDuplicates()
     per_scenario, dim_total = star_violations(collapsed, repos, engineers)
@@ -282,17 +282,21 @@ def fact_months(staged: DataFrame) -> DataFrame:
     return staged.select(F.trunc(F.to_date("created_at"), "month").alias("month")).distinct()
 
 
-def write_deploy_fact(fact: DataFrame, path: str, months: DataFrame | None = None) -> None:
-    """Fail on a repeated deploy_id, else store the fact partitioned by month.
-
-    ``months``, when given, must list every month the fact has rows in; the
-    load is then published without reading the written partitions back.
-    """
+def _each_deploy_once(fact: DataFrame) -> None:
     dup = fact.groupBy("deploy_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").limit(1).collect()
     if dup:
         raise ValueError(f"deploy_id {dup[0]['deploy_id']} appears {dup[0]['_n']} times in the fact")
+
+
+def write_deploy_fact(fact: DataFrame, path: str, months: DataFrame | None = None) -> None:
+    """Store the fact partitioned by month; fail, with nothing published, on a repeated deploy_id.
+
+    The check reads the stored rows, so the fact is computed once. ``months``,
+    when given, must list every month the fact has rows in; the load is then
+    published without listing the written partitions.
+    """
     out = fact.withColumn("month", F.trunc(F.to_date("timestamp_deploy"), "month"))
-    raw_store.write_partitions(out, path, "month", covers=months, covers_all=months is not None)
+    raw_store.write_partitions(out, path, "month", covers=months, covers_all=months is not None, check=_each_deploy_once)
 
 
 def build_deploy_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -319,45 +323,50 @@ def daily_elt(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
 
     Staged tables are written first and read back, which both persists the
     staging layer and cuts the lineage the derivations build on. Duplicate
-    roster keys fail the run before the fact is written.
+    roster keys fail the run before the fact is written. Every table is
+    published as a new load, so the next day's run on the same store replaces
+    it; the fact's months are replaced one by one.
     """
-    feed = _t(spark, base_dir, "deploy_feed")
-    staging = {
+    feed, sprints = _t(spark, base_dir, "deploy_feed"), _t(spark, base_dir, "sprints")
+
+    def publish(layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        for name, df in tables.items():
+            raw_store.write_partitions(df, f"{store}/{layer}/{name}")
+        return {name: raw_store.read_partitions(spark, f"{store}/{layer}/{name}") for name in tables}
+
+    st = publish("staging", {
         "deploys": S.staged_deploys(feed),
         "pulls": S.current_pulls(_t(spark, base_dir, "pulls")),
         "issues": S.current_issues(_t(spark, base_dir, "issues")),
         "commits": S.distinct_commits(_t(spark, base_dir, "commits")),
         "reviews": S.distinct_reviews(_t(spark, base_dir, "reviews")),
         "assistant_usage": S.latest_usage(_t(spark, base_dir, "assistant_usage")),
-    }
-    for name, df in staging.items():
-        df.write.mode("errorifexists").parquet(f"{store}/staging/{name}")
+    })
     checked = S.reject_reasons(S.parse_deploy_feed(feed))
-    checked.filter(~F.col("is_valid")).select(*S.STAGED_COLUMNS, "reasons").write.mode("errorifexists").parquet(f"{store}/quarantine/deploys")
-    st = {n: spark.read.parquet(f"{store}/staging/{n}") for n in staging}
+    rejected = publish("quarantine", {"deploys": checked.filter(~F.col("is_valid")).select(*S.STAGED_COLUMNS, "reasons")})
 
     tests = quality_column_rules(spark, base_dir).filter(F.col("rule") == "unique").filter("violations > 0").collect()
     if tests:
         raise ValueError(f"roster keys are not unique: {[(r['table_name'], r['violations']) for r in tests]}")
     fact = assemble_deploy_fact(st["deploys"], st["pulls"], st["commits"], st["reviews"], st["assistant_usage"])
     write_deploy_fact(fact, f"{store}/star/fact_deploys", fact_months(st["deploys"]))
-    dims.repository_dimension(_t(spark, base_dir, "repositories")).write.mode("errorifexists").parquet(f"{store}/star/dim_repository")
-    dims.engineer_dimension(_t(spark, base_dir, "engineers")).write.mode("errorifexists").parquet(f"{store}/star/dim_engineer")
-    cal.calendar_dimension(spark).write.mode("errorifexists").parquet(f"{store}/star/dim_time")
-    cal.assign_sprints(_t(spark, base_dir, "sprints")).write.mode("errorifexists").parquet(f"{store}/star/board_sprints")
-
-    stored = [("staging", n, f"{store}/staging/{n}") for n in staging]
-    stored += [("quarantine", "deploys", f"{store}/quarantine/deploys")]
-    stored += [("star", n, f"{store}/star/{n}") for n in ("fact_deploys", "dim_repository", "dim_engineer", "dim_time", "board_sprints")]
-    def rows_of(name: str, p: str) -> DataFrame:
-        return raw_store.read_partitions(spark, p, "month") if name == "fact_deploys" else spark.read.parquet(p)
-
-    audits = [
-        rows_of(name, p).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "n_rows")
-        for layer, name, p in stored
-    ]
-    return reduce(DataFrame.unionByName, audits)
+    star = {"fact_deploys": raw_store.read_partitions(spark, f"{store}/star/fact_deploys", "month")} | publish("star", {
+        "dim_repository": dims.repository_dimension(_t(spark, base_dir, "repositories")),
+        "dim_engineer": dims.engineer_dimension(_t(spark, base_dir, "engineers")),
+        "dim_time": cal.calendar_spanning(calendar_dates(st["deploys"], sprints), "day"),
+        "board_sprints": cal.sprint_days(sprints),
+    })
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "n_rows")
+        for layer, tables in (("staging", st), ("quarantine", rejected), ("star", star)) for name, df in tables.items()
+    ])
+
+
+def calendar_dates(deploys: DataFrame, sprints: DataFrame) -> DataFrame:
+    """Dates that the calendar must reach: the data's usual span, every deploy and every sprint."""
+    ends = F.explode(F.array("start_date", "end_date")).alias("day")
+    usual = deploys.sparkSession.range(1).select(F.explode(F.array(F.lit(C.DATA_START), F.lit(C.DATA_END))).alias("day"))
+    return deploys.select(F.to_date("created_at").alias("day")).union(sprints.select(ends)).union(usual)
 
 
 def daily_elt_run(spark: SparkSession, base_dir: str) -> DataFrame:

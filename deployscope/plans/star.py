@@ -34,9 +34,17 @@ WIDE_COLUMNS = (
 )
 
 
+# Columns that reports filter deploys by. Copies agree in them, so they can be part of the key.
+FILTERED_COLUMNS = ("scenario", "timestamp_deploy", "is_rollback", "deploy_status")
+
+
 def distinct_deploys(facts: DataFrame) -> DataFrame:
-    """Each ``deploy_id`` once; repeats of a deploy are identical copies."""
-    return facts.dropDuplicates(["deploy_id"])
+    """Each ``deploy_id`` once; repeats of a deploy are identical copies.
+
+    With the columns that reports filter by in the key, Catalyst moves those
+    filters below the deduplication, down to the scan.
+    """
+    return facts.dropDuplicates(["deploy_id", *(c for c in FILTERED_COLUMNS if c in facts.columns)])
 
 
 def production_deploys(facts: DataFrame) -> DataFrame:

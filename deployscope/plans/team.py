@@ -18,7 +18,7 @@ from deployscope.functions import expressions as X
 from deployscope.operators import calendar as cal
 from deployscope.operators import derive as D
 from deployscope.operators import staging as S
-from deployscope.operators.quantiles import exact_percentiles
+from deployscope.operators.quantiles import count_values, mean, percentile
 from deployscope.plans.star import load_wide
 from deployscope.sources.tables import read_table
 
@@ -91,7 +91,7 @@ def compute_review_load_per_reviewer(reviews: DataFrame, pulls: DataFrame, engin
     reviews done by the reviewer's squad that month, so a rising top share
     shows review work concentrating on few people.
     """
-    r = S.distinct_reviews(reviews).filter(F.col("reviewer_id").isNotNull() & F.col("submitted_at").isNotNull())
+    r = S.distinct_reviews(reviews.drop("body")).filter(F.col("reviewer_id").isNotNull() & F.col("submitted_at").isNotNull())
     authors = S.current_pulls(pulls).select("pr_id", "author_id")
     ai_users = engineers.select(F.col("engineer_id").alias("author_id"), F.col("uses_ai_tools").alias("_ai_author"))
     r = r.join(authors, "pr_id", "left").join(ai_users, "author_id", "left")
@@ -128,7 +128,7 @@ def compute_reviewer_turnaround(reviews: DataFrame, pulls: DataFrame) -> DataFra
     are left out of the times but counted in ``n_prs``. Per reviewer and month:
     pull requests first reviewed, mean, median and 90th percentile hours.
     """
-    r = S.distinct_reviews(reviews).filter(F.col("reviewer_id").isNotNull() & F.col("submitted_at").isNotNull())
+    r = S.distinct_reviews(reviews.drop("body")).filter(F.col("reviewer_id").isNotNull() & F.col("submitted_at").isNotNull())
     first = r.groupBy("pr_id", "reviewer_id").agg(F.min("submitted_at").alias("first_review_at"))
     opened = S.current_pulls(pulls).select("pr_id", "opened_at")
     minutes = X.floor_minutes_between("opened_at", "first_review_at")
@@ -137,9 +137,9 @@ def compute_reviewer_turnaround(reviews: DataFrame, pulls: DataFrame) -> DataFra
         F.when(minutes >= 0, minutes).alias("wait_min"),
     )
     keys = ["reviewer_id", "month"]
-    aggs = [F.count(F.lit(1)).alias("n_prs"), F.avg("wait_min").alias("_avg")]
-    # Quantiles over whole minutes, converted to hours afterwards.
-    return exact_percentiles(rows, keys, "wait_min", [0.5, 0.9], aggs=aggs).select(
+    return count_values(rows, keys, "wait_min").groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_prs"), mean("wait_min").alias("_avg"), percentile("wait_min", [0.5, 0.9]).alias("_q"),
+    ).select(
         *keys, "n_prs",
         _hours2(F.col("_avg")).alias("avg_wait_h"),
         _hours2(F.col("_q")[0]).alias("median_wait_h"),
@@ -161,10 +161,10 @@ def last_commit_before_review(reviews: DataFrame, commits: DataFrame) -> DataFra
     instant — finds an earlier commit in the same hour; a window over one row
     per (pull request, hour) carries the latest commit of earlier hours.
     """
-    r = S.distinct_reviews(reviews).filter(F.col("pr_id").isNotNull() & F.col("submitted_at").isNotNull()).select(
+    r = S.distinct_reviews(reviews.drop("body")).filter(F.col("pr_id").isNotNull() & F.col("submitted_at").isNotNull()).select(
         "review_id", "pr_id", "reviewer_id", F.col("submitted_at").alias("ts"), F.lit(1).alias("_kind")
     )
-    c = S.distinct_commits(commits).filter(F.col("pr_id").isNotNull() & F.col("committed_at").isNotNull()).select(
+    c = S.distinct_commits(commits.drop("message")).filter(F.col("pr_id").isNotNull() & F.col("committed_at").isNotNull()).select(
         F.lit(None).cast("bigint").alias("review_id"), "pr_id", F.lit(None).cast("bigint").alias("reviewer_id"),
         F.col("committed_at").alias("ts"), F.lit(0).alias("_kind"),
     )
@@ -196,8 +196,11 @@ def compute_review_wait_after_push(reviews: DataFrame, commits: DataFrame) -> Da
         X.floor_minutes_between("last_commit_at", "submitted_at").alias("wait_min"),
     )
     keys = ["reviewer_id", "month"]
-    aggs = [F.count(F.lit(1)).alias("n_reviews"), F.count("wait_min").alias("n_after_commit"), F.avg("wait_min").alias("_avg")]
-    return exact_percentiles(rows, keys, "wait_min", [0.5, 0.9], aggs=aggs).select(
+    after_commit = F.when(F.col("wait_min").isNotNull(), F.col("n_rows")).otherwise(0)
+    return count_values(rows, keys, "wait_min").groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_reviews"), F.sum(after_commit).alias("n_after_commit"),
+        mean("wait_min").alias("_avg"), percentile("wait_min", [0.5, 0.9]).alias("_q"),
+    ).select(
         *keys, "n_reviews", "n_after_commit",
         _hours2(F.col("_avg")).alias("avg_wait_h"),
         _hours2(F.col("_q")[0]).alias("median_wait_h"),
@@ -235,14 +238,13 @@ def compute_issue_cycle_time(issues: DataFrame, sprints: DataFrame, pulls: DataF
         F.when(minutes >= 0, minutes).alias("cycle_min"),
     )
     keys = ["issue_type", "priority", "board"]
-    aggs = [
-        F.count(F.lit(1)).alias("n_issues"),
-        F.count_if("_resolved").alias("n_resolved"),
-        F.count_if("_has_pr").alias("n_with_pull_request"),
-        F.avg("cycle_min").alias("_avg"),
-    ]
-    # Quantiles over whole minutes, converted to hours afterwards.
-    return exact_percentiles(rows, keys, "cycle_min", [0.5, 0.9], aggs=aggs).select(
+    counts = count_values(rows, keys, "cycle_min", F.count_if("_resolved").alias("_resolved"), F.count_if("_has_pr").alias("_has_pr"))
+    return counts.groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_issues"),
+        F.sum("_resolved").alias("n_resolved"),
+        F.sum("_has_pr").alias("n_with_pull_request"),
+        mean("cycle_min").alias("_avg"), percentile("cycle_min", [0.5, 0.9]).alias("_q"),
+    ).select(
         *keys, "n_issues", "n_resolved", "n_with_pull_request",
         _hours2(F.col("_avg")).alias("avg_cycle_h"),
         _hours2(F.col("_q")[0]).alias("median_cycle_h"),

@@ -65,6 +65,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
+def write_csv_per_value(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write one headed CSV file for each value of ``column`` into the new folder ``path``; return them read back.
+
+    A file is written by one task, so its rows must suit a file that a person opens.
+    """
+    df.repartition(column).write.mode("errorifexists").options(**_CSV_OPTIONS).partitionBy(column).csv(path)
+    # The files lack ``column``: their folders name it, so it comes last in the schema.
+    schema = T.StructType([*(f for f in df.schema if f.name != column), df.schema[column]])
+    return df.sparkSession.read.options(**_CSV_OPTIONS).schema(schema).csv(path).select(*df.columns)
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV against a declared schema.
 

@@ -15,9 +15,11 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deployscope import config as C
 from deployscope.operators.joins import null_safe_join
@@ -32,40 +34,50 @@ def new_load_id() -> str:
 
 
 def write_partitions(
-    df: DataFrame, path: str, *partition_cols: str, covers: DataFrame | None = None, covers_all: bool = False
+    df: DataFrame, path: str, *partition_cols: str, covers: DataFrame | None = None, covers_all: bool = False,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> str:
     """Add ``df`` under ``path`` as a new load replacing the partitions it covers; return its id.
 
     The load covers the partitions that ``df`` has rows for, plus those listed
     in ``covers`` (rows of the partition columns), which it replaces even
-    without rows. With ``covers_all`` the caller vouches that ``covers`` lists
-    every partition ``df`` can write, which spares reading the written
-    partitions back. The manifest is appended only after the rows are
-    committed, so a load that failed half-way is never read.
+    without rows. Without partition columns it replaces the whole table. With
+    ``covers_all`` the caller vouches that ``covers`` lists every partition
+    ``df`` can write, which spares reading the written partitions back. The
+    manifest is appended only after the rows are committed and ``check``, given
+    the written rows, has not raised, so a failed load is never read.
     """
     spark = df.sparkSession
     load = new_load_id()
-    df.withColumn(LOAD, F.lit(load)).write.mode("append").partitionBy(*partition_cols, LOAD).parquet(path)
-    if covers_all and covers is not None:
-        covers.select(*partition_cols).distinct().withColumn(LOAD, F.lit(load)).write.mode("append").parquet(f"{path}/_loads")
-        return load
-    try:
-        written = spark.read.parquet(path).filter(F.col(LOAD) == F.lit(load)).select(*partition_cols).distinct()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        written = None
-    parts = [p for p in (written, covers.select(*partition_cols) if covers is not None else None) if p is not None]
-    if parts:
-        listed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]).distinct()
-        listed.withColumn(LOAD, F.lit(load)).write.mode("append").parquet(f"{path}/_loads")
+    # Rows of a partition meet before the write, so its files follow its size, not the number of tasks.
+    rows = df.hint("rebalance", *map(F.col, partition_cols)) if partition_cols else df
+    rows.withColumn(LOAD, F.lit(load)).write.mode("append").partitionBy(*partition_cols, LOAD).parquet(path)
+    written = spark.read.schema(df.withColumn(LOAD, F.lit(load)).schema).parquet(path).filter(F.col(LOAD) == F.lit(load))
+    if check is not None:
+        check(written.drop(LOAD))
+    if not partition_cols:
+        listed = spark.range(1)
+    elif covers is None:
+        listed = written
+    elif covers_all:
+        listed = covers
+    else:
+        listed = written.select(*partition_cols).unionByName(covers.select(*partition_cols))
+    listed.select(*partition_cols, F.lit(load).alias(LOAD)).distinct().write.mode("append").parquet(f"{path}/_loads")
     return load
 
 
 def read_partitions(spark: SparkSession, path: str, *partition_cols: str) -> DataFrame:
-    """The rows of ``path`` as of the newest load of each partition."""
-    data = spark.read.parquet(path)
-    newest = spark.read.parquet(f"{path}/_loads").groupBy(*partition_cols).agg(F.max(LOAD).alias(LOAD))
+    """The rows of ``path`` as of the newest load of each partition.
+
+    Partition columns have the types they were written with: folder names alone
+    would turn a text like ``01`` into a number.
+    """
+    loads = spark.read.parquet(f"{path}/_loads")
+    types = {f.name: f for f in loads.schema}
+    stored = spark.read.parquet(path).schema
+    data = spark.read.schema(T.StructType([types.get(f.name, f) for f in stored])).parquet(path)
+    newest = loads.groupBy(*partition_cols).agg(F.max(LOAD).alias(LOAD))
     return null_safe_join(data, newest, [*partition_cols, LOAD], "left_semi").drop(LOAD)
 
 

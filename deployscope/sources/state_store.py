@@ -54,11 +54,13 @@ def log_batch(rows: DataFrame, store: str, epoch_id: int) -> None:
     )
 
 
-def latest_snapshot(spark: SparkSession, store: str) -> tuple[int, str] | None:
-    """(version, path) of the newest finished snapshot, if any (a one-row read of the manifest)."""
+def latest_snapshot(spark: SparkSession, store: str, before: int | None = None) -> tuple[int, str] | None:
+    """(version, path) of the newest finished snapshot, if any; with ``before``, of those without that batch."""
     manifest = _read_or_none(spark, f"{store}/manifest")
     if manifest is None:
         return None
+    if before is not None:
+        manifest = manifest.filter(F.col("version") < F.lit(before))
     row = manifest.orderBy(F.col("version").desc(), F.col("written_at").desc()).select("version", "path").first()
     return None if row is None else (int(row["version"]), row["path"])
 
@@ -158,16 +160,20 @@ def state_of_keys(
     wanted: DataFrame,
     bucket_of: Callable[[], Column],
     index_cols: Sequence[str],
+    before: int | None = None,
 ) -> DataFrame | None:
     """The current ``keys`` and ``index_cols`` of the keys listed in ``wanted``.
 
+    With ``before``, their state ahead of that batch, even if the batch was
+    logged or compacted already by a run that then stopped.
+
     Reads the snapshot index only in the buckets of the wanted keys (a short
     list collected from ``wanted``), plus the log batches after the snapshot,
     so the cost follows the batch of keys, not the size of the state. The
     ordering columns must be among ``index_cols``.
     """
-    snap = latest_snapshot(spark, store)
-    tail = _tail(spark, store, snap[0] if snap else None)
+    snap = latest_snapshot(spark, store, before)
+    tail = _tail(spark, store, snap[0] if snap else None, None if before is None else before - 1)
     cols = [*keys, *index_cols]
     parts = [] if tail is None else [tail.select(*cols)]
     if snap is not None:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deployscope.functions import expressions as X
-from deployscope.operators.quantiles import exact_percentiles
+from deployscope.operators.quantiles import count_values, mean, percentile
 from deployscope.operators import staging as S
 from deployscope.operators.latest import latest_per_key
 from deployscope.plans.star import distinct_deploys
@@ -93,15 +93,17 @@ def monthly_production_metrics(facts: DataFrame) -> DataFrame:
     fail = X.is_failure()
     prod = prod.withColumn("month", X.month_start(F.to_date("timestamp_deploy")))
     keys = ["scenario", "month"]
-    g = exact_percentiles(
-        prod, keys, "lead_time_minutes", [0.5],
-        aggs=[
-            F.count(F.lit(1)).alias("n_deploys"),
-            F.count_if(fail).alias("n_failures"),
-            F.avg("lead_time_minutes").alias("_lead"),
-            F.avg(F.when(fail, F.col("recovery_time_minutes"))).alias("_rec"),
-        ],
-    ).withColumn("_med", F.col("_q")[0])
+    recovery = F.when(fail, F.col("recovery_time_minutes"))
+    counts = count_values(
+        prod, keys, "lead_time_minutes", F.count_if(fail).alias("_fail"), F.sum(recovery).alias("_rec"), F.count(recovery).alias("_n_rec"),
+    )
+    g = counts.groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_deploys"),
+        F.sum("_fail").alias("n_failures"),
+        mean("lead_time_minutes").alias("_lead"),
+        percentile("lead_time_minutes", 0.5).alias("_med"),
+        X.ratio(F.sum("_rec"), F.sum("_n_rec")).alias("_rec"),
+    )
     return g.select(
         "scenario", "month", "n_deploys", "n_failures", X.pct("n_failures", "n_deploys").alias("cfr_pct"),
         X.hours("_lead").alias("avg_lead_time_h"), X.hours("_med").alias("median_lead_time_h"),
@@ -175,20 +177,28 @@ def deploy_bucket() -> Column:
 DEPLOY_INDEX_COLUMNS = ("_ingested_at", "event_id", "created_at")
 
 
+def _log_deploys(parsed: DataFrame, epoch_id: int, store: str, quarantine: str, compact_every: int) -> None:
+    """Quarantine a batch's invalid documents and log each deploy's newest valid event."""
+    ok = S.is_stageable(parsed)
+    bad = S.reject_reasons(parsed.filter(~ok)).select(*S.STAGED_COLUMNS, "reasons")
+    bad.withColumn("_batch", F.lit(epoch_id)).write.mode("append").partitionBy("_batch").parquet(quarantine)
+    newest = latest_per_key(parsed.filter(ok).select(*S.STAGED_COLUMNS), ["deploy_id"], deploy_order())
+    state_store.log_batch(newest, store, epoch_id)
+    if (epoch_id + 1) % compact_every == 0:
+        state_store.compact(
+            parsed.sparkSession, store, ["deploy_id"], deploy_order, deploy_day, deploy_bucket, DEPLOY_INDEX_COLUMNS
+        )
+
+
 def deploy_upsert_handler(store: str, quarantine: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
-    """Per batch: quarantine invalid documents and log each deploy's newest valid event."""
+    """Per batch: parse the documents once, then quarantine or log them."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        parsed = S.parse_deploy_feed(batch)
-        ok = S.is_stageable(parsed)
-        bad = S.reject_reasons(parsed.filter(~ok)).select(*S.STAGED_COLUMNS, "reasons")
-        bad.withColumn("_batch", F.lit(epoch_id)).write.mode("append").partitionBy("_batch").parquet(quarantine)
-        newest = latest_per_key(parsed.filter(ok).select(*S.STAGED_COLUMNS), ["deploy_id"], deploy_order())
-        state_store.log_batch(newest, store, epoch_id)
-        if (epoch_id + 1) % compact_every == 0:
-            state_store.compact(
-                batch.sparkSession, store, ["deploy_id"], deploy_order, deploy_day, deploy_bucket, DEPLOY_INDEX_COLUMNS
-            )
+        parsed = S.parse_deploy_feed(batch).persist()
+        try:
+            _log_deploys(parsed, epoch_id, store, quarantine, compact_every)
+        finally:
+            parsed.unpersist()
 
     return handle
 
@@ -263,34 +273,35 @@ def alert_handler(store: str, quarantine: str, daily: str, compact_every: int =
     A day is touched when a deploy in the batch is dated on it now or was
     before the batch. Each touched day's partition is rewritten whole from the
     state of those days only (the snapshot's slices for them plus the recent
-    log); a day left without production deploys gets a marker row so its old
-    figures go.
+    log); a day left without production deploys is covered without rows, so its
+    old figures go. A batch replayed after a stop looks up the days from before
+    it was first merged, so it touches the same days again.
     """
-    merge = deploy_upsert_handler(store, quarantine, compact_every)
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = S.parse_deploy_feed(batch)
+    def touched_days(parsed: DataFrame, epoch_id: int) -> list:
         ids = parsed.filter(S.is_stageable(parsed)).select("deploy_id", F.to_date("created_at").alias("day"))
-        before = state_store.state_of_keys(
-            spark, store, ["deploy_id"], deploy_order, ids.select("deploy_id"), deploy_bucket, DEPLOY_INDEX_COLUMNS
+        days = ids.select("day")
+        earlier = state_store.state_of_keys(
+            parsed.sparkSession, store, ["deploy_id"], deploy_order, ids.select("deploy_id"), deploy_bucket, DEPLOY_INDEX_COLUMNS,
+            before=epoch_id,
         )
-        if before is None:
-            before_days = ids.select("day").limit(0)
-        else:
-            before_days = before.select(F.to_date("created_at").alias("day"))
-        touched = ids.select("day").union(before_days).distinct().collect()
-        merge(batch, epoch_id)
-        days = [r["day"] for r in touched if r["day"] is not None]
+        if earlier is not None:
+            days = days.union(earlier.select(F.to_date("created_at")))
+        return [r["day"] for r in days.distinct().collect() if r["day"] is not None]
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = S.parse_deploy_feed(batch).persist()
+        try:
+            days = touched_days(parsed, epoch_id)
+            _log_deploys(parsed, epoch_id, store, quarantine, compact_every)
+        finally:
+            parsed.unpersist()
         if not days:
             return
         rates = daily_failure_rates(current_deploy_state(spark, store, days))
-        markers = spark.createDataFrame([(d,) for d in days], "day date").select(
-            F.lit(None).cast("bigint").alias("repository_id"), "day", F.lit(0).cast("bigint").alias("deploys"),
-            F.lit(0).cast("bigint").alias("failures"), F.lit(None).cast("double").alias("cfr"),
-        )
         day_rows = spark.createDataFrame([(d,) for d in days], "day date")
-        raw_store.write_partitions(rates.unionByName(markers), daily, "day", covers=day_rows, covers_all=True)
+        raw_store.write_partitions(rates, daily, "day", covers=day_rows, covers_all=True)
 
     return handle
 
@@ -304,7 +315,7 @@ def start_failure_alerts(stream: DataFrame, root: str, available_now: bool = Tru
 
 def read_alerts(spark: SparkSession, root: str, threshold: float = 0.10) -> DataFrame:
     daily = raw_store.read_partitions(spark, f"{root}/daily_rates", "day")
-    daily = daily.filter((F.col("deploys") > 0) & (F.col("cfr") > threshold))
+    daily = daily.filter(F.col("cfr") > threshold)
     return daily.select("repository_id", "day", "deploys", "failures", "cfr")
 
 

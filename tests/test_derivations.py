@@ -16,6 +16,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from deployscope import config as C
 from deployscope.operators import calendar as cal
 from deployscope.operators import derive as D
 from deployscope.operators import dimensions as dims
@@ -313,4 +314,21 @@ def test_daily_run_audit_counts(spark, odd):
     assert audit[("star", "fact_deploys")] == S.staged_deploys(feed).count()
     assert audit[("quarantine", "deploys")] == checked.filter(~F.col("is_valid")).count()
     assert audit[("staging", "pulls")] == read_table(spark, odd, "pulls").select("pr_id").distinct().count()
-    assert audit[("star", "dim_time")] == 731
+    sprints = read_table(spark, odd, "sprints").toPandas()
+    assert audit[("star", "dim_time")] == (max(sprints.end_date.max(), C.DATA_END) - C.DATA_START).days + 1
+
+
+def test_daily_run_can_follow_another_on_the_same_store(spark, sf_small, scratch_dir):
+    from deployscope.plans import pipeline
+
+    first = sorted(pipeline.daily_elt(spark, sf_small, scratch_dir).collect())
+    assert sorted(pipeline.daily_elt(spark, sf_small, scratch_dir).collect()) == first
+
+
+def test_calendar_reaches_a_deploy_after_the_usual_span(spark):
+    from deployscope.plans import pipeline
+
+    deploys = spark.sql("SELECT TIMESTAMP_NTZ '2026-02-03 10:00:00' AS created_at")
+    sprints = spark.sql("SELECT DATE '2025-12-29' AS start_date, DATE '2026-01-11' AS end_date")
+    days = cal.calendar_spanning(pipeline.calendar_dates(deploys, sprints), "day")
+    assert days.agg(F.min("date_full"), F.max("date_full")).first() == (C.DATA_START, dt.date(2026, 2, 3))

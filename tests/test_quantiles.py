@@ -1,4 +1,4 @@
-"""Exact percentiles against numpy's linear-interpolation quantiles, bracket misses included."""
+"""Percentiles and means from counts per value, against numpy's linear-interpolation quantiles."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deployscope.operators.joins import null_safe_join
-from deployscope.operators.quantiles import exact_percentiles
+from deployscope.operators.quantiles import count_values, mean, percentile
 
 PROBS = [0.0, 0.25, 0.5, 0.95, 1.0]
 
@@ -34,64 +33,35 @@ def odd_rows(spark):
     return rows
 
 
-def collect(df, keys=("g",)):
-    return {tuple(r[k] for k in keys)[0]: (None if r["_q"] is None else list(r["_q"])) for r in df.collect()}
+def summary(df, keys):
+    return count_values(df, keys, "v").groupBy(*keys).agg(
+        percentile("v", PROBS).alias("q"), mean("v").alias("mean"), F.sum("n_rows").alias("n")).collect()
 
 
-def check(got, want):
-    assert set(got) == set(want)
-    for k in want:
-        if want[k] is None:
-            assert got[k] is None, k
-        else:
-            assert got[k] == pytest.approx(want[k], rel=1e-12, abs=1e-12), k
-
-
-def test_small_groups_match_numpy(spark, odd_rows):
-    df = spark.createDataFrame(odd_rows, "g string, v double")
+def test_percentiles_and_means_match_numpy(spark, odd_rows):
     groups: dict = {}
     for g, v in odd_rows:
         groups.setdefault(g, []).append(v)
-    check(collect(exact_percentiles(df, ["g"], "v", PROBS)), brute(groups, PROBS))
+    want = brute(groups, PROBS)
+    got = {r.g: r for r in summary(spark.createDataFrame(odd_rows, "g string, v double"), ["g"])}
+    assert set(got) == set(want)
+    for g, values in groups.items():
+        present = [v for v in values if v is not None]
+        assert got[g].n == len(values)
+        assert got[g].q == (pytest.approx(want[g]) if present else None)
+        assert got[g].mean == (pytest.approx(np.mean(present)) if present else None)
 
 
 def test_matches_spark_percentile_bit_for_bit(spark, odd_rows):
     df = spark.createDataFrame(odd_rows, "g string, v double")
-    want = collect(df.groupBy("g").agg(F.percentile("v", PROBS).alias("_q")))
-    got = collect(exact_percentiles(df, ["g"], "v", PROBS))
-    assert got == want
-
-
-def test_large_group_uses_sketch_bracket(spark):
-    # 120,000 rows with heavy ties: above the small-group size, so the sketch bracket is used.
-    df = spark.range(120_000).select(
-        F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("g"),
-        (F.pmod(F.col("id") * 7919, F.lit(50_000)) / 10.0).alias("v"),
-    )
-    pdf = df.toPandas()
-    want = brute({g: list(s) for g, s in pdf.groupby("g").v}, PROBS)
-    got = collect(exact_percentiles(df, ["g"], "v", PROBS, small_group=10_000))
-    check(got, want)
-
-
-def test_missed_brackets_fall_back_to_exact(spark):
-    # A zero-width margin and a coarse sketch make brackets miss; the answer must not change.
-    df = spark.range(30_000).select(
-        F.lit("g").alias("g"), (F.pmod(F.col("id") * 104_729, F.lit(30_011))).cast("double").alias("v")
-    )
-    pdf = df.toPandas()
-    want = brute({"g": list(pdf.v)}, PROBS)
-    got = collect(exact_percentiles(df, ["g"], "v", PROBS, accuracy=10, margin_ranks=0.0, small_group=1))
-    check(got, want)
-
-
-def test_several_keys_with_nulls_and_caller_aggregates(spark):
-    rows = [("s1", None, 1.0), ("s1", None, 3.0), ("s1", "x", 2.0), ("s2", "x", None)]
-    df = spark.createDataFrame(rows, "a string, b string, v double")
-    out = exact_percentiles(df, ["a", "b"], "v", [0.5], aggs=[F.count("v").alias("n"), F.count(F.lit(1)).alias("rows")])
-    assert out.columns == ["a", "b", "n", "rows", "_q"]
-    got = {(r["a"], r["b"]): (r["n"], r["rows"], r["_q"][0] if r["_q"] else None) for r in out.collect()}
-    assert got == {("s1", None): (2, 2, 2.0), ("s1", "x"): (1, 1, 2.0), ("s2", "x"): (0, 1, None)}
+    assert {r.g: r.q for r in summary(df, ["g"])} == {r.g: r.q for r in df.groupBy("g").agg(F.percentile("v", PROBS).alias("q")).collect()}
+
+
+def test_lead_time_scans_the_fact_once(spark, sf_small):
+    from deployscope.plans import metrics
+
+    plan = metrics.lead_time(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
 
 
 def test_left_join_skip_nulls_equals_left_join(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from deployscope.plans import analysis, duckdb_sql, elt, metrics, pipeline, reports, star, team
+from deployscope.plans import analysis, duckdb_sql, elt, flow, metrics, outcomes, pipeline, publishing, reports, star, team
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -60,6 +60,15 @@ QUERIES = {
     "review_wait_after_push": team.review_wait_after_push,
     "engineer_ai_usage_vs_speed": team.engineer_ai_usage_vs_speed,
     "board_sprint_delivery": team.board_sprint_delivery,
+    "board_report": publishing.board_report,
+    "audience_publish": publishing.audience_publish,
+    "dashboard_refresh": publishing.dashboard_refresh,
+    "month_close_restatement": publishing.month_close_restatement,
+    "issue_time_to_market": flow.issue_time_to_market,
+    "release_review_audit": flow.release_review_audit,
+    "review_backlog": flow.review_backlog,
+    "failure_triage": flow.failure_triage,
+    "adoption_effect_vs_control": outcomes.adoption_effect_vs_control,
 }
 
 
@@ -76,7 +85,9 @@ def test_query_matches_sql(spark, sf_mid, name):
                                   "deploys_wide", "kpi_summary", "quality_relationships", "stage_deduplicate",
                                   "sprint_carryover", "reviewer_turnaround", "review_load_per_reviewer",
                                   "issue_cycle_time", "review_wait_after_push", "engineer_ai_usage_vs_speed",
-                                  "board_sprint_delivery"])
+                                  "board_sprint_delivery", "board_report", "audience_publish", "dashboard_refresh",
+                                  "issue_time_to_market", "release_review_audit", "review_backlog", "failure_triage",
+                                  "month_close_restatement", "adoption_effect_vs_control"])
 def test_query_matches_sql_on_odd_rows(spark, name):
     import os
 

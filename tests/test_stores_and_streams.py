@@ -318,3 +318,50 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf_small, scratch_dir):
              .option("checkpointLocation", f"{scratch_dir}/checkpoint").start())
     jobs.run_until_caught_up(query)
     assert spark.table("folder_table").count() == table.count()
+
+
+def test_partition_values_keep_their_type(spark, scratch_dir):
+    df = spark.createDataFrame([("01", 1), ("1", 2), (None, 3)], "scenario string, x int")
+    raw_store.write_partitions(df, f"{scratch_dir}/store", "scenario")
+    back = raw_store.read_partitions(spark, f"{scratch_dir}/store", "scenario")
+    assert sorted(back.select("x", "scenario").collect()) == [(1, "01"), (2, "1"), (3, None)]
+
+
+def test_files_of_a_partition_do_not_grow_with_the_tasks(spark, scratch_dir):
+    df = spark.range(0, 4000, 1, 40).select((F.col("id") % 5).alias("month"), "id")
+    raw_store.write_partitions(df, f"{scratch_dir}/store", "month")
+    back = raw_store.read_partitions(spark, f"{scratch_dir}/store", "month")
+    assert back.count() == 4000
+    assert len(spark.read.parquet(f"{scratch_dir}/store").inputFiles()) <= 10
+
+
+def test_a_failed_check_publishes_nothing(spark, scratch_dir):
+    fact = spark.sql("SELECT 1L AS deploy_id, TIMESTAMP_NTZ '2025-01-02 00:00:00' AS timestamp_deploy")
+    pipeline.write_deploy_fact(fact, f"{scratch_dir}/fact")
+    with pytest.raises(ValueError, match="deploy_id 1 appears 2 times"):
+        pipeline.write_deploy_fact(fact.union(fact), f"{scratch_dir}/fact")
+    assert raw_store.read_partitions(spark, f"{scratch_dir}/fact", "month").count() == 1
+
+
+@pytest.mark.parametrize("compact_every", [1, 100])
+def test_alerts_survive_a_stop_between_merge_and_write(spark, scratch_dir, monkeypatch, compact_every):
+    def feed(event: int, day: int):  # made-up failing deploy whose date is corrected by a later event
+        payload = (f'{{"deploy_id": 7, "repository_id": 1, "environment": "production", "status": "failure", '
+                   f'"created_at": "2025-06-0{day}T10:00:00Z"}}')
+        return spark.createDataFrame([(event, payload)], "event_id long, payload string").withColumn(
+            "_ingested_at", F.lit(f"2025-06-0{event + 2} 00:00:00").cast("timestamp_ntz"))
+
+    root = f"{scratch_dir}/alerts"
+    handle = jobs.alert_handler(f"{root}/state", f"{root}/quarantine", f"{root}/daily_rates", compact_every)
+    handle(feed(1, 1), 0)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs.raw_store, "write_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            handle(feed(2, 2), 1)
+    handle(feed(2, 2), 1)
+    want = jobs.batch_failure_alerts(feed(1, 1).union(feed(2, 2)))
+    assert sorted_rows(jobs.read_alerts(spark, root)) == sorted_rows(want)
