@@ -660,7 +660,7 @@ GROUP BY scenario, CUBE (month, squad, ai_adoption_level)
 
 # Documents that can be staged, typed. The feed writes every timestamp in UTC.
 _DOCUMENTS = """(SELECT event_id, _ingested_at, TRY_CAST(d->>'deploy_id' AS BIGINT) AS deploy_id, TRY_CAST(d->>'pr_id' AS BIGINT) AS pr_id,
-    lower(trim(d->>'environment')) AS environment, lower(trim(d->>'status')) AS status,
+    TRY_CAST(d->>'repository_id' AS BIGINT) AS repository_id, lower(trim(d->>'environment')) AS environment, lower(trim(d->>'status')) AS status,
     TRY_CAST(left(d->>'created_at', 19) AS TIMESTAMP) AS created_at
   FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS d FROM deploy_feed)
   WHERE TRY_CAST(d->>'deploy_id' AS BIGINT) IS NOT NULL AND TRY_CAST(left(d->>'created_at', 19) AS TIMESTAMP) IS NOT NULL
@@ -755,8 +755,149 @@ SELECT scenario, metric, count(change) FILTER (WHERE adopts) AS n_adopters, coun
 FROM c GROUP BY scenario, metric
 """
 
+_BALANCE = "(n / 30.0) * (1 / lead) / nullif(fails / n::DOUBLE * recovery, 0)"
+BALANCE_SCORE_STATUS_SQL = f"""
+WITH g AS (SELECT scenario, CAST(year(timestamp_deploy) AS INTEGER) AS year, CAST(month(timestamp_deploy) AS INTEGER) AS month_number,
+    count(*) AS n, avg(lead_time_minutes) / 60.0 AS lead, count(*) FILTER (WHERE {_FAIL}) AS fails,
+    avg(recovery_time_minutes) FILTER (WHERE is_rollback) / 60.0 AS recovery FROM {_PROD} GROUP BY ALL)
+SELECT scenario, year, month_number, {_r(_BALANCE, 2)} AS dora_balance_score,
+  CASE WHEN {_BALANCE} > 2 THEN 'excellent' WHEN {_BALANCE} >= 1 THEN 'healthy' WHEN {_BALANCE} >= 0.5 THEN 'attention'
+    WHEN {_BALANCE} < 0.5 THEN 'critical' END AS status
+FROM g
+"""
+
+
+def _weekdays(first: str, last: str) -> str:
+    return f"(SELECT count(*) FROM range({first}, {last} + INTERVAL 1 DAY, INTERVAL 1 DAY) t(x) WHERE isodow(x) <= 5)::DOUBLE"
+
+
+def _kpis(rows: str, weekdays: str) -> str:
+    """The four KPIs as a list; a mean over no values is 0."""
+    return f"""[count(*) FILTER (WHERE {rows} AND deploy_status = 'success') / {weekdays},
+      coalesce(avg(lead_time_minutes) FILTER (WHERE {rows}) / 60.0, 0), coalesce(100.0 * avg(is_failure::INT) FILTER (WHERE {rows}), 0),
+      coalesce(avg(recovery_time_minutes) FILTER (WHERE {rows} AND is_failure) / 60.0, 0)]"""
+
+
+_KPI_NAMES = "['deploy_freq', 'lead_time_h', 'cfr_pct', 'mttr_h']"
+MONTHLY_TREND_SQL = f"""
+SELECT scenario, month, unnest({_KPI_NAMES}) AS metric, unnest(k) AS value FROM (
+  SELECT scenario, month, {_kpis("true", _weekdays("month", "last_day(month)"))} AS k
+  FROM (SELECT *, date_trunc('month', date_full)::DATE AS month FROM {_WIDE}) GROUP BY scenario, month)
+"""
+
+
+def _between(first: str, last: str) -> str:
+    return _kpis(f"date_full BETWEEN DATE '{first}' AND DATE '{last}'", _weekdays(f"DATE '{first}'", f"DATE '{last}'"))
+
+
+KPI_SCORECARD_SQL = f"""
+WITH k AS (SELECT scenario, unnest({_KPI_NAMES}) AS metric, unnest(v) AS value, unnest(a) AS pre, unnest(b) AS post FROM (
+  SELECT scenario, {_between('2024-07-01', '2025-12-31')} AS v, {_between('2024-07-01', '2025-02-28')} AS a,
+    {_between('2025-03-01', '2025-12-31')} AS b FROM {_WIDE} GROUP BY scenario))
+SELECT scenario, metric, value, CASE metric WHEN 'deploy_freq' THEN {_tier_freq("value")} WHEN 'cfr_pct' THEN {_tier_frac("value / 100")}
+    ELSE {_tier_hours("value")} END AS tier, pre, post, (post - pre) / nullif(pre, 0) * 100 AS delta_pct,
+  CASE WHEN metric = 'deploy_freq' THEN delta_pct > 0 ELSE delta_pct < 0 END AS improved
+FROM k
+"""
+
+_SQUAD_MONTHS = f"""(SELECT scenario, squad, date_trunc('month', date_full)::DATE AS month, 100.0 * avg(is_failure::INT) AS cfr,
+    avg(recovery_time_minutes) FILTER (WHERE is_failure) / 60.0 AS mttr, avg(lead_time_minutes) / 60.0 AS lead FROM {_WIDE} GROUP BY ALL)"""
+THRESHOLD_ALERTS_SQL = f"""
+SELECT scenario, squad, month, 'cfr' AS alert, cfr AS value FROM {_SQUAD_MONTHS} WHERE cfr > 10
+UNION ALL SELECT scenario, squad, month, 'mttr', mttr FROM {_SQUAD_MONTHS} WHERE mttr > 2
+"""
+TREND_DIVERGENCE_SQL = f"""
+WITH g AS MATERIALIZED (SELECT * FROM {_SQUAD_MONTHS}),
+j AS (SELECT a.*, b.cfr AS cfr_before, b.lead AS lead_before FROM g a JOIN g b
+  ON a.scenario = b.scenario AND a.squad IS NOT DISTINCT FROM b.squad AND b.month = a.month - INTERVAL 1 MONTH)
+SELECT scenario, squad, month, 'cfr_crossed' AS flag FROM j WHERE cfr > 10 AND cfr_before <= 10
+UNION ALL SELECT scenario, squad, month, 'speed_vs_stability' FROM j WHERE lead < lead_before AND cfr > cfr_before
+"""
+
+AI_CORRELATION_SQL = f"""
+SELECT scenario, measure, count(*) AS n_pairs, CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS pearson_r
+FROM (SELECT scenario, ai_generated_pct AS x, unnest(['lead_time', 'review_time', 'failure']) AS measure,
+    unnest([lead_time_minutes, pr_review_time_minutes, {_FAIL}::INT]) AS y FROM {_PROD})
+WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY scenario, measure
+"""
+
+DEPLOY_ENRICHMENT_SQL = f"""
+SELECT deploy_id, CAST(strftime(created_at, '%Y%m%d') AS INTEGER) AS time_id, status AS deploy_status,
+  created_at >= DATE '2025-03-01' AND coalesce(ai_adoption_level <> 'none', false) AS is_ai_exposed,
+  isodow(created_at) = 5 AND hour(created_at) >= 17 AS is_friday_evening
+FROM {_STAGED} LEFT JOIN repositories USING (repository_id)
+"""
+
+# Every document with its fields typed; null where the payload is no JSON object.
+_TYPED = """(SELECT event_id, _ingested_at, d IS NOT NULL AS parsed, TRY_CAST(d->>'deploy_id' AS BIGINT) AS deploy_id,
+    TRY_CAST(d->>'pr_id' AS BIGINT) AS pr_id, TRY_CAST(d->>'repository_id' AS BIGINT) AS repository_id,
+    TRY_CAST(d->>'creator_id' AS BIGINT) AS creator_id, lower(trim(d->>'environment')) AS environment, lower(trim(d->>'status')) AS status,
+    d->>'trigger' AS trigger, CASE WHEN regexp_matches(d->>'created_at', '^[0-9-]{10}T[0-9:]{8}')
+      THEN TRY_CAST(left(d->>'created_at', 19) AS TIMESTAMP) END AS created_at
+  FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS d FROM deploy_feed))"""
+STAGE_TYPED_SQL = f"SELECT * EXCLUDE (parsed) FROM {_TYPED}"
+STAGE_REJECT_INVALID_SQL = f"""
+SELECT event_id, deploy_id, len(reasons) = 0 AS is_valid, reasons FROM (
+  SELECT event_id, deploy_id, CASE WHEN NOT parsed THEN ['unparseable_json'] ELSE list_filter([
+      CASE WHEN deploy_id IS NULL THEN 'missing_deploy_id' END, CASE WHEN created_at IS NULL THEN 'bad_created_at' END,
+      CASE WHEN environment IN ('production', 'staging', 'canary') THEN NULL ELSE 'unknown_environment' END,
+      CASE WHEN status IN ('success', 'failure', 'rolled_back', 'partial', 'in_progress') THEN NULL ELSE 'unknown_status' END],
+    lambda x: x IS NOT NULL) END AS reasons
+  FROM {_TYPED})
+"""
+
+
+def _broken(table: str, column: str, rule: str, condition: str) -> str:
+    return f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, count(*) AS violations FROM {table} WHERE {condition}"
+
+
+QUALITY_COLUMN_RULES_SQL = " UNION ALL ".join([
+    *(_broken(t, c, "not_null", f"{c} IS NULL") for t, c in (
+        ("pulls", "author_id"), ("commits", "author_id"), ("reviews", "submitted_at"), ("issues", "assignee_id"))),
+    *(f"SELECT '{t}', '{c}', 'unique', count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)" for t, c in (
+        ("repositories", "repository_id"), ("engineers", "engineer_id"))),
+    _broken("pulls", "state", "accepted", "state NOT IN ('open', 'closed', 'merged')"),
+    _broken("reviews", "state", "accepted", "state NOT IN ('APPROVED', 'CHANGES_REQUESTED', 'COMMENTED', 'DISMISSED')"),
+    _broken("issues", "priority", "accepted", "priority NOT IN ('Highest', 'High', 'Medium', 'Low', 'Lowest')"),
+    _broken("commits", "lines_added", "range", "lines_added < 0"),
+    _broken("assistant_usage", "lines_accepted", "range", "lines_accepted > lines_suggested"),
+])
+
+QUALITY_FRESHNESS_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, max(_ingested_at) AS last_ingested_at,
+    date_diff('microsecond', max(_ingested_at), TIMESTAMP '2026-01-02') / 3.6e9 AS age_hours,
+    coalesce(max(_ingested_at) < TIMESTAMP '2025-12-31 22:00:00', true) AS stale FROM {feed}"""
+    for feed in ("pulls", "commits", "reviews", "deploy_feed", "issues", "assistant_usage"))
+
+LEAD_TIME_BREAKDOWN_SQL = f"""
+WITH p AS (SELECT pr_id, opened_at AS m3 FROM {_PULLS} WHERE state = 'merged'),
+m AS (SELECT p.*,
+    (SELECT min(committed_at) FROM {_COMMITS} c WHERE c.pr_id = p.pr_id) AS m1,
+    (SELECT max(committed_at) FROM {_COMMITS} c WHERE c.pr_id = p.pr_id AND committed_at <= p.m3) AS m2,
+    (SELECT min(submitted_at) FROM {_REVIEWS} r WHERE r.pr_id = p.pr_id) AS m4,
+    (SELECT max(submitted_at) FROM {_REVIEWS} r WHERE r.pr_id = p.pr_id AND upper(trim(state)) = 'APPROVED') AS m5,
+    (SELECT min(created_at) FROM {_STAGED} s WHERE s.pr_id = p.pr_id AND environment = 'production') AS m6 FROM p),
+g AS (SELECT phase, count(minutes) AS n_pulls, avg(minutes) AS avg_minutes FROM (
+  SELECT unnest(['coding', 'pr_creation', 'review_wait', 'revisions', 'delivery']) AS phase,
+    unnest([date_diff('microsecond', m1, m2), date_diff('microsecond', m2, m3), date_diff('microsecond', m3, m4),
+      date_diff('microsecond', m4, m5), date_diff('microsecond', m5, m6)]) / 6e7 AS minutes FROM m) GROUP BY phase)
+SELECT *, avg_minutes / sum(avg_minutes) OVER () AS share FROM g
+"""
+
 
 ORACLE_SQL = {
+    "balance_score_status": BALANCE_SCORE_STATUS_SQL,
+    "monthly_trend": MONTHLY_TREND_SQL,
+    "kpi_scorecard": KPI_SCORECARD_SQL,
+    "threshold_alerts": THRESHOLD_ALERTS_SQL,
+    "trend_divergence": TREND_DIVERGENCE_SQL,
+    "ai_correlation": AI_CORRELATION_SQL,
+    "deploy_enrichment": DEPLOY_ENRICHMENT_SQL,
+    "stage_typed": STAGE_TYPED_SQL,
+    "stage_reject_invalid": STAGE_REJECT_INVALID_SQL,
+    "quality_column_rules": QUALITY_COLUMN_RULES_SQL,
+    "quality_freshness": QUALITY_FRESHNESS_SQL,
+    "lead_time_breakdown": LEAD_TIME_BREAKDOWN_SQL,
     "board_report": BOARD_REPORT_SQL,
     "audience_publish": AUDIENCE_PUBLISH_SQL,
     "dashboard_refresh": DASHBOARD_REFRESH_SQL,
