@@ -52,7 +52,8 @@ def write_partitions(
     # Rows of a partition meet before the write, so its files follow its size, not the number of tasks.
     rows = df.hint("rebalance", *map(F.col, partition_cols)) if partition_cols else df
     rows.withColumn(LOAD, F.lit(load)).write.mode("append").partitionBy(*partition_cols, LOAD).parquet(path)
-    written = spark.read.schema(df.withColumn(LOAD, F.lit(load)).schema).parquet(path).filter(F.col(LOAD) == F.lit(load))
+    if check is not None or (partition_cols and not (covers is not None and covers_all)):
+        written = spark.read.schema(df.withColumn(LOAD, F.lit(load)).schema).parquet(path).filter(F.col(LOAD) == F.lit(load))
     if check is not None:
         check(written.drop(LOAD))
     if not partition_cols:
@@ -75,8 +76,9 @@ def read_partitions(spark: SparkSession, path: str, *partition_cols: str) -> Dat
     """
     loads = spark.read.parquet(f"{path}/_loads")
     types = {f.name: f for f in loads.schema}
-    stored = spark.read.parquet(path).schema
-    data = spark.read.schema(T.StructType([types.get(f.name, f) for f in stored])).parquet(path)
+    data = spark.read.parquet(path)
+    if any(f.dataType != types.get(f.name, f).dataType for f in data.schema):
+        data = spark.read.schema(T.StructType([types.get(f.name, f) for f in data.schema])).parquet(path)
     newest = loads.groupBy(*partition_cols).agg(F.max(LOAD).alias(LOAD))
     return null_safe_join(data, newest, [*partition_cols, LOAD], "left_semi").drop(LOAD)
 
