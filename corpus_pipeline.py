@@ -19,7 +19,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Remove runs of three lines and more that an earlier document has."""
+    """Remove runs of three lines and more, or of parts of long lines, that an earlier document has."""
     return line_dedup.drop_repeated_lines(docs)
 
 

@@ -1,7 +1,12 @@
-"""Removal of passages that repeat across a corpus, found by windows of three lines."""
+"""Removal of passages that repeat across a corpus, found by windows of three lines.
+
+A line of more than LINE_WORDS words counts as several, cut at sentence ends. So
+every passage of more than twice that many words has a window, even on one line.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,15 +19,29 @@ from deployscope.llm.shared import stored
 from deployscope.sources.tables import read_table
 
 WINDOW_LINES = 3
+LINE_WORDS = 25
+#: A run of words up to a sentence end, else as many as a unit may have. No unit but a line's last has fewer than 8.
+_UNIT = re.compile(rb"\s*+(?:(?:\S++\s*+){8,%d}?(?:(?<=[.!?]\s)|(?<=[.!?][\"')]\s))|(?:\S++\s*+){1,%d})" % (LINE_WORDS, LINE_WORDS))
+
+
+def units(lines: list[bytes]) -> list[tuple[int, bytes]]:
+    """Line number and bytes of every unit: a line with words, or each part of a long one."""
+    found = []
+    for i, line in enumerate(lines):
+        words = line.split(None, LINE_WORDS)
+        if len(words) > LINE_WORDS:
+            found += [(i, part) for part in _UNIT.findall(line)]
+        elif words:
+            found.append((i, line))
+    return found
 
 
-def windows(text: str, lines_each: int = WINDOW_LINES) -> tuple[list[int], list[int], list[int]]:
-    """Hash, first line and last line of every run of ``lines_each`` lines; lines without a word don't count."""
-    lines = [(i, line.strip()) for i, line in enumerate(text.encode().split(b"\n"))]
-    lines = [(i, line) for i, line in lines if line]
-    runs = range(len(lines) - lines_each + 1)
-    hashes = [xxhash.xxh3_64_intdigest(b"\n".join([line for _, line in lines[k:k + lines_each]])) - (1 << 63) for k in runs]
-    return hashes, [lines[k][0] for k in runs], [lines[k + lines_each - 1][0] for k in runs]
+def windows(text: str, units_each: int = WINDOW_LINES) -> tuple[list[int], list[int], list[int]]:
+    """Hash, first unit and last unit of every run of ``units_each`` units."""
+    parts = [part.strip() for _, part in units(text.encode().split(b"\n"))]
+    runs = range(len(parts) - units_each + 1)
+    hashes = [xxhash.xxh3_64_intdigest(b"\n".join(parts[k:k + units_each])) - (1 << 63) for k in runs]
+    return hashes, list(runs), [k + units_each - 1 for k in runs]
 
 
 def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,39 +57,44 @@ def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = part.select(["doc_id", "row"]).take(pa.array(owners, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), *ids.columns, *(pa.array(c, pa.int32()) for c in columns[1:])],
-                names=["window", "doc_id", "row", "first_line", "last_line"])
+                names=["window", "doc_id", "row", "first_unit", "last_unit"])
 
 
 def repeated_lines(rows: DataFrame) -> DataFrame:
-    """For each document (doc_id, row, text) with lines to remove: doc_id, row, spans (first and last line of each).
+    """For each document (doc_id, row, text) with passages to remove: doc_id, row, spans (first and last unit of each).
 
-    Of all equal windows the one with the smallest doc_id, row and line stays.
+    Of all equal windows the one with the smallest doc_id, row and unit stays.
     """
     texts = rows.select("doc_id", "row", "text")
     schema = T.StructType([T.StructField("window", T.LongType()), texts.schema["doc_id"], texts.schema["row"],
-                           T.StructField("first_line", T.IntegerType()), T.StructField("last_line", T.IntegerType())])
+                           T.StructField("first_unit", T.IntegerType()), T.StructField("last_unit", T.IntegerType())])
     found = stored(texts.mapInArrow(_all_windows, schema), "line-windows")
-    place = F.struct("doc_id", "row", "first_line")
+    place = F.struct("doc_id", "row", "first_unit")
     known = (found.groupBy("window").agg(F.min(place).alias("original"), F.count("*").alias("times"))
-             .where("times > 1").select("window", "original.doc_id", "original.row", "original.first_line").toDF("window", "kept_id", "kept_row", "kept_line"))
-    later = found.join(known, "window").where("NOT (doc_id <=> kept_id) OR row <> kept_row OR first_line <> kept_line")
-    return later.groupBy("doc_id", "row").agg(F.collect_list(F.struct("first_line", "last_line")).alias("spans"))
+             .where("times > 1").select("window", "original.doc_id", "original.row", "original.first_unit").toDF("window", "kept_id", "kept_row", "kept_unit"))
+    later = found.join(known, "window").where("NOT (doc_id <=> kept_id) OR row <> kept_row OR first_unit <> kept_unit")
+    return later.groupBy("doc_id", "row").agg(F.collect_list(F.struct("first_unit", "last_unit")).alias("spans"))
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
-    """The text without the lines that the spans cover, and how many these are."""
-    lines = text.split("\n")
-    kept, at = [], 0
-    for first, last in sorted(spans):
-        kept += lines[at:first]
-        at = max(at, last + 1)
-    kept += lines[at:]
-    return "\n".join(kept), len(lines) - len(kept)
+    """The text without the units that the spans cover, and how many lines lost all or part of their words."""
+    lines = text.encode().split(b"\n")
+    found = units(lines)
+    gone, touched = set(), set()
+    for first, last in spans:
+        gone.update(range(first, last + 1))
+        touched.update(range(found[first][0], found[last][0] + 1))
+    rest: dict[int, bytes] = {}
+    for k, (i, part) in enumerate(found):
+        if i in touched and k not in gone:
+            rest[i] = rest.get(i, b"") + part
+    kept = [rest[i].rstrip() if i in touched else line for i, line in enumerate(lines) if i not in touched or i in rest]
+    return b"\n".join(kept).decode(), len(touched)
 
 
 def _pruned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = [s and [(x["first_line"], x["last_line"]) for x in s] for s in batch.column(1).to_pylist()]
+        spans = [s and [(x["first_unit"], x["last_unit"]) for x in s] for s in batch.column(1).to_pylist()]
         texts = batch.column(0).field("text").to_pylist()
         done = [without_spans(t, s) if s else (t, 0) for t, s in zip(texts, spans)]
         yield pa.record_batch({"doc": batch.column(0), "text": pa.array([t for t, _ in done], pa.string()),
@@ -78,10 +102,10 @@ def _pruned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
-    """Every document as ``doc`` beside its ``text`` without repeated passages and ``n_removed``, the lines taken out.
+    """Every document as ``doc`` beside its ``text`` without repeated passages and ``n_removed``, the lines taken out or cut.
 
-    A text of fewer than three lines with words has no window and stays, as
-    does a null text. A full copy of an earlier document becomes empty, and a
+    A text of fewer than three units, so of 50 words at most, has no window and
+    stays, as does a null text. A full copy of an earlier document becomes empty, and a
     line repeated four times or more in a row shrinks to its first occurrence.
     Rows with the same doc_id and text are one document and lose the same lines.
     """
@@ -101,6 +125,6 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every row of ``documents``: doc_id, text without the passages seen before, lines removed."""
+    """Every row of ``documents``: doc_id, text without the passages seen before, lines removed or cut."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return deduplicate_lines(docs).select("doc.doc_id", "text", "n_removed")

@@ -49,3 +49,19 @@ def test_odd_rows(spark):
     assert got.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == [(0, text), (1, ""), (2, ""), (4, ""), (4, "")]  # the null id comes first
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_long_passages_on_one_or_two_lines(spark):
+    """Texts made up for the test."""
+    sentences = [" ".join(f"w{k}x{i}" for i in range(11)) + "." for k in range(6)]
+    passage = " ".join(sentences)
+    endless = " ".join(f"word{i}" for i in range(51))
+    texts = [
+        (1, passage, passage), (2, passage, ""),
+        (3, f"  An opening of this very text, with words that no other has. {passage} Its own end.",
+         "  An opening of this very text, with words that no other has. Its own end."),
+        (4, endless, endless), (5, f"own line\n{endless}\n", "own line\n"),
+        (6, "\n".join([" ".join(sentences[:3]), " ".join(sentences[3:])]), ""),
+    ]
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text, _ in texts], SCHEMA)
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {i: kept for i, _, kept in texts}
