@@ -10,7 +10,7 @@ cheapest, and the blocks still reachable from "content" are the main text.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -49,15 +49,19 @@ _SENTENCE_END = re.compile(r"[.!?…。]['\")»”]*$")
 
 
 class _Place:
-    """An element that holds blocks: its parent, its depth, and what its names say."""
+    """An element that holds blocks: its parent, its depth, and what its names say.
 
-    __slots__ = ("tag", "parent", "depth", "good", "bad", "hidden", "article")
+    ``plain`` is the element around it, or itself, whose tag or names speak against content. If these are those of a
+    form or only names, that element is ``loose``: it may as well wrap the whole article. ``article`` is the nearest article or main.
+    """
+
+    __slots__ = ("tag", "parent", "depth", "good", "plain", "loose", "hidden", "article")
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: _Place | None):
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
-        self.good, self.bad = (parent.good, parent.bad) if parent else (0.0, 0.0)
-        self.article = tag in ("article", "main") or bool(parent and parent.article)
+        self.good, self.plain, self.loose = (parent.good, parent.plain, False) if parent else (0.0, None, False)
+        self.article: _Place | None = self if tag in ("article", "main") else parent and parent.article
         self.hidden = bool(parent and parent.hidden) or "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         if tag in ("html", "body"):
             return
@@ -66,9 +70,12 @@ class _Place:
             self.good = ARTICLE
         elif words & CONTENT_WORDS:
             self.good = max(self.good, CONTENT_NAME)
-        plain = tag in PLAIN_TAGS or words & PLAIN_WORDS and tag not in ("article", "main") or tag == "header" and not self.article
-        if plain or words & COMMENT_WORDS:
-            self.bad = BOILERPLATE
+        if self.article:
+            words.discard("header")  # an article's header holds its headline
+        if tag in PLAIN_TAGS - {"form"} or words & COMMENT_WORDS or tag == "header" and not self.article:
+            self.plain = self
+        elif (tag == "form" or words & PLAIN_WORDS and tag not in ("article", "main")) and (self.plain is None or self.plain.loose):
+            self.plain, self.loose = self, True
 
 
 class _Blocks(HTMLParser):
@@ -126,10 +133,22 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def log_odds(text: str, linked: float, place: _Place) -> float:
+def wrappers(blocks: list[tuple[str, float, _Place]]) -> set[_Place]:
+    """Loose elements around the page's main article: one with more text than all that nothing speaks against."""
+    free, wrapped = 0.0, Counter()
+    for text, linked, place in blocks:
+        unlinked = len(text) * (1 - linked)
+        if place.plain is None:
+            free += unlinked
+        elif place.plain.loose and place.article and place.article.plain is place.plain:
+            wrapped[place.article] += unlinked
+    return {article.plain for article, size in wrapped.items() if size > free}
+
+
+def log_odds(text: str, linked: float, place: _Place, spared: set[_Place]) -> float:
     """How much more likely a block is content than boilerplate, before its neighbours have a say."""
     own = LONG_TEXT * min(len(text), LONG) / LONG + ALL_LINKS * linked + (SENTENCE if _SENTENCE_END.search(text) else -SENTENCE)
-    return own + place.good + place.bad
+    return own + place.good + (0.0 if place.plain is None or place.plain in spared else BOILERPLATE)
 
 
 def _distance(a: _Place, b: _Place) -> int:
@@ -204,7 +223,8 @@ def main_text(html: str) -> str:
         if sibling is not None and sibling != i - 1:
             edges.append((sibling, i, NEAR / 3))
         last[place.parent] = i
-    kept = content_side([log_odds(*b) for b in blocks], edges)
+    spared = wrappers(blocks)
+    kept = content_side([log_odds(*b, spared) for b in blocks], edges)
     return "\n".join(text for (text, _, _), keep in zip(blocks, kept) if keep)
 
 

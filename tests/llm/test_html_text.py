@@ -34,6 +34,22 @@ def test_article_without_the_rest(name):
     assert html_text.main_text(PAGES[name]).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize("start, end", [("<form id=page>", "</form>"), ('<div class="content-sidebar-wrap">', "</div>"),
+                                        ('<form><div class="has-sidebar">', "</div></form>")])
+def test_article_inside_a_form_or_wrapper(start, end):
+    body = "".join(f"<p>{line.replace('&', '&amp;')}</p>" for line in ARTICLE[1:])
+    article = f'<article><header class="entry-header"><h1>{ARTICLE[0]}</h1></header>{body}</article>'
+    rest = '<div class="sidebar"><p>Subscribe to our letter and read it every morning.</p></div><footer><p>All rights reserved.</p></footer>'
+    assert html_text.main_text(start + '<ul class="menu"><li>Home</li></ul>' + article + rest + end).split("\n") == ARTICLE
+
+
+def test_teasers_stay_out():
+    teaser = '<div class="related"><article><h2>More</h2><p>The next town has a bridge as well.</p></article></div>'
+    for page in PAGES.values():
+        for around in (("", ""), ("<aside>", "</aside>")):
+            assert html_text.main_text(page.removesuffix("<p") + teaser.join(around)).split("\n") == ARTICLE
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(7)
     for _ in range(60):
