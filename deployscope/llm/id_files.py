@@ -16,6 +16,7 @@ A block starts at a whole byte, so any document can be read without the ids befo
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,6 +39,21 @@ FILE_IDS = 4_000_000
 #: Words whose ids a worker keeps.
 KNOWN_WORDS = 1_000_000
 NULL_ID = -(1 << 63)
+_MARKED_CAPITAL = re.compile(rb"[A-Z](?=[\x80-\xff])")
+
+
+def lower(text: bytes) -> bytes:
+    """UTF-8 text with A to Z in lower case, but for capitals that a combining mark may follow.
+
+    Some letters compose with a mark only in lower case (J and a caron), so the tokenizer has to see the capital.
+    """
+    low = text.lower()
+    if b"\xcc" not in text and b"\xcd" not in text:  # the first bytes of all marks that compose with A to Z
+        return low
+    kept = bytearray(low)
+    for match in _MARKED_CAPITAL.finditer(text):
+        kept[match.start()] = text[match.start()]
+    return bytes(kept)
 
 
 class WordEncoder:
@@ -92,7 +108,7 @@ class WordEncoder:
         if len(self.places) > KNOWN_WORDS:
             self._forget()
         raw = [t.encode() for t in texts]
-        split = [(t if b"<|" in t else t.lower()).split() for t in raw]  # special tokens are told by their case
+        split = [(t if b"<|" in t else lower(t)).split() for t in raw]  # special tokens are told by their case
         words = [w for part in split for w in part]
         self._learn(list(set(words).difference(self.places)))
         ids, sizes = self._look_up(words)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from deployscope.llm import id_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-TEXTS = ["", " \n ", "It's a TEST's end.", "naïve é ́x ΑΣ 日本語 12.5%", "a<|endoftext|>b <|startoftext|>", "x y z\x1cq\x85r", "ﬁn 'll don't " * 50]
+TEXTS = ["", " \n ", "It's a TEST's end.", "naïve é ́x ΑΣ 日本語 12.5%", "a<|endoftext|>b <|startoftext|>", "x y z\x1cq\x85r", "ﬁn 'll don't " * 50, "J\u030c T\u0308x, H\u0331. J\u0591\u030c ÜBER École, END"]
 
 
 def test_bits_round_trip():
