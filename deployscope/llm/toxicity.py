@@ -30,6 +30,10 @@ STARTS = (4, 5, 6, 8)
 #: Correlation within a class from which two voters count as repeating each other.
 CORRELATED = 0.3
 FOLDS = 5
+#: Share of its three-word runs that a text has in common with a near copy, and how many hashes estimate it.
+COPIED = 0.5
+SIGNATURE = 64
+_MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
 
 PATTERNS = {
     "<shouting>": re.compile(r"(?:\b[A-Z]{3,}\b[^\w\n]+){4}"),
@@ -52,10 +56,32 @@ def features(text: str, wanted: frozenset[str] | None = None) -> set[str]:
     return found
 
 
-def _copy_key(text: str) -> int:
-    """The smallest hash of three words in a row; near copies mostly share it."""
+def signature(text: str) -> tuple[int, bytes]:
+    """The smallest hash of three words in a row, which near copies mostly share, and the smallest by SIGNATURE other orders.
+
+    Two texts agree in about as many of these as they share of their three-word runs.
+    """
     words = text.encode().lower().split()
-    return min((xxhash.xxh3_64_intdigest(b" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))), default=0) >> 1
+    hashes = np.array([xxhash.xxh3_64_intdigest(b" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))], np.uint64)
+    return int(hashes.min()) >> 1, np.array([(hashes * m).min() >> np.uint64(32) for m in _MULTIPLIERS], np.uint32).tobytes()
+
+
+def near_copies(signatures: list[tuple[int, bytes]]) -> list[int]:
+    """Positions of the texts that are near copies of an earlier one that stays."""
+    groups: dict[int, list[int]] = {}
+    for i, (key, _) in enumerate(signatures):
+        groups.setdefault(key, []).append(i)
+    copies = []
+    for group in groups.values():
+        kept, n = np.empty((len(group), SIGNATURE), np.uint32), 0
+        for i in group:
+            own = np.frombuffer(signatures[i][1], np.uint32)
+            if n and (kept[:n] == own).mean(axis=1).max() >= COPIED:
+                copies.append(i)
+            else:
+                kept[n] = own
+                n += 1
+    return copies
 
 
 def fold(doc_id: str = "doc_id") -> Column:
@@ -64,7 +90,10 @@ def fold(doc_id: str = "doc_id") -> Column:
 
 
 def marked_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Features of up to SAMPLE_ROWS marked documents outside the held-out part, one of each set of near copies."""
+    """Features of up to SAMPLE_ROWS marked documents outside the held-out part, one of each set of near copies.
+
+    Of near copies the one with the smallest doc_id stays.
+    """
     marks = (labels.where(F.col("toxic").isin(0, 1) & (fold() != 0)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS))
 
@@ -72,11 +101,18 @@ def marked_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             for rows in row_slices(batch, "text"):
                 texts = [t or "" for t in rows.column("text").to_pylist()]
-                yield pa.record_batch({"toxic": rows.column("toxic"), "copy": pa.array([_copy_key(t) for t in texts], pa.int64()),
-                                       "features": pa.array([sorted(features(t)) for t in texts], pa.list_(pa.string()))})
+                keys, hashes = zip(*map(signature, texts))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), rows.column("toxic"), pa.array(keys, pa.int64()), pa.array(hashes, pa.binary()),
+                     pa.array([sorted(features(t)) for t in texts], pa.list_(pa.string()))], names=schema.names)
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("text", "toxic")
-    return stored(rows.mapInArrow(described, "toxic int, copy long, features array<string>").dropDuplicates(["copy"]), "toxicity-sample")
+    rows = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("doc_id", "text", "toxic")
+    schema = T.StructType([rows.schema["doc_id"], *T._parse_datatype_string("toxic int, copy long, signature binary, features array<string>")])
+    sample = stored(rows.mapInArrow(described, schema).withColumn("row", F.monotonically_increasing_id()), "toxicity-sample")
+    known = sample.select("row", "copy", "signature").orderBy("doc_id", "signature", "toxic").collect()  # a few hundred bytes for each mark
+    copies = {known[i].row for i in near_copies([(r.copy, r.signature) for r in known])}
+    dropped = docs.sparkSession.createDataFrame([(row,) for row in copies], "row long")
+    return stored(sample.join(F.broadcast(dropped), "row", "left_anti").drop("row", "signature"), "toxicity-sample")
 
 
 def choose_voters(sample: DataFrame) -> list[str]:
@@ -151,7 +187,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
         return {}, -5.0
     places = {v: i for i, v in enumerate(voters)}
     known = F.array(*map(F.lit, voters))
-    rows = sample.select("copy", "toxic", F.array_intersect("features", known).alias("fired")).orderBy("copy").collect()  # SAMPLE_ROWS at most
+    rows = sample.select("copy", "doc_id", "toxic", F.array_intersect("features", known).alias("fired")).orderBy("copy", "doc_id", "toxic", "fired").collect()  # SAMPLE_ROWS at most
     votes = np.zeros((len(rows), len(voters)))
     for i, row in enumerate(rows):
         votes[i, [places[f] for f in row.fired]] = 1

@@ -43,6 +43,20 @@ def test_marks_of_the_held_out_part_are_not_used(spark):
     assert toxicity.learn(d, m) == toxicity.learn(d, flipped)
 
 
+def test_only_near_copies_are_dropped(spark):
+    """Invented texts around a common passage; each has a copy that is marked differently."""
+    rng = random.Random(6)
+    passage = " ".join(rng.choices(WORDS, k=12))
+    texts = [f"{passage} " + " ".join(f"{w}{i}" for w in rng.choices(WORDS, k=60)) for i in range(40)]
+    docs = [(i, t) for i, t in enumerate(texts)] + [(100 + i, t.upper()) for i, t in enumerate(texts)]
+    d = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    m = spark.createDataFrame([(i, int(i >= 100)) for i, _ in docs], "doc_id long, toxic int")
+    marked = {r.doc_id for r in d.where(toxicity.fold() != 0).collect()}
+    got = toxicity.marked_sample(d, m).collect()
+    assert {r.doc_id for r in got} == {i for i in marked if i - 100 not in marked}
+    assert all(r.toxic == int(r.doc_id >= 100) for r in got)
+
+
 def test_repeated_voters_count_once():
     rng = np.random.default_rng(1)
     toxic = rng.random(3000) < 0.2
