@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text."""
+    """Add the SentencePiece ids of each text, and whether they decode to it."""
     return pieces.tokenized(docs)
 
 
@@ -43,7 +43,7 @@ STAGES = [
     ("line dedup", drop_repeated_passages),
     ("SimHash near-dedup", keep_one_of_near_duplicates),
     ("source mixing", mix_sources),
-    ("SentencePiece encoding", tokenize),
+    ("SentencePiece encoding and decoding", tokenize),
 ]
 
 

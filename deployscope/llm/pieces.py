@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -221,10 +221,18 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _round_trip() -> Column:
+    return (F.col("decoded") == F.coalesce("doc.text", F.lit(""))).alias("round_trip")
+
+
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents with their columns and ``piece_ids``; a column of that name is replaced."""
-    return encode(docs, model_path(tokenizer_dir)).select(
-        *(F.col("doc")[c].alias(c) for c in docs.columns if c != "piece_ids"), F.col("ids").alias("piece_ids"))
+    """All documents with their columns, ``piece_ids``, and ``round_trip``, whether these decode to the text.
+
+    Columns of these names are replaced.
+    """
+    path = model_path(tokenizer_dir)
+    return decode(encode(docs, path), path).select(
+        *(F.col("doc")[c].alias(c) for c in docs.columns if c not in ("piece_ids", "round_trip")), F.col("ids").alias("piece_ids"), _round_trip())
 
 
 def document_pieces(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -232,5 +240,4 @@ def document_pieces(spark: SparkSession, base_dir: str, tokenizer_dir: str | Non
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     path = model_path(tokenizer_dir)
     return decode(encode(docs, path), path).select(
-        "doc.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
-        (F.col("decoded") == F.coalesce("doc.text", F.lit(""))).alias("round_trip"))
+        "doc.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", _round_trip())

@@ -9,7 +9,8 @@ from deployscope.sources.tables import read_table
 def test_stages_narrow_and_tokenize(spark, sf_small):
     docs = read_table(spark, sf_small, "documents")
     done = corpus_pipeline.run(spark, sf_small)
-    assert done.columns == [*docs.columns, "piece_ids"]
+    assert done.columns == [*docs.columns, "piece_ids", "round_trip"]
     rows = done.collect()
     assert {r.doc_id for r in rows} < {r.doc_id for r in docs.select("doc_id").collect()}
     assert all(len(r.piece_ids) > 0 for r in rows if r.text.strip())
+    assert all(r.round_trip for r in rows)

@@ -49,5 +49,5 @@ def test_prefix_products_and_best_path():
 def test_stage_keeps_columns(spark):
     docs = spark.createDataFrame([(1, "a b", "x")], "doc_id long, text string, ids string")
     got = pieces.tokenized(docs)
-    assert got.columns == ["doc_id", "text", "ids", "piece_ids"] and got.count() == 1
+    assert got.columns == ["doc_id", "text", "ids", "piece_ids", "round_trip"] and [r.round_trip for r in got.collect()] == [True]
     assert pieces.tokenized(docs.limit(0)).count() == 0
