@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deployscope.llm.shared import stored
+from deployscope.llm.shared import row_slices, stored
 from deployscope.sources.tables import read_table
 
 WINDOW_LINES = 3
 LINE_WORDS = 25
+#: The two halves of a window's hash.
+WINDOW = ["window", "window_low"]
+#: A window that is more than one in COMMON of all is looked up where it stands instead of meeting its copies in one task.
+COMMON = 10_000
 #: A run of words up to a sentence end, else as many as a unit may have. No unit but a line's last has fewer than 8.
 _UNIT = re.compile(rb"\s*+(?:(?:\S++\s*+){8,%d}?(?:(?<=[.!?]\s)|(?<=[.!?][\"')]\s))|(?:\S++\s*+){1,%d})" % (LINE_WORDS, LINE_WORDS))
 
@@ -36,19 +40,19 @@ def units(lines: list[bytes]) -> list[tuple[int, bytes]]:
     return found
 
 
-def windows(text: str, units_each: int = WINDOW_LINES) -> tuple[list[int], list[int], list[int]]:
-    """Hash, first unit and last unit of every run of ``units_each`` units."""
+def windows(text: str, units_each: int = WINDOW_LINES) -> tuple[list[int], list[int], list[int], list[int]]:
+    """Both halves of a 128-bit hash, first unit and last unit of every run of ``units_each`` units."""
     parts = [part.strip() for _, part in units(text.encode().split(b"\n"))]
     runs = range(len(parts) - units_each + 1)
-    hashes = [xxhash.xxh3_64_intdigest(b"\n".join(parts[k:k + units_each])) - (1 << 63) for k in runs]
-    return hashes, list(runs), [k + units_each - 1 for k in runs]
+    hashes = [xxhash.xxh3_128_intdigest(b"\n".join(parts[k:k + units_each])) for k in runs]
+    halves = [(h >> 64) - (1 << 63) for h in hashes], [(h & (1 << 64) - 1) - (1 << 63) for h in hashes]
+    return *halves, list(runs), [k + units_each - 1 for k in runs]
 
 
 def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.slice(at, 500)
-            owners, columns = [], ([], [], [])
+        for part in row_slices(batch, "text", 500_000):
+            owners, columns = [], ([], [], [], [])
             for i, text in enumerate(part.column("text").to_pylist()):
                 found = windows(text or "")
                 owners += [i] * len(found[0])
@@ -56,8 +60,8 @@ def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     column += values
             ids = part.select(["doc_id", "row"]).take(pa.array(owners, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), *ids.columns, *(pa.array(c, pa.int32()) for c in columns[1:])],
-                names=["window", "doc_id", "row", "first_unit", "last_unit"])
+                [*(pa.array(c, pa.int64()) for c in columns[:2]), *ids.columns, *(pa.array(c, pa.int32()) for c in columns[2:])],
+                names=["window", "window_low", "doc_id", "row", "first_unit", "last_unit"])
 
 
 def repeated_lines(rows: DataFrame) -> DataFrame:
@@ -66,13 +70,16 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     Of all equal windows the one with the smallest doc_id, row and unit stays.
     """
     texts = rows.select("doc_id", "row", "text")
-    schema = T.StructType([T.StructField("window", T.LongType()), texts.schema["doc_id"], texts.schema["row"],
+    schema = T.StructType([*(T.StructField(c, T.LongType()) for c in WINDOW), texts.schema["doc_id"], texts.schema["row"],
                            T.StructField("first_unit", T.IntegerType()), T.StructField("last_unit", T.IntegerType())])
     found = stored(texts.mapInArrow(_all_windows, schema), "line-windows")
     place = F.struct("doc_id", "row", "first_unit")
-    known = (found.groupBy("window").agg(F.min(place).alias("original"), F.count("*").alias("times"))
-             .where("times > 1").select("window", "original.doc_id", "original.row", "original.first_unit").toDF("window", "kept_id", "kept_row", "kept_unit"))
-    later = found.join(known, "window").where("NOT (doc_id <=> kept_id) OR row <> kept_row OR first_unit <> kept_unit")
+    known = stored(found.groupBy(*WINDOW).agg(F.min(place).alias("original"), F.count("*").alias("times")).where("times > 1"), "repeated-windows")
+    most = found.count() // COMMON
+    common = F.broadcast(known.where(F.col("times") > most).drop("times"))  # at most COMMON rows
+    rare = known.where(F.col("times") <= most).drop("times")
+    repeated = found.join(common, WINDOW).unionByName(found.join(common, WINDOW, "left_anti").join(rare, WINDOW))
+    later = repeated.where(~place.eqNullSafe(F.col("original")))
     return later.groupBy("doc_id", "row").agg(F.collect_list(F.struct("first_unit", "last_unit")).alias("spans"))
 
 
@@ -94,34 +101,34 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
 
 def _pruned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = [s and [(x["first_unit"], x["last_unit"]) for x in s] for s in batch.column(1).to_pylist()]
-        texts = batch.column(0).field("text").to_pylist()
-        done = [without_spans(t, s) if s else (t, 0) for t, s in zip(texts, spans)]
-        yield pa.record_batch({"doc": batch.column(0), "text": pa.array([t for t, _ in done], pa.string()),
-                               "n_removed": pa.array([n for _, n in done], pa.int64())})
+        for rows in row_slices(batch, "text"):
+            spans = [s and [(x["first_unit"], x["last_unit"]) for x in s] for s in rows.column("spans").to_pylist()]
+            done = [without_spans(t, s) if s else (t, 0) for t, s in zip(rows.column("text").to_pylist(), spans)]
+            yield pa.record_batch({"doc": rows.column("doc"), "text": pa.array([t for t, _ in done], pa.string()),
+                                   "n_removed": pa.array([n for _, n in done], pa.int64())})
 
 
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
-    """Every document as ``doc`` beside its ``text`` without repeated passages and ``n_removed``, the lines taken out or cut.
+    """Every document as ``doc``, its other columns, its ``text`` without repeated passages, and ``n_removed``, the lines taken out or cut.
 
     A text of fewer than three units, so of 50 words at most, has no window and
     stays, as does a null text. A full copy of an earlier document becomes empty, and a
     line repeated four times or more in a row shrinks to its first occurrence.
     Rows with the same doc_id and text are one document and lose the same lines.
     """
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("row"))
-    spans = repeated_lines(rows.select("doc.doc_id", "row", "doc.text")).toDF("of", "of_row", "spans").hint("shuffle_hash")
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("doc"), "text", F.xxhash64("text").alias("row"))
+    spans = repeated_lines(rows.select("doc.doc_id", "row", "text")).toDF("of", "of_row", "spans").hint("shuffle_hash")
     schema = T.StructType([rows.schema["doc"], T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())])
     same = F.col("doc.doc_id").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row"))
-    return rows.join(spans, same, "left").select("doc", "spans").mapInArrow(_pruned, schema)
+    return rows.join(spans, same, "left").select("doc", "text", "spans").mapInArrow(_pruned, schema)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """All documents with their columns, repeated passages removed; n_chars follows the new text where there is one."""
     done = deduplicate_lines(docs)
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return done.select(*(F.when(F.col("n_removed") > 0, new[c]).otherwise(F.col("doc")[c]).alias(c) if c in new
-                         else F.col("doc")[c].alias(c) for c in docs.columns))
+    size = F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("n_removed") > 0, size).otherwise(F.col("doc")["n_chars"])}
+    return done.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

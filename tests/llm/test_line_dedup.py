@@ -65,3 +65,12 @@ def test_long_passages_on_one_or_two_lines(spark):
     ]
     docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text, _ in texts], SCHEMA)
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == {i: kept for i, _, kept in texts}
+
+
+def test_common_windows(spark, monkeypatch):
+    """Windows found where they stand give what those that meet their copies in a task give."""
+    texts = {i: f"notice one\nnotice two\nnotice three\nown {i}" for i in range(60)} | {60 + i: f"a {i % 9}\nb {i % 9}\nc {i % 9}" for i in range(30)}
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in texts.items()], SCHEMA)
+    for common in (1, 10, 10_000):
+        monkeypatch.setattr(line_dedup, "COMMON", common)
+        assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == plain(texts)
