@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deployscope.llm.components import components
-from deployscope.llm.shared import numbered, stored
+from deployscope.llm.shared import numbered, row_slices, stored
 from deployscope.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -54,7 +54,7 @@ def with_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int =
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(t or "", shingle_words) for t in batch.column(text).to_pylist()]
+            found = [fingerprint(t or "", shingle_words) for rows in row_slices(batch, text) for t in rows.column(text).to_pylist()]
             rest = batch.drop_columns([text])
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(found, pa.int64())], names=schema.names)
 
