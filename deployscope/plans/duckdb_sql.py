@@ -884,8 +884,116 @@ g AS (SELECT phase, count(minutes) AS n_pulls, avg(minutes) AS avg_minutes FROM
 SELECT *, avg_minutes / sum(avg_minutes) OVER () AS share FROM g
 """
 
+_RECOVERY = f"""(SELECT f.*, (SELECT min(created_at) FROM {_STAGED} s WHERE s.environment = 'production' AND s.status = 'success'
+    AND s.repository_id = f.repository_id AND s.created_at > f.created_at) AS restored_at
+  FROM {_STAGED} f WHERE environment = 'production' AND status IN ('failure', 'rolled_back') AND repository_id IS NOT NULL)"""
+
+OPEN_OUTAGE_ALERTS_SQL = f"""
+SELECT deploy_id, repository_id, created_at AS failed_at, created_at + INTERVAL 2 HOUR AS alert_at, restored_at FROM {_RECOVERY}
+WHERE coalesce(restored_at, (SELECT max(created_at) FROM {_STAGED})) > created_at + INTERVAL 2 HOUR
+"""
+
+OUTAGE_DURATION_ESTIMATE_SQL = f"""
+WITH o AS (SELECT scenario, criticality_level, CASE WHEN time_id < 20250301 THEN 'pre' ELSE 'post' END AS period, recovery_time_minutes AS done,
+    coalesce(recovery_time_minutes, date_diff('microsecond', timestamp_deploy, (SELECT max(timestamp_deploy) FROM deploy_facts)) / 6e7) AS lasted
+  FROM {_PROD} JOIN repositories USING (repository_id) WHERE {_FAIL}),
+g AS (SELECT scenario, criticality_level, period, count(*) AS n_outages, count(*) FILTER (WHERE done IS NULL) AS n_open
+  FROM o WHERE lasted IS NOT NULL GROUP BY ALL),
+ends AS (SELECT scenario, criticality_level, period, done, count(*) AS d FROM o WHERE done IS NOT NULL GROUP BY ALL),
+steps AS (SELECT e.*, 1 - d / (SELECT count(*) FROM o WHERE o.scenario = e.scenario AND o.criticality_level IS NOT DISTINCT FROM e.criticality_level
+    AND o.period = e.period AND o.lasted >= e.done) AS factor FROM ends e),
+curve AS (SELECT e.*, (SELECT product(factor) FROM steps s WHERE s.scenario = e.scenario AND s.period = e.period
+    AND s.criticality_level IS NOT DISTINCT FROM e.criticality_level AND s.done <= e.done) AS down FROM steps e)
+SELECT g.*, coalesce(min(down) FILTER (WHERE done <= 60), 1) AS down_after_1h, coalesce(min(down) FILTER (WHERE done <= 1440), 1) AS down_after_24h,
+  coalesce(min(down) FILTER (WHERE done <= 10080), 1) AS down_after_168h, min(done) FILTER (WHERE down <= 0.5 + 1e-9) / 60.0 AS median_h
+FROM g LEFT JOIN curve c ON c.scenario = g.scenario AND c.period = g.period AND c.criticality_level IS NOT DISTINCT FROM g.criticality_level GROUP BY ALL
+"""
+
+_CIRCUMSTANCES = f"""(SELECT scenario, {_FAIL} AS failed, list_filter([
+    'ai_adoption_level=' || ai_adoption_level, 'ai_band=' || {_BAND}, 'criticality_level=' || criticality_level, 'deploy_trigger=' || deploy_trigger,
+    'friday_evening=' || CASE WHEN isodow(timestamp_deploy) = 5 AND hour(timestamp_deploy) >= 17 THEN 'yes' WHEN timestamp_deploy IS NOT NULL THEN 'no' END,
+    'seniority_level=' || seniority_level, 'service_type=' || service_type, 'tech_stack=' || tech_stack], lambda x: x IS NOT NULL) AS items
+  FROM {_PROD} JOIN repositories USING (repository_id) JOIN engineers USING (engineer_id))"""
+
+FAILURE_PATTERNS_SQL = f"""
+WITH d AS (SELECT row_number() OVER () AS i, * FROM {_CIRCUMSTANCES}),
+q AS (SELECT scenario, count(*) AS all_, avg(failed::INT) AS q FROM d GROUP BY scenario),
+one AS (SELECT i, scenario, failed, unnest(items) AS item FROM d),
+found AS (
+  SELECT scenario, [item] AS items, count(*) AS n, sum(failed::INT) AS f FROM one GROUP BY ALL
+  UNION ALL SELECT a.scenario, [a.item, b.item], count(*), sum(a.failed::INT) FROM one a JOIN one b ON a.i = b.i AND a.item < b.item GROUP BY ALL
+  UNION ALL SELECT a.scenario, [a.item, b.item, c.item], count(*), sum(a.failed::INT)
+    FROM one a JOIN one b ON a.i = b.i AND a.item < b.item JOIN one c ON a.i = c.i AND b.item < c.item GROUP BY ALL),
+risky AS (SELECT *, f - n * q AS excess FROM found JOIN q USING (scenario) WHERE n >= 0.01 * all_ AND f - n * q > 3 * sqrt(n * q * (1 - q)))
+SELECT scenario, array_to_string(items, ' & ') AS pattern, n AS n_deploys, f::BIGINT AS n_failures, f / n AS failure_rate, excess AS excess_failures FROM risky r
+WHERE NOT EXISTS (SELECT * FROM found p WHERE p.scenario = r.scenario AND len(p.items) < len(r.items) AND list_has_all(r.items, p.items) AND p.f / p.n >= r.f / r.n)
+"""
+
+REVIEW_LOOP_FLOW_SQL = f"""
+WITH p AS (SELECT *, CASE WHEN opened_at < TIMESTAMP '2025-03-01' THEN 'pre' ELSE 'post' END AS period FROM {_PULLS}),
+e AS (SELECT pr_id, opened_at AS t, 0 AS k, 'opened' AS event FROM p
+  UNION ALL SELECT pr_id, committed_at, 1, 'commit' FROM {_COMMITS}
+  UNION ALL SELECT pr_id, submitted_at, 2, lower(trim(state)) FROM {_REVIEWS} WHERE submitted_at IS NOT NULL
+  UNION ALL SELECT pr_id, merged_at, 3, 'merged' FROM p WHERE merged_at IS NOT NULL
+  UNION ALL SELECT pr_id, closed_at, 4, 'closed' FROM p WHERE closed_at IS NOT NULL AND merged_at IS NULL),
+s AS (SELECT period, pr_id, event AS from_event, coalesce(lead(event) OVER w, 'end') AS to_event, date_diff('microsecond', t, lead(t) OVER w) / 3.6e9 AS h
+  FROM e JOIN p USING (pr_id) WINDOW w AS (PARTITION BY pr_id ORDER BY t, k, event))
+SELECT period, from_event, to_event, count(*) AS n_steps, count(DISTINCT pr_id) AS n_pulls, avg(h) AS avg_hours, median(h) AS median_hours FROM s GROUP BY ALL
+"""
+
+AI_TIME_BALANCE_SQL = f"""
+WITH p AS (SELECT pr_id, squad, opened_at, merged_at, opened_at::DATE >= coalesce(adoption_date, DATE '2025-03-01') AS after
+  FROM {_PULLS} JOIN repositories USING (repository_id) WHERE merged_at IS NOT NULL AND ai_adoption_level <> 'none'),
+d AS (SELECT s.pr_id, s.deploy_id, s.created_at AS live, CASE WHEN s.status IN ('failure', 'rolled_back') THEN r.restored_at ELSE s.created_at END AS working
+  FROM {_STAGED} s LEFT JOIN {_RECOVERY} r ON r.deploy_id = s.deploy_id WHERE s.environment = 'production' AND coalesce(s.status, '') <> 'in_progress'),
+f AS (SELECT p.*, d.live, d.working FROM p JOIN d ON d.pr_id = p.pr_id AND live >= merged_at QUALIFY row_number() OVER (PARTITION BY p.pr_id ORDER BY live, deploy_id) = 1),
+t AS (SELECT *, least((SELECT min(committed_at) FROM {_COMMITS} c WHERE c.pr_id = f.pr_id), opened_at) AS begun,
+    coalesce((SELECT min(submitted_at) FROM {_REVIEWS} r WHERE r.pr_id = f.pr_id AND submitted_at BETWEEN opened_at AND merged_at), merged_at) AS seen
+  FROM f WHERE working IS NOT NULL),
+h AS (SELECT squad, after, unnest(['coding', 'review_wait', 'revisions', 'delivery', 'recovery', 'total']) AS phase,
+    unnest([date_diff('microsecond', begun, opened_at), date_diff('microsecond', opened_at, seen), date_diff('microsecond', seen, merged_at),
+      date_diff('microsecond', merged_at, live), date_diff('microsecond', live, working), date_diff('microsecond', begun, working)]) / 3.6e9 AS h FROM t)
+SELECT squad, phase, count(*) FILTER (WHERE NOT after) AS n_before, count(*) FILTER (WHERE after) AS n_after,
+  avg(h) FILTER (WHERE NOT after) AS avg_h_before, avg(h) FILTER (WHERE after) AS avg_h_after, avg_h_after - avg_h_before AS change_h FROM h GROUP BY ALL
+"""
+
+PULL_TEXT_SEARCH_SQL = r"""
+WITH t AS (SELECT pr_id, title, regexp_extract_all(lower(title), '[\p{L}\p{M}\p{Nd}]+') AS words FROM (
+    SELECT * FROM pulls QUALIFY row_number() OVER (PARTITION BY pr_id ORDER BY _ingested_at DESC, merged_at IS NOT NULL DESC) = 1) WHERE title IS NOT NULL),
+a AS (SELECT count(*) AS titles, avg(len(words)) AS mean_length FROM t),
+asked AS (SELECT phrase, unnest(string_split(phrase, ' ')) AS word FROM (SELECT unnest(['checkout timeout', 'refund webhook retry', 'configuração']) AS phrase)),
+hits AS (SELECT word, pr_id, len(words) AS l, len(list_filter(words, lambda w: w = word)) AS f FROM t JOIN (SELECT DISTINCT word FROM asked) ON list_contains(words, word)),
+k AS (SELECT word, count(*) AS n FROM hits GROUP BY word),
+s AS (SELECT phrase, pr_id, sum(ln(1 + (titles - n + 0.5) / (n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * l / mean_length))) AS score
+  FROM asked JOIN hits USING (word) JOIN k USING (word), a GROUP BY ALL)
+SELECT phrase, (row_number() OVER (PARTITION BY phrase ORDER BY round(score, 6) DESC, pr_id))::INT AS position, pr_id, title, score
+FROM s JOIN t USING (pr_id) QUALIFY position <= 20
+"""
+
+RAW_FIELD_CHANGES_SQL = """
+WITH d AS (SELECT _ingested_at::DATE AS day, payload::JSON AS j FROM deploy_feed WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+days AS (SELECT day, count(*) AS n_documents, lag(day) OVER (ORDER BY day) AS previous FROM d GROUP BY day),
+f AS (SELECT day, field, CASE json_type(j, '$."' || field || '"') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type FROM (SELECT day, j, unnest(json_keys(j)) AS field FROM d)),
+g AS (SELECT day, field, count(*) AS n, coalesce(string_agg(DISTINCT type, ',' ORDER BY type), '') AS types FROM f GROUP BY ALL),
+c AS (SELECT g.*, CASE WHEN NOT EXISTS (SELECT * FROM g e WHERE e.field = g.field AND e.day < g.day) THEN 'new'
+    WHEN EXISTS (SELECT * FROM f e WHERE e.field = g.field AND e.day < g.day AND e.type IS NOT NULL)
+      AND EXISTS (SELECT * FROM f n WHERE n.field = g.field AND n.day = g.day AND n.type IS NOT NULL
+        AND NOT EXISTS (SELECT * FROM f e WHERE e.field = n.field AND e.type = n.type AND e.day < n.day)) THEN 'retyped' END AS change FROM g)
+SELECT day AS ingest_date, field, change, types, n_documents, n AS n_with_field FROM c JOIN days USING (day) WHERE change IS NOT NULL
+UNION ALL SELECT days.day, p.field, 'missing', '', n_documents, 0 FROM days JOIN g p ON p.day = days.previous
+  WHERE NOT EXISTS (SELECT * FROM g WHERE g.day = days.day AND g.field = p.field)
+"""
+
 
 ORACLE_SQL = {
+    "open_outage_alerts": OPEN_OUTAGE_ALERTS_SQL,
+    "outage_duration_estimate": OUTAGE_DURATION_ESTIMATE_SQL,
+    "failure_patterns": FAILURE_PATTERNS_SQL,
+    "review_loop_flow": REVIEW_LOOP_FLOW_SQL,
+    "ai_time_balance": AI_TIME_BALANCE_SQL,
+    "pull_text_search": PULL_TEXT_SEARCH_SQL,
+    "raw_field_changes": RAW_FIELD_CHANGES_SQL,
     "balance_score_status": BALANCE_SCORE_STATUS_SQL,
     "monthly_trend": MONTHLY_TREND_SQL,
     "kpi_scorecard": KPI_SCORECARD_SQL,

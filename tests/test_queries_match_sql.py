@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from deployscope.plans import analysis, duckdb_sql, elt, flow, metrics, outcomes, pipeline, publishing, reports, star, team
+from deployscope.plans import (
+    analysis, duckdb_sql, elt, flow, metrics, outages, outcomes, patterns, pipeline, publishing, raw_fields, reports, reviews, search, star, team,
+)
+from deployscope.streaming.outages import open_outage_alerts
 from tests.compare import assert_same_rows
 
 QUERIES = {
+    "open_outage_alerts": open_outage_alerts,
+    "outage_duration_estimate": outages.outage_duration_estimate,
+    "failure_patterns": patterns.failure_patterns,
+    "review_loop_flow": reviews.review_loop_flow,
+    "ai_time_balance": reviews.ai_time_balance,
+    "pull_text_search": search.pull_text_search,
+    "raw_field_changes": raw_fields.raw_field_changes,
     "deployment_frequency": metrics.deployment_frequency,
     "lead_time": metrics.lead_time,
     "change_failure_rate": metrics.change_failure_rate,
@@ -99,7 +109,9 @@ def test_query_matches_sql(spark, sf_mid, name):
                                   "issue_cycle_time", "review_wait_after_push", "engineer_ai_usage_vs_speed",
                                   "board_sprint_delivery", "board_report", "audience_publish", "dashboard_refresh",
                                   "issue_time_to_market", "release_review_audit", "review_backlog", "failure_triage",
-                                  "month_close_restatement", "adoption_effect_vs_control"])
+                                  "month_close_restatement", "adoption_effect_vs_control", "open_outage_alerts",
+                                  "outage_duration_estimate", "failure_patterns", "review_loop_flow", "ai_time_balance",
+                                  "pull_text_search", "raw_field_changes"])
 def test_query_matches_sql_on_odd_rows(spark, name):
     import os
 
