@@ -97,22 +97,6 @@ def column_rules(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([r.select(*RULE_COLUMNS) for r in rules])
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str, child_name: str, parent_name: str) -> DataFrame:
-    """Child rows and distinct keys whose non-null key has no parent row.
-
-    The child is first reduced to one row per key (with its row count), so the
-    anti join moves one row per distinct key however skewed the child is.
-    """
-    per_key = child.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    keys = parent.select(F.col(parent_column).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    missing = per_key.join(keys, "_k", "left_anti")
-    agg = missing.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("orphan_keys"),
-    )
-    return agg.select(F.lit(child_name).alias("child"), F.lit(parent_name).alias("parent"), "orphan_rows", "orphan_keys")
-
-
 RELATIONSHIPS = (
     ("pulls", "repository_id", "repositories", "repository_id"),
     ("commits", "repository_id", "repositories", "repository_id"),
@@ -130,10 +114,29 @@ RELATIONSHIPS = (
 
 
 def relationships(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphan foreign keys per relationship."""
-    return _union([
-        orphans(tables[c], cc, tables[p], pc, f"{c}.{cc}", f"{p}.{pc}") for c, cc, p, pc in RELATIONSHIPS
-    ])
+    """Orphan foreign keys per relationship: child rows and distinct keys whose non-null key has no parent row.
+
+    One pass over each child counts the rows of every key of all its foreign
+    keys, and one pass over each parent lists its keys. They meet as one row
+    per key, however skewed the children are.
+    """
+    names = [(f"{c}.{cc}", f"{p}.{pc}") for c, cc, p, pc in RELATIONSHIPS]
+
+    def keys(table: str, pairs: list[tuple[str, int, str]]) -> DataFrame:
+        found = F.array(*(F.struct(F.lit(side).alias("side"), F.lit(i).alias("i"), F.col(column).cast("bigint").alias("k")) for column, i, side in pairs))
+        return tables[table].select(F.inline(found)).filter(F.col("k").isNotNull()).groupBy("side", "i", "k").agg(F.count(F.lit(1)).alias("n"))
+
+    asked: dict[str, list] = {}
+    for i, (child, child_column, parent, parent_column) in enumerate(RELATIONSHIPS):
+        asked.setdefault(child, []).append((child_column, i, "child"))
+        asked.setdefault(parent, []).append((parent_column, i, "parent"))
+    met = _union([keys(table, pairs) for table, pairs in asked.items()]).groupBy("i", "k").agg(
+        F.sum(F.when(F.col("side") == "child", F.col("n"))).alias("rows"), F.count_if(F.col("side") == "parent").alias("parents"))
+    missing = F.col("rows").isNotNull() & (F.col("parents") == 0)
+    counts = met.groupBy("i").agg(F.coalesce(F.sum(F.when(missing, F.col("rows"))), F.lit(0)).alias("orphan_rows"), F.count_if(missing).alias("orphan_keys"))
+    frame = tables[RELATIONSHIPS[0][0]].sparkSession.createDataFrame([(i, *n) for i, n in enumerate(names)], "i int, child string, parent string")
+    return frame.join(counts, "i", "left").select(
+        "child", "parent", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("orphan_rows", "orphan_keys")))
 
 
 def freshness(feeds: dict[str, DataFrame], as_of: dt.datetime, max_age_hours: float) -> DataFrame:

@@ -111,17 +111,22 @@ def staged_deploys(feed: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["deploy_id"], [F.col("_ingested_at"), F.col("event_id")])
 
 
-def current_pulls(pulls: DataFrame) -> DataFrame:
-    """Per pr_id the latest snapshot; ties prefer a merge, then a close."""
+def _needed(feed: DataFrame, ordering: list[str], columns: tuple[str, ...]) -> DataFrame:
+    """The feed with ``ordering`` and the asked columns, or whole if none are asked for. Long texts then stay unread."""
+    return feed.select(*dict.fromkeys([*ordering, *columns])) if columns else feed
+
+
+def current_pulls(pulls: DataFrame, *columns: str) -> DataFrame:
+    """Per pr_id the latest snapshot, whole or with ``columns``; ties prefer a merge, then a close."""
     return latest_per_key(
-        pulls, ["pr_id"],
+        _needed(pulls, ["pr_id", "merged_at", "closed_at", "_ingested_at"], columns), ["pr_id"],
         [F.col("_ingested_at"), F.col("merged_at").isNotNull(), F.col("closed_at").isNotNull()],
     )
 
 
-def current_issues(issues: DataFrame) -> DataFrame:
-    """Per issue_key the latest snapshot; ties prefer a resolved one."""
-    return latest_per_key(issues, ["issue_key"], [F.col("_ingested_at"), F.col("resolved_at").isNotNull()])
+def current_issues(issues: DataFrame, *columns: str) -> DataFrame:
+    """Per issue_key the latest snapshot, whole or with ``columns``; ties prefer a resolved one."""
+    return latest_per_key(_needed(issues, ["issue_key", "resolved_at", "_ingested_at"], columns), ["issue_key"], [F.col("_ingested_at"), F.col("resolved_at").isNotNull()])
 
 
 def distinct_commits(commits: DataFrame) -> DataFrame:

@@ -86,7 +86,8 @@ def stage_deduplicate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def link_pulls_to_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each current pull request linked to the issue named in its branch."""
-    return D.link_pulls_to_issues(S.current_pulls(_t(spark, base_dir, "pulls")), S.current_issues(_t(spark, base_dir, "issues")))
+    return D.link_pulls_to_issues(S.current_pulls(_t(spark, base_dir, "pulls"), "branch"),
+                                  S.current_issues(_t(spark, base_dir, "issues"), "issue_type", "status", "priority"))
 
 
 def derive_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def derive_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def derive_review_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per current pull request: time to final approval and review counts."""
-    return D.derive_review_metrics(S.current_pulls(_t(spark, base_dir, "pulls")), _t(spark, base_dir, "reviews"))
+    return D.derive_review_metrics(S.current_pulls(_t(spark, base_dir, "pulls"), "opened_at"), _t(spark, base_dir, "reviews"))
 
 
 def derive_change_volume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def assistant_usage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def lead_time_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average lead-time phases of merged pull requests."""
     return D.lead_time_breakdown(
-        S.current_pulls(_t(spark, base_dir, "pulls")), _t(spark, base_dir, "commits"),
+        S.current_pulls(_t(spark, base_dir, "pulls"), "state", "opened_at"), _t(spark, base_dir, "commits"),
         _t(spark, base_dir, "reviews"), staged(spark, base_dir),
     )
 

@@ -12,6 +12,7 @@ from deployscope.operators import staging as S
 from deployscope.operators.derive import branch_issue_key
 from deployscope.operators.joins import left_join_skip_nulls, null_safe_join
 from deployscope.plans.star import load_wide
+from deployscope.session import run_folder
 from deployscope.sources.tables import read_tables
 
 _HOUR, _DAY = 3.6e9, 8.64e10  # in microseconds
@@ -151,5 +152,7 @@ def compute_failure_triage(wide: DataFrame) -> DataFrame:
 
 
 def failure_triage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly worklist of each squad's failed production deploys."""
-    return compute_failure_triage(load_wide(spark, base_dir))
+    """Monthly worklist of each squad's failed production deploys, which are stored once for both of its steps."""
+    failed = f"{run_folder(spark, 'failure_triage')}/failed"
+    load_wide(spark, base_dir).filter("is_failure").write.mode("errorifexists").parquet(failed)
+    return compute_failure_triage(spark.read.parquet(failed))

@@ -27,6 +27,7 @@ from deployscope.plans.reports import range_kpi_aggs, range_kpis
 from deployscope.plans.star import load_wide
 from deployscope.session import run_folder
 from deployscope.sources import csv_io, raw_store
+from deployscope.sources.published import create_database, replace_partitions, replace_table
 from deployscope.sources.tables import INPUT_TABLES, RAW_FEEDS, read_table, table_path
 
 
@@ -74,20 +75,14 @@ def raw_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- raw store ----------------------------------------------------------------------------------
 
 
-def load_raw_day(spark: SparkSession, base_dir: str, store: str, day: dt.date) -> DataFrame:
-    """Store every feed's rows landed on ``day``; return rows stored per feed (0 when none)."""
-    for feed in RAW_FEEDS:
-        raw_store.load_day(_t(spark, base_dir, feed), f"{store}/{feed}", day)
+def load_raw_day(spark: SparkSession, base_dir: str, store: str, day: dt.date, database: str = "raw") -> DataFrame:
+    """Store every feed's rows landed on ``day`` in the tables of ``database``; return rows stored per feed (0 when none)."""
+    create_database(spark, database, store)
     counts = []
     for feed in RAW_FEEDS:
-        try:
-            stored = raw_store.read_partitions(spark, f"{store}/{feed}", "ingest_date").filter(F.col("ingest_date") == F.lit(day))
-            n = stored.agg(F.count(F.lit(1)).alias("rows_loaded"))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            n = spark.range(1).select(F.lit(0).cast("bigint").alias("rows_loaded"))
-        counts.append(n.select(F.lit(feed).alias("feed"), F.lit(day).alias("ingest_date"), "rows_loaded"))
+        table = raw_store.load_day(_t(spark, base_dir, feed), f"{database}.{feed}", f"{store}/{feed}", day)
+        counts.append(table.filter(F.col("ingest_date") == F.lit(day)).agg(F.count(F.lit(1)).alias("rows_loaded")).select(
+            F.lit(feed).alias("feed"), F.lit(day).alias("ingest_date"), "rows_loaded"))
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -96,15 +91,16 @@ def raw_feeds_daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_raw_day(spark, base_dir, run_folder(spark, "raw_feeds_daily_load"), dt.date(2025, 6, 15))
 
 
-def store_monthly_snapshots(pulls: DataFrame, path: str) -> None:
-    raw_store.write_partitions(raw_store.monthly_snapshots(pulls), path, "snapshot_month")
+def store_monthly_snapshots(pulls: DataFrame, folder: str, table: str = "pulls_snapshot",
+                            first: dt.date = C.DATA_START, last: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """Replace the snapshots of the months from ``first`` to ``last``; return the table with all its months."""
+    months = [dt.date(m // 12, m % 12 + 1, 1) for m in range(first.year * 12 + first.month - 1, last.year * 12 + last.month)]
+    return replace_partitions(raw_store.monthly_snapshots(pulls, first, last), table, folder, "snapshot_month", months)
 
 
 def monthly_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly pull-request snapshots stored per month; returns pulls per month and state."""
-    path = f"{run_folder(spark, 'monthly_snapshot')}/pulls_snapshot"
-    store_monthly_snapshots(_t(spark, base_dir, "pulls"), path)
-    snapshots = raw_store.read_partitions(spark, path, "snapshot_month")
+    snapshots = store_monthly_snapshots(_t(spark, base_dir, "pulls"), f"{run_folder(spark, 'monthly_snapshot')}/pulls_snapshot")
     return snapshots.groupBy("snapshot_month", "state").agg(F.count(F.lit(1)).alias("n_pulls"))
 
 
@@ -151,38 +147,33 @@ def star_violations(facts: DataFrame, repos: DataFrame, engineers: DataFrame) ->
     return per_scenario, dim_rules
 
 
-def load_star(spark: SparkSession, facts: DataFrame, repos: DataFrame, engineers: DataFrame, store: str) -> DataFrame:
-    """Validate, then store one deploy star per valid scenario; return stored row counts.
+def load_star(spark: SparkSession, facts: DataFrame, repos: DataFrame, engineers: DataFrame, store: str, database: str = "star") -> DataFrame:
+    """Validate, then store one deploy star per valid scenario in ``database``; return stored row counts of these scenarios.
 
     Exact duplicate fact rows are collapsed first. A scenario with any key or
     required-column violation (its own, or a dimension's) stores nothing. Each
-    table is partitioned by scenario and published as a new load, so reloading
-    a scenario replaces only that scenario's star.
+    table is partitioned by scenario, so reloading a scenario replaces only
+    that scenario's star.
     """
     collapsed = facts.dropDuplicates()
     per_scenario, dim_total = star_violations(collapsed, repos, engineers)
     dims_ok = dim_total.first()["violations"] == 0
     report = per_scenario.collect()
     valid = sorted(r["scenario"] for r in report if dims_ok and r["violations"] == 0 and r["scenario"] is not None)
-    if valid:
-        scen = F.explode(F.array(*[F.lit(s) for s in valid])).alias("scenario")
-        valid_rows = spark.createDataFrame([(s,) for s in valid], "scenario string")
-        tables = {
-            "fact_deploys": collapsed.filter(F.col("scenario").isin(*valid)),
-            "dim_time": cal.calendar_dimension(spark).select("*", scen),
-            "dim_repository": dims.repository_dimension(repos).select("*", scen),
-            "dim_engineer": dims.engineer_dimension(engineers).select("*", scen),
-        }
-        for name, df in tables.items():
-            raw_store.write_partitions(df, f"{store}/{name}", "scenario", covers=valid_rows, covers_all=True)
-    counts = [
-        raw_store.read_partitions(spark, f"{store}/{name}", "scenario").groupBy("scenario").agg(F.count(F.lit(1)).alias("n_rows"))
-        .select("scenario", F.lit(name).alias("table_name"), "n_rows")
-        for name in STAR_TABLES
-    ] if valid else []
-    if not counts:
+    if not valid:
         return spark.createDataFrame([], "scenario string, table_name string, n_rows bigint")
-    return reduce(DataFrame.unionByName, counts)
+    create_database(spark, database, store)
+    scen = F.explode(F.array(*[F.lit(s) for s in valid])).alias("scenario")
+    tables = {
+        "fact_deploys": collapsed.filter(F.col("scenario").isin(*valid)),
+        "dim_time": cal.calendar_dimension(spark).select("*", scen),
+        "dim_repository": dims.repository_dimension(repos).select("*", scen),
+        "dim_engineer": dims.engineer_dimension(engineers).select("*", scen),
+    }
+    stored = {name: replace_partitions(df, f"{database}.{name}", f"{store}/{name}", "scenario", valid) for name, df in tables.items()}
+    return reduce(DataFrame.unionByName, [
+        df.filter(F.col("scenario").isin(*valid)).groupBy("scenario").agg(F.count(F.lit(1)).alias("n_rows"))
+        .select("scenario", F.lit(name).alias("table_name"), "n_rows") for name, df in stored.items()])
 
 
 def star_schema_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,15 +194,13 @@ METRIC_QUERIES = (
 )
 
 
-def run_metric_reports(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
-    """Run the six metric queries over all scenarios, store each, and count rows per scenario."""
+def run_metric_reports(spark: SparkSession, base_dir: str, store: str, database: str = "reports") -> DataFrame:
+    """Run the six metric queries over all scenarios, store each in ``database``, and count rows per scenario."""
+    create_database(spark, database, store)
     counts = []
     for name, query in METRIC_QUERIES:
-        raw_store.write_partitions(query(spark, base_dir), f"{store}/{name}", "scenario")
-        counts.append(
-            raw_store.read_partitions(spark, f"{store}/{name}", "scenario").groupBy("scenario").agg(F.count(F.lit(1)).alias("_n"))
-            .withColumn("query_name", F.lit(name))
-        )
+        stored = replace_table(query(spark, base_dir), f"{database}.{name}", f"{store}/{name}", "scenario")
+        counts.append(stored.groupBy("scenario").agg(F.count(F.lit(1)).alias("_n")).withColumn("query_name", F.lit(name)))
     frame = _t(spark, base_dir, "deploy_facts").select("scenario").distinct().select(
         "scenario", F.explode(F.array(*[F.lit(n) for n, _ in METRIC_QUERIES])).alias("query_name")
     )
@@ -277,26 +266,19 @@ def assemble_deploy_fact(staged: DataFrame, pulls_now: DataFrame, commits: DataF
     )
 
 
-def fact_months(staged: DataFrame) -> DataFrame:
-    """The months a fact built from ``staged`` deploys falls in (one fact row per staged deploy)."""
-    return staged.select(F.trunc(F.to_date("created_at"), "month").alias("month")).distinct()
-
-
 def _each_deploy_once(fact: DataFrame) -> None:
     dup = fact.groupBy("deploy_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").limit(1).collect()
     if dup:
         raise ValueError(f"deploy_id {dup[0]['deploy_id']} appears {dup[0]['_n']} times in the fact")
 
 
-def write_deploy_fact(fact: DataFrame, path: str, months: DataFrame | None = None) -> None:
-    """Store the fact partitioned by month; fail, with nothing published, on a repeated deploy_id.
+def write_deploy_fact(fact: DataFrame, table: str, folder: str) -> DataFrame:
+    """Replace the stored fact, partitioned by month, and return it; on a repeated deploy_id fail and keep the old one.
 
-    The check reads the stored rows, so the fact is computed once. ``months``,
-    when given, must list every month the fact has rows in; the load is then
-    published without listing the written partitions.
+    The check reads the stored rows, so the fact is computed once.
     """
-    out = fact.withColumn("month", F.trunc(F.to_date("timestamp_deploy"), "month"))
-    raw_store.write_partitions(out, path, "month", covers=months, covers_all=months is not None, check=_each_deploy_once)
+    by_month = fact.withColumn("month", F.trunc(F.to_date("timestamp_deploy"), "month"))
+    return replace_table(by_month, table, folder, "month", _each_deploy_once)
 
 
 def build_deploy_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -314,26 +296,23 @@ def build_deploy_fact(spark: SparkSession, base_dir: str) -> DataFrame:
         deploys, spark.read.parquet(f"{root}/staging/pulls"),
         _t(spark, base_dir, "commits"), _t(spark, base_dir, "reviews"), _t(spark, base_dir, "assistant_usage"),
     )
-    write_deploy_fact(fact, f"{root}/fact_deploys", fact_months(deploys))
-    return raw_store.read_partitions(spark, f"{root}/fact_deploys", "month").drop("month")
+    return write_deploy_fact(fact, "fact_deploys", f"{root}/fact_deploys").drop("month")
 
 
-def daily_elt(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
+def daily_elt(spark: SparkSession, base_dir: str, store: str, database: str = "delivery") -> DataFrame:
     """Raw feeds to a tested deploy star: stage, test, derive, store; returns an audit.
 
     Staged tables are written first and read back, which both persists the
     staging layer and cuts the lineage the derivations build on. Duplicate
-    roster keys fail the run before the fact is written. Every table is
-    published as a new load, so the next day's run on the same store replaces
-    it; the fact's months are replaced one by one.
+    roster keys fail the run before the fact is written. Every table of
+    ``database`` is replaced by the next day's run.
     """
     feed, sprints = _t(spark, base_dir, "deploy_feed"), _t(spark, base_dir, "sprints")
 
     def publish(layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        for name, df in tables.items():
-            raw_store.write_partitions(df, f"{store}/{layer}/{name}")
-        return {name: raw_store.read_partitions(spark, f"{store}/{layer}/{name}") for name in tables}
+        return {name: replace_table(df, f"{database}.{layer}_{name}", f"{store}/{layer}/{name}") for name, df in tables.items()}
 
+    create_database(spark, database, store)
     st = publish("staging", {
         "deploys": S.staged_deploys(feed),
         "pulls": S.current_pulls(_t(spark, base_dir, "pulls")),
@@ -349,8 +328,7 @@ def daily_elt(spark: SparkSession, base_dir: str, store: str) -> DataFrame:
     if tests:
         raise ValueError(f"roster keys are not unique: {[(r['table_name'], r['violations']) for r in tests]}")
     fact = assemble_deploy_fact(st["deploys"], st["pulls"], st["commits"], st["reviews"], st["assistant_usage"])
-    write_deploy_fact(fact, f"{store}/star/fact_deploys", fact_months(st["deploys"]))
-    star = {"fact_deploys": raw_store.read_partitions(spark, f"{store}/star/fact_deploys", "month")} | publish("star", {
+    star = {"fact_deploys": write_deploy_fact(fact, f"{database}.star_fact_deploys", f"{store}/star/fact_deploys")} | publish("star", {
         "dim_repository": dims.repository_dimension(_t(spark, base_dir, "repositories")),
         "dim_engineer": dims.engineer_dimension(_t(spark, base_dir, "engineers")),
         "dim_time": cal.calendar_spanning(calendar_dates(st["deploys"], sprints), "day"),

@@ -15,7 +15,8 @@ from deployscope.operators.joins import null_safe_join
 from deployscope.operators.latest import latest_per_key
 from deployscope.plans.star import load_wide, production_deploys
 from deployscope.session import run_folder
-from deployscope.sources import csv_io, raw_store
+from deployscope.sources import csv_io
+from deployscope.sources.published import TEXT_KEY, replace_table, text_part
 from deployscope.sources.tables import read_tables
 
 
@@ -99,12 +100,16 @@ def compute_audiences(wide: DataFrame) -> dict[str, DataFrame]:
 def publish_audiences(wide: DataFrame, store: str) -> dict[str, DataFrame]:
     """Write each audience's rows to a folder of its own, one subfolder per squad; return them read back.
 
-    Access can then be granted per folder: a manager needs that of one squad only.
+    Access can then be granted per folder: a manager needs that of one squad
+    only. The joined deploys are stored once for all three.
     """
+    spark, columns = wide.sparkSession, {c for names in AUDIENCE_COLUMNS.values() for c in names} & set(wide.columns)
+    wide.select(*sorted(columns | {"is_failure", "lead_time_minutes", "pr_review_time_minutes"})).write.mode("errorifexists").parquet(f"{store}/deploys")
     published = {}
-    for name, rows in compute_audiences(wide).items():
-        rows.hint("rebalance", F.col("squad")).write.mode("errorifexists").partitionBy("squad").parquet(f"{store}/{name}")
-        published[name] = wide.sparkSession.read.schema(rows.schema).parquet(f"{store}/{name}")
+    for name, rows in compute_audiences(spark.read.parquet(f"{store}/deploys")).items():
+        by_squad = rows.withColumn(TEXT_KEY, text_part("squad"))
+        by_squad.hint("rebalance", F.col(TEXT_KEY)).write.mode("errorifexists").partitionBy(TEXT_KEY).parquet(f"{store}/{name}")
+        published[name] = spark.read.schema(by_squad.schema).parquet(f"{store}/{name}").drop(TEXT_KEY)
     return published
 
 
@@ -151,10 +156,9 @@ def compute_dashboard_table(facts: DataFrame, repos: DataFrame) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replace the dashboard's table by newly computed figures and return it."""
-    table = f"{run_folder(spark, 'dashboard_refresh')}/dashboard"
-    raw_store.write_partitions(compute_dashboard_table(*read_tables(spark, base_dir, "deploy_facts", "repositories")), table)
-    return raw_store.read_partitions(spark, table)
+    """Replace the table ``dashboard`` by newly computed figures and return it."""
+    figures = compute_dashboard_table(*read_tables(spark, base_dir, "deploy_facts", "repositories"))
+    return replace_table(figures, "dashboard", run_folder(spark, "dashboard_refresh"))
 
 
 # --- month close ------------------------------------------------------------------------------

@@ -92,7 +92,7 @@ def compute_review_load_per_reviewer(reviews: DataFrame, pulls: DataFrame, engin
     shows review work concentrating on few people.
     """
     r = S.distinct_reviews(reviews.drop("body")).filter(F.col("reviewer_id").isNotNull() & F.col("submitted_at").isNotNull())
-    authors = S.current_pulls(pulls).select("pr_id", "author_id")
+    authors = S.current_pulls(pulls, "author_id").select("pr_id", "author_id")
     ai_users = engineers.select(F.col("engineer_id").alias("author_id"), F.col("uses_ai_tools").alias("_ai_author"))
     r = r.join(authors, "pr_id", "left").join(ai_users, "author_id", "left")
     g = r.groupBy("reviewer_id", X.month_start(F.to_date("submitted_at")).alias("month")).agg(
@@ -130,7 +130,7 @@ def compute_reviewer_turnaround(reviews: DataFrame, pulls: DataFrame) -> DataFra
     """
     r = S.distinct_reviews(reviews.drop("body")).filter(F.col("reviewer_id").isNotNull() & F.col("submitted_at").isNotNull())
     first = r.groupBy("pr_id", "reviewer_id").agg(F.min("submitted_at").alias("first_review_at"))
-    opened = S.current_pulls(pulls).select("pr_id", "opened_at")
+    opened = S.current_pulls(pulls, "opened_at").select("pr_id", "opened_at")
     minutes = X.floor_minutes_between("opened_at", "first_review_at")
     rows = first.join(opened, "pr_id", "left").select(
         "reviewer_id", X.month_start(F.to_date("first_review_at")).alias("month"),
@@ -225,9 +225,9 @@ def compute_issue_cycle_time(issues: DataFrame, sprints: DataFrame, pulls: DataF
     that of the issue's sprint (null without one). ``n_with_pull_request``
     counts issues that some current pull request's branch names.
     """
-    cur = S.current_issues(issues)
+    cur = S.current_issues(issues, "issue_type", "status", "priority", "sprint_id", "created_at")
     boards = sprints.select("sprint_id", "board")
-    linked = D.link_pulls_to_issues(S.current_pulls(pulls), cur).filter("issue_found").select(
+    linked = D.link_pulls_to_issues(S.current_pulls(pulls, "branch"), cur).filter("issue_found").select(
         F.col("branch_key").alias("issue_key")
     ).distinct().withColumn("_has_pr", F.lit(True))
     minutes = X.floor_minutes_between("created_at", "resolved_at")
@@ -267,7 +267,7 @@ def compute_sprint_carryover(issues: DataFrame, sprints: DataFrame, cutoff=None)
     its start date, so completion can be compared across adoption.
     """
     cutoff = cutoff or C.AI_CUTOFF
-    cur = S.current_issues(issues).select("issue_key", "issue_type", "sprint_id", "resolved_at")
+    cur = S.current_issues(issues, "issue_type", "sprint_id").select("issue_key", "issue_type", "sprint_id", "resolved_at")
     sp = sprints.select("sprint_id", "board", "sprint_number", "sprint_name", "start_date", "end_date")
     j = cur.join(sp, "sprint_id")
     done = F.col("resolved_at").isNotNull() & (F.to_date("resolved_at") <= F.col("end_date"))
@@ -306,7 +306,7 @@ def compute_engineer_ai_usage_vs_speed(usage: DataFrame, pulls: DataFrame, commi
         F.sum("suggestions_accepted").cast("bigint").alias("suggestions_accepted"),
         F.sum("lines_accepted").cast("bigint").alias("lines_accepted"),
     )
-    now = S.current_pulls(pulls)
+    now = S.current_pulls(pulls, "author_id", "opened_at")
     merged = now.filter(F.col("merged_at").isNotNull() & F.col("author_id").isNotNull()).select("pr_id", "author_id", "merged_at")
     review = D.derive_review_metrics(now, reviews).select("pr_id", "review_time_minutes")
     prs = merged.join(D.first_commit_per_pr(commits), "pr_id", "left").join(review, "pr_id", "left")

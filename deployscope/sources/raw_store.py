@@ -1,86 +1,15 @@
-"""Partitioned stores that are replaced by loads, and the raw store built on them.
-
-Nothing is overwritten or deleted. Each write adds a new *load*: its rows go
-under ``<partition folders>/_load=<id>/`` and, once they are committed, one row
-per partition the load covers is appended to the manifest ``<path>/_loads``
-(a folder Spark's reader skips). Readers take, per partition, the rows of the
-newest load that covers it — so re-running a day, a scenario or a month
-replaces exactly those partitions, a load that covers a partition without
-rows empties it, and every other partition stays as it was. Superseded loads
-are left for the store's owner to expire.
-"""
+"""The raw store: feeds filed by landing date, their retention, and monthly snapshots of pull requests."""
 
 from __future__ import annotations
 
 import datetime as dt
-import time
-import uuid
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from deployscope import config as C
-from deployscope.operators.joins import null_safe_join
 from deployscope.operators.latest import latest_per_key
-
-LOAD = "_load"
-
-
-def new_load_id() -> str:
-    """A load id that sorts after every earlier one: UTC microseconds and a random suffix."""
-    return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:12]}"
-
-
-def write_partitions(
-    df: DataFrame, path: str, *partition_cols: str, covers: DataFrame | None = None, covers_all: bool = False,
-    check: Callable[[DataFrame], None] | None = None,
-) -> str:
-    """Add ``df`` under ``path`` as a new load replacing the partitions it covers; return its id.
-
-    The load covers the partitions that ``df`` has rows for, plus those listed
-    in ``covers`` (rows of the partition columns), which it replaces even
-    without rows. Without partition columns it replaces the whole table. With
-    ``covers_all`` the caller vouches that ``covers`` lists every partition
-    ``df`` can write, which spares reading the written partitions back. The
-    manifest is appended only after the rows are committed and ``check``, given
-    the written rows, has not raised, so a failed load is never read.
-    """
-    spark = df.sparkSession
-    load = new_load_id()
-    # Rows of a partition meet before the write, so its files follow its size, not the number of tasks.
-    rows = df.hint("rebalance", *map(F.col, partition_cols)) if partition_cols else df
-    rows.withColumn(LOAD, F.lit(load)).write.mode("append").partitionBy(*partition_cols, LOAD).parquet(path)
-    if check is not None or (partition_cols and not (covers is not None and covers_all)):
-        written = spark.read.schema(df.withColumn(LOAD, F.lit(load)).schema).parquet(path).filter(F.col(LOAD) == F.lit(load))
-    if check is not None:
-        check(written.drop(LOAD))
-    if not partition_cols:
-        listed = spark.range(1)
-    elif covers is None:
-        listed = written
-    elif covers_all:
-        listed = covers
-    else:
-        listed = written.select(*partition_cols).unionByName(covers.select(*partition_cols))
-    listed.select(*partition_cols, F.lit(load).alias(LOAD)).distinct().write.mode("append").parquet(f"{path}/_loads")
-    return load
-
-
-def read_partitions(spark: SparkSession, path: str, *partition_cols: str) -> DataFrame:
-    """The rows of ``path`` as of the newest load of each partition.
-
-    Partition columns have the types they were written with: folder names alone
-    would turn a text like ``01`` into a number.
-    """
-    loads = spark.read.parquet(f"{path}/_loads")
-    types = {f.name: f for f in loads.schema}
-    data = spark.read.parquet(path)
-    if any(f.dataType != types.get(f.name, f).dataType for f in data.schema):
-        data = spark.read.schema(T.StructType([types.get(f.name, f) for f in data.schema])).parquet(path)
-    newest = loads.groupBy(*partition_cols).agg(F.max(LOAD).alias(LOAD))
-    return null_safe_join(data, newest, [*partition_cols, LOAD], "left_semi").drop(LOAD)
+from deployscope.sources.published import replace_partitions
 
 
 def landed_on(feed: DataFrame, day: dt.date) -> DataFrame:
@@ -88,15 +17,12 @@ def landed_on(feed: DataFrame, day: dt.date) -> DataFrame:
     return feed.filter(F.to_date("_ingested_at") == F.lit(day)).withColumn("ingest_date", F.lit(day))
 
 
-def load_day(feed: DataFrame, path: str, day: dt.date) -> str:
-    """Store one feed's rows landed on ``day`` as a new load of that day's partition.
+def load_day(feed: DataFrame, table: str, folder: str, day: dt.date) -> DataFrame:
+    """Replace one feed's partition for ``day`` by the rows landed on it; return the whole table.
 
-    The load covers the day even when it has no rows, so a rerun replaces the
-    day exactly and no other day is touched. Read the store with
-    ``read_partitions(spark, path, "ingest_date")``.
+    The partition is replaced even if no row landed, and no other day is touched.
     """
-    day_row = feed.sparkSession.createDataFrame([(day,)], "ingest_date date")
-    return write_partitions(landed_on(feed, day), path, "ingest_date", covers=day_row, covers_all=True)
+    return replace_partitions(landed_on(feed, day), table, folder, "ingest_date", [day])
 
 
 def retention_report(feed: DataFrame, as_of: dt.date, months: int = 24) -> DataFrame:

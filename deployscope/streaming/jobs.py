@@ -2,35 +2,27 @@
 
 Every job reads a feed as a file stream, keeps its progress in a checkpoint
 folder and can be stopped and restarted at any point: a restart resumes from
-the last committed batch. A batch replayed after a failure either appends rows
-its readers absorb (the newest row per key, one row per deploy) or writes a
-newer load of the same partitions (``raw_store.write_partitions``), so nothing
-counts twice and nothing is deleted.
-
-Current-state tables are merge-on-read stores (``sources.state_store``): each
-batch appends its newest row per key to a change log, every few batches a
-compaction publishes a snapshot with one row per key, and the current table is
-the newest row per key over the snapshot and the later batches, chosen with the
-aggregate-based latest-row operator. Older or replayed events can therefore
-never overwrite newer state, whatever order files land in, and reads do not
-grow with the length of the log.
+the last committed batch. Each batch only appends plain Parquet rows, and readers
+take the newest row per key with an aggregate. So a batch replayed after a
+failure counts once, older events never replace newer state, whatever order
+files land in, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deployscope.functions import expressions as X
 from deployscope.operators.quantiles import count_values, mean, percentile
 from deployscope.operators import staging as S
+from deployscope.operators.joins import null_safe_join
 from deployscope.operators.latest import latest_per_key
 from deployscope.plans.star import distinct_deploys
 from deployscope.session import run_folder
-from deployscope.sources import raw_store, state_store
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -111,31 +103,27 @@ def monthly_production_metrics(facts: DataFrame) -> DataFrame:
     )
 
 
+METRIC_KEYS = ["scenario", "month"]
+
+
 def metric_refresh_handler(history: str, table: str) -> Callable[[DataFrame, int], None]:
-    """Per batch: keep the batch's rows, then recompute and replace every month it touches.
+    """Per batch: keep the batch's rows, then recompute every month it touches and append the new figures.
 
     Quantiles and distinct counts do not add up across batches, so touched
     months are recomputed from all rows kept so far; replays and late rows are
-    therefore harmless. Both stores are partitioned by (scenario, month), so a
-    recompute reads only the touched partitions.
+    therefore harmless. The rows are stored by month, so only touched months are read.
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.withColumn("month", X.month_start(F.to_date("timestamp_deploy")))
-        rows = rows.filter(F.col("scenario").isNotNull() & F.col("month").isNotNull())
-        rows.withColumn("_batch", F.lit(epoch_id)).write.mode("append").partitionBy("scenario", "month", "_batch").parquet(history)
-        touched = rows.select("scenario", "month").distinct().collect()
-        if not touched:
+        rows = batch.withColumn("month", X.month_start(F.to_date("timestamp_deploy"))).filter("scenario IS NOT NULL AND month IS NOT NULL")
+        rows.hint("rebalance", F.col("month")).write.mode("append").partitionBy("month").parquet(history)
+        touched = rows.select(*METRIC_KEYS).distinct()
+        months = [r.month for r in touched.select("month").distinct().collect()]
+        if not months:
             return
-        keys = None
-        for r in touched:
-            k = (F.col("scenario") == r["scenario"]) & (F.col("month") == F.lit(r["month"]))
-            keys = k if keys is None else keys | k
-        kept = batch.sparkSession.read.parquet(history).filter(keys).drop("month", "_batch")
-        touched_rows = batch.sparkSession.createDataFrame(
-            [(r["scenario"], r["month"]) for r in touched], "scenario string, month date"
-        )
-        raw_store.write_partitions(monthly_production_metrics(kept), table, "scenario", "month", covers=touched_rows, covers_all=True)
+        kept = batch.sparkSession.read.schema(rows.schema).parquet(history).filter(F.col("month").isin(months))
+        figures = monthly_production_metrics(kept.join(touched, METRIC_KEYS, "left_semi").drop("month"))
+        figures.withColumn("batch", F.lit(epoch_id)).write.mode("append").parquet(table)
 
     return handle
 
@@ -144,13 +132,16 @@ def start_metric_refresh(stream: DataFrame, root: str, available_now: bool = Tru
     return _batch_job(stream, f"{root}/_checkpoint", metric_refresh_handler(f"{root}/history", f"{root}/monthly_metrics"), available_now)
 
 
+def read_monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The newest figures of each scenario and month."""
+    return latest_per_key(spark.read.parquet(f"{root}/monthly_metrics"), METRIC_KEYS, [F.col("batch")]).drop("batch")
+
+
 def incremental_metric_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep monthly production metrics current as deploy fact rows stream in."""
     root = run_folder(spark, "incremental_metric_refresh")
     run_until_caught_up(start_metric_refresh(table_stream(spark, base_dir, "deploy_facts"), root))
-    return raw_store.read_partitions(spark, f"{root}/monthly_metrics", "scenario", "month").select(
-        "scenario", "month", "n_deploys", "n_failures", "cfr_pct", "avg_lead_time_h", "median_lead_time_h", "avg_recovery_h"
-    )
+    return read_monthly_metrics(spark, root)
 
 
 # --- current-state upserts --------------------------------------------------------------------------
@@ -160,57 +151,28 @@ def deploy_order() -> list:
     return [F.col("_ingested_at"), F.col("event_id")]
 
 
-COMPACT_EVERY = 8
-
-
-def deploy_day() -> Column:
-    """The slice a deploy's state is filed under in snapshots: the day it was created."""
-    return F.to_date("created_at")
-
-
-def deploy_bucket() -> Column:
-    """The bucket a deploy's row is filed under in the snapshot's key index."""
-    return F.pmod(F.xxhash64("deploy_id"), F.lit(1024))
-
-
-# Columns kept in the key index: the ordering and the day the deploy is filed under.
-DEPLOY_INDEX_COLUMNS = ("_ingested_at", "event_id", "created_at")
-
-
-def _log_deploys(parsed: DataFrame, epoch_id: int, store: str, quarantine: str, compact_every: int) -> None:
-    """Quarantine a batch's invalid documents and log each deploy's newest valid event."""
-    ok = S.is_stageable(parsed)
-    bad = S.reject_reasons(parsed.filter(~ok)).select(*S.STAGED_COLUMNS, "reasons")
-    bad.withColumn("_batch", F.lit(epoch_id)).write.mode("append").partitionBy("_batch").parquet(quarantine)
-    newest = latest_per_key(parsed.filter(ok).select(*S.STAGED_COLUMNS), ["deploy_id"], deploy_order())
-    state_store.log_batch(newest, store, epoch_id)
-    if (epoch_id + 1) % compact_every == 0:
-        state_store.compact(
-            parsed.sparkSession, store, ["deploy_id"], deploy_order, deploy_day, deploy_bucket, DEPLOY_INDEX_COLUMNS
-        )
-
+def _log_deploys(batch: DataFrame, log: str, quarantine: str) -> None:
+    """Quarantine a batch's invalid documents and append each deploy's newest valid event to the log."""
+    parsed = S.parse_deploy_feed(batch).persist()
+    try:
+        ok = S.is_stageable(parsed)
+        S.reject_reasons(parsed.filter(~ok)).select(*S.STAGED_COLUMNS, "reasons").write.mode("append").parquet(quarantine)
+        latest_per_key(parsed.filter(ok).select(*S.STAGED_COLUMNS), ["deploy_id"], deploy_order()).write.mode("append").parquet(log)
+    finally:
+        parsed.unpersist()
 
-def deploy_upsert_handler(store: str, quarantine: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
-    """Per batch: parse the documents once, then quarantine or log them."""
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        parsed = S.parse_deploy_feed(batch).persist()
-        try:
-            _log_deploys(parsed, epoch_id, store, quarantine, compact_every)
-        finally:
-            parsed.unpersist()
-
-    return handle
+def deploy_upsert_handler(log: str, quarantine: str) -> Callable[[DataFrame, int], None]:
+    return lambda batch, epoch_id: _log_deploys(batch, log, quarantine)
 
 
-def current_deploy_state(spark: SparkSession, store: str, days: list | None = None) -> DataFrame | None:
-    """The current-state table: the newest event of each deploy; with ``days``, those created on them."""
-    return state_store.current_state(spark, store, ["deploy_id"], deploy_order, deploy_day, days)
+def current_deploy_state(spark: SparkSession, log: str) -> DataFrame:
+    """The current-state table: the newest event of each deploy."""
+    return latest_per_key(spark.read.parquet(log), ["deploy_id"], deploy_order())
 
 
-def start_deploy_upsert(stream: DataFrame, root: str, available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    handler = deploy_upsert_handler(f"{root}/state", f"{root}/quarantine", compact_every)
-    return _batch_job(stream, f"{root}/_checkpoint", handler, available_now)
+def start_deploy_upsert(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    return _batch_job(stream, f"{root}/_checkpoint", deploy_upsert_handler(f"{root}/state", f"{root}/quarantine"), available_now)
 
 
 def deploy_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,21 +190,17 @@ def pull_order() -> list:
     return [F.col("_ingested_at"), F.col("merged_at").isNotNull(), F.col("closed_at").isNotNull()]
 
 
-def pulls_merge_handler(store: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        state_store.log_batch(latest_per_key(batch, ["pr_id"], pull_order()), store, epoch_id)
-        if (epoch_id + 1) % compact_every == 0:
-            state_store.compact(batch.sparkSession, store, ["pr_id"], pull_order)
-
-    return handle
+def start_pulls_merge(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Append each batch's newest snapshot per pull request."""
 
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        latest_per_key(batch, ["pr_id"], pull_order()).write.mode("append").parquet(f"{root}/state")
 
-def current_pulls_state(spark: SparkSession, store: str) -> DataFrame | None:
-    return state_store.current_state(spark, store, ["pr_id"], pull_order)
+    return _batch_job(stream, f"{root}/_checkpoint", handle, available_now)
 
 
-def start_pulls_merge(stream: DataFrame, root: str, available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    return _batch_job(stream, f"{root}/_checkpoint", pulls_merge_handler(f"{root}/state", compact_every), available_now)
+def current_pulls_state(spark: SparkSession, log: str) -> DataFrame:
+    return latest_per_key(spark.read.parquet(log), ["pr_id"], pull_order())
 
 
 def pulls_current_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -267,56 +225,37 @@ def daily_failure_rates(state: DataFrame) -> DataFrame:
     return g.withColumn("cfr", X.ratio("failures", "deploys"))
 
 
-def alert_handler(store: str, quarantine: str, daily: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
-    """Per batch: merge events into the deploy state, then recompute every touched day.
+RATE_KEYS = ["repository_id", "day"]
 
-    A day is touched when a deploy in the batch is dated on it now or was
-    before the batch. Each touched day's partition is rewritten whole from the
-    state of those days only (the snapshot's slices for them plus the recent
-    log); a day left without production deploys is covered without rows, so its
-    old figures go. A batch replayed after a stop looks up the days from before
-    it was first merged, so it touches the same days again.
-    """
 
-    def touched_days(parsed: DataFrame, epoch_id: int) -> list:
-        ids = parsed.filter(S.is_stageable(parsed)).select("deploy_id", F.to_date("created_at").alias("day"))
-        days = ids.select("day")
-        earlier = state_store.state_of_keys(
-            parsed.sparkSession, store, ["deploy_id"], deploy_order, ids.select("deploy_id"), deploy_bucket, DEPLOY_INDEX_COLUMNS,
-            before=epoch_id,
-        )
-        if earlier is not None:
-            days = days.union(earlier.select(F.to_date("created_at")))
-        return [r["day"] for r in days.distinct().collect() if r["day"] is not None]
+def alert_handler(log: str, quarantine: str, daily: str) -> Callable[[DataFrame, int], None]:
+    """Per batch: log its events, then append new figures of every repository on every day it touches.
+
+    A day is touched when any logged event of a deploy in the batch is dated on
+    it, now or before. Repositories left without deploys on it get a row of
+    none, so their old figures no longer count.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = S.parse_deploy_feed(batch).persist()
-        try:
-            days = touched_days(parsed, epoch_id)
-            _log_deploys(parsed, epoch_id, store, quarantine, compact_every)
-        finally:
-            parsed.unpersist()
-        if not days:
-            return
-        rates = daily_failure_rates(current_deploy_state(spark, store, days))
-        day_rows = spark.createDataFrame([(d,) for d in days], "day date")
-        raw_store.write_partitions(rates, daily, "day", covers=day_rows, covers_all=True)
+        _log_deploys(batch, log, quarantine)
+        known = batch.sparkSession.read.parquet(log).select(
+            "deploy_id", "_ingested_at", "event_id", "repository_id", "environment", "status", "created_at", F.to_date("created_at").alias("day"))
+        days = known.join(S.staged_deploys(batch).select("deploy_id"), "deploy_id", "left_semi").select("day").distinct()
+        rates = daily_failure_rates(latest_per_key(known, ["deploy_id"], deploy_order()).join(days, "day", "left_semi"))
+        seen = known.join(days, "day", "left_semi").select(*RATE_KEYS).distinct()
+        null_safe_join(seen, rates, RATE_KEYS, "left").withColumn("batch", F.lit(epoch_id)).write.mode("append").parquet(daily)
 
     return handle
 
 
-def start_failure_alerts(stream: DataFrame, root: str, available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    return _batch_job(
-        stream, f"{root}/_checkpoint",
-        alert_handler(f"{root}/state", f"{root}/quarantine", f"{root}/daily_rates", compact_every), available_now,
-    )
+def start_failure_alerts(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    handler = alert_handler(f"{root}/state", f"{root}/quarantine", f"{root}/daily_rates")
+    return _batch_job(stream, f"{root}/_checkpoint", handler, available_now)
 
 
 def read_alerts(spark: SparkSession, root: str, threshold: float = 0.10) -> DataFrame:
-    daily = raw_store.read_partitions(spark, f"{root}/daily_rates", "day")
-    daily = daily.filter(F.col("cfr") > threshold)
-    return daily.select("repository_id", "day", "deploys", "failures", "cfr")
+    newest = latest_per_key(spark.read.parquet(f"{root}/daily_rates"), RATE_KEYS, [F.col("batch")])
+    return newest.filter(F.col("cfr") > threshold).select("repository_id", "day", "deploys", "failures", "cfr")
 
 
 def streaming_failure_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deployscope.operators import derive as D
-from deployscope.plans import analysis, elt, metrics, pipeline, reports, star
+from deployscope.plans import analysis, elt, metrics, pipeline, reports, reviews, star, team
 from deployscope.plans.star import load_wide
 from deployscope.sources.tables import read_table
 
@@ -197,3 +197,18 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<deploy_id:bigint," in plan or "deploy_id" in plan
     assert "pr_title" not in plan and "change_fail_rate" not in plan
     assert "PushedFilters: [IsNotNull(environment), EqualTo(environment,production)]" in plan
+
+
+@pytest.mark.parametrize("query", [
+    elt.link_pulls_to_issues, elt.derive_review_metrics, elt.lead_time_breakdown, team.review_load_per_reviewer, team.reviewer_turnaround,
+    team.issue_cycle_time, team.sprint_carryover, team.engineer_ai_usage_vs_speed, reviews.review_loop_flow, reviews.ai_time_balance,
+], ids=lambda q: q.__name__)
+def test_long_texts_stay_unread(spark, sf_small, query):
+    plan = query(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and not any(f"{text}#" in line for line in scans for text in ("title", "summary", "body", "message"))
+
+
+def test_each_table_is_scanned_once_for_its_relationships(spark, sf_small):
+    plan = pipeline.quality_relationships(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") <= 9

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from deployscope.operators import staging as S
 from deployscope.plans import pipeline
-from deployscope.sources import csv_io, raw_store, state_store
+from deployscope.sources import csv_io, raw_store
+from deployscope.sources.published import replace_partitions, replace_table
 from deployscope.sources.tables import read_table
 from deployscope.streaming import jobs
 from tests.conftest import data_root
@@ -102,8 +103,8 @@ def test_star_load_is_idempotent_and_per_scenario(spark, base, scratch_dir):
     facts = read_table(spark, base, "deploy_facts")
     repos, engs = read_table(spark, base, "repositories"), read_table(spark, base, "engineers")
     store = f"{scratch_dir}/star"
-    first = sorted_rows(pipeline.load_star(spark, facts, repos, engs, store))
-    again = sorted_rows(pipeline.load_star(spark, facts, repos, engs, store))
+    first = sorted_rows(pipeline.load_star(spark, facts, repos, engs, store, "star_test"))
+    again = sorted_rows(pipeline.load_star(spark, facts, repos, engs, store, "star_test"))
     assert first == again
     n_distinct = {r.scenario: r.n for r in facts.distinct().groupBy("scenario").agg(F.count("*").alias("n")).collect()}
     assert {r[0]: r[2] for r in first if r[1] == "fact_deploys"} == n_distinct
@@ -111,8 +112,8 @@ def test_star_load_is_idempotent_and_per_scenario(spark, base, scratch_dir):
     # A scenario whose keys clash stores nothing; the others stay as they were.
     clash = facts.filter("scenario = 'a'").limit(1).withColumn("lead_time_minutes", F.lit(-1))
     bad = facts.filter("scenario = 'a'").unionByName(clash)
-    pipeline.load_star(spark, bad, repos, engs, store)
-    stored = raw_store.read_partitions(spark, f"{store}/fact_deploys", "scenario")
+    pipeline.load_star(spark, bad, repos, engs, store, "star_test")
+    stored = spark.table("star_test.fact_deploys")
     assert sorted_rows(stored.groupBy("scenario").count()) == sorted(
         n_distinct.items())
 
@@ -121,16 +122,16 @@ def test_raw_day_load_replaces_only_its_day(spark, sf_mid, scratch_dir):
     base = sf_mid
     store = f"{scratch_dir}/raw"
     d1, d2 = dt.date(2025, 6, 15), dt.date(2025, 6, 16)
-    one = sorted_rows(pipeline.load_raw_day(spark, base, store, d1))
-    pipeline.load_raw_day(spark, base, store, d2)
+    one = sorted_rows(pipeline.load_raw_day(spark, base, store, d1, "raw_test"))
+    pipeline.load_raw_day(spark, base, store, d2, "raw_test")
     files_before = {os.path.join(d, f) for d, _, fs in os.walk(store) for f in fs}
-    again = sorted_rows(pipeline.load_raw_day(spark, base, store, d1))
+    again = sorted_rows(pipeline.load_raw_day(spark, base, store, d1, "raw_test"))
     assert one == again
     files_after = {os.path.join(d, f) for d, _, fs in os.walk(store) for f in fs}
     # The rerun added a load and deleted nothing.
     assert files_before < files_after
     pulls = read_table(spark, base, "pulls")
-    stored = raw_store.read_partitions(spark, f"{store}/pulls", "ingest_date")
+    stored = spark.table("raw_test.pulls")
     for d in (d1, d2):
         assert stored.filter(F.col("ingest_date") == d).count() == pulls.filter(F.to_date("_ingested_at") == d).count()
 
@@ -138,8 +139,9 @@ def test_raw_day_load_replaces_only_its_day(spark, sf_mid, scratch_dir):
 def test_monthly_snapshots_match_a_rescan(spark, base, scratch_dir):
     pulls = read_table(spark, base, "pulls")
     path = f"{scratch_dir}/snap"
-    pipeline.store_monthly_snapshots(pulls, path)
-    stored = raw_store.read_partitions(spark, path, "snapshot_month")
+    pipeline.store_monthly_snapshots(pulls, path, "snapshots_test")
+    # Writing one month again leaves the others as they were.
+    stored = pipeline.store_monthly_snapshots(pulls, path, "snapshots_test", dt.date(2024, 9, 1), dt.date(2024, 9, 1))
     p = pulls.toPandas()
     p["_m"], p["_c"] = p.merged_at.notna(), p.closed_at.notna()
     for month in (dt.date(2024, 1, 1), dt.date(2024, 9, 1), dt.date(2025, 12, 1)):
@@ -179,7 +181,7 @@ def test_metric_refresh_equals_batch_with_late_rows(spark, base, scratch_dir):
         w()
         stream = jobs.table_stream(spark, landing, "deploy_facts", max_files_per_trigger=1)
         jobs.run_until_caught_up(jobs.start_metric_refresh(stream, root))
-    got = raw_store.read_partitions(spark, f"{root}/monthly_metrics", "scenario", "month")
+    got = jobs.read_monthly_metrics(spark, root)
     want = jobs.monthly_production_metrics(read_table(spark, base, "deploy_facts"))
     cols = want.columns
     assert [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in sorted_rows(got, cols)] == \
@@ -193,8 +195,7 @@ def test_deploy_upsert_is_order_free_and_restartable(spark, base, scratch_dir):
     root = f"{scratch_dir}/upsert"
     for w in reversed(writers):
         w()
-        jobs.run_until_caught_up(jobs.start_deploy_upsert(jobs.table_stream(spark, landing, "deploy_feed"), root, compact_every=2))
-    assert state_store.latest_snapshot(spark, f"{root}/state") is not None
+        jobs.run_until_caught_up(jobs.start_deploy_upsert(jobs.table_stream(spark, landing, "deploy_feed"), root))
     got = jobs.current_deploy_state(spark, f"{root}/state")
     want = S.staged_deploys(read_table(spark, base, "deploy_feed"))
     assert sorted_rows(got, want.columns) == sorted_rows(want)
@@ -207,8 +208,7 @@ def test_pulls_merge_equals_batch(spark, base, scratch_dir):
     root = f"{scratch_dir}/pulls"
     for w in writers:
         w()
-        jobs.run_until_caught_up(jobs.start_pulls_merge(jobs.table_stream(spark, landing, "pulls"), root, compact_every=1))
-    assert state_store.latest_snapshot(spark, f"{root}/state") is not None
+        jobs.run_until_caught_up(jobs.start_pulls_merge(jobs.table_stream(spark, landing, "pulls"), root))
     got = jobs.current_pulls_state(spark, f"{root}/state")
     want = S.current_pulls(read_table(spark, base, "pulls"))
     assert sorted_rows(got, want.columns) == sorted_rows(want)
@@ -221,48 +221,12 @@ def test_streamed_alerts_equal_batch(spark, base, scratch_dir):
     root = f"{scratch_dir}/alerts"
     for w in writers:
         w()
-        jobs.run_until_caught_up(jobs.start_failure_alerts(jobs.table_stream(spark, landing, "deploy_feed"), root, compact_every=2))
+        jobs.run_until_caught_up(jobs.start_failure_alerts(jobs.table_stream(spark, landing, "deploy_feed"), root))
     got = jobs.read_alerts(spark, root)
     want = jobs.batch_failure_alerts(read_table(spark, base, "deploy_feed"))
     assert sorted_rows(got) == sorted_rows(want)
 
 
-def test_state_store_compaction_and_slices(spark, scratch_dir):
-    # Made-up events of three keys over four batches; key 2 moves to another day.
-    store = f"{scratch_dir}/store"
-
-    def order():
-        return [F.col("ts")]
-
-    def day():
-        return F.to_date("ts")
-
-    batches = [
-        [(1, dt.datetime(2024, 1, 1, 9), "a"), (2, dt.datetime(2024, 1, 1, 10), "a")],
-        [(2, dt.datetime(2024, 1, 2, 8), "b"), (3, dt.datetime(2024, 1, 2, 9), "a")],
-        [(1, dt.datetime(2024, 1, 1, 12), "c")],
-        [(3, dt.datetime(2024, 1, 3, 7), "d")],
-    ]
-    for i, rows in enumerate(batches):
-        state_store.log_batch(spark.createDataFrame(rows, "k long, ts timestamp_ntz, v string"), store, i)
-        if i == 1:
-            assert state_store.compact(spark, store, ["k"], order, day) == 1
-            assert state_store.compact(spark, store, ["k"], order, day) == 1
-    # A snapshot folder that never reached the manifest is ignored.
-    spark.createDataFrame([(9, dt.datetime(2030, 1, 1), "z")], "k long, ts timestamp_ntz, v string").write.parquet(
-        f"{store}/snapshots/v=99/unfinished"
-    )
-    full = {r.k: r.v for r in state_store.current_state(spark, store, ["k"], order, day).collect()}
-    assert full == {1: "c", 2: "b", 3: "d"}
-    jan1 = {r.k: r.v for r in state_store.current_state(spark, store, ["k"], order, day, [dt.date(2024, 1, 1)]).collect()}
-    assert jan1 == {1: "c"}
-    jan2 = {r.k for r in state_store.current_state(spark, store, ["k"], order, day, [dt.date(2024, 1, 2)]).collect()}
-    assert jan2 == {2}
-    assert state_store.compact(spark, store, ["k"], order, day) == 3
-    again = {r.k: r.v for r in state_store.current_state(spark, store, ["k"], order, day).collect()}
-    assert again == full
-
-
 def test_raw_retention_reports_and_deletes_nothing(spark, base):
     out = raw_store.retention_report(read_table(spark, base, "deploy_feed"), dt.date(2026, 3, 15), 24)
     assert out.agg(F.sum("rows")).first()[0] == read_table(spark, base, "deploy_feed").count()
@@ -274,40 +238,15 @@ def test_odd_tables_load(spark):
     assert pipeline.star_schema_load(spark, odd).count() >= 0
 
 
-def test_a_load_covering_an_empty_partition_empties_it(spark, scratch_dir):
-    path = f"{scratch_dir}/loads"
-    first = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, v int")
-    raw_store.write_partitions(first, path, "k")
-    empty = spark.createDataFrame([], "k string, v int")
-    raw_store.write_partitions(empty, path, "k", covers=spark.createDataFrame([("a",)], "k string"))
-    raw_store.write_partitions(spark.createDataFrame([("b", 4)], "k string, v int"), path, "k")
-    got = sorted((r.k, r.v) for r in raw_store.read_partitions(spark, path, "k").collect())
-    assert got == [("b", 4)]
-
+def test_a_replaced_partition_may_be_empty(spark, scratch_dir):
+    def load(rows: list, values: list):
+        return replace_partitions(spark.createDataFrame(rows, "k string, v int"), "emptied_test", scratch_dir, "k", values)
 
-def test_state_of_keys_reads_the_index_and_the_tail(spark, scratch_dir):
-    # Made-up events of four keys; a snapshot with a key index after batch 1, then one more batch.
-    store = f"{scratch_dir}/keyed"
-
-    def order():
-        return [F.col("ts")]
-
-    def bucket():
-        return F.pmod(F.xxhash64("k"), F.lit(4))
-
-    schema = "k long, ts timestamp_ntz, v string"
-    batches = [
-        [(1, dt.datetime(2024, 1, 1, 9), "a"), (2, dt.datetime(2024, 1, 1, 10), "a"), (3, dt.datetime(2024, 1, 1, 11), "a")],
-        [(2, dt.datetime(2024, 1, 2, 8), "b"), (4, dt.datetime(2024, 1, 2, 9), "a")],
-        [(3, dt.datetime(2024, 1, 3, 7), "c")],
-    ]
-    for i, rows in enumerate(batches):
-        state_store.log_batch(spark.createDataFrame(rows, schema), store, i)
-        if i == 1:
-            state_store.compact(spark, store, ["k"], order, bucket_of=bucket, index_cols=["ts", "v"])
-    wanted = spark.createDataFrame([(2,), (3,), (9,)], "k long")
-    got = {r.k: r.v for r in state_store.state_of_keys(spark, store, ["k"], order, wanted, bucket, ["ts", "v"]).collect()}
-    assert got == {2: "b", 3: "c"}
+    load([("a", 1), ("a", 2), ("b", 3)], ["a", "b"])
+    load([], ["a"])
+    assert sorted(load([("b", 4)], ["b"]).collect()) == [("b", 4)]
+    plan = spark.table("emptied_test")
+    assert len(plan.inputFiles()) == 1  # replaced files are not read again
 
 
 def test_stream_reads_a_table_stored_as_a_folder(spark, sf_small, scratch_dir):
@@ -320,31 +259,35 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf_small, scratch_dir):
     assert spark.table("folder_table").count() == table.count()
 
 
-def test_partition_values_keep_their_type(spark, scratch_dir):
-    df = spark.createDataFrame([("01", 1), ("1", 2), (None, 3)], "scenario string, x int")
-    raw_store.write_partitions(df, f"{scratch_dir}/store", "scenario")
-    back = raw_store.read_partitions(spark, f"{scratch_dir}/store", "scenario")
-    assert sorted(back.select("x", "scenario").collect()) == [(1, "01"), (2, "1"), (3, None)]
+def test_text_keys_keep_their_values(spark, scratch_dir):
+    rows = [("01", 1), ("1", 2), (None, 3), ("", 4), ("a/b='x' %", 5)]
+    df = spark.createDataFrame(rows, "scenario string, x int")
+    whole = replace_table(df, "typed_test", f"{scratch_dir}/whole", "scenario")
+    parts = replace_partitions(df, "typed_parts_test", f"{scratch_dir}/parts", "scenario", [k for k, _ in rows])
+    for back in (whole, parts, spark.table("typed_test")):
+        assert sorted((r.x, r.scenario) for r in back.collect()) == [(x, k) for k, x in rows]
 
 
 def test_files_of_a_partition_do_not_grow_with_the_tasks(spark, scratch_dir):
     df = spark.range(0, 4000, 1, 40).select((F.col("id") % 5).alias("month"), "id")
-    raw_store.write_partitions(df, f"{scratch_dir}/store", "month")
-    back = raw_store.read_partitions(spark, f"{scratch_dir}/store", "month")
-    assert back.count() == 4000
-    assert len(spark.read.parquet(f"{scratch_dir}/store").inputFiles()) <= 10
+    back = replace_table(df, "files_test", scratch_dir, "month")
+    assert back.count() == 4000 and len(back.inputFiles()) <= 10
+
+
+def test_an_empty_table_can_be_stored(spark, scratch_dir):
+    assert replace_table(spark.createDataFrame([], "k date, v int"), "empty_test", scratch_dir, "k").count() == 0
+    assert spark.table("empty_test").columns == ["k", "v"]
 
 
 def test_a_failed_check_publishes_nothing(spark, scratch_dir):
     fact = spark.sql("SELECT 1L AS deploy_id, TIMESTAMP_NTZ '2025-01-02 00:00:00' AS timestamp_deploy")
-    pipeline.write_deploy_fact(fact, f"{scratch_dir}/fact")
+    pipeline.write_deploy_fact(fact, "fact_test", scratch_dir)
     with pytest.raises(ValueError, match="deploy_id 1 appears 2 times"):
-        pipeline.write_deploy_fact(fact.union(fact), f"{scratch_dir}/fact")
-    assert raw_store.read_partitions(spark, f"{scratch_dir}/fact", "month").count() == 1
+        pipeline.write_deploy_fact(fact.union(fact), "fact_test", scratch_dir)
+    assert spark.table("fact_test").count() == 1
 
 
-@pytest.mark.parametrize("compact_every", [1, 100])
-def test_alerts_survive_a_stop_between_merge_and_write(spark, scratch_dir, monkeypatch, compact_every):
+def test_alerts_survive_a_stop_between_merge_and_write(spark, scratch_dir, monkeypatch):
     def feed(event: int, day: int):  # made-up failing deploy whose date is corrected by a later event
         payload = (f'{{"deploy_id": 7, "repository_id": 1, "environment": "production", "status": "failure", '
                    f'"created_at": "2025-06-0{day}T10:00:00Z"}}')
@@ -352,14 +295,14 @@ def test_alerts_survive_a_stop_between_merge_and_write(spark, scratch_dir, monke
             "_ingested_at", F.lit(f"2025-06-0{event + 2} 00:00:00").cast("timestamp_ntz"))
 
     root = f"{scratch_dir}/alerts"
-    handle = jobs.alert_handler(f"{root}/state", f"{root}/quarantine", f"{root}/daily_rates", compact_every)
+    handle = jobs.alert_handler(f"{root}/state", f"{root}/quarantine", f"{root}/daily_rates")
     handle(feed(1, 1), 0)
 
     def stop(*args, **kwargs):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(jobs.raw_store, "write_partitions", stop)
+        m.setattr(jobs, "daily_failure_rates", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             handle(feed(2, 2), 1)
     handle(feed(2, 2), 1)
