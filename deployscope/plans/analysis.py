@@ -266,9 +266,9 @@ def failure_by_time_slot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compute_pull_request_search(
     wide: DataFrame, scenario: str, text: str, lines: tuple[int, int], review: tuple[int, int],
-    page: int = 2, page_size: int = 20,
+    page: int = 2, page_size: int = 20, sort: str = "timestamp_deploy", descending: bool = True,
 ) -> DataFrame:
-    """One page of matching deploys, newest first, with 1-based positions.
+    """One page of matching deploys with 1-based positions, newest first or by the column ``sort``; nulls come last.
 
     Only the first ``page * page_size`` rows are ever ordered (a distributed
     top-k), so the page costs the same however many rows match.
@@ -279,8 +279,9 @@ def compute_pull_request_search(
         & F.col("lines_added").between(*lines)
         & F.col("pr_review_time_minutes").between(*review)
     )
-    order = [F.col("timestamp_deploy").desc(), F.col("deploy_id").asc()]
-    head = hits.select("deploy_id", "pr_number", "pr_title", "repo_name", "timestamp_deploy").orderBy(*order).limit(page * page_size)
+    order = [F.desc_nulls_last(sort) if descending else F.asc_nulls_last(sort), F.col("deploy_id").asc()]
+    columns = dict.fromkeys(["deploy_id", "pr_number", "pr_title", "repo_name", "timestamp_deploy", sort])
+    head = hits.select(*columns).orderBy(*order).limit(page * page_size)
     ranked = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.filter(F.col("position") > (page - 1) * page_size).select(
         "position", "deploy_id", "pr_number", "pr_title", "repo_name", "timestamp_deploy"

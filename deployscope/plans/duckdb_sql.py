@@ -985,8 +985,50 @@ UNION ALL SELECT days.day, p.field, 'missing', '', n_documents, 0 FROM days JOIN
   WHERE NOT EXISTS (SELECT * FROM g WHERE g.day = days.day AND g.field = p.field)
 """
 
+KPI_PERIOD_OVER_PERIOD_SQL = f"""
+WITH m AS (SELECT scenario, unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH))::DATE AS month FROM (SELECT DISTINCT scenario FROM deploy_facts)),
+p AS (SELECT *, date_trunc('month', timestamp_deploy)::DATE AS month, {_FAIL} AS failed FROM {_PROD}),
+k AS (SELECT m.scenario, m.month, count(deploy_id)::DOUBLE AS n_deploys, 100 * avg(failed::INT) AS cfr_pct, avg(lead_time_minutes) / 60 AS lead_time_h,
+    avg(recovery_time_minutes) FILTER (WHERE failed) / 60 AS mttr_h FROM m LEFT JOIN p ON p.scenario = m.scenario AND p.month = m.month GROUP BY ALL),
+l AS (SELECT scenario, month, unnest(['n_deploys', 'cfr_pct', 'lead_time_h', 'mttr_h']) AS metric, unnest([n_deploys, cfr_pct, lead_time_h, mttr_h]) AS value FROM k)
+SELECT *, lag(value) OVER w AS previous, (value - lag(value) OVER w) / nullif(lag(value) OVER w, 0) * 100 AS delta_pct
+FROM l WINDOW w AS (PARTITION BY scenario, metric ORDER BY month)
+"""
+
+METRICS_BY_TIME_GRAIN_SQL = f"""
+WITH p AS (SELECT *, timestamp_deploy::DATE AS d, {_FAIL} AS failed FROM {_PROD}),
+g AS (SELECT scenario, failed, lead_time_minutes, unnest(['day', 'week', 'sprint', 'month', 'quarter']) AS grain, unnest([d, date_trunc('week', d)::DATE,
+    (date_trunc('year', d) + to_days((((dayofyear(d) - 1) // 14) * 14)::INT))::DATE, date_trunc('month', d)::DATE, date_trunc('quarter', d)::DATE]) AS period_start FROM p)
+SELECT scenario, grain, period_start, count(*) AS n_deploys, count(*) FILTER (WHERE failed) AS n_failures, 100 * avg(failed::INT) AS cfr_pct,
+  avg(lead_time_minutes) / 60 AS avg_lead_time_h FROM g GROUP BY ALL
+"""
+
+ADOPTION_VERDICT_SQL = f"""
+WITH s AS (SELECT scenario, squad, avg(lead_time_minutes) FILTER (WHERE NOT post) AS l0, avg(lead_time_minutes) FILTER (WHERE post) AS l1,
+    avg(pr_review_time_minutes) FILTER (WHERE NOT post) AS r0, avg(pr_review_time_minutes) FILTER (WHERE post) AS r1,
+    100 * avg(is_failure::INT) FILTER (WHERE NOT post) AS f0, 100 * avg(is_failure::INT) FILTER (WHERE post) AS f1
+  FROM (SELECT *, date_full >= DATE '2025-03-01' AS post FROM {_WIDE}) GROUP BY ALL),
+c AS (SELECT scenario, squad, (l1 - l0) / nullif(l0, 0) * 100 AS lead, (r1 - r0) / nullif(r0, 0) * 100 AS review, f1 - f0 AS cfr FROM s),
+k AS (SELECT scenario, squad, CASE WHEN ok THEN lead END AS lead, CASE WHEN ok THEN review END AS review, CASE WHEN ok THEN cfr END AS cfr
+  FROM (SELECT *, lead IS NOT NULL AND review IS NOT NULL AND cfr IS NOT NULL AS ok FROM c))
+SELECT scenario, squad, lead AS lead_change_pct, review AS review_change_pct, cfr AS cfr_change_pts,
+  CASE WHEN lead IS NULL THEN NULL WHEN NOT (lead < -10 AND cfr <= 2) THEN 'toxic' WHEN review BETWEEN -10 AND 10 THEN 'healthy' ELSE 'bottleneck' END AS verdict_tree,
+  CASE WHEN lead IS NULL THEN NULL WHEN cfr > 2 THEN 'toxic' WHEN review > 10 THEN 'bottleneck' WHEN lead < -10 THEN 'healthy' ELSE 'unchanged' END AS verdict_profile
+FROM k
+"""
+
+PULL_REQUEST_SEARCH_SQL = f"""
+SELECT (row_number() OVER (ORDER BY timestamp_deploy DESC, deploy_id))::INT AS position, deploy_id, pr_number, pr_title, repo_name, timestamp_deploy
+FROM {_WIDE} WHERE scenario = 'b' AND contains(lower(pr_title), 'cache') AND lines_added BETWEEN 10 AND 500 AND pr_review_time_minutes BETWEEN 60 AND 1440
+QUALIFY position BETWEEN 21 AND 40
+"""
+
 
 ORACLE_SQL = {
+    "kpi_period_over_period": KPI_PERIOD_OVER_PERIOD_SQL,
+    "metrics_by_time_grain": METRICS_BY_TIME_GRAIN_SQL,
+    "adoption_verdict": ADOPTION_VERDICT_SQL,
+    "pull_request_search": PULL_REQUEST_SEARCH_SQL,
     "open_outage_alerts": OPEN_OUTAGE_ALERTS_SQL,
     "outage_duration_estimate": OUTAGE_DURATION_ESTIMATE_SQL,
     "failure_patterns": FAILURE_PATTERNS_SQL,

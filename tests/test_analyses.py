@@ -133,6 +133,17 @@ def test_search_ignores_the_case_of_the_text(spark, sf_mid):
     assert a == b and [r.position for r in a] == list(range(21, 21 + len(a)))
 
 
+@pytest.mark.parametrize("sort, descending", [("timestamp_deploy", True), ("lines_added", True), ("repo_name", False)])
+def test_search_pages_follow_the_chosen_order(spark, sf_mid, sort, descending):
+    wide = load_wide(spark, sf_mid)
+    pages = [analysis.compute_pull_request_search(wide, "b", "a", (10, 500), (60, 1440), p, 15, sort, descending).collect() for p in (1, 2)]
+    all_ = [r for r in wide.filter("scenario = 'b' AND lines_added BETWEEN 10 AND 500 AND pr_review_time_minutes BETWEEN 60 AND 1440").collect()
+            if "a" in (r.pr_title or "").lower()]
+    want = sorted(sorted(all_, key=lambda r: r.deploy_id), key=lambda r: r[sort], reverse=descending)[:30]
+    assert len(want) == 30 and [r.deploy_id for p in pages for r in p] == [r.deploy_id for r in want]
+    assert [r.position for p in pages for r in p] == list(range(1, 31))
+
+
 def test_quantile_sketch_rank_error(spark, sf_mid):
     got = elt.lead_time_quantiles_approx(spark, sf_mid).collect()
     facts = star.production_deploys(read_table(spark, sf_mid, "deploy_facts")).toPandas()

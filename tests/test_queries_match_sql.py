@@ -11,6 +11,10 @@ from deployscope.streaming.outages import open_outage_alerts
 from tests.compare import assert_same_rows
 
 QUERIES = {
+    "kpi_period_over_period": analysis.kpi_period_over_period,
+    "metrics_by_time_grain": analysis.metrics_by_time_grain,
+    "adoption_verdict": analysis.adoption_verdict,
+    "pull_request_search": analysis.pull_request_search,
     "open_outage_alerts": open_outage_alerts,
     "outage_duration_estimate": outages.outage_duration_estimate,
     "failure_patterns": patterns.failure_patterns,
@@ -111,7 +115,8 @@ def test_query_matches_sql(spark, sf_mid, name):
                                   "issue_time_to_market", "release_review_audit", "review_backlog", "failure_triage",
                                   "month_close_restatement", "adoption_effect_vs_control", "open_outage_alerts",
                                   "outage_duration_estimate", "failure_patterns", "review_loop_flow", "ai_time_balance",
-                                  "pull_text_search", "raw_field_changes"])
+                                  "pull_text_search", "raw_field_changes", "kpi_period_over_period", "metrics_by_time_grain",
+                                  "adoption_verdict", "pull_request_search"])
 def test_query_matches_sql_on_odd_rows(spark, name):
     import os
 
