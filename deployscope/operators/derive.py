@@ -19,6 +19,11 @@ from deployscope.operators.staging import distinct_commits, distinct_reviews, la
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
+def _commits(commits: DataFrame, staged: bool) -> DataFrame:
+    """Each commit once; ``staged`` commits are so already."""
+    return commits if staged else distinct_commits(commits.drop("message"))
+
+
 def _micros(ts):
     return F.timestamp_diff("MICROSECOND", X.ntz(_EPOCH), ts)
 
@@ -43,9 +48,9 @@ def link_pulls_to_issues(pulls_now: DataFrame, issues_now: DataFrame) -> DataFra
     )
 
 
-def first_commit_per_pr(commits: DataFrame) -> DataFrame:
+def first_commit_per_pr(commits: DataFrame, staged: bool = False) -> DataFrame:
     """Earliest commit time per pull request, each sha counted once (its latest delivery)."""
-    c = distinct_commits(commits.drop("message")).filter(F.col("pr_id").isNotNull())
+    c = _commits(commits, staged).filter(F.col("pr_id").isNotNull())
     return c.groupBy("pr_id").agg(F.min("committed_at").alias("first_commit_at"))
 
 
@@ -58,9 +63,9 @@ def derive_lead_time(staged: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def review_summary(reviews: DataFrame) -> DataFrame:
-    """Per pull request: final approval time, comments, approvals and change requests."""
-    r = distinct_reviews(reviews.drop("body"))
+def review_summary(reviews: DataFrame, staged: bool = False) -> DataFrame:
+    """Per pull request: final approval time, comments, approvals and change requests; ``staged`` reviews are distinct already."""
+    r = reviews if staged else distinct_reviews(reviews.drop("body"))
     approved = F.col("state") == "APPROVED"
     return r.groupBy("pr_id").agg(
         F.max(F.when(approved, F.col("submitted_at"))).alias("final_approval_at"),
@@ -71,9 +76,9 @@ def review_summary(reviews: DataFrame) -> DataFrame:
     )
 
 
-def derive_review_metrics(pulls_now: DataFrame, reviews: DataFrame) -> DataFrame:
+def derive_review_metrics(pulls_now: DataFrame, reviews: DataFrame, staged: bool = False) -> DataFrame:
     """Review measures for every current pull request; pulls without reviews get zeros."""
-    j = pulls_now.select("pr_id", "opened_at").join(review_summary(reviews), "pr_id", "left")
+    j = pulls_now.select("pr_id", "opened_at").join(review_summary(reviews, staged), "pr_id", "left")
     return j.select(
         "pr_id", "final_approval_at",
         X.floor_minutes_between("opened_at", "final_approval_at").alias("review_time_minutes"),
@@ -81,9 +86,9 @@ def derive_review_metrics(pulls_now: DataFrame, reviews: DataFrame) -> DataFrame
     )
 
 
-def derive_change_volume(commits: DataFrame) -> DataFrame:
+def derive_change_volume(commits: DataFrame, staged: bool = False) -> DataFrame:
     """Per pull request: distinct commits and total lines added and removed."""
-    c = distinct_commits(commits.drop("message")).filter(F.col("pr_id").isNotNull())
+    c = _commits(commits, staged).filter(F.col("pr_id").isNotNull())
     return c.groupBy("pr_id").agg(
         F.count(F.lit(1)).alias("n_commits"),
         F.sum("lines_added").cast("bigint").alias("lines_added"),
@@ -91,7 +96,7 @@ def derive_change_volume(commits: DataFrame) -> DataFrame:
     )
 
 
-def derive_ai_share(commits: DataFrame, usage: DataFrame) -> DataFrame:
+def derive_ai_share(commits: DataFrame, usage: DataFrame, staged: bool = False) -> DataFrame:
     """Line-weighted AI share per pull request from assistant usage per author-day.
 
     ``day_share = least(1, accepted / added)`` for an author and date (0 when
@@ -99,7 +104,7 @@ def derive_ai_share(commits: DataFrame, usage: DataFrame) -> DataFrame:
     by their author-day share. Both sides are aggregated to one row per
     engineer-day before they are joined.
     """
-    c = distinct_commits(commits.drop("message")).select(
+    c = _commits(commits, staged).select(
         "pr_id", "author_id", F.to_date("committed_at").alias("d"),
         F.coalesce(F.col("lines_added"), F.lit(0)).cast("bigint").alias("added"),
     )

@@ -27,7 +27,7 @@ from deployscope.plans.reports import range_kpi_aggs, range_kpis
 from deployscope.plans.star import load_wide
 from deployscope.session import run_folder
 from deployscope.sources import csv_io, raw_store
-from deployscope.sources.published import create_database, replace_partitions, replace_table
+from deployscope.sources.published import create_database, replace_buckets, replace_partitions, replace_table
 from deployscope.sources.tables import INPUT_TABLES, RAW_FEEDS, read_table, table_path
 
 
@@ -234,17 +234,18 @@ def multi_scenario_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assemble_deploy_fact(staged: DataFrame, pulls_now: DataFrame, commits: DataFrame, reviews: DataFrame, usage: DataFrame) -> DataFrame:
-    """One fact row per staged deploy from the per-deploy and per-pull-request derivations.
+    """One fact row per staged deploy from staged pull requests, commits and reviews (each once) and assistant usage.
 
     Every side is unique on its join key before joining (``pr_id`` or
     ``deploy_id``), so nothing fans out; deploys without a pull request skip
     the ``pr_id`` joins instead of meeting in one task under the null key.
+    These joins come first: tables stored in buckets of ``pr_id`` then meet
+    without a shuffle.
     """
-    lead = D.derive_lead_time(staged, commits).select("deploy_id", "lead_time_minutes")
     rec = D.derive_recovery_time(staged).select("deploy_id", "recovery_time_minutes")
-    vol = D.derive_change_volume(commits).select("pr_id", "lines_added", "lines_removed")
-    ai = D.derive_ai_share(commits, usage)
-    rev = D.derive_review_metrics(pulls_now, reviews).select(
+    vol = D.derive_change_volume(commits, staged=True).select("pr_id", "lines_added", "lines_removed")
+    ai = D.derive_ai_share(commits, usage, staged=True)
+    rev = D.derive_review_metrics(pulls_now, reviews, staged=True).select(
         "pr_id", F.col("review_time_minutes").alias("pr_review_time_minutes"),
         F.col("num_comments").alias("num_comments_review"), "num_approvals",
         F.col("num_changes_requested").alias("num_revisions_requested"),
@@ -256,8 +257,9 @@ def assemble_deploy_fact(staged: DataFrame, pulls_now: DataFrame, commits: DataF
         F.col("status").alias("deploy_status"), (F.col("status") == "rolled_back").alias("is_rollback"),
         F.col("trigger").alias("deploy_trigger"), "environment",
     )
-    per_deploy = base.join(lead, "deploy_id", "left").join(rec, "deploy_id", "left")
-    j = left_join_skip_nulls(per_deploy, [vol, ai, rev, pr], "pr_id")
+    sides = [D.first_commit_per_pr(commits, staged=True), vol, rev, pr, ai]
+    j = left_join_skip_nulls(base, sides, "pr_id").withColumn(
+        "lead_time_minutes", X.floor_minutes_between("first_commit_at", "timestamp_deploy")).join(rec, "deploy_id", "left")
     return j.select(
         "deploy_id", "time_id", "repository_id", "engineer_id", "timestamp_deploy", "deploy_status", "is_rollback",
         "deploy_trigger", "environment", "lead_time_minutes", "recovery_time_minutes", "lines_added", "lines_removed",
@@ -281,21 +283,27 @@ def write_deploy_fact(fact: DataFrame, table: str, folder: str) -> DataFrame:
     return replace_table(by_month, table, folder, "month", _each_deploy_once)
 
 
-def build_deploy_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Assemble the deploy fact from staged raw feeds and store it by month.
+def stage_by_pull(spark: SparkSession, base_dir: str, folder: str, database: str = "staging") -> dict[str, DataFrame]:
+    """Store staged deploys, pull requests, commits and reviews in buckets of ``pr_id``, each with its newest row per key.
 
-    The staged deploys and current pulls feed several derivations; they are
-    written once to the run's staging folder and read back, so the JSON is
-    parsed and deduplicated once and the fact's lineage starts at storage.
+    Feeds are parsed and deduplicated once, and whatever is counted per pull
+    request or joined by it afterwards needs no shuffle.
     """
+    create_database(spark, database, folder)
+    staged = {
+        "deploys": (S.staged_deploys(_t(spark, base_dir, "deploy_feed")), "deploy_id"),
+        "pulls": (S.current_pulls(_t(spark, base_dir, "pulls"), "opened_at", "pr_number", "title"), "pr_id"),
+        "commits": (S.distinct_commits(_t(spark, base_dir, "commits").drop("message")), "sha"),
+        "reviews": (S.distinct_reviews(_t(spark, base_dir, "reviews").drop("body")), "review_id"),
+    }
+    return {name: replace_buckets(df, f"{database}.{name}", f"{folder}/{name}", "pr_id", spread=row_key) for name, (df, row_key) in staged.items()}
+
+
+def build_deploy_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assemble the deploy fact from staged raw feeds and store it by month."""
     root = run_folder(spark, "build_deploy_fact")
-    S.staged_deploys(_t(spark, base_dir, "deploy_feed")).write.mode("errorifexists").parquet(f"{root}/staging/deploys")
-    S.current_pulls(_t(spark, base_dir, "pulls")).write.mode("errorifexists").parquet(f"{root}/staging/pulls")
-    deploys = spark.read.parquet(f"{root}/staging/deploys")
-    fact = assemble_deploy_fact(
-        deploys, spark.read.parquet(f"{root}/staging/pulls"),
-        _t(spark, base_dir, "commits"), _t(spark, base_dir, "reviews"), _t(spark, base_dir, "assistant_usage"),
-    )
+    st = stage_by_pull(spark, base_dir, f"{root}/staging")
+    fact = assemble_deploy_fact(st["deploys"], st["pulls"], st["commits"], st["reviews"], _t(spark, base_dir, "assistant_usage"))
     return write_deploy_fact(fact, "fact_deploys", f"{root}/fact_deploys").drop("month")
 
 

@@ -84,3 +84,18 @@ def replace_partitions(rows: DataFrame, table: str, folder: str, key: str, value
         else:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{part}` = '{name}')")
     return spark.table(table).select(*rows.columns)
+
+
+def replace_buckets(rows: DataFrame, table: str, folder: str, key: str, spread: str) -> DataFrame:
+    """Replace all of ``table``, stored in buckets of ``key``, one for each shuffle partition, and return it.
+
+    Tables with the same number of buckets are joined and grouped by ``key``
+    without a shuffle. Rows without a key are written by many tasks, chosen by ``spread``.
+    """
+    spark = rows.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = F.coalesce(F.col(key), F.xxhash64(spread))
+    spark.sql(f"DROP TABLE IF EXISTS {table}")  # the files stay, as the table is external
+    (rows.repartition(buckets, writer).write.bucketBy(buckets, key).sortBy(key).option("path", f"{folder}/{uuid.uuid4().hex}")
+     .format("parquet").saveAsTable(table))
+    return spark.table(table)

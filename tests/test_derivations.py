@@ -22,6 +22,7 @@ from deployscope.operators import derive as D
 from deployscope.operators import dimensions as dims
 from deployscope.operators import staging as S
 from deployscope.operators.latest import top_k_per_group
+from deployscope.plans import pipeline
 from deployscope.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -279,7 +280,6 @@ def test_sql_over_registered_views(spark, odd):
 
 
 def test_deploy_fact_has_one_row_per_staged_deploy(spark, odd):
-    from deployscope.plans import pipeline
 
     feed, commits = read_table(spark, odd, "deploy_feed"), read_table(spark, odd, "commits")
     staged = S.staged_deploys(feed)
@@ -306,7 +306,6 @@ def test_deploy_fact_has_one_row_per_staged_deploy(spark, odd):
 
 
 def test_daily_run_audit_counts(spark, odd):
-    from deployscope.plans import pipeline
 
     feed = read_table(spark, odd, "deploy_feed")
     audit = {(r.layer, r.table_name): r.n_rows for r in pipeline.daily_elt_run(spark, odd).collect()}
@@ -319,16 +318,27 @@ def test_daily_run_audit_counts(spark, odd):
 
 
 def test_daily_run_can_follow_another_on_the_same_store(spark, sf_small, scratch_dir):
-    from deployscope.plans import pipeline
 
     first = sorted(pipeline.daily_elt(spark, sf_small, scratch_dir).collect())
     assert sorted(pipeline.daily_elt(spark, sf_small, scratch_dir).collect()) == first
 
 
 def test_calendar_reaches_a_deploy_after_the_usual_span(spark):
-    from deployscope.plans import pipeline
 
     deploys = spark.sql("SELECT TIMESTAMP_NTZ '2026-02-03 10:00:00' AS created_at")
     sprints = spark.sql("SELECT DATE '2025-12-29' AS start_date, DATE '2026-01-11' AS end_date")
     days = cal.calendar_spanning(pipeline.calendar_dates(deploys, sprints), "day")
     assert days.agg(F.min("date_full"), F.max("date_full")).first() == (C.DATA_START, dt.date(2026, 2, 3))
+
+
+def test_pull_request_joins_of_the_fact_need_no_shuffle(spark, sf_small, scratch_dir):
+    st = pipeline.stage_by_pull(spark, sf_small, scratch_dir, "staging_test")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = pipeline.assemble_deploy_fact(st["deploys"], st["pulls"], st["commits"], st["reviews"], read_table(spark, sf_small, "assistant_usage"))
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(pr_id" in line]
+    assert len(moved) == 1, moved  # the AI share, which is counted by author and day first
