@@ -25,6 +25,7 @@ from deployscope.sources.tables import read_table
 BLOCK_TAGS = frozenset(
     "html body main article section header footer nav aside div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th "
     "caption blockquote pre figure figcaption address form fieldset details summary dialog menu button select option textarea label hr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset("script style title template noscript svg iframe object canvas".split())
 PLAIN_TAGS = frozenset("nav footer aside form menu dialog button select textarea label".split())
@@ -84,6 +85,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.place = _Place("html", {}, None)
+        self.open: Counter[str] = Counter()  # elements around the current place, by tag
         self.found: list[tuple[str, float, _Place]] = []
         self.parts: list[str] = []
         self.linked = self.links = self.unseen = 0
@@ -94,6 +96,10 @@ class _Blocks(HTMLParser):
             self.found.append((text, min(1.0, self.linked / len(text)), self.place))
         self.parts, self.linked = [], 0
 
+    def leave(self) -> None:
+        self.open[self.place.tag] -= 1
+        self.place = self.place.parent
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in UNSEEN_TAGS:
             self.unseen += 1
@@ -104,9 +110,10 @@ class _Blocks(HTMLParser):
         if tag in BLOCK_TAGS:
             self.end_block()
             if self.place.parent and self.place.tag in ("p", "li") and tag in (("li",) if self.place.tag == "li" else BLOCK_TAGS):
-                self.place = self.place.parent
+                self.leave()
             if tag not in VOID_TAGS:
                 self.place = _Place(tag, dict(attrs), self.place)
+                self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -120,11 +127,10 @@ class _Blocks(HTMLParser):
             self.links = max(0, self.links - 1)
         if tag in BLOCK_TAGS:
             self.end_block()
-            place = self.place
-            while place.parent and place.tag != tag:
-                place = place.parent
-            if place.parent:
-                self.place = place.parent
+            if self.open[tag]:
+                while self.place.tag != tag:
+                    self.leave()
+                self.leave()
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
@@ -147,8 +153,9 @@ def wrappers(blocks: list[tuple[str, float, _Place]]) -> set[_Place]:
 
 def log_odds(text: str, linked: float, place: _Place, spared: set[_Place]) -> float:
     """How much more likely a block is content than boilerplate, before its neighbours have a say."""
-    own = LONG_TEXT * min(len(text), LONG) / LONG + ALL_LINKS * linked + (SENTENCE if _SENTENCE_END.search(text) else -SENTENCE)
-    return own + place.good + (0.0 if place.plain is None or place.plain in spared else BOILERPLATE)
+    ending = SENTENCE if _SENTENCE_END.search(text) else 0.0 if place.tag in HEADINGS else -SENTENCE
+    own = LONG_TEXT * min(len(text), LONG) / LONG + ALL_LINKS * linked + ending
+    return own + (place.good if place.plain is None or place.plain in spared else BOILERPLATE)  # an advert is none of its article
 
 
 def _distance(a: _Place, b: _Place) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import product
 
 import pytest
@@ -43,6 +44,35 @@ def test_article_inside_a_form_or_wrapper(start, end):
     assert html_text.main_text(start + '<ul class="menu"><li>Home</li></ul>' + article + rest + end).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize("around", [('<div class="ad">', "</div>"), ('<div class="adBox">', "</div>"), ("<aside>", "</aside>"), ("<form>", "</form>"),
+                                    ('<aside><div class="content">', "</div></aside>")])
+@pytest.mark.parametrize("times", [1, 2, 5, 40])
+def test_adverts_between_paragraphs_stay_out(around, times):
+    """An invented advert of any length inside the article."""
+    advert = "<p>" + "Buy the best boots in town today, only at our own store. " * times + "</p>"
+    paragraphs = [f"The river rose {i} times above the old stone bridge, and each time the town rebuilt it with wood from the hills." for i in range(4)]
+    body = [f"<p>{p}</p>" for p in paragraphs]
+    page = f"<body><article><h1>A title</h1>{body[0]}{body[1]}{advert.join(around)}{body[2]}{body[3]}</article></body>"
+    assert html_text.main_text(page).split("\n") == ["A title", *paragraphs]
+
+
+def test_headline_in_a_plain_element():
+    body = "".join(f"<p>{line.replace('&', '&amp;')}</p>" for line in ARTICLE[1:])
+    page = f"<body><div><a>Home</a> <a>News</a></div><div><h1>{ARTICLE[0]}</h1>{body}</div><div><a>Terms</a></div></body>"
+    assert html_text.main_text(page).split("\n") == ARTICLE
+
+
+def test_time_follows_the_nesting():
+    def seconds(depth: int) -> float:
+        page = "<div><section>x</p>" * depth
+        start = time.process_time()
+        html_text.main_text(page)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(16_000) < 12 * max(seconds(4_000), 0.02)
+
+
 def test_teasers_stay_out():
     teaser = '<div class="related"><article><h2>More</h2><p>The next town has a bridge as well.</p></article></div>'
     for page in PAGES.values():
