@@ -1,6 +1,6 @@
 """Toxicity scores by weak supervision.
 
-Voters are word beginnings and writing patterns that marked documents suggest.
+Voters are short lexicons of insults, writing patterns, and word beginnings that marked documents suggest.
 A generative model takes their votes on a bounded sample, estimates how often
 each fires on toxic and on other documents and how far voters repeat each other,
 and so gives every sample document a probability. A linear classifier learns
@@ -35,7 +35,15 @@ COPIED = 0.5
 SIGNATURE = 64
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
 
+#: Common insults by language, each list one voter. Endings may follow.
+INSULTS = {
+    "en": "clown creep dumb fool idiot imbecile jerk loser moron pathetic scum stupid trash worthless",
+    "de": "abschaum blödmann depp dummkopf idiot trottel versager vollidiot",
+    "es": "cretino estúpid idiota imbécil inútil payaso patétic tonto",
+    "fr": "abruti crétin débile idiot imbécile minable ordure stupide",
+}
 PATTERNS = {
+    **{f"<insult {lang}>": re.compile(rf"\b(?:{'|'.join(words.split())})", re.IGNORECASE) for lang, words in INSULTS.items()},
     "<shouting>": re.compile(r"(?:\b[A-Z]{3,}\b[^\w\n]+){4}"),
     "<exclaiming>": re.compile(r"[!?]{3}"),
     "<masked word>": re.compile(r"\b\w+[*#@]{2,}\w*"),
