@@ -4,7 +4,8 @@ A vector's score is the sum of partial scores over LISTS runs of dimensions.
 Queries and rows meet in cells of bounded size, and each cell
 
 1. takes the best rows of each partial list and reports their full scores. The
-   k-th best of these over all cells is a safe cutoff: k rows reach it;
+   k-th best of these is a safe cutoff, as k rows reach it, whichever cells they
+   come from. So one cell in FIRST_CELLS does this, and the others never do;
 2. gets the cutoff and collects the rows with a partial score of at least one
    LISTS-th of it. A row that reaches the cutoff has such a list;
 3. adds up the remaining lists of those rows and reports its k best.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ K = 20
 LISTS = 4
 CELL_ROWS = 1024
 CELL_QUERIES = 2048
+FIRST_CELLS = 8
 #: Queries scored at a time inside a cell.
 STEP = 256
 QUERY_STEP = 20
@@ -92,7 +95,7 @@ def _final_scores(k: int):
 
     def scores(queries: pa.Table, rows: pa.Table) -> pa.Table:
         cutoffs = queries["cutoff"].to_numpy()
-        ids = rows["vec_id"].to_pandas().fillna(np.iinfo(np.int64).min).to_numpy(np.int64)
+        ids = pc.fill_null(rows["vec_id"], np.iinfo(np.int64).min).to_numpy()
         found = []
         for here, own, lists in _partial_scores(queries, rows):
             cutoff = cutoffs[here][:, None]
@@ -129,19 +132,20 @@ def search(vectors: DataFrame, is_query, k: int = K) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
         return [mine.alias("q"), every.alias("r")] if first else [every.alias("q"), mine.alias("r")]
 
-    def met(queries: DataFrame, job, schema: str) -> DataFrame:
-        asked = queries.select("*", *cell(query_cells, row_cells, True)).groupBy("q", "r")
-        against = rows.select("row", "vec_id", "vector", *cell(row_cells, query_cells, False)).groupBy("q", "r")
+    def met(queries: DataFrame, job, schema: str, cells: int) -> DataFrame:
+        """What ``job`` finds where the queries meet the first ``cells`` cells of rows."""
+        asked = queries.select("*", *cell(query_cells, cells, True)).groupBy("q", "r")
+        against = rows.select("row", "vec_id", "vector", *cell(row_cells, query_cells, False)).where(F.col("r") < cells).groupBy("q", "r")
         return asked.cogroup(against).applyInArrow(lambda a, b: job(a, b) if len(a) and len(b) else _NOTHING[schema], schema)
 
     queries = rows.where("asks").select("row", F.col("vec_id").alias("query_id"), "vector")
     by_score = Window.partitionBy("row").orderBy(F.desc("score"))
-    cutoffs = (met(queries, _first_scores(k), "row long, score long").withColumn("place", F.row_number().over(by_score))
+    cutoffs = (met(queries, _first_scores(k), "row long, score long", -(-row_cells // FIRST_CELLS)).withColumn("place", F.row_number().over(by_score))
                .where(F.col("place") <= k).groupBy("row").agg(F.min(F.when(F.col("place") == k, F.col("score"))).alias("cutoff")))
     least = F.lit(-float("inf"))
     bounded = stored(queries.join(cutoffs, "row", "left").withColumn("cutoff", F.coalesce(F.col("cutoff").cast("double"), least)), "search-cutoffs")
     final = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
-    return (met(bounded, _final_scores(k), "query_id long, row long, vec_id long, score long")
+    return (met(bounded, _final_scores(k), "query_id long, row long, vec_id long, score long", row_cells)
             .withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 

@@ -50,3 +50,9 @@ def test_few_and_odd_rows(spark):
     assert found(spark, []) == []
     assert found(spark, [(0, [1.0], 0)]) == []
     assert len(found(spark, [(0, [1.0], 0), (0, [1.0], 0), (1, [2.0, 3.0], 0)])) == 4
+
+
+def test_ties_of_huge_ids_beside_a_null_id(spark):
+    first = 2**60 + 1
+    rows = [(0, [1.0, 1.0], 0), (None, [0.5, 0.5], 0)] + [(first + i, [1.0, 0.0], 0) for i in reversed(range(40))]
+    assert [r[2] for r in sorted(found(spark, rows, 4), key=lambda r: r[1]) if r[0] == 0] == [None, first, first + 1, first + 2]
