@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,6 +111,7 @@ def _pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+_DECODED = T.StructField("decoded", T.StringType())
 _STATES = "array<struct<s:int,e:int>>"
 _CHUNKS = f"row long, chunk int, text string, first boolean, lefts {_STATES}, rights {_STATES}"
 
@@ -170,30 +172,51 @@ def _encode_giants(giants: DataFrame, model, chunk: int) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda c: c["ids"])).alias("ids"))
 
 
-def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
+def _broadcast(spark: SparkSession, model_file: str) -> Broadcast:
+    with open(model_file, "rb") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
+def _encoded(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """doc and ids of batches of doc and text."""
+    processor = _pieces(model.value).model
+    for batch in batches:
+        for rows in row_slices(batch, "text", 500_000):
+            found = processor.encode([t or "" for t in rows.column("text").to_pylist()], num_threads=1)
+            sizes = np.array([len(f) for f in found])
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc"), lists_of(np.concatenate([np.array(f, np.int32) for f in found]), sizes)], names=["doc", "ids"])
+
+
+def _decoded(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of doc and ids with the text that the ids stand for."""
+    processor = _pieces(model.value).model
+    for batch in batches:
+        for at in range(0, len(batch), 200):
+            rows = batch.slice(at, 200)
+            texts = [processor.decode(ids.values.to_pylist()) if len(ids) else "" for ids in rows.column("ids")]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=["doc", "ids", "decoded"])
+
+
+def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK, check: bool = False) -> DataFrame:
     """Every document as ``doc``, a struct of its columns, with ``ids``, the piece ids of its whole text.
 
-    A null or empty text has no ids.
+    A null or empty text has no ids. With ``check`` the ids are decoded as
+    well, as ``decode`` does it, but by the task that encodes them: a document then goes
+    to Python once, and a core needs one Python worker, not two.
     """
-    with open(model_file, "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    model = _broadcast(docs.sparkSession, model_file)
     source = docs.select(F.struct("*").alias("doc"), F.col("text").alias("text"))
     schema = T.StructType([source.schema["doc"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _pieces(model.value).model
-        for batch in batches:
-            for rows in row_slices(batch, "text", 500_000):
-                found = processor.encode([t or "" for t in rows.column("text").to_pylist()], num_threads=1)
-                sizes = np.array([len(f) for f in found])
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc"), lists_of(np.concatenate([np.array(f, np.int32) for f in found]), sizes)], names=["doc", "ids"])
-
     giant = F.coalesce(F.length("text") > 2 * chunk, F.lit(False))
-    short = source.where(~giant).mapInArrow(encoded, schema)
     giants = numbered(source.where(giant).select("doc.*"), "giant-texts")
     ids = _encode_giants(giants.select("row", F.col("doc.text").alias("text")), model, chunk)
-    return short.union(giants.join(ids, "row").select("doc", "ids"))
+    whole = giants.join(ids, "row").select("doc", "ids")
+    if check:
+        both = T.StructType([*schema.fields, _DECODED])
+        short = source.where(~giant).mapInArrow(lambda batches: _decoded(model, _encoded(model, batches)), both)
+        return short.union(decode(whole, model_file))
+    return source.where(~giant).mapInArrow(lambda batches: _encoded(model, batches), schema).union(whole)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -201,19 +224,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
     It equals the encoded text, but for the character U+2581, which the model reads as a space.
     """
-    with open(model_file, "rb") as file:
-        model = encoded.sparkSession.sparkContext.broadcast(file.read())
-    schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())])
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _pieces(model.value).model
-        for batch in batches:
-            for at in range(0, len(batch), 200):
-                rows = batch.slice(at, 200)
-                texts = [processor.decode(ids.values.to_pylist()) if len(ids) else "" for ids in rows.column("ids")]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=schema.names)
-
-    return encoded.mapInArrow(decoded, schema)
+    model = _broadcast(encoded.sparkSession, model_file)
+    return encoded.mapInArrow(lambda batches: _decoded(model, batches), T.StructType([*encoded.schema.fields, _DECODED]))
 
 
 def model_path(folder: str | None = None) -> str:
@@ -231,7 +243,7 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     Columns of these names are replaced.
     """
     path = model_path(tokenizer_dir)
-    return decode(encode(docs, path), path).select(
+    return encode(docs, path, check=True).select(
         *(F.col("doc")[c].alias(c) for c in docs.columns if c not in ("piece_ids", "round_trip")), F.col("ids").alias("piece_ids"), _round_trip())
 
 
@@ -239,5 +251,5 @@ def document_pieces(spark: SparkSession, base_dir: str, tokenizer_dir: str | Non
     """Piece ids of every row of ``documents``, and whether they decode to its text."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     path = model_path(tokenizer_dir)
-    return decode(encode(docs, path), path).select(
+    return encode(docs, path, check=True).select(
         "doc.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", _round_trip())

@@ -31,6 +31,8 @@ def test_chunked_encoding_equals_whole(spark):
         text = r.doc.text or ""
         assert r.ids == model.encode(text), text[:60]
         assert r.decoded == text
+    checked = pieces.encode(docs, PATH, chunk=97, check=True).collect()
+    assert sorted(checked, key=repr) == sorted(rows, key=repr)
 
 
 def test_prefix_products_and_best_path():
