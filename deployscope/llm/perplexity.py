@@ -1,167 +1,182 @@
-"""A character 4-gram language model with modified Kneser-Ney smoothing.
+"""A Kneser-Ney language model of hashed word pairs, counted over the whole corpus.
 
-Spark counts the n-grams of the whole corpus; the model is a set of sorted
-arrays that tasks search by binary search. Characters are folded into 64
-classes, so a 4-gram is a 24-bit key and a model has at most 2**24 entries of
-8 bytes however large the corpus is. That bound is what allows broadcasting it.
+Words are hashed into 2**20 classes. Every word of the corpus, with the two
+before it, goes to the task of its pair's hash range, so the pairs spread over
+as many tasks as the corpus needs; only totals per word class are broadcast.
+
+A pair counts once for each different word seen before it, as Kneser-Ney does
+for its lower orders: a text that the corpus holds a thousand times counts
+once. The probability of a word leaves out its own occurrence, or every text
+would look familiar to a model that was counted on it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, TaskContext
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from deployscope.llm.shared import row_slices, slices
+from deployscope.llm.shared import row_slices
 
-ORDER = 4
-BITS = 6
-SLICE_CHARS = 1_000_000
-_START = "\n" * (ORDER - 1)
+WORD_BITS = 20
+CLASSES = 1 << WORD_BITS
+#: Bytes of text whose pairs one task counts.
+RANGE_BYTES = 32_000_000
+#: Documents that show which words are frequent; these get the lowest numbers, which take the least room.
+FREQUENCY_DOCS = 2_000
+FREQUENCY_CHARS = 4_000
+_BLOCK = 1 << 15
+_PACKED = "part int, parts int, slice long, docs binary, body binary"
 
 
-def _classes() -> np.ndarray:
-    """Class of each code point below 128; others share the classes from 36 on."""
-    table = np.full(128, 31, np.uint32)  # other punctuation and control characters
-    table[[ord(c) for c in " \t\r\v\f"]] = 0
-    table[ord("a"):ord("z") + 1] = np.arange(1, 27)
-    table[ord("0"):ord("9") + 1] = 27
-    table[[ord(c) for c in ".;:"]] = 28
-    table[ord(",")] = 29
-    table[[ord(c) for c in "!?"]] = 30
-    table[[ord(c) for c in "#*$%&|<>"]] = 32
-    table[ord("A"):ord("Z") + 1] = 33
-    table[ord("\n")] = 34
-    table[[ord(c) for c in "'\"-"]] = 35
-    return table
+def word_classes(words: list[bytes]) -> np.ndarray:
+    """Hashed class of each word."""
+    return np.fromiter(map(zlib.crc32, words), np.uint64, len(words)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - WORD_BITS)
 
 
-_ASCII = _classes()
+def ngrams(texts: list[str], numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An n-gram for each word of all texts, and how many each text has.
 
+    It holds the numbers of the word before (highest bits), of the word, and of the word before both.
+    """
+    split = [t.encode().split() for t in texts]
+    sizes = np.array([len(words) for words in split], np.int64)
+    word = numbers[word_classes([w for words in split for w in words])].astype(np.uint64)
+    firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    before = np.insert(word, 0, 0)[:-1]
+    before[firsts] = numbers[0]  # class 0 also stands for the start of a text
+    left = np.insert(before, 0, 0)[:-1]
+    left[firsts] = numbers[0]
+    return (before << np.uint64(WORD_BITS) | word) << np.uint64(WORD_BITS) | left, sizes
 
-def _keys(pieces: list[str], begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """4-gram keys of some pieces and how many each has.
 
-    ``begins`` marks pieces that start a text: they get a start context, the
-    others carry theirs as overlap.
-    """
-    padded = [_START + p if b else p for p, b in zip(pieces, begins)]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    codes = np.where(points < 128, _ASCII[np.minimum(points, 127)], 36 + points % 28)
-    keys = codes[:-3] << 18 | codes[1:-2] << 12 | codes[2:-1] << 6 | codes[3:]
-    lengths = np.array([len(p) for p in padded])
-    ends = np.cumsum(lengths)
-    inside = np.ones(len(keys) + 3, bool)
-    for back in (1, 2, 3):  # windows that would run into the next piece
-        inside[ends - back] = False
-    return keys[inside[:len(keys)]], lengths - 3
-
-
-def _pieces(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Owner of each piece, the keys of all pieces, and the number of keys of each piece."""
-    last = -1
-    for owners, pieces in slices(texts, SLICE_CHARS, ORDER - 1):
-        begins = np.diff(owners, prepend=last) != 0
-        last = owners[-1]
-        yield owners, *_keys(pieces, begins)
-
-
-def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Occurrences of each 4-gram key in all texts: key int, n long. Null texts add nothing.
-
-    Every task adds up its own texts first, so the shuffle carries at most one
-    row per task and key.
-    """
+def _numbers(docs: DataFrame, text: str, rows: int) -> np.ndarray:
+    """A number for each word class, low ones for words that are frequent in some of the documents."""
+    some = docs.sample(min(1.0, FREQUENCY_DOCS / max(rows, 1)), seed=1).select(F.substring(text, 1, FREQUENCY_CHARS)).toArrow()
+    words = [w for t in some.column(0).to_pylist() if t for w in t.encode().split()]
+    numbers = np.empty(CLASSES, np.uint32)
+    numbers[np.argsort(-np.bincount(word_classes(words).astype(np.int64), minlength=CLASSES), kind="stable")] = np.arange(CLASSES)
+    return numbers
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, n = np.empty(0, np.uint32), np.empty(0, np.int64)
-        for batch in batches:
-            for rows in row_slices(batch, text):
-                for _, keys, _ in _pieces([t for t in rows.column(0).to_pylist() if t]):
-                    new, times = np.unique(keys, return_counts=True)
-                    seen, places = np.unique(np.concatenate([seen, new]), return_inverse=True)
-                    n = np.bincount(places, np.concatenate([n, times]), len(seen)).astype(np.int64)
-        for at in range(0, len(seen), 100_000):
-            yield pa.record_batch({"key": seen[at:at + 100_000].astype(np.int32), "n": n[at:at + 100_000]})
 
-    return docs.select(text).mapInArrow(count, "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _squeeze(values: np.ndarray) -> bytes:
+    """Compressed bytes of some numbers, the lowest byte of each first, after their number."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-@dataclass
-class KneserNey:
-    """Sorted keys with log probabilities per order, and sorted contexts with log back-off weights."""
-
-    keys: list[np.ndarray]
-    log_p: list[np.ndarray]
-    contexts: list[np.ndarray]
-    log_backoff: list[np.ndarray]
-
-    def log_probability(self, keys: np.ndarray) -> np.ndarray:
-        """Natural log probability of the last character of each 4-gram given the others."""
-        out = np.zeros(len(keys), np.float32)
-        open_ = np.arange(len(keys))
-        for order in range(ORDER, 0, -1):
-            sought = keys[open_] & ((1 << BITS * order) - 1)
-            known, at = _find(self.keys[order - 1], sought)
-            out[open_[known]] += self.log_p[order - 1][at[known]]
-            open_, sought = open_[~known], sought[~known]
-            if not len(open_):
-                return out
-            seen, at = _find(self.contexts[order - 1], sought >> BITS)
-            out[open_[seen]] += self.log_backoff[order - 1][at[seen]]
-        out[open_] += -np.log(1 << BITS)  # a class that the corpus never had: uniform
-        return out
-
-
-def _find(array: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(array):
-        return np.zeros(len(sought), bool), np.zeros(len(sought), np.int64)
-    at = np.minimum(np.searchsorted(array, sought), len(array) - 1)
-    return array[at] == sought, at
-
-
-def fit(counts: DataFrame) -> KneserNey:
-    """Modified Kneser-Ney model of 4-gram counts.
-
-    The highest order uses occurrences, the lower ones the number of distinct
-    characters seen before an n-gram. Discounts for n-grams seen once, twice
-    and more often come from the counts of counts.
+def _restore(body: bytes, kind: type) -> np.ndarray:
+    n, size = int.from_bytes(body[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(bytes(body[8:]), n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).reshape(n)
+
+
+def _fields(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of the word before, of the word, and of the word before both."""
+    before, word, left = (ngrams >> np.uint64(shift) & np.uint64(CLASSES - 1) for shift in (2 * WORD_BITS, WORD_BITS, 0))
+    return before, word, left
+
+
+def _shift(before: np.ndarray) -> np.ndarray:
+    return before * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+
+
+def hash_ranges(ngrams: np.ndarray, parts: int) -> np.ndarray:
+    """The partition of each n-gram's pair. It also tells the remainder of the word's number, which need not be sent."""
+    before, word, _ = _fields(ngrams)
+    return ((word + _shift(before)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+
+
+def pack(ngrams: np.ndarray, parts: int) -> bytes:
+    """Compressed n-grams of one partition: a byte for each number below 255, three more for others."""
+    before, word, left = _fields(ngrams)
+    numbers = np.concatenate([before, word // np.uint64(parts), left]).astype(np.uint32)
+    large = numbers[numbers >= 255].view(np.uint8).reshape(-1, 4)[:, :3].T
+    flat = np.minimum(numbers, 255).astype(np.uint8).tobytes() + large.tobytes()
+    return len(ngrams).to_bytes(8, "little") + len(flat).to_bytes(8, "little") + pa.compress(flat, "zstd", asbytes=True)
+
+
+def unpack(body: bytes, part: int, parts: int) -> np.ndarray:
+    """The n-grams that ``pack`` got in partition ``part``."""
+    n, size = (int.from_bytes(body[at:at + 8], "little") for at in (0, 8))
+    flat = np.frombuffer(pa.decompress(bytes(body[16:]), size, "zstd", asbytes=True), np.uint8)
+    numbers = flat[:3 * n].astype(np.uint64)
+    low, middle, high = flat[3 * n:].reshape(3, -1).astype(np.uint64)
+    numbers[flat[:3 * n] == 255] = low | middle << np.uint64(8) | high << np.uint64(16)
+    before, word, left = numbers.reshape(3, n)
+    of = np.uint64(parts)
+    word = word * of + (np.uint64(part) + of - _shift(before) % of) % of
+    return (before << np.uint64(WORD_BITS) | word) << np.uint64(WORD_BITS) | left
+
+
+def count_ngrams(docs: DataFrame, describe: Callable[[pa.RecordBatch, list[str]], bytes], text: str = "text") -> DataFrame:
+    """The n-grams of all texts, those of one pair in one partition. Null texts add nothing.
+
+    A row holds the n-grams that a slice of documents has in one hash range,
+    and how many of them each document has; ``parts`` is the number of ranges. One more row for each slice,
+    without ``body``, holds what ``describe`` returns for its documents.
     """
-    table = counts.toArrow().sort_by("key")
-    keys = [table["key"].to_numpy().astype(np.uint32)]
-    ns = [table["n"].to_numpy().astype(np.float64)]
-    for order in range(ORDER - 1, 0, -1):
-        lower, n = np.unique(keys[0] & ((1 << BITS * order) - 1), return_counts=True)
-        keys.insert(0, lower.astype(np.uint32))
-        ns.insert(0, n.astype(np.float64))
-    model = KneserNey(keys, [], [], [])
-    below = np.full(1, 1 / (1 << BITS))  # uniform over the classes
-    for order in range(1, ORDER + 1):
-        key, n = keys[order - 1], ns[order - 1]
-        discount = _discounts(n)[np.minimum(n, 3).astype(int)]
-        context, starts = np.unique(key >> BITS, return_index=True)
-        total = np.add.reduceat(n, starts) if len(n) else n
-        free = (np.add.reduceat(discount, starts) if len(n) else n) / total
-        each = np.searchsorted(context, key >> BITS)
-        if order > 1:
-            _, at = _find(keys[order - 2], key & ((1 << BITS * (order - 1)) - 1))
-            lower_p = below[at]
-        else:
-            lower_p = below
-        below = (n - discount) / total[each] + free[each] * lower_p
-        model.log_p.append(np.log(below).astype(np.float32))
-        model.contexts.append(context.astype(np.uint32))
-        model.log_backoff.append(np.log(np.maximum(free, 1e-12)).astype(np.float32))
-    return model
-
-
-def _discounts(n: np.ndarray) -> np.ndarray:
+    context = docs.sparkSession.sparkContext
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length(text))).first()
+    parts = max(context.defaultParallelism, -(-(size or 0) // RANGE_BYTES))
+    numbers = context.broadcast(_numbers(docs, text, rows))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for rows in row_slices(batch, text):
+                texts = [t or "" for t in rows.column(text).to_pylist()]
+                found, sizes = ngrams(texts, numbers.value)
+                part = hash_ranges(found, parts)
+                order = np.argsort(part, kind="stable")
+                found, owners = found[order], np.repeat(np.arange(len(texts)), sizes)[order]
+                ends = np.cumsum(np.bincount(part, minlength=parts))
+                out = [(number % parts, parts, number, describe(rows, texts), None)]
+                for k in np.flatnonzero(np.diff(ends, prepend=0)):
+                    inside = slice(ends[k - 1] if k else 0, ends[k])
+                    counts = np.bincount(owners[inside], minlength=len(texts))
+                    out.append((k, parts, number, _squeeze(counts), pack(found[inside], parts)))
+                number += 1
+                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "parts", "slice", "docs", "body"])
+
+    return docs.mapInArrow(spread, _PACKED).repartitionById(parts, F.col("part"))
+
+
+def _pairs(rows: list[Row]) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs in order, and how many different words stand before each."""
+    found = np.empty(sum(int.from_bytes(row.body[:8], "little") for row in rows), np.uint64)
+    at = 0
+    for row in rows:
+        ngrams = unpack(row.body, row.part, row.parts)
+        found[at:at + len(ngrams)] = ngrams
+        at += len(ngrams)
+    found.sort()
+    found = found[np.diff(found, prepend=~found[:1]) != 0]
+    found >>= np.uint64(WORD_BITS)
+    starts = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+    return found[starts], np.diff(starts, append=len(found))
+
+
+def _classes(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (pairs >> np.uint64(WORD_BITS)).astype(np.int64), (pairs & np.uint64(CLASSES - 1)).astype(np.int64)
+
+
+def _totals(pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Per word class: counts of the pairs it begins, how many of them have count 1, 2, 3, 4 and more, and the pairs it ends."""
+    first, second = _classes(pairs)
+    begun = [np.bincount(first[np.minimum(n, 5) == k], minlength=CLASSES) for k in range(1, 6)]
+    return np.stack([np.bincount(first, n, CLASSES).astype(np.int64), *begun, np.bincount(second, minlength=CLASSES)])
+
+
+def _discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
     """Discounts by count 0, 1, 2, 3 or more; half a count where the corpus is too small to tell."""
-    n1, n2, n3, n4 = (float((n == k).sum()) for k in (1, 2, 3, 4))
     if not (n1 and n2 and n3 and n4):
         return np.array([0, 0.5, 0.5, 0.5])
     y = n1 / (n1 + 2 * n2)
@@ -169,13 +184,93 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return np.clip(found, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95])
 
 
-def log_perplexity(model: KneserNey, texts: list[str]) -> np.ndarray:
-    """Mean negative log probability per character of each text; NaN for empty ones."""
-    total = np.zeros(len(texts))
-    for owners, keys, sizes in _pieces(texts):
-        log_p = np.concatenate([[0.0], np.cumsum(model.log_probability(keys), dtype=np.float64)])
-        ends = np.cumsum(sizes)
-        np.add.at(total, owners, log_p[ends] - log_p[ends - sizes])
-    lengths = np.array([len(t) for t in texts], float)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        return np.where(lengths > 0, -total / lengths, np.nan)
+@dataclass
+class KneserNey:
+    """What the probabilities need besides the counts of the pairs themselves."""
+
+    begun: np.ndarray  # per word class, the counts of the pairs it begins
+    free: np.ndarray  # what discounts take from those
+    ended: np.ndarray  # per word class, the pairs it ends
+    discounts: np.ndarray
+    word_discounts: np.ndarray
+
+    @classmethod
+    def of(cls, totals: np.ndarray) -> KneserNey:
+        by_count, ended = totals[1:6], totals[6]
+        discounts = _discounts(*map(float, by_count[:4].sum(axis=1)))
+        word_discounts = _discounts(*(float((ended == k).sum()) for k in (1, 2, 3, 4)))
+        return cls(totals[0], discounts[[1, 2, 3, 3, 3]] @ by_count, ended, discounts, word_discounts)
+
+    def __post_init__(self) -> None:
+        self.n_pairs = int(self.ended.sum())
+        self.free_words = float(self.word_discounts[np.minimum(self.ended, 3)].sum())
+
+    def log_probability(self, pairs: np.ndarray, n: np.ndarray, left_out: int = 1) -> np.ndarray:
+        """Natural log probability of the second word of each pair after the first.
+
+        ``n`` is the count of each pair. By default one of it is left out, from
+        all totals too, as if the corpus did not have the place that is scored.
+        """
+        first, second = _classes(pairs)
+        rest = n - left_out
+        gone = (n > 0) & (rest == 0)  # the whole pair is left out
+        words, before = self.ended[second] - gone, self.ended[second]
+        cut, cut_words = self.discounts[np.minimum(rest, 3)], self.word_discounts[np.minimum(words, 3)]
+        free_words = self.free_words - self.word_discounts[np.minimum(before, 3)] + cut_words
+        n_pairs = self.n_pairs - gone
+        lower = np.where(n_pairs > 0, (words - cut_words + free_words / CLASSES) / np.maximum(n_pairs, 1), 1 / CLASSES)
+        begun = self.begun[first] - left_out
+        free = self.free[first] - self.discounts[np.minimum(n, 3)] + cut
+        return np.log(np.where(begun > 0, (rest - cut + free * lower) / np.maximum(begun, 1), lower))
+
+
+def fit(counted: RDD) -> np.ndarray:
+    """Totals of the rows of ``count_ngrams``, from which ``KneserNey.of`` makes the model."""
+
+    def totals(rows: Iterator) -> Iterator[tuple[int, bytes]]:
+        found = _totals(*_pairs([r for r in rows if r.body is not None]))
+        for at in range(0, CLASSES, _BLOCK):
+            yield at, _squeeze(found[:, at:at + _BLOCK].ravel())
+
+    def add(a: bytes, b: bytes) -> bytes:
+        return _squeeze(_restore(a, np.int64) + _restore(b, np.int64))
+
+    sums = np.zeros((7, CLASSES), np.int64)
+    for at, body in counted.mapPartitions(totals).reduceByKey(add).collect():
+        sums[:, at:at + _BLOCK] = _restore(body, np.int64).reshape(7, -1)
+    return sums
+
+
+def log_perplexity(docs: DataFrame, describe: Callable[[pa.RecordBatch, list[str]], bytes]) -> DataFrame:
+    """Sums of negative log probabilities: a row for each slice of documents, with what ``describe`` returned for them.
+
+    ``sums`` lists arrays with a number for each document of the slice, to be added up by ``added``.
+    """
+    counted = count_ngrams(docs, describe).rdd  # one shuffle serves both the model and the scores
+    totals = docs.sparkSession.sparkContext.broadcast(_squeeze(fit(counted).ravel()))
+
+    def scored(rows: Iterator) -> Iterator[tuple[int, bytearray | None, bytes | None]]:
+        model, bodies = KneserNey.of(_restore(totals.value, np.int64).reshape(7, -1)), []
+        for row in rows:
+            if row.body is None:
+                yield row.slice, row.docs, None
+            else:
+                bodies.append(row)
+        pairs, n = _pairs(bodies)
+        log_p = np.empty(len(pairs), np.float32)
+        for at in range(0, len(pairs), _BLOCK):
+            log_p[at:at + _BLOCK] = model.log_probability(pairs[at:at + _BLOCK], n[at:at + _BLOCK])
+        for row in bodies:
+            sizes = _restore(row.docs, np.int64)
+            found = log_p[np.searchsorted(pairs, unpack(row.body, row.part, row.parts) >> np.uint64(WORD_BITS))]
+            sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), -found, len(sizes)).astype(np.float32)
+            # 12 bits of precision are plenty for a mean, and halve what goes back
+            yield row.slice, None, _squeeze((sums.view(np.uint32) + np.uint32(0x800)) & np.uint32(0xFFFFF000))
+
+    rows = docs.sparkSession.createDataFrame(counted.mapPartitions(scored), "slice long, docs binary, sums binary", verifySchema=False)
+    return rows.groupBy("slice").agg(F.first("docs", ignorenulls=True).alias("docs"), F.collect_list("sums").alias("sums"))
+
+
+def added(sums: list[bytes], n: int) -> np.ndarray:
+    """The sum of each of ``n`` documents over all hash ranges."""
+    return sum((_restore(s, np.float32).astype(np.float64) for s in sums), np.zeros(n))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -39,27 +42,96 @@ def made_up_docs(rng: random.Random) -> list[tuple]:
     return rows
 
 
-def test_model_probabilities_sum_to_one_and_match_any_cut(spark):
+def test_model_probabilities_sum_to_one_and_match_any_cut(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    pairs, n = np.unique(rng.geometric(0.2, 500).astype(np.uint64) << np.uint64(20) | rng.geometric(0.1, 500).astype(np.uint64), return_counts=True)
+    model = perplexity.KneserNey.of(perplexity._totals(pairs, n))
+    every = np.arange(perplexity.CLASSES, dtype=np.uint64)
+    for context in (1, 2, 5, 12345):
+        counts = np.zeros(len(every), np.int64)
+        inside = pairs >> np.uint64(20) == context
+        counts[(pairs[inside] & np.uint64(perplexity.CLASSES - 1)).astype(int)] = n[inside]
+        assert np.exp(model.log_probability(np.uint64(context) << np.uint64(20) | every, counts, left_out=0)).sum() == pytest.approx(1, abs=1e-6)
     docs = spark.createDataFrame(made_up_docs(random.Random(1)), SCHEMA)
-    model = perplexity.fit(perplexity.count_ngrams(docs))
-    for context in (*model.contexts[3][:5], 12345):
-        keys = np.uint32(context) << 6 | np.arange(64, dtype=np.uint32)
-        assert np.exp(model.log_probability(keys)).sum() == pytest.approx(1, abs=1e-4)
-    texts = [r.text for r in docs.collect()]
-    whole = perplexity.log_perplexity(model, texts)
-    before = perplexity.SLICE_CHARS
-    try:
-        perplexity.SLICE_CHARS = 97
-        assert np.allclose(perplexity.log_perplexity(model, texts), whole, atol=1e-5)
-    finally:
-        perplexity.SLICE_CHARS = before
+    whole, cut = {}, {}
+    for found, size in ((whole, perplexity.RANGE_BYTES), (cut, 15_000)):
+        monkeypatch.setattr(perplexity, "RANGE_BYTES", size)
+        found.update((r.doc_id, r.log_ppl) for r in quality.score(docs.repartition(2 + len(whole) % 5), ["doc_id"]).select("doc.doc_id", "log_ppl").collect())
+    assert len(whole) == docs.count() and cut == pytest.approx(whole, rel=5e-4)
+
+
+def test_packed_pairs_come_back():
+    numbers = np.random.default_rng(3).geometric(0.002, (3, 5000)).astype(np.uint64) ** 2 % perplexity.CLASSES
+    ngrams = numbers[0] << np.uint64(40) | numbers[1] << np.uint64(20) | numbers[2]
+    for parts in (1, 7, 300):
+        ranges = perplexity.hash_ranges(ngrams, parts)
+        for part in np.unique(ranges):
+            inside = ngrams[ranges == part]
+            assert (perplexity.unpack(perplexity.pack(inside, parts), int(part), parts) == inside).all()
+
+
+def plain_log_perplexity(texts: list[str]) -> list[float]:
+    """Word by word, from sets of word triples without the one at hand; discounts are those of the whole corpus."""
+    split = [["", "", *t.split()] for t in texts]
+    triples = {tuple(words[i - 2:i + 1]) for words in split for i in range(2, len(words))}
+
+    def discounts(counts: Counter) -> list[float]:
+        n1, n2, n3, n4 = (sum(v == k for v in counts.values()) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        return [0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+
+    cut = discounts(Counter((b, c) for _, b, c in triples))
+    cut_words = discounts(Counter(c for _, c in {(b, c) for _, b, c in triples}))
+    assert all(0.05 <= d <= k - 0.05 for ds in (cut, cut_words) for k, d in enumerate(ds) if k)
+
+    @cache
+    def log_p(triple: tuple) -> float:
+        pairs = Counter((b, c) for a, b, c in triples if (a, b, c) != triple)
+        ended = Counter(c for _, c in pairs)
+        _, first, word = triple
+        free = sum(cut_words[min(v, 3)] for v in ended.values())
+        lower = (ended[word] - cut_words[min(ended[word], 3)] + free / perplexity.CLASSES) / len(pairs)
+        begun = {c: v for (b, c), v in pairs.items() if b == first}
+        if not begun:
+            return math.log(lower)
+        n, free = begun.get(word, 0), sum(cut[min(v, 3)] for v in begun.values())
+        return math.log((n - cut[min(n, 3)] + free * lower) / sum(begun.values()))
+
+    return [-sum(log_p(tuple(words[i - 2:i + 1])) for i in range(2, len(words))) / (len(words) - 2) for words in split]
+
+
+def test_perplexity_equals_a_plain_model_of_word_pairs(spark):
+    rng = random.Random(4)
+    words = [a + b for a in "bdfglmnprst" for b in ("a", "e", "io", "un", "é")]
+    texts = [" ".join(words[min(int(rng.expovariate(0.1)), 54)] for _ in range(rng.randint(1, 60))) for _ in range(25)]
+    texts += texts[:1] * 5  # copies add nothing
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in enumerate(texts)], SCHEMA).repartition(3)
+    got = {r.doc_id: r.log_ppl for r in quality.score(docs, ["doc_id"]).select("doc.doc_id", "log_ppl").collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(plain_log_perplexity(texts), rel=5e-4)
+
+
+def test_words_in_random_order_are_less_likely(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(300)]
+    after = {w: rng.sample(words, 4) for w in words}  # made-up grammar: four words may follow each
+    texts = []
+    for _ in range(120):
+        text = [rng.choice(words)]
+        while len(text) < 120:
+            text.append(rng.choice(after[text[-1]]))
+        texts.append(text)
+    mixed = [rng.sample(t, len(t)) for t in texts[:6]]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "a", 1) for i, t in enumerate(texts[6:] + mixed)], SCHEMA)
+    scored = quality.score(docs, ["doc_id"])
+    kept = {r.doc_id for r in quality.judge(scored, quality.bands(scored)).where("kept").select("doc.doc_id").collect()}
+    assert kept == set(range(114))
 
 
 def test_bands_reject_junk_and_keep_prose(spark):
     rows = made_up_docs(random.Random(2))
     odd = [(1000, None, "en", "a", 0), (1001, "", None, None, None), (None, rows[0][1], None, "a", 1), rows[3], rows[3]]
     docs = spark.createDataFrame(rows + odd, SCHEMA).selectExpr("*", "1 AS kept", "2 AS n_words")
-    scored = quality.score(docs, quality.language_model(docs), ["doc_id"])
+    scored = quality.score(docs, ["doc_id"])
     got = quality.judge(scored, quality.bands(scored)).select("doc.doc_id", "kept", "base_failed").collect()
     assert len(got) == len(rows) + len(odd)
     assert {r.doc_id for r in got if not r.kept} == {900, 901, 1000, 1001}
