@@ -124,6 +124,8 @@ def _encoder(definition: str) -> WordEncoder:
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """The lowest ``bits`` bits of each id, one after the other, in blocks of whole bytes."""
+    if bits % 8 == 0:
+        return np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4)[:, :bits // 8].tobytes()
     parts = []
     for at in range(0, len(ids), BLOCK_IDS):
         block = np.ascontiguousarray(ids[at:at + BLOCK_IDS], "<u4")
@@ -133,6 +135,10 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
 
 def unpack(packed: np.ndarray, n: int, bits: int) -> np.ndarray:
     """The first ``n`` ids of some packed bytes that begin at a block."""
+    if bits % 8 == 0:
+        whole = np.zeros((n, 4), np.uint8)
+        whole[:, :bits // 8] = packed[:n * bits // 8].reshape(n, bits // 8)
+        return whole.view("<u4").reshape(n)
     flat = np.unpackbits(packed, count=n * bits, bitorder="little").reshape(n, bits)
     wide = np.zeros((n, 32), np.uint8)
     wide[:, :bits] = flat

@@ -26,6 +26,16 @@ def test_bits_round_trip():
         assert (file.part, file.number, file.doc_ids[1]) == (3, 4, id_files.NULL_ID)
 
 
+def test_whole_bytes_are_packed_like_single_bits():
+    ids = np.random.default_rng(4).integers(0, 1 << 16, 5_001).astype(np.uint32)
+    for bits in (8, 16, 24, 32):
+        some = ids & np.uint32((1 << bits) - 1)
+        plain = np.unpackbits(some.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :bits]
+        packed = id_files.pack(some, bits)
+        assert packed == np.packbits(plain, bitorder="little").tobytes()
+        assert (id_files.unpack(np.frombuffer(packed, np.uint8), 4_000, bits) == some[:4_000]).all()
+
+
 def test_files_hold_what_the_tokenizer_gives(spark):
     rng = random.Random(2)
     texts = TEXTS + [" ".join(rng.choices(["river", "Don't", "über", "x.y", "\n", "42"], k=rng.randint(0, 300))) for _ in range(60)]
