@@ -32,6 +32,8 @@ RANGE_BYTES = 32_000_000
 FREQUENCY_DOCS = 2_000
 FREQUENCY_CHARS = 4_000
 _BLOCK = 1 << 15
+#: Packed numbers from the first of these on take a second byte, from the second on a third.
+_TWO_BYTES, _THREE_BYTES = 128, 128 + (112 << 8)
 _PACKED = "part int, parts int, slice long, docs binary, body binary"
 
 
@@ -66,15 +68,33 @@ def _numbers(docs: DataFrame, text: str, rows: int) -> np.ndarray:
 
 
 def _squeeze(values: np.ndarray) -> bytes:
-    """Compressed bytes of some numbers, the lowest byte of each first, after their number."""
+    """Compressed bytes of some numbers, the lowest byte of each first, after their number and type."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return len(values).to_bytes(8, "little") + values.dtype.char.encode() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _restore(body: bytes, kind: type) -> np.ndarray:
-    n, size = int.from_bytes(body[:8], "little"), np.dtype(kind).itemsize
-    planes = np.frombuffer(pa.decompress(bytes(body[8:]), n * size, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).reshape(n)
+def _restore(body: bytes) -> np.ndarray:
+    n, kind = int.from_bytes(body[:8], "little"), np.dtype(chr(body[8]))
+    planes = np.frombuffer(pa.decompress(bytes(body[9:]), n * kind.itemsize, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(kind.itemsize, n).T).view(kind).reshape(n)
+
+
+def squeeze_sparse(values: np.ndarray) -> bytes:
+    """Compressed whole numbers below 2**32, of which many are zero: a bit for each, then the others less the smallest of them."""
+    held = values > 0
+    found = values[held]
+    least = found.min() if len(found) else 0
+    found -= least
+    found = found.astype(np.min_scalar_type(found.max(initial=0)))
+    return np.array([len(values), least], np.uint32).tobytes() + np.packbits(held).tobytes() + _squeeze(found)
+
+
+def restore_sparse(body: bytes) -> np.ndarray:
+    n, least = np.frombuffer(body[:8], np.uint32)
+    end = 8 + -(-int(n) // 8)
+    values = np.zeros(n, np.uint32)
+    values[np.unpackbits(np.frombuffer(body[8:end], np.uint8), count=int(n)).astype(bool)] = _restore(body[end:]) + least
+    return values
 
 
 def _fields(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,21 +114,36 @@ def hash_ranges(ngrams: np.ndarray, parts: int) -> np.ndarray:
 
 
 def pack(ngrams: np.ndarray, parts: int) -> bytes:
-    """Compressed n-grams of one partition: a byte for each number below 255, three more for others."""
+    """Compressed n-grams of one partition: one to three bytes for each number, fewer for frequent words.
+
+    First bytes are far from evenly spread and the others nearly even, so each kind is compressed by itself.
+    """
     before, word, left = _fields(ngrams)
-    numbers = np.concatenate([before, word // np.uint64(parts), left]).astype(np.uint32)
-    large = numbers[numbers >= 255].view(np.uint8).reshape(-1, 4)[:, :3].T
-    flat = np.minimum(numbers, 255).astype(np.uint8).tobytes() + large.tobytes()
-    return len(ngrams).to_bytes(8, "little") + len(flat).to_bytes(8, "little") + pa.compress(flat, "zstd", asbytes=True)
+    numbers = np.concatenate([before, word // np.uint64(parts), left]).astype(np.int32)
+    two, three = numbers >= _TWO_BYTES, numbers >= _THREE_BYTES
+    first, rest, most = numbers.astype(np.uint8), numbers[two] - _TWO_BYTES, numbers[three] - _THREE_BYTES
+    first[two] = 128 + (rest >> 8)
+    first[three] = 240 + (most >> 16)
+    planes = [pa.compress(p.astype(np.uint8).tobytes(), "zstd", asbytes=True) for p in (first, rest & 255, most >> 8 & 255)]
+    return b"".join([len(ngrams).to_bytes(8, "little"), *(len(p).to_bytes(8, "little") for p in planes[:2]), *planes])
 
 
 def unpack(body: bytes, part: int, parts: int) -> np.ndarray:
     """The n-grams that ``pack`` got in partition ``part``."""
-    n, size = (int.from_bytes(body[at:at + 8], "little") for at in (0, 8))
-    flat = np.frombuffer(pa.decompress(bytes(body[16:]), size, "zstd", asbytes=True), np.uint8)
-    numbers = flat[:3 * n].astype(np.uint64)
-    low, middle, high = flat[3 * n:].reshape(3, -1).astype(np.uint64)
-    numbers[flat[:3 * n] == 255] = low | middle << np.uint64(8) | high << np.uint64(16)
+    n, second, third = (int.from_bytes(body[at:at + 8], "little") for at in (0, 8, 16))
+    second += 24
+    third += second
+
+    def plane(packed: bytes, size: int) -> np.ndarray:
+        return np.frombuffer(pa.decompress(bytes(packed), size, "zstd", asbytes=True), np.uint8).astype(np.uint64)
+
+    numbers = plane(body[24:second], 3 * n)
+    two, three = numbers >= 128, numbers >= 240
+    most = (numbers[three] - np.uint64(240) << np.uint64(16)) + np.uint64(_THREE_BYTES)
+    rest = plane(body[second:third], np.count_nonzero(two))
+    most += (plane(body[third:], len(most)) << np.uint64(8)) + rest[three[two]]
+    numbers[two] = (numbers[two] - np.uint64(128) << np.uint64(8)) + rest + np.uint64(_TWO_BYTES)
+    numbers[three] = most
     before, word, left = numbers.reshape(3, n)
     of = np.uint64(parts)
     word = word * of + (np.uint64(part) + of - _shift(before) % of) % of
@@ -141,7 +176,7 @@ def count_ngrams(docs: DataFrame, describe: Callable[[pa.RecordBatch, list[str]]
                 for k in np.flatnonzero(np.diff(ends, prepend=0)):
                     inside = slice(ends[k - 1] if k else 0, ends[k])
                     counts = np.bincount(owners[inside], minlength=len(texts))
-                    out.append((k, parts, number, _squeeze(counts), pack(found[inside], parts)))
+                    out.append((k, parts, number, squeeze_sparse(counts), pack(found[inside], parts)))
                 number += 1
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays(columns, names=["part", "parts", "slice", "docs", "body"])
@@ -233,11 +268,11 @@ def fit(counted: RDD) -> np.ndarray:
             yield at, _squeeze(found[:, at:at + _BLOCK].ravel())
 
     def add(a: bytes, b: bytes) -> bytes:
-        return _squeeze(_restore(a, np.int64) + _restore(b, np.int64))
+        return _squeeze(_restore(a) + _restore(b))
 
     sums = np.zeros((7, CLASSES), np.int64)
     for at, body in counted.mapPartitions(totals).reduceByKey(add).collect():
-        sums[:, at:at + _BLOCK] = _restore(body, np.int64).reshape(7, -1)
+        sums[:, at:at + _BLOCK] = _restore(body).reshape(7, -1)
     return sums
 
 
@@ -250,7 +285,7 @@ def log_perplexity(docs: DataFrame, describe: Callable[[pa.RecordBatch, list[str
     totals = docs.sparkSession.sparkContext.broadcast(_squeeze(fit(counted).ravel()))
 
     def scored(rows: Iterator) -> Iterator[tuple[int, bytearray | None, bytes | None]]:
-        model, bodies = KneserNey.of(_restore(totals.value, np.int64).reshape(7, -1)), []
+        model, bodies = KneserNey.of(_restore(totals.value).reshape(7, -1)), []
         for row in rows:
             if row.body is None:
                 yield row.slice, row.docs, None
@@ -261,11 +296,11 @@ def log_perplexity(docs: DataFrame, describe: Callable[[pa.RecordBatch, list[str
         for at in range(0, len(pairs), _BLOCK):
             log_p[at:at + _BLOCK] = model.log_probability(pairs[at:at + _BLOCK], n[at:at + _BLOCK])
         for row in bodies:
-            sizes = _restore(row.docs, np.int64)
+            sizes = restore_sparse(row.docs)
             found = log_p[np.searchsorted(pairs, unpack(row.body, row.part, row.parts) >> np.uint64(WORD_BITS))]
             sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), -found, len(sizes)).astype(np.float32)
             # 12 bits of precision are plenty for a mean, and halve what goes back
-            yield row.slice, None, _squeeze((sums.view(np.uint32) + np.uint32(0x800)) & np.uint32(0xFFFFF000))
+            yield row.slice, None, squeeze_sparse(sums.view(np.uint32) + np.uint32(0x800) >> np.uint32(12))
 
     rows = docs.sparkSession.createDataFrame(counted.mapPartitions(scored), "slice long, docs binary, sums binary", verifySchema=False)
     return rows.groupBy("slice").agg(F.first("docs", ignorenulls=True).alias("docs"), F.collect_list("sums").alias("sums"))
@@ -273,4 +308,4 @@ def log_perplexity(docs: DataFrame, describe: Callable[[pa.RecordBatch, list[str
 
 def added(sums: list[bytes], n: int) -> np.ndarray:
     """The sum of each of ``n`` documents over all hash ranges."""
-    return sum((_restore(s, np.float32).astype(np.float64) for s in sums), np.zeros(n))
+    return sum(((restore_sparse(s) << np.uint32(12)).view(np.float32).astype(np.float64) for s in sums), np.zeros(n))

@@ -70,6 +70,22 @@ def test_packed_pairs_come_back():
             assert (perplexity.unpack(perplexity.pack(inside, parts), int(part), parts) == inside).all()
 
 
+def test_packed_pairs_take_at_most_a_fifth_more_than_their_entropy():
+    numbers = np.minimum(np.random.default_rng(3).zipf(1.15, (3, 40_000)), perplexity.CLASSES - 1).astype(np.uint64)
+    ngrams = numbers[0] << np.uint64(40) | numbers[1] << np.uint64(20) | numbers[2]
+    share = np.unique(numbers, return_counts=True)[1] / numbers.size
+    entropy = -(share * np.log2(share)).sum() * numbers.size / 8
+    assert len(perplexity.pack(ngrams, 1)) < 1.2 * entropy
+
+
+def test_packed_sparse_numbers_come_back():
+    rng = np.random.default_rng(4)
+    for values in ([], [0, 0, 0], [5], [0, 2**32 - 1, 1], rng.integers(900, 1100, 1000) * (rng.random(1000) < 0.2)):
+        values = np.array(values, np.int64)
+        assert (perplexity.restore_sparse(perplexity.squeeze_sparse(values)) == values).all()
+    assert len(perplexity.squeeze_sparse(values)) < 1000 / 8 + 1.1 * np.count_nonzero(values) + 40
+
+
 def plain_log_perplexity(texts: list[str]) -> list[float]:
     """Word by word, from sets of word triples without the one at hand; discounts are those of the whole corpus."""
     split = [["", "", *t.split()] for t in texts]
