@@ -94,8 +94,8 @@ def raw_feeds_daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_monthly_snapshots(pulls: DataFrame, folder: str, table: str = "pulls_snapshot",
                             first: dt.date = C.DATA_START, last: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
     """Replace the snapshots of the months from ``first`` to ``last``; return the table with all its months."""
-    months = [dt.date(m // 12, m % 12 + 1, 1) for m in range(first.year * 12 + first.month - 1, last.year * 12 + last.month)]
-    return replace_partitions(raw_store.monthly_snapshots(pulls, first, last), table, folder, "snapshot_month", months)
+    snapshots, months = raw_store.monthly_snapshots(pulls, first, last), raw_store.months_between(first, last)
+    return replace_partitions(snapshots, table, folder, "snapshot_month", months, one_by_one=True)
 
 
 def monthly_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,19 +65,26 @@ def replace_table(rows: DataFrame, table: str, folder: str, key: str | None = No
     return written
 
 
-def replace_partitions(rows: DataFrame, table: str, folder: str, key: str, values: Sequence) -> DataFrame:
+def replace_partitions(rows: DataFrame, table: str, folder: str, key: str, values: Sequence, one_by_one: bool = False) -> DataFrame:
     """Replace the partitions of ``table`` whose ``key`` is one of ``values``; return the table with all its partitions.
 
     ``rows`` holds no other values. A value without rows leaves no partition.
+    ``one_by_one`` writes each partition by a filter of ``rows``, with no shuffle
+    or sort; that pays where the filter reads little else than the partition.
     """
     spark = rows.sparkSession
     stored, (part,) = _stored(rows, key)
-    path = _write(stored, folder, [part])
+    names = [str(value) if part == key else "null" if value is None else f"t{value.encode().hex().upper()}" for value in values]
+    if one_by_one:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        for value, name in zip(values, names):
+            stored.where(F.col(key).eqNullSafe(F.lit(value))).drop(part).write.mode("errorifexists").parquet(f"{path}/{part}={name}")
+    else:
+        path = _write(stored, folder, [part])
     filled = {str(r[0]) for r in spark.read.schema(stored.schema).parquet(path).select(part).distinct().collect()}
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({fields}) USING parquet PARTITIONED BY (`{part}`) LOCATION '{folder}/table'")
-    for value in values:
-        name = str(value) if part == key else "null" if value is None else f"t{value.encode().hex().upper()}"
+    for name in names:
         if name in filled:
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (`{part}` = '{name}') LOCATION '{path}/{part}={name}'")
             spark.sql(f"ALTER TABLE {table} PARTITION (`{part}` = '{name}') SET LOCATION '{path}/{part}={name}'")

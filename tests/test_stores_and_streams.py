@@ -152,6 +152,28 @@ def test_monthly_snapshots_match_a_rescan(spark, base, scratch_dir):
         assert got == want
 
 
+def test_monthly_snapshots_of_odd_rows(spark, scratch_dir):
+    at = dt.datetime
+    rows = [
+        (1, "open", None, None, at(2024, 1, 9)), (1, "open", None, None, at(2024, 1, 9)),  # the same row twice
+        (1, "merged", at(2024, 1, 9), None, at(2024, 1, 9)), (1, None, None, None, at(2024, 4, 1)),
+        (2, "open", None, None, None), (None, "closed", None, None, at(2024, 3, 31, 23)), (3, "open", None, None, at(2024, 5, 1))]
+    pulls = spark.createDataFrame(rows, "pr_id long, state string, merged_at timestamp_ntz, closed_at timestamp_ntz, _ingested_at timestamp_ntz")
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 4, 1)
+    found = pipeline.store_monthly_snapshots(pulls, scratch_dir, "odd_snapshots_test", first, last).select("snapshot_month", "pr_id", "state")
+    early = [(1, "merged"), (2, "open")]
+    want = [(dt.date(2024, m, 1), *row) for m, rows in enumerate(
+        [early, early, [*early, (None, "closed")], [(1, None), (2, "open"), (None, "closed")]], 1) for row in rows]
+    assert sorted_rows(found) == sorted(want, key=lambda t: tuple((x is None, str(x)) for x in t))
+    none = pipeline.store_monthly_snapshots(pulls.limit(0), scratch_dir, "no_snapshots_test", first, last)
+    assert none.columns == ["snapshot_month", *pulls.columns] and none.count() == 0
+
+
+def test_rows_that_months_repeat_are_not_shuffled(spark, base):
+    months = raw_store.monthly_snapshots(read_table(spark, base, "pulls"))
+    assert "Exchange" not in months._jdf.queryExecution().executedPlan().toString()
+
+
 # --- streams ------------------------------------------------------------------------------------------
 
 
@@ -264,7 +286,8 @@ def test_text_keys_keep_their_values(spark, scratch_dir):
     df = spark.createDataFrame(rows, "scenario string, x int")
     whole = replace_table(df, "typed_test", f"{scratch_dir}/whole", "scenario")
     parts = replace_partitions(df, "typed_parts_test", f"{scratch_dir}/parts", "scenario", [k for k, _ in rows])
-    for back in (whole, parts, spark.table("typed_test")):
+    single = replace_partitions(df, "typed_single_test", f"{scratch_dir}/single", "scenario", [k for k, _ in rows], one_by_one=True)
+    for back in (whole, parts, single, spark.table("typed_test")):
         assert sorted((r.x, r.scenario) for r in back.collect()) == [(x, k) for k, x in rows]
 
 
