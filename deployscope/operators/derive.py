derive_recovery_time: shuffle only needed columns, and days instead of hours

Symptom: derive_recovery_time shuffled several times its input, and its search for the next success slowed with the square of a repository's history.
Evidence: over 0.02 GB of tables it wrote 57 MB and read 84 MB; deploys carried columns that nothing reads and two columns twice, and nearly every deploy had a row of its own in the table of hours.
Fix: staging takes only the asked columns and sends each once; later successes are looked up per day, only for days with a failure; both windows run back in time and keep a running minimum.
Effect: at 1 GB of input CPU 586 -> 525 s, shuffle 0.55 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 1615 -> 1321 s, shuffle 3.33 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 58 -> 47 s, peak JVM execution memory of a task 336 -> 503 MB; with hot keys, at 1 GB of input CPU 588 -> 490 s, shuffle 0.55 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -16,18 +16,12 @@ from deployscope.functions import expressions as X
 from deployscope.operators.joins import left_join_skip_nulls
 from deployscope.operators.staging import distinct_commits, distinct_reviews, latest_usage
 
-_EPOCH = dt.datetime(1970, 1, 1)
-
 
 def _commits(commits: DataFrame, staged: bool) -> DataFrame:
     """Each commit once; ``staged`` commits are so already."""
     return commits if staged else distinct_commits(commits.drop("message"))
 
 
-def _micros(ts):
-    return F.timestamp_diff("MICROSECOND", X.ntz(_EPOCH), ts)
-
-
 def branch_issue_key(branch) -> F.Column:
     """The first upper-case tracker key (``ABC-123``) in a branch name, else null."""
     return F.nullif(F.regexp_extract(branch, r"[A-Z][A-Z0-9]+-[0-9]+", 0), F.lit(""))
@@ -129,25 +123,26 @@ def derive_recovery_time(staged: DataFrame) -> DataFrame:
     """Failure to the next strictly later success in the same repository and environment.
 
     A forward as-of join done in two bounded steps so no window holds all
-    events of one repository: a window per (repository, environment, hour)
-    finds a later success in the same hour; a window over one row per
-    (repository, environment, hour) finds the first success in a later hour.
-    The staged input is read once; rows without a repository, environment or
-    time never match.
+    events of one repository: a window per (repository, environment, day)
+    finds a later success on the same day; a window over one row per
+    (repository, environment, day) finds the first success on a later day.
+    Both run back in time, so each row only adds to the minimum so far. Only
+    days with a failure are joined to their deploys. Rows without a
+    repository, environment or time never match.
     """
     ev = staged.select(
-        "deploy_id", "repository_id", "environment", "created_at",
+        "deploy_id", "repository_id", "environment", "created_at", F.to_date("created_at").alias("_day"),
         F.coalesce(F.col("status").isin("failure", "rolled_back"), F.lit(False)).alias("is_failure_event"),
         (F.col("status") == "success").alias("_ok"),
-        _micros(F.col("created_at")).alias("_us"),
-    ).withColumn("_hour", F.floor(F.col("_us") / F.lit(3_600_000_000)))
-    keys = ["repository_id", "environment", "_hour"]
-    same_hour = Window.partitionBy(*keys).orderBy("_us").rangeBetween(1, Window.unboundedFollowing)
-    ev = ev.withColumn("_same", F.min(F.when(F.col("_ok"), F.col("created_at"))).over(same_hour))
-    hours = ev.groupBy(*keys).agg(F.min(F.when(F.col("_ok"), F.col("created_at"))).alias("_first_ok"))
-    later = Window.partitionBy("repository_id", "environment").orderBy("_hour").rangeBetween(1, Window.unboundedFollowing)
-    hours = hours.withColumn("_later", F.min("_first_ok").over(later)).drop("_first_ok")
-    j = ev.join(hours, keys, "left")
+    )
+    place = ["repository_id", "environment"]
+    success = F.min(F.when(F.col("_ok"), F.col("created_at")))
+    # Of deploys at the same time, successes come last, so no failure sees them.
+    same_day = Window.partitionBy(*place, "_day").orderBy(F.desc("created_at"), "_ok").rowsBetween(Window.unboundedPreceding, -1)
+    later_day = Window.partitionBy(*place).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = ev.where("is_failure_event OR _ok").groupBy(*place, "_day").agg(success.alias("_first"), F.max("is_failure_event").alias("_failed"))
+    days = days.withColumn("_later", F.min("_first").over(later_day)).where("_failed").drop("_first", "_failed")
+    j = ev.withColumn("_same", success.over(same_day)).join(days, [*place, "_day"], "left")
     matchable = (
         F.col("is_failure_event") & F.col("repository_id").isNotNull()
         & F.col("environment").isNotNull() & F.col("created_at").isNotNull()

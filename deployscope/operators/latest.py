@@ -15,21 +15,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` tuple is greatest.
 
     ``order`` lists columns compared left to right, larger wins (use
-    ``c.isNotNull()`` to prefer present values). Rows tying on the whole order
-    tuple are broken by the remaining columns, so the result is deterministic.
+    ``c.isNotNull()`` to prefer present values). A column given by its name
+    travels once, not both for the order and in its row. Rows tying on the whole
+    order tuple are broken by the remaining columns, so the result is deterministic.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
+    named = {o: f"_w._o{i}" for i, o in enumerate(order) if isinstance(o, str)}
     packed = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(c) for c in rest]).alias("_row"),
+        *[(F.col(o) if isinstance(o, str) else o).alias(f"_o{i}") for i, o in enumerate(order)],
+        F.struct(*[F.col(c) for c in rest if c not in named]).alias("_row"),
     )
     winners = df.groupBy(*keys).agg(F.max(packed).alias("_w"))
-    return winners.select(*keys, *[F.col(f"_w._row.{c}").alias(c) for c in rest]).select(*df.columns)
+    return winners.select(*keys, *[F.col(named.get(c, f"_w._row.{c}")).alias(c) for c in rest]).select(*df.columns)
 
 
 def top_k_per_group(

@@ -104,11 +104,11 @@ def is_stageable(parsed: DataFrame) -> Column:
     return parsed["_json_ok"] & parsed["deploy_id"].isNotNull() & parsed["created_at"].isNotNull()
 
 
-def staged_deploys(feed: DataFrame) -> DataFrame:
-    """Current state of each deploy: its latest valid event (ties to the larger event_id)."""
+def staged_deploys(feed: DataFrame, *columns: str) -> DataFrame:
+    """Current state of each deploy, whole or with ``columns``: its latest valid event (ties to the larger event_id)."""
     parsed = parse_deploy_feed(feed)
     valid = parsed.filter(is_stageable(parsed)).select(*STAGED_COLUMNS)
-    return latest_per_key(valid, ["deploy_id"], [F.col("_ingested_at"), F.col("event_id")])
+    return latest_per_key(_needed(valid, ["deploy_id", "_ingested_at", "event_id"], columns), ["deploy_id"], ["_ingested_at", "event_id"])
 
 
 def _needed(feed: DataFrame, ordering: list[str], columns: tuple[str, ...]) -> DataFrame:

@@ -55,8 +55,8 @@ def stage_reject_invalid(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid.unionByName(rejected)
 
 
-def staged(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.staged_deploys(_t(spark, base_dir, "deploy_feed"))
+def staged(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    return S.staged_deploys(_t(spark, base_dir, "deploy_feed"), *columns)
 
 
 def compute_deploy_enrichment(staged_deploys: DataFrame, repos: DataFrame, cutoff: dt.date = C.AI_CUTOFF) -> DataFrame:
@@ -112,7 +112,7 @@ def derive_ai_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def derive_recovery_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per staged deploy: time to the next success after a failure."""
-    return D.derive_recovery_time(staged(spark, base_dir))
+    return D.derive_recovery_time(staged(spark, base_dir, "repository_id", "environment", "status", "created_at"))
 
 
 def active_contributors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from deployscope.operators import calendar as cal
 from deployscope.operators import derive as D
 from deployscope.operators import dimensions as dims
 from deployscope.operators import staging as S
-from deployscope.operators.latest import top_k_per_group
-from deployscope.plans import pipeline
+from deployscope.operators.latest import latest_per_key, top_k_per_group
+from deployscope.plans import elt, pipeline
 from deployscope.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -92,6 +92,35 @@ def test_recovery_time(spark, odd):
     assert (with_time.recovery_time_minutes >= 0).all()
 
 
+def test_recovery_time_of_odd_deploys(spark):
+    at = dt.datetime
+    noon, late = at(2025, 3, 1, 12), at(2025, 3, 1, 23, 59, 59)
+    rows = [
+        (1, 1, "production", "failure", noon), (2, 1, "production", "success", noon),  # a success at the same time is none
+        (3, 1, "production", "success", late), (4, 1, "production", "rolled_back", late), (4, 1, "production", "rolled_back", late),
+        (5, 1, "production", None, at(2025, 6, 1)), (6, 1, "production", "success", at(2025, 9, 1)), (7, 1, "staging", "failure", noon),
+        (8, None, "production", "failure", noon), (9, None, "production", "success", late), (10, 1, None, "failure", noon),
+        (11, 1, None, "success", late), (12, 1, "production", "failure", None), (13, 1, "production", "success", None)]
+    staged = spark.createDataFrame(rows, "deploy_id long, repository_id long, environment string, status string, created_at timestamp_ntz")
+    found = D.derive_recovery_time(staged).collect()
+    assert sorted((r.deploy_id, r.restored_at, r.recovery_time_minutes) for r in found if r.restored_at) == [
+        (1, late, 719), (4, at(2025, 9, 1), 263_520), (4, at(2025, 9, 1), 263_520)]
+    assert sorted(r.deploy_id for r in found if r.is_failure_event) == [1, 4, 4, 7, 8, 10, 12] and len(found) == len(rows)
+
+
+def test_recovery_time_carries_only_its_columns(spark, odd):
+    plan = elt.derive_recovery_time(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "repository_id#" in plan and not any(f"{c}#" in plan for c in ("pr_id", "creator_id", "trigger"))
+
+
+def test_latest_row_ordered_by_names(spark):
+    rows = [(1, 5, None, "a"), (1, 5, None, "b"), (1, None, 9, "c"), (None, 1, 2, "d"), (None, 1, 3, "e"), (2, None, None, None)]
+    df = spark.createDataFrame(rows, "k long, at long, id long, text string")
+    want = [(1, 5, None, "b"), (None, 1, 3, "e"), (2, None, None, None)]
+    for order in (["at", "id"], [F.col("at"), F.col("id")]):
+        assert {tuple(r) for r in latest_per_key(df, ["k"], order).collect()} == set(want)
+
+
 def test_current_pulls(spark, odd):
     pulls = pdf(spark, odd, "pulls")
     pulls["_m"] = pulls.merged_at.notna()
